@@ -21,6 +21,8 @@ _COLUMNS = {
     "timestamp": "TIMESTAMP",
     "camera_id": "BIGINT",
 }
+# Date and time are spelled out apart, as Derby moves a whole timestamp out of a daylight-saving gap.
+_TIME_AS_TEXT = " || ' ' || ".join(f'CAST(CAST("timestamp" AS {part}) AS VARCHAR(16))' for part in ("DATE", "TIME"))
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,7 @@ def read_records(spark: SparkSession, database: Database) -> DataFrame:
     listed = ", ".join(f'"{name}"' for name in names if name != "timestamp")
     rows = spark.read.jdbc(
         database.url,
-        f'(SELECT {listed}, CAST("timestamp" AS VARCHAR(32)) AS "timestamp" FROM {database.table}) records',
+        f'(SELECT {listed}, {_TIME_AS_TEXT} AS "timestamp" FROM {database.table}) records',
         column="id",
         lowerBound=lowest or 0,
         upperBound=highest or 0,

@@ -4,7 +4,13 @@ Spark's file listing takes names that start with ``_`` or ``.`` for unfinished w
 them, so upload under such a name and rename when done.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Iterable
+
+import pyarrow.fs
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from roadtally.sources.inputs import file_stream
 
 
 def read_folder(spark: SparkSession, folder: str, subfolders: bool = False) -> DataFrame:
@@ -15,14 +21,28 @@ def read_folder(spark: SparkSession, folder: str, subfolders: bool = False) -> D
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The folder's files as a stream, oldest first. A file is delivered once, however late it lands."""
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("maxFileAge", "36500d")
-    )
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_media(reader.load(folder), folder)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return _as_media(file_stream(spark, schema, files_per_batch).load(folder, "binaryFile"), folder)
+
+
+def write_folder(files: DataFrame, folder: str) -> None:
+    """Write each row's ``content`` as the file ``path``, directly in ``folder`` (a URI or an absolute path).
+
+    Executors write the files. Each appears whole, so the folder can be watched at the same time.
+    """
+
+    def write(rows: Iterable[Row]) -> None:
+        filesystem, root = pyarrow.fs.FileSystem.from_uri(folder)
+        filesystem.create_dir(root)
+        for name, content in rows:
+            if "/" in name:
+                raise ValueError(f"{name!r} is not a plain file name")
+            unfinished = f"{root}/_unfinished-{uuid.uuid4().hex}"
+            with filesystem.open_output_stream(unfinished, compression=None) as file:
+                file.write(content)
+            filesystem.move(unfinished, f"{root}/{name}")
+
+    files.select("path", "content").foreachPartition(write)
 
 
 def _as_media(listing: DataFrame, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from roadtally.sources.schemas import SCHEMAS
 
@@ -18,10 +19,14 @@ def stream_input(spark: SparkSession, name: str, path: str, files_per_batch: int
 
     Without ``files_per_batch`` a micro-batch takes all files that are waiting.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(_as_pattern(path))
+    reader = file_stream(spark, SCHEMAS[name], files_per_batch)
+    return reader.option("recursiveFileLookup", True).parquet(_as_pattern(path))
+
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that delivers every file once. By default Spark skips those a week older than the newest."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def table_path(data_dir: str, name: str) -> str:

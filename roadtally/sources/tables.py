@@ -9,6 +9,7 @@ one writer per table. Published batches are never changed or deleted.
 import logging
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ class _BatchFolder:
 
     def batches(self) -> list[int]:
         """The numbers of the published batches, in rising order."""
-        return self._numbers("batch=*")
+        found = self._files.globStatus(self._hadoop_path(f"{self.path}/batch=*")) or []
+        return sorted(int(entry.getPath().getName().partition("=")[2]) for entry in found)
 
     def location(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
@@ -40,10 +42,6 @@ class _BatchFolder:
     def empty(self) -> DataFrame:
         return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{self.schema}>>)) LIMIT 0")
 
-    def _numbers(self, pattern: str) -> list[int]:
-        found = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or []
-        return sorted(int(entry.getPath().getName().partition("=")[2]) for entry in found)
-
     def _scan(self, batches: Sequence[int], extra_columns: str = "") -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}{extra_columns}, batch bigint")
         return reader.load([self.location(batch) for batch in batches], self.file_format, basePath=self.path)
@@ -122,28 +120,34 @@ class KeyedTable(_BatchFolder):
 
     A batch holds only the rows that changed, with ``deleted`` set on withdrawn ones, so a write
     costs as much as the change and not as much as the table. Reading takes each key's newest row.
+    After every ``compact_after`` batches the current rows are saved, and reading starts from there.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 64):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        self.compact_after = compact_after
+        self._compacted = EditionTable(spark, f"{self.path}/compacted", schema)
 
     def read(self, scope: DataFrame | None = None, before: float = float("inf")) -> DataFrame:
         """The current rows, or those that match a row of ``scope``, which has some of the key columns."""
-        batches = self._live_batches(before)
-        if not batches:
+        base, changes = self._needed(before)
+        parts = [self._scan(changes, ", deleted boolean")] if changes else []
+        if base:
+            parts.append(self._compacted._scan(base).withColumn("deleted", F.lit(False)))
+        if not parts:
             return self.empty()
-        rows = self._scan(batches, ", deleted boolean")
+        rows = reduce(DataFrame.unionByName, parts)
         if scope is not None:
             rows = matching(rows, scope)
-        if len(batches) > 1:
+        if len(base + changes) > 1:
             newest = F.max("batch").over(Window.partitionBy(self.keys))
             rows = rows.withColumn("newest", newest).where("batch = newest")
         return rows.where("NOT deleted").select(self.columns)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> int:
         """Insert or overwrite ``rows``, which must have distinct keys."""
-        return self._publish(rows.select(*self.columns, F.lit(False).alias("deleted")), batch)
+        return self._apply(rows.selectExpr(*self.columns, "false AS deleted"), batch)
 
     def replace(self, scope: DataFrame, rows: DataFrame, batch: int | None = None) -> int:
         """In one step, withdraw the rows in ``scope`` and store ``rows``. Only differences are written."""
@@ -151,7 +155,8 @@ class KeyedTable(_BatchFolder):
             return self.upsert(rows, batch)
 
         def packed(side: DataFrame, name: str) -> DataFrame:
-            return side.select(F.struct(*self.keys).alias("key"), F.struct(*self.columns).alias(name))
+            key, row = ", ".join(self.keys), ", ".join(self.columns)
+            return side.selectExpr(f"struct({key}) AS key", f"struct({row}) AS {name}")
 
         changes = (
             packed(self.read(scope), "old")
@@ -159,7 +164,16 @@ class KeyedTable(_BatchFolder):
             .where("NOT old <=> new")
             .selectExpr("coalesce(new, old) AS change", "new IS NULL AS deleted")
         )
-        return self._publish(changes.select("change.*", "deleted"), batch)
-
-    def _live_batches(self, before: float) -> list[int]:
-        return [batch for batch in self.batches() if batch < before]
+        return self._apply(changes.select("change.*", "deleted"), batch)
+
+    def _apply(self, changes: DataFrame, batch: int | None) -> int:
+        written = self._publish(changes, batch)
+        _, uncompacted = self._needed()
+        if len(uncompacted) >= self.compact_after:
+            self._compacted.publish(self.read(), uncompacted[-1])
+        return written
+
+    def _needed(self, before: float = float("inf")) -> tuple[list[int], list[int]]:
+        """The newest compaction, if there is one, and the batches after it."""
+        base = [edition for edition in self._compacted.batches() if edition < before][-1:]
+        return base, [batch for batch in self.batches() if max(base, default=-1) < batch < before]
