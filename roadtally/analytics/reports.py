@@ -10,11 +10,17 @@ from roadtally.settings import DEFAULTS, Settings
 
 
 def count_by_direction(records: DataFrame) -> DataFrame:
+    """Vehicles per direction as it is spelled, null included."""
     return records.groupBy("direction").agg(F.count("*").alias("vehicle_count"))
 
 
 def count_over_limit(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    return records.where(is_violation(settings)).agg(F.count("*").alias("total_exceeded"))
+    """One row with the number of cars and trucks above their limit.
+
+    The source filters first. The count tests again, since some databases take ``'truck '`` for ``'truck'``.
+    """
+    violation = is_violation(settings)
+    return records.where(violation).agg(F.count_if(violation).alias("total_exceeded"))
 
 
 def slot_totals(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

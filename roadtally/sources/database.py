@@ -24,6 +24,9 @@ _COLUMNS = {
 # Date and time are spelled out apart, as Derby moves a whole timestamp out of a daylight-saving gap.
 _TIME_AS_TEXT = " || ' ' || ".join(f'CAST(CAST("timestamp" AS {part}) AS VARCHAR(16))' for part in ("DATE", "TIME"))
 
+_READ_OPTIONS = {"fetchsize": "10000", "customSchema": "vehicle_type string, direction string"}
+_WRITE_OPTIONS = {"batchsize": "5000", "createTableColumnTypes": "timestamp VARCHAR(32)"}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -58,35 +61,24 @@ def append_records(records: DataFrame, database: Database) -> None:
     spark = records.sparkSession
     staging = f"{database.table}_{uuid.uuid4().hex[:12]}"
     with closing(_connect(spark, database)) as connection, closing(connection.createStatement()) as sql:
-        if not _exists(sql, database.table):
+        is_new = not _exists(sql, database.table)
+        if is_new:
             declared = ", ".join(f'"{name}" {kind}' for name, kind in _COLUMNS.items())
             sql.execute(f'CREATE TABLE {database.table} ({declared}, PRIMARY KEY ("id", "timestamp"))')
         names = _shared_columns(spark, database)
-        # Times travel as text, because JDBC would read them in the time zone of each JVM.
-        rows = records.select(names).withColumn("timestamp", F.col("timestamp").cast("string"))
-        options = {
-            "numPartitions": str(database.connections),
-            "batchsize": "5000",
-            "createTableColumnTypes": "timestamp VARCHAR(32)",
-        }
-        listed = ", ".join(f'"{name}"' for name in names)
-        converted = ", ".join(f'CAST(s."{name}" AS {_COLUMNS[name]})' for name in names)
         try:
-            rows.write.jdbc(database.url, staging, properties=database.credentials | options)
-            sql.execute(
-                f"""INSERT INTO {database.table} ({listed})
-                    SELECT DISTINCT {converted} FROM {staging} s
-                    WHERE NOT EXISTS (
-                        SELECT 1 FROM {database.table} t
-                        WHERE t."id" = s."id" AND t."timestamp" = CAST(s."timestamp" AS TIMESTAMP))"""
-            )
+            _stage(records.select(names), database, staging)
+            sql.execute(_move_statement(database, staging, names, skip_stored=not is_new))
         finally:
             if _exists(sql, staging):
                 sql.execute(f"DROP TABLE {staging}")
 
 
 def read_records(spark: SparkSession, database: Database) -> DataFrame:
-    """Read the table in parallel ranges of ``id``. A table of a single site may lack ``camera_id``."""
+    """Read the table in parallel ranges of ``id``. A table of a single site may lack ``camera_id``.
+
+    Filters on the result run in the database, and so compare text by its rules.
+    """
     names = _shared_columns(spark, database)
     bounds = f'(SELECT MIN("id") AS lowest, MAX("id") AS highest FROM {database.table}) bounds'
     lowest, highest = spark.read.jdbc(database.url, bounds, properties=database.credentials).first()
@@ -98,13 +90,13 @@ def read_records(spark: SparkSession, database: Database) -> DataFrame:
         lowerBound=lowest or 0,
         upperBound=highest or 0,
         numPartitions=database.connections,
-        properties=database.credentials | {"fetchsize": "10000"},
+        properties=database.credentials | _READ_OPTIONS,
     )
     camera = "camera_id" if "camera_id" in names else "NULL"
     return rows.selectExpr(
         "bigint(id) AS id",
-        "string(vehicle_type) AS vehicle_type",
-        "string(direction) AS direction",
+        "vehicle_type",
+        "direction",
         "double(speed) AS speed",
         "CAST(timestamp AS timestamp_ntz) AS timestamp",
         f"bigint({camera}) AS camera_id",
@@ -120,12 +112,34 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     _connect(spark, Database(f"{url};create=true")).close()
     try:
-        yield Database(url, connections=1)
+        yield Database(url)
     finally:
         with suppress(Py4JJavaError):  # Derby reports a successful drop as an exception.
             _connect(spark, Database(f"{url};drop=true"))
 
 
+def _stage(records: DataFrame, database: Database, staging: str) -> None:
+    """Times travel as text, because JDBC would read them in the time zone of each JVM."""
+    rows = records.withColumn("timestamp", F.col("timestamp").cast("string"))
+    writer = rows.write.option("numPartitions", database.connections)
+    writer.jdbc(database.url, staging, properties=database.credentials | _WRITE_OPTIONS)
+
+
+def _move_statement(database: Database, staging: str, names: list[str], skip_stored: bool) -> str:
+    # Derby's CAST consults the JVM's time zone; its TIMESTAMP function does not.
+    is_derby = database.url.startswith("jdbc:derby:")
+    time = 'TIMESTAMP(s."timestamp")' if is_derby else 'CAST(s."timestamp" AS TIMESTAMP)'
+    # A cast to the column's own width would cut a long text short instead of failing.
+    converted = {name: f'CAST(s."{name}" AS VARCHAR(4000))' for name in ("vehicle_type", "direction")}
+    converted["timestamp"] = time
+
+    listed = ", ".join(f'"{name}"' for name in names)
+    values = ", ".join(converted.get(name, f's."{name}"') for name in names)
+    statement = f"INSERT INTO {database.table} ({listed}) SELECT DISTINCT {values} FROM {staging} s"
+    stored = f'SELECT 1 FROM {database.table} t WHERE t."id" = s."id" AND t."timestamp" = {time}'
+    return f"{statement} WHERE NOT EXISTS ({stored})" if skip_stored else statement
+
+
 def _connect(spark: SparkSession, database: Database):
     properties = spark._jvm.java.util.Properties()
     for key, value in database.credentials.items():

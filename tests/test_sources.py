@@ -107,6 +107,7 @@ def test_reports_run_on_a_single_site_table_and_filter_in_the_database(spark, da
     existing = table(spark, "tracking_data", RECORDS[3:]).drop("camera_id")
     existing.write.option("createTableColumnTypes", columns).jdbc(database.url, database.table)
     append_records(table(spark, "tracking_data", [(3, "truck", None, 85.0, at(), 1)]), database)
+    append_records(table(spark, "tracking_data", [(4, "truck ", None, 85.0, at(), 1)]), database)
 
     report = count_over_limit(read_records(spark, database))
     assert rows_of(report) == [(2,)]
