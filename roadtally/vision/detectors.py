@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from roadtally.vision.pictures import resampling_matrix
+from roadtally.vision.pictures import Resizer
 
 # Boxes are given in a view of this size, whatever the size of the pictures.
 VIEW_WIDTH, VIEW_HEIGHT = 1280, 720
@@ -94,22 +94,32 @@ def _label_runs(start: np.ndarray, stop: np.ndarray, stride: int) -> np.ndarray:
 
 
 class NetworkDetector:
-    """Resizes and scales pictures for a network, and returns each candidate under its best class."""
+    """Resizes and scales pictures for a network, and returns each candidate under its best class.
+
+    Equal pictures in a stack, as from an empty road or a frozen camera, pass the network only once.
+    """
 
     def __init__(self, network: Network, side: int = NETWORK_SIDE):
         self.network = network
         self.side = side
 
     def __call__(self, stack: np.ndarray) -> Boxes:
-        down, across = (resampling_matrix(length, self.side) for length in stack.shape[1:])
-        found = []
-        for index, picture in enumerate(stack):
-            plane = down @ (picture / np.float32(255)) @ across.T
-            corners, scores = self.network(np.broadcast_to(plane, (1, 3, self.side, self.side)))
-            x, y, right, bottom = (corners.reshape(-1, 4) * ((VIEW_WIDTH, VIEW_HEIGHT) * 2)).T
-            scores = scores.reshape(-1, scores.shape[-1])
-            found.append((np.full(len(x), index), scores.argmax(1), scores.max(1), x, y, right - x, bottom - y))
-        return Boxes(*map(np.concatenate, zip(*found)))
+        resize = Resizer(*stack.shape[1:], self.side)
+        known, found = {}, []
+        for picture in stack:
+            pixels = picture.tobytes()
+            if pixels not in known:
+                known[pixels] = self._candidates(resize(picture / np.float32(255)))
+            found.append(known[pixels])
+        index = np.repeat(np.arange(len(stack)), [candidates.shape[1] for candidates in found])
+        return Boxes(index, *np.concatenate(found, axis=1))
+
+    def _candidates(self, plane: np.ndarray) -> np.ndarray:
+        """One row for each of class, score, x, y, w and h."""
+        corners, scores = self.network(np.broadcast_to(plane, (1, 3, self.side, self.side)))
+        x, y, right, bottom = (corners.reshape(-1, 4) * ((VIEW_WIDTH, VIEW_HEIGHT) * 2)).T
+        scores = scores.reshape(-1, scores.shape[-1])
+        return np.array([scores.argmax(1), scores.max(1), x, y, right - x, bottom - y])
 
 
 def load_network(model_path: str | None) -> Network:
@@ -132,8 +142,7 @@ def centroid_network(tensor: np.ndarray, cell: int = 32) -> tuple[np.ndarray, np
     own brightness, so a pale vehicle gets several overlapping candidates.
     """
     n = tensor.shape[-1] // cell
-    pooling = np.repeat(np.eye(n, dtype=np.float32), cell, axis=1) / cell
-    brightness = pooling @ tensor[0, 0] @ pooling.T
+    brightness = tensor[0, 0].reshape(n, cell, -1).mean(axis=1).reshape(n, n, cell).mean(axis=2)
     centres = (np.arange(n) + 0.5) / n
     nearby = np.abs(centres[:, None] - centres) < 0.2
     mass = np.maximum(brightness - 0.4, 1e-9)

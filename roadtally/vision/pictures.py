@@ -9,16 +9,18 @@ import numpy as np
 GREY_WEIGHTS = (114, 587, 299)
 
 _STACK_PIXELS = 1 << 16
+_STRIP_PIXELS = 64
 
 
 def stacks(pictures: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """Stack successive pictures of one size, a cache-sized amount at a time."""
     for (height, width, _), alike in groupby(pictures, np.shape):
         while some := list(islice(alike, max(1, _STACK_PIXELS // (height * width)))):
-            yield np.stack(some)
+            yield np.array(some)
 
 
 def grey(stack: np.ndarray) -> np.ndarray:
+    """The brightness of BGR pixels, rounded to the nearest byte."""
     weighted = sum(stack[..., channel].astype(np.uint32) * weight for channel, weight in enumerate(GREY_WEIGHTS))
     return ((weighted + 500) // 1000).astype(np.uint8)
 
@@ -26,18 +28,49 @@ def grey(stack: np.ndarray) -> np.ndarray:
 def blur(stack: np.ndarray, size: int) -> np.ndarray:
     """Gaussian blur of grey pictures, mirrored at the border and rounded once at the end."""
     reach = size // 2
-    sigma = 0.3 * (reach - 1) + 0.8
+    sigma = 0.3 * (reach - 1) + 0.8  # The customary width for a kernel of this size; 2.6 for 15.
     weights = np.exp(-(np.arange(-reach, reach + 1) ** 2) / (2 * sigma**2))
     weights /= weights.sum()
 
-    _, height, width = stack.shape
-    padded = np.pad(stack, ((0, 0), (reach, reach), (reach, reach)), mode="reflect").astype(np.float64)
-    down = sum(weight * padded[:, at : at + height] for at, weight in enumerate(weights))
-    across = sum(weight * down[:, :, at : at + width] for at, weight in enumerate(weights))
-    return np.rint(across).astype(np.uint8)
+    across = _blur_last_axis(stack.astype(np.float64), weights)
+    down = _blur_last_axis(across.swapaxes(1, 2), weights).swapaxes(1, 2)
+    return np.rint(down).astype(np.uint8, order="C")
 
 
-def resampling_matrix(length: int, new_length: int) -> np.ndarray:
-    """The matrix that resizes one axis by linear interpolation between pixel centres."""
-    source = np.clip((np.arange(new_length) + 0.5) * length / new_length - 0.5, 0, length - 1)
-    return np.maximum(0, 1 - np.abs(source[:, None] - np.arange(length))).astype(np.float32)
+def _blur_last_axis(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """One small matrix product per strip, which is several times faster than one pass per weight."""
+    length = values.shape[-1]
+    lines = values.reshape(-1, length)
+    mirrored = np.pad(np.arange(length), len(weights) // 2, mode="reflect")
+    neighbours = np.lib.stride_tricks.sliding_window_view(mirrored, len(weights))
+
+    blurred = np.empty(lines.shape)
+    for start in range(0, length, _STRIP_PIXELS):
+        strip = slice(start, start + _STRIP_PIXELS)
+        used = np.arange(neighbours[strip].min(), neighbours[strip].max() + 1)
+        matrix = (used[:, None, None] == neighbours[strip]) @ weights
+        blurred[:, strip] = lines[:, used[0] : used[-1] + 1] @ matrix
+    return blurred.reshape(values.shape)
+
+
+class Resizer:
+    """Resizes pictures of one shape to a square, by linear interpolation between pixel centres."""
+
+    def __init__(self, height: int, width: int, side: int):
+        self._rows, self._columns = (self._sources(length, side) for length in (height, width))
+
+    def __call__(self, picture: np.ndarray) -> np.ndarray:
+        return self._interpolate(self._interpolate(picture.T, *self._columns).T.copy(), *self._rows)
+
+    @staticmethod
+    def _sources(length: int, side: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each new line the old line before it, and how far it lies towards the next."""
+        position = np.clip((np.arange(side) + 0.5) * length / side - 0.5, 0, length - 1)
+        return position.astype(np.intp), (position % 1).astype(np.float32)[:, None]
+
+    @staticmethod
+    def _interpolate(lines: np.ndarray, before: np.ndarray, fraction: np.ndarray) -> np.ndarray:
+        result = np.diff(lines, axis=0, append=lines[-1:]).take(before, axis=0)
+        result *= fraction
+        result += lines.take(before, axis=0)
+        return result
