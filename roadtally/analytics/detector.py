@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadtally.cluster import broadcast_if_small
 from roadtally.functions.boxes import centre_columns
 from roadtally.operators.detections import DETECTION_KEY, confident
 from roadtally.settings import DEFAULTS, Settings
@@ -34,13 +35,11 @@ def static_spots(
 
     A picture has a fixed number of pixels, so the counts can be exact at any volume.
     """
-    return (
-        confident(detections, "camera_id", *centre_columns(), settings=settings)
-        .groupBy("camera_id", "cx", "cy")
-        .agg(F.count("*").alias("approx_count"))
-        .withColumn("camera_total", F.sum("approx_count").over(Window.partitionBy("camera_id")))
-        .where(f"approx_count >= {min_count} AND approx_count * {one_in} >= camera_total")
-    )
+    points = confident(detections, "camera_id", *centre_columns(), settings=settings)
+    spots = points.groupBy("camera_id", "cx", "cy").agg(F.count("*").alias("approx_count"))
+    totals = spots.groupBy("camera_id").agg(F.sum("approx_count").alias("camera_total"))
+    repeated = spots.where(F.col("approx_count") >= min_count).join(totals, "camera_id")
+    return repeated.where(F.col("approx_count") * one_in >= F.col("camera_total"))
 
 
 def distinct_positions(detections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -89,16 +88,18 @@ def detector_health(detections: DataFrame, segments: DataFrame, settings: Settin
 def zone_occupancy(detections: DataFrame, segments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per readable segment, the share of visited frames with an object in the measuring zone."""
     _, cy = centre_columns()
+    in_zone = (F.col("score") >= settings.min_score) & cy.between(settings.zone_top, settings.zone_bottom)
     readable = segments.where("n_frames IS NOT NULL")
     failed = readable.select("segment_id", F.explode("failed_frames").alias("frame_no"))
     occupied = (
-        detections.where((F.col("score") >= settings.min_score) & cy.between(settings.zone_top, settings.zone_bottom))
-        .groupBy("segment_id", "frame_no")
-        .agg(F.count_distinct("det_idx").alias("objects"))
-        .join(failed, ["segment_id", "frame_no"], "left_anti")
-        .join(readable, "segment_id")
+        detections.where(in_zone)
+        .join(broadcast_if_small(readable.select("segment_id", "n_frames")), "segment_id")
         .where("frame_no BETWEEN 1 AND n_frames")
-        .groupBy("segment_id")
+        # As a struct the key calls for a shuffle of its own, which leaves Spark free to split a hot segment above.
+        .groupBy(F.struct("segment_id", "frame_no").alias("frame"))
+        .agg(F.count_distinct("det_idx").alias("objects"))
+        .join(failed.select(F.struct("*").alias("frame")), "frame", "left_anti")
+        .groupBy("frame.segment_id")
         .agg(F.count("*").alias("frames"), F.max("objects").alias("objects"))
     )
     return readable.join(occupied, "segment_id", "left").selectExpr(

@@ -4,33 +4,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.cluster import broadcast_if_small, materialize
+from roadtally.functions.evaluation import once_per_row
 from roadtally.functions.paths import direction
 from roadtally.operators.measuring import TRACK_KEY, with_ends
 
 
 def stopped_vehicles(tracks: DataFrame, min_points: int = 125, max_span_px: int = 10) -> DataFrame:
     """Tracks with ``min_points`` successive points that span at most ``max_span_px`` in x and in y."""
-    path = F.col("path")
 
-    def is_still(start: Column) -> Column:
-        def within(high: Column, low: Column) -> Column:
-            return F.abs(high.cast("long") - low) <= max_span_px
+    def within(high: Column, low: Column) -> Column:
+        return F.abs(high.cast("long") - low) <= max_span_px
 
+    def is_still(start: Column) -> Column:
         # A stretch's two ends rule out nearly every moving vehicle before its points are looked at.
-        first, last = F.element_at(path, start), F.element_at(path, start + (min_points - 1))
-        stretch = F.slice(path, start, min_points)
-        return (
-            within(first["cy"], last["cy"])
-            & within(F.array_max(stretch["cx"]), F.array_min(stretch["cx"]))
-            & within(F.array_max(stretch["cy"]), F.array_min(stretch["cy"]))
-        )
+        ends_agree = within(F.element_at("ys", start), F.element_at("ys", start + (min_points - 1)))
+        xs, ys = (F.slice(axis, start, min_points) for axis in ("xs", "ys"))
+        return ends_agree & within(F.array_max(xs), F.array_min(xs)) & within(F.array_max(ys), F.array_min(ys))
 
     starts = F.filter(F.expr(f"sequence(1, size(path) - {min_points - 1})"), is_still)
     # Each stretch adds the points up to the next one's start, or all its own if that lies further on.
     added = f"transform(starts, (start, i) -> least({min_points}, get(starts, i + 1) - start))"
     return (
-        tracks.where(F.size(path) >= min_points)
-        .withColumn("starts", F.explode(F.array(starts)))
+        tracks.where(F.size("path") >= min_points)
+        .selectExpr("*", "path.cx AS xs", "path.cy AS ys")
+        .withColumn("starts", once_per_row(starts))
         .where("size(starts) > 0")
         .selectExpr("*", "element_at(path, starts[0]) AS stop")
         .selectExpr(

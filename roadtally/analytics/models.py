@@ -17,6 +17,7 @@ from roadtally.functions.paths import DIRECTIONS
 from roadtally.functions.speeds import is_violation
 from roadtally.operators.detections import DETECTION_KEY, confident
 from roadtally.settings import DEFAULTS, Settings
+from roadtally.sources.scopes import Scope
 
 HELD_OUT_DAYS = 7
 
@@ -56,7 +57,7 @@ def classify_vehicle_types(detections: DataFrame, segments: DataFrame, settings:
     cars, trucks = (sum(np.array(row.sums) for row in training if row.is_truck is kind) for kind in (False, True))
     log_odds = " + ".join(f"{weight!r}D * {term}" for weight, term in zip(_discriminant(cars, trucks), _BOX_TERMS))
 
-    recent = detections.join(dates.where(f"base_date >= DATE '{held_out_from}'"), "segment_id", "left_semi")
+    recent = Scope(dates.where(f"base_date >= DATE '{held_out_from}'").select("segment_id")).pick(detections)
     scored = confident(recent, F.expr(f"1 / (1 + exp(-({log_odds}))) AS truck_score"), settings=settings)
     return scored.selectExpr(*DETECTION_KEY, "truck_score", "if(truck_score >= 0.5, 'truck', 'car') AS predicted_type")
 

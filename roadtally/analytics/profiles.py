@@ -9,65 +9,60 @@ from roadtally.cluster import materialize
 _HOURS = range(24)
 _SETTLED = 1e-12
 
+Centres = list[list[float]]
 
-def cluster_camera_profiles(records: DataFrame, k: int = 4, seed_profiles: int = 5000, restarts: int = 10) -> DataFrame:
+
+def cluster_camera_profiles(records: DataFrame, k: int = 4) -> DataFrame:
     """k-means on each camera's share of records per hour of the day.
 
-    Good first centres are found on at most ``seed_profiles`` distinct profiles. Spark then runs
-    Lloyd's method over all cameras until no centre moves. A cluster is named by its smallest camera.
+    Lloyd's method runs until no centre moves, and only the centres are ever collected. Nothing is
+    drawn at random, so the same records give the same clusters. A cluster is named by its smallest camera.
     """
-    shares = ", ".join(f"sum(if(hour = {hour}, count, 0)) / sum(count)" for hour in _HOURS)
-    profiles = materialize(
-        records.groupBy("camera_id", F.hour("timestamp").alias("hour"))
-        .count()
-        .groupBy("camera_id")
-        .agg(F.sum("count").alias("n_records"), F.expr(f"array({shares}) AS profile"))
-    )
-    seeds = profiles.select("profile").distinct().orderBy(F.xxhash64("profile"), "profile").take(seed_profiles)
-    centres = _first_centres(np.array([row.profile for row in seeds] or [[0.0] * len(_HOURS)]), k, restarts)
-
+    profiles = materialize(_daily_profiles(records))
     mean_profile = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})")
+
+    centres = _topped_up([], profiles, k)
     while True:
         assigned = _assign(profiles, centres)
         clusters = sorted(assigned.groupBy("cluster").agg(F.min("camera_id"), mean_profile).collect())
         moved = [centre for _, _, centre in clusters]
-        if 0 < len(moved) < len(centres):
-            # A cluster ran empty. The profiles that fit worst start new ones.
-            strays = assigned.orderBy(F.desc("distance"), "camera_id").take(len(centres) - len(moved))
-            moved += [row.profile for row in strays]
-        elif not moved or np.abs(moved - centres).max() < _SETTLED:
+        if len(moved) == len(centres) and np.allclose(moved, centres, rtol=0, atol=_SETTLED):
             break
-        centres = np.array(moved)
+        centres = _topped_up(moved, profiles, len(centres))  # A cluster may have run empty.
 
     names = F.lit([name for _, name, _ in clusters]).cast("array<bigint>")
     return assigned.select("camera_id", "n_records", names[F.col("cluster")].alias("cluster_id"), "distance")
 
 
-def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the index of the nearest centre as ``cluster``, and the ``distance`` to it."""
-    literal = ", ".join(f"array({', '.join(f'{share!r}D' for share in centre)})" for centre in centres.tolist())
-    distance = "sqrt(aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (sum, d) -> sum + d))"
-    options = f"transform(array({literal}), (centre, i) -> struct({distance} AS distance, i AS cluster))"
-    return profiles.selectExpr("*", f"inline(array(array_min({options})))")
+def _daily_profiles(records: DataFrame) -> DataFrame:
+    shares = ", ".join(f"sum(if(hour = {hour}, count, 0)) / sum(count)" for hour in _HOURS)
+    return (
+        records.groupBy("camera_id", F.hour("timestamp").alias("hour"))
+        .count()
+        .groupBy("camera_id")
+        .agg(F.sum("count").alias("n_records"), F.expr(f"array({shares}) AS profile"))
+    )
 
 
-def _first_centres(points: np.ndarray, k: int, restarts: int) -> np.ndarray:
-    """The best of several k-means++ runs on distinct ``points``, with a fixed seed."""
-    random = np.random.default_rng(0)
+def _topped_up(centres: Centres, profiles: DataFrame, k: int) -> Centres:
+    """Add the worst-fitting profile as a centre until there are ``k``, or every profile is one.
 
-    def squared_distances(centres) -> np.ndarray:
-        return ((points[:, None] - np.asarray(centres)) ** 2).sum(axis=2)
+    The misfit is weighed by the camera's records, as a quiet camera's profile is mostly noise.
+    """
+    while len(centres) < k:
+        fits = _assign(profiles, centres) if centres else profiles.withColumn("distance", F.lit(1))
+        misfit = F.expr("n_records * distance * distance")
+        worst = fits.where(F.col("distance") > _SETTLED).orderBy(misfit.desc(), "camera_id").first()
+        if worst is None:
+            break
+        centres = [*centres, worst.profile]
+    return centres
 
-    def run() -> np.ndarray:
-        centres = [random.choice(points)]
-        while len(centres) < min(k, len(points)):
-            gaps = squared_distances(centres).min(axis=1)
-            centres.append(random.choice(points, p=gaps / gaps.sum()))
-        while True:
-            nearest = squared_distances(centres).argmin(axis=1)
-            moved = [points[nearest == i].mean(axis=0) if i in nearest else old for i, old in enumerate(centres)]
-            if np.array_equal(moved, centres):
-                return np.array(moved)
-            centres = moved
 
-    return min((run() for _ in range(restarts)), key=lambda centres: squared_distances(centres).min(axis=1).sum())
+def _assign(profiles: DataFrame, centres: Centres) -> DataFrame:
+    """Add the index of the nearest centre as ``cluster``, and the ``distance`` to it."""
+    listed = ", ".join(f"array({', '.join(f'{share!r}D' for share in centre)})" for centre in centres)
+    distance = "sqrt(aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (sum, d) -> sum + d))"
+    options = f"""transform(CAST(array({listed}) AS array<array<double>>),
+                            (centre, i) -> struct({distance} AS distance, i AS cluster))"""
+    return profiles.selectExpr("*", f"inline(array(array_min({options})))")

@@ -1,18 +1,16 @@
-"""How well the tracker works: what it drops, doubles, breaks apart and mislabels."""
+"""How well the tracker works: what it drops, doubles and mislabels."""
 
 from collections.abc import Sequence
 from itertools import product
-from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.cluster import broadcast_if_small, materialize
-from roadtally.functions.boxes import VEHICLE_TYPES, vehicle_type
+from roadtally.functions.boxes import VEHICLE_TYPES
 from roadtally.functions.speeds import average_speed, is_alert, speed_totals
-from roadtally.operators.graphs import component_roots, fold_chains, take_later
-from roadtally.operators.measuring import TRACK_KEY, speed_or_null, with_ends, with_outline
-from roadtally.operators.proximity import near_pairs
+from roadtally.operators.graphs import component_roots
+from roadtally.operators.measuring import TRACK_KEY, speed_or_null, with_outline
 from roadtally.operators.segments import timed_segments
 from roadtally.operators.tracking import LinkRule, track_outlines
 from roadtally.settings import DEFAULTS, Settings
@@ -20,21 +18,22 @@ from roadtally.settings import DEFAULTS, Settings
 
 def tracking_funnel(tracks: DataFrame, segments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per camera, how many tracks become records, and which rule is the first to drop the others."""
-    outcomes = {
-        "n_untimed": "recording IS NULL",
-        "n_open": "closed_frame IS NULL",
-        "n_short": f"n_points < {settings.min_points}",
-        "n_outside_zone": f"zone_points < {settings.min_zone_points}",
-        "n_recorded": "true",
-    }
-    first_match = " ".join(f"WHEN {test} THEN '{name}'" for name, test in outcomes.items())
+    outcome = f"""CASE WHEN closed_frame IS NULL THEN 'open'
+                       WHEN n_points < {settings.min_points} THEN 'short'
+                       WHEN zone_points < {settings.min_zone_points} THEN 'outside_zone'
+                       ELSE 'recorded' END AS outcome"""
+    outcomes = ("untimed", "open", "short", "outside_zone", "recorded")
+    counts = (F.expr(f"sum(if(outcome = '{name}', count, 0)) AS n_{name}") for name in outcomes)
     return (
         with_outline(tracks, settings)
-        .join(timed_segments(segments, settings).select("segment_id", "recording"), "segment_id", "left")
-        .selectExpr(*TRACK_KEY, "camera_id", f"CASE {first_match} END AS outcome")
+        .selectExpr(*TRACK_KEY, "camera_id", outcome)
         .distinct()
+        .groupBy("segment_id", "camera_id", "outcome")
+        .count()
+        .join(timed_segments(segments, settings).select("segment_id", "start_ts"), "segment_id", "left")
+        .withColumn("outcome", F.expr("if(start_ts IS NULL, 'untimed', outcome)"))
         .groupBy("camera_id")
-        .agg(F.count("*").alias("n_tracks"), *(F.expr(f"count_if(outcome = '{name}') AS {name}") for name in outcomes))
+        .agg(F.sum("count").alias("n_tracks"), *counts)
     )
 
 
@@ -71,21 +70,31 @@ def setting_sweep(
 
 def type_votes(detections: DataFrame, segments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each track's type by its first detection, beside the majority of all; the earliest vote wins ties."""
-    counts = [f"int(n_points - size(array_remove(votes, '{kind}'))) AS {kind}_votes" for kind in VEHICLE_TYPES]
-    standings = ", ".join(
-        f"struct({kind}_votes AS count, -array_position(votes, '{kind}') AS earliness, '{kind}' AS type)"
-        for kind in VEHICLE_TYPES
-    )
+    classes = F.col("path.class_id")
+    others = F.array_remove(F.array_remove(classes, settings.car_class), settings.truck_class)
+
+    def standing(kind: str, votes: Column, first_class: Column) -> Column:
+        earliness = -F.array_position(classes, first_class)
+        return F.struct(votes.alias("votes"), earliness.alias("earliness"), F.lit(kind).alias("type")).alias(kind)
+
+    def of_class(kind: str, class_id: int) -> Column:
+        return standing(kind, F.size(classes) - F.size(F.array_remove(classes, class_id)), F.lit(class_id))
+
     return (
         track_outlines(detections, segments, settings, path_fields=["class_id"])
         .where(F.col("n_points") >= settings.min_points)
-        .withColumn("votes", F.transform("path.class_id", lambda class_id: vehicle_type(class_id, settings)))
-        .selectExpr("*", *counts)
+        .select(
+            *TRACK_KEY,
+            "vehicle_type",
+            of_class("car", settings.car_class),
+            of_class("truck", settings.truck_class),
+            standing("unknown", F.size(others), F.get(others, 0)),
+        )
         .selectExpr(
             *TRACK_KEY,
             "vehicle_type AS first_type",
-            f"greatest({standings}).type AS majority_type",
-            *(f"{kind}_votes" for kind in VEHICLE_TYPES),
+            "greatest(car, truck, unknown).type AS majority_type",
+            *(f"{kind}.votes AS {kind}_votes" for kind in VEHICLE_TYPES),
         )
     )
 
@@ -120,36 +129,3 @@ def merged_track_groups(tracks: DataFrame) -> DataFrame:
             "int(zeroifnull(n_shared)) AS shared_points",
         )
     )
-
-
-def stitch_broken_tracks(tracks: DataFrame, settings: Settings = DEFAULTS, max_gap: int = 5) -> DataFrame:
-    """Chain the pieces into which missed detections broke a track.
-
-    A piece may go on 2 to ``max_gap`` frames after another's end, within the link distance. Two are
-    joined if each is the other's nearest choice; ties go to the shorter gap, then the lower id.
-    """
-    ends = materialize(with_ends(tracks).select(*TRACK_KEY, "first", "last").distinct())
-    earlier = ends.selectExpr("segment_id", "track_id AS earlier", "last.*", f"explode(sequence(2L, {max_gap})) AS gap")
-    later = ends.select(*TRACK_KEY, "first.*").toDF("segment_id", "node", "frame_no", "to_cx", "to_cy")
-    options = near_pairs(
-        earlier.withColumn("frame_no", F.expr("frame_no + gap")), later, ["segment_id", "frame_no"], settings.link_px
-    )
-
-    def choices(chooser: str, chosen: str) -> DataFrame:
-        return options.groupBy("segment_id", chooser).agg(F.min_by(chosen, F.struct("d2", "gap", chosen)).alias(chosen))
-
-    mutual = choices("node", "earlier").join(choices("earlier", "node"), ["segment_id", "node", "earlier"])
-    followers = fold_chains(
-        mutual.selectExpr("segment_id", "node", "earlier AS next", "earlier AS vehicle_id", "1 AS n_before"),
-        ["segment_id"],
-        {"vehicle_id": take_later, "n_before": add},
-    )
-    lengths = followers.groupBy("segment_id", "vehicle_id").agg(F.max("n_before").alias("n_followers"))
-    return (
-        ends.join(followers.withColumnRenamed("node", "track_id"), TRACK_KEY, "left")
-        .withColumn("vehicle_id", F.coalesce("vehicle_id", "track_id"))
-        .join(lengths, ["segment_id", "vehicle_id"], "left")
-        .selectExpr(
-            *TRACK_KEY, "vehicle_id", "zeroifnull(n_before) + 1 AS piece_no", "zeroifnull(n_followers) + 1 AS n_pieces"
-        )
-    )

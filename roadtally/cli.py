@@ -15,7 +15,8 @@ from roadtally.queries.catalog import QUERIES
 from roadtally.settings import Settings
 from roadtally.sources.database import Database, append_records, read_records
 from roadtally.sources.folders import read_folder, watch_folder, write_folder
-from roadtally.sources.inputs import read_input, stream_input
+from roadtally.sources.inputs import read_input_or_output, stream_input
+from roadtally.sources.tables import read_output
 from roadtally.streaming import intake, platoons, tracking, windows
 from roadtally.streaming.records import record_writer, track_alerts
 from roadtally.streaming.stream import Stream
@@ -27,6 +28,7 @@ _ARGUMENTS = {
     "folder": dict(help="folder of video files"),
     "tracking_data": dict(help="location of the fact table, or 'database' for the one the environment names"),
     "output": dict(help="folder for the job's tables"),
+    "table": dict(help="location of a table that a job keeps, such as OUTPUT/records"),
     "name": dict(choices=QUERIES, metavar="name", help="see the command 'queries'"),
     "data_dir": dict(help="folder that holds the input tables as NAME.parquet"),
     "--nested": dict(action="store_true", help="cut into stretches first, which gives names that carry a time"),
@@ -37,6 +39,8 @@ _ARGUMENTS = {
     "--date": dict(type=dt.date.fromisoformat, action="append", help="redo only this date; may be repeated"),
     "--every": dict(metavar="INTERVAL", help="keep running, e.g. '1 minute'; default: drain the input and stop"),
     "--files-per-batch": dict(type=int, help="most input files in one micro-batch"),
+    "--late-limit": dict(metavar="INTERVAL", help="bound the state: ignore records later than this, e.g. '7 days'"),
+    "--database": dict(action="store_true", help="also append to the database that the environment names"),
     "--save": dict(metavar="PATH", help="write the result to this new Parquet folder instead of showing it"),
     "--rows": dict(type=int, default=1000, help="how many rows to show"),
 }
@@ -79,7 +83,7 @@ class Call:
         location = location or getattr(self.args, name)
         if (name, location) == ("tracking_data", "database"):
             return read_records(self.spark, _database())
-        return read_input(self.spark, name, location)
+        return read_input_or_output(self.spark, name, location)
 
     def stream(self, name: str) -> DataFrame:
         return stream_input(self.spark, name, getattr(self.args, name), self.args.files_per_batch)
@@ -254,10 +258,10 @@ def stream_intake(call: Call) -> None:
     call.run(intake.segment_intake(call.stream("segments"), call.output, call.settings))
 
 
-@_command("record_queue", "output", *_STREAM)
+@_command("record_queue", "output", "--database", *_STREAM)
 def stream_records(call: Call) -> None:
     """Drain the record queue into the fact table."""
-    call.run(record_writer(call.stream("record_queue"), call.output))
+    call.run(record_writer(call.stream("record_queue"), call.output, _database() if call.args.database else None))
 
 
 @_command("tracks", "segments", "output", *_STREAM)
@@ -266,16 +270,16 @@ def stream_alerts(call: Call) -> None:
     call.run(track_alerts(call.stream("tracks"), call.table("segments"), call.output, call.settings))
 
 
-@_command("tracking_data", "output", *_STREAM)
+@_command("tracking_data", "output", "--late-limit", *_STREAM)
 def stream_traffic(call: Call) -> None:
     """Keep volume, speed and violations per camera, direction and window current."""
-    call.run(windows.window_traffic(call.stream("tracking_data"), call.output, call.settings))
+    call.run(windows.window_traffic(call.stream("tracking_data"), call.output, call.settings, call.args.late_limit))
 
 
-@_command("tracking_data", "output", *_STREAM)
+@_command("tracking_data", "output", "--late-limit", *_STREAM)
 def stream_violations(call: Call) -> None:
     """Warn of many violations within a sliding quarter of an hour."""
-    call.run(windows.sliding_violations(call.stream("tracking_data"), call.output, call.settings))
+    call.run(windows.sliding_violations(call.stream("tracking_data"), call.output, call.settings, call.args.late_limit))
 
 
 @_command("tracking_data", "output", *_STREAM)
@@ -290,6 +294,12 @@ def stream_platoons(call: Call) -> None:
     call.run(platoons.platoons(call.stream("tracking_data"), call.output))
 
 
+@_command("table", *_RESULT)
+def show(call: Call) -> None:
+    """Show or export the current rows of a table that a job keeps."""
+    call.deliver(read_output(call.spark, call.args.table))
+
+
 @_command("name", "data_dir", *_RESULT)
 def query(call: Call) -> None:
     """Run a named query on a data set, with the default settings."""
@@ -310,7 +320,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS.get(argument, {"help": f"location of the {argument} table"}))
-        if function not in (query, queries):
+        if function not in (show, query, queries):
             _add_settings(command)
     args = parser.parse_args(argv)
 

@@ -2,17 +2,21 @@
 
 import tempfile
 import uuid
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 << 20
 
 
 def build_session(name: str) -> SparkSession:
     """A session for the command line. Master and resources come from ``spark-submit``."""
     return (
         SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(
             "spark.sql.streaming.stateStore.providerClass",
@@ -48,27 +52,52 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def hadoop_location(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a location, which serve every store that Spark can read."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Like ``materialize``, also counting the rows (that meet ``condition``) in the same pass."""
+def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, also computing the named aggregates over the rows in the same pass."""
     seen = Observation()
-    count = F.count("*") if condition is None else F.count_if(condition)
-    stored = materialize(rows.observe(seen, count.alias("rows")))
-    return stored, seen.get["rows"]
+    stored = materialize(rows.observe(seen, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, seen.get
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow join side, and broadcast it only if it proves to have few rows.
+def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Like ``materialize``, also counting the rows (that meet ``condition``)."""
+    stored, seen = materialize_observed(rows, n_rows=F.count("*") if condition is None else F.count_if(condition))
+    return stored, seen["n_rows"]
+
 
-    Beyond the bound the join shuffles, and adaptive execution splits its hot keys.
+def measured_join_side(
+    rows: DataFrame, max_rows: int = BROADCAST_ROWS, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Compute a join side, and mark it for broadcast only if it proves small in both rows and bytes.
+
+    Beyond the bounds the join shuffles, and adaptive execution splits its hot keys. Also returns
+    ``n_rows`` and any further ``aggregates``.
     """
-    stored, count = materialize_counted(rows)
-    return F.broadcast(stored) if count <= max_rows else stored.hint("merge")
+    widths = (
+        "8" if isinstance(field.dataType, NumericType) else f"8 + zeroifnull(octet_length(string({field.name})))"
+        for field in rows.schema
+    )
+    n_bytes = F.expr(f"zeroifnull(sum(0L + {' + '.join(widths)}))")
+    stored, seen = materialize_observed(rows, n_rows=F.count("*"), n_bytes=n_bytes, **aggregates)
+    is_small = seen["n_rows"] <= max_rows and seen["n_bytes"] <= BROADCAST_BYTES
+    return stored.hint("broadcast" if is_small else "merge"), seen
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A join side that is broadcast only after a check of its size; see ``measured_join_side``."""
+    return measured_join_side(rows, max_rows)[0]
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -34,7 +34,15 @@ def video_extension(path: Column) -> Column:
     return F.nullif(F.lower(ending), F.lit(""))
 
 
-def position_text(name: Column) -> Column:
-    """The first ``a-of-b-c-of-d`` in a name; null if there is none or a number is out of range."""
-    found = F.regexp_extract(name, POSITION_PATTERN, 0)
-    return F.when(found.rlike(_VALID_POSITION), found)
+def first_position(name: Column) -> Column:
+    """The first ``a-of-b-c-of-d`` in a name, or the empty string."""
+    return F.regexp_extract(name, POSITION_PATTERN, 0)
+
+
+def is_valid_position(text: Column) -> Column:
+    return text.rlike(_VALID_POSITION)
+
+
+def is_timed(name: Column) -> Column:
+    """Whether a name gives its segment's place in a recording."""
+    return is_valid_position(first_position(name))

@@ -1,11 +1,12 @@
-"""The wording of report lines and alerts."""
+"""The wording of report lines, alerts and labels."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The formats that readers of the speed log and of the alerts rely on.
+# The formats that readers of the speed log, the alerts and the overlay rely on.
 REPORT_LINE = "(%s, %s %smin, %s, %s km/h)"
 ALERT_MESSAGE = "Speed Alert: Vehicle %s (%s) detected with speed %s km/h."
+OVERLAY_LABEL = "ID: %s %s %s"
 
 
 def ordinal(number: Column) -> Column:
@@ -28,16 +29,28 @@ def two_decimals(value: Column) -> Column:
 
 def report_line(slot_minutes: int) -> Column:
     """A line such as ``(inbound, 1st 5min, 00:00:00, 86.70 km/h)``."""
-    return F.format_string(
+    return _filled(
         REPORT_LINE,
         F.coalesce("direction", F.lit("None")),
         ordinal(F.col("interval_index")),
         F.lit(slot_minutes),
-        "time_label",
+        F.col("time_label"),
         two_decimals(F.col("average_speed")),
     )
 
 
 def alert_message(vehicle_id: str) -> Column:
+    """The alert for the row's vehicle, which the column ``vehicle_id`` names."""
     kind = F.coalesce("vehicle_type", F.lit("unknown"))
-    return F.format_string(ALERT_MESSAGE, vehicle_id, kind, two_decimals(F.col("speed")))
+    return _filled(ALERT_MESSAGE, F.col(vehicle_id), kind, two_decimals(F.col("speed")))
+
+
+def overlay_label() -> Column:
+    """A label such as ``ID: 12 car inbound``."""
+    return _filled(OVERLAY_LABEL, F.col("track_id"), F.col("vehicle_type"), F.col("direction"))
+
+
+def _filled(template: str, *values: Column) -> Column:
+    """Like ``format_string``, which is far slower as it parses the template again for every row."""
+    first, *others = map(F.lit, template.split("%s"))
+    return F.concat(first, *(part for value, text in zip(values, others) for part in (value.cast("string"), text)))

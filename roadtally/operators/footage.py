@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadtally.cluster import broadcast_if_small, materialize, spread
-from roadtally.functions.names import position_text, video_extension
+from roadtally.functions.names import is_timed, video_extension
 from roadtally.operators.frames import Detected, summarize_findings
 from roadtally.settings import DEFAULTS, Settings
 from roadtally.vision import STAND_INS, Vision
@@ -54,7 +54,7 @@ def detect_in_files(files: DataFrame, vision: Vision = STAND_INS, settings: Sett
         detector = vision.load_detector()
         return lambda stack: [boxes_per_picture(detector, stack, settings)]
 
-    timed = files.where(position_text(F.col("path")).isNotNull())
+    timed = files.where(is_timed(F.col("path")))
     searched = _map_frames(timed, vision.decode, load, f"boxes {BOXES_TYPE}").withColumnRenamed("path", "segment_id")
     found = summarize_findings(materialize(searched), vision, settings, F.max("problem").alias("problem"))
     deliveries = (

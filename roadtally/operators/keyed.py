@@ -15,16 +15,10 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's first row by ``order``."""
     return _one_per_key(rows, keys, order, F.min_by, ())
 
 
-def matching(rows: DataFrame, scope: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``scope`` on all its columns; null equals null."""
-    wanted = scope.distinct().toDF(*(f"wanted_{name}" for name in scope.columns))
-    agree = " AND ".join(f"{name} <=> wanted_{name}" for name in scope.columns)
-    return rows.join(wanted, F.expr(agree), "left_semi")
-
-
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable, totals: Sequence[Column]
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A track's next point depends only on its last point, and several tracks may take the same point.
 So every point has at most one successor, tracks start at the points that nobody claims, and a
-track is the chain of successors from its start. All blocks of an Arrow batch are done at once.
+track is the chain of successors from its start. Many blocks are done at once.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,18 +11,21 @@ import numpy as np
 import pyarrow as pa
 
 Points = dict[str, np.ndarray]
+"""Parallel arrays by field name."""
 
 NONE = -1
+
+# Pairs are sorted and searched as one number, whose low bits hold a frame or an x.
 _FRAME_BITS = 32
 _X_BITS = 34
-_PATH_POINTS_PER_BATCH = 1 << 20
+_POINTS_PER_SLICE = 1 << 16
 
 
 def visited_points(blocks: pa.RecordBatch) -> Points:
     """Flatten the points on visited frames, ordered by block, frame and ``det_idx``.
 
     Adds ``row`` (the block's row in the batch), ``step`` (which rises by one exactly from a frame
-    to the next visited frame) and ``next_frame`` (that frame; it may lie beyond the block).
+    to the next visited frame), ``next_frame`` (that frame) and ``at_end`` (it lies beyond the block).
     """
     packed, failures = blocks["points"], blocks["failed_frames"]
     flat = packed.flatten()
@@ -31,13 +34,16 @@ def visited_points(blocks: pa.RecordBatch) -> Points:
     place = points["place"] = (row << _FRAME_BITS) + points["frame_no"]
     failed = np.unique((failures.value_parent_indices().to_numpy() << _FRAME_BITS) + failures.flatten())
 
-    kept = np.flatnonzero((points["frame_no"] <= blocks["end_frame"].to_numpy()[row]) & ~np.isin(place, failed))
+    end_frame = blocks["end_frame"].to_numpy()
+    has_failed = np.append(failed, NONE)[np.searchsorted(failed, place)] == place
+    kept = np.flatnonzero((points["frame_no"] <= end_frame[row]) & ~has_failed)
     points = take(points, kept[np.lexsort((points["det_idx"][kept], place[kept]))])
 
     place = points.pop("place")
     visit = place - np.searchsorted(failed, place)
     skipped = np.searchsorted(failed - np.arange(len(failed)), visit + 1, side="right")
     points["next_frame"] = visit + 1 + skipped - (points["row"] << _FRAME_BITS)
+    points["at_end"] = points["next_frame"] > end_frame[points["row"]]
     points["step"] = np.cumsum(np.minimum(np.diff(visit, prepend=visit[:1]), 2))
     return points
 
@@ -49,29 +55,42 @@ def take(points: Points, which: np.ndarray) -> Points:
 def successors(points: Points, radius: int) -> np.ndarray:
     """For each point the nearest one of the next step under ``radius``, the first on ties, or NONE.
 
-    Each step is sorted by x, and only the strip within ``radius`` of a point is searched.
+    Each step is sorted by x. A point searches the next step from its own x to the right and then to
+    the left, until x alone is further off than the best so far. So crowded frames stay cheap.
     """
-    x, y = points["cx"].astype(np.int64), points["cy"].astype(np.int64)
-    key = (points["step"] << _X_BITS) + x
+    key = (points["step"] << _X_BITS) + points["cx"]
     by_x = np.argsort(key, kind="stable")
-    key = key[by_x]
-    cursor = np.searchsorted(key, key + ((1 << _X_BITS) - radius), side="right")
-    stop = np.searchsorted(key, key + ((1 << _X_BITS) + radius), side="left")
-
-    best = np.full(len(x), NONE)
-    best_d2 = np.full(len(x), radius * radius)
-    searching = np.flatnonzero(cursor < stop)
-    while searching.size:
-        seeker, other = by_x[searching], by_x[cursor[searching]]
-        d2 = (x[seeker] - x[other]) ** 2 + np.clip(y[seeker] - y[other], -radius, radius) ** 2
-        better = (d2 < best_d2[seeker]) | ((d2 == best_d2[seeker]) & (other < best[seeker]))
-        best[seeker[better]], best_d2[seeker[better]] = other[better], d2[better]
-        cursor[searching] += 1
-        searching = searching[cursor[searching] < stop[searching]]
-    return best
+    key, y = key[by_x], points["cy"][by_x].astype(np.int64)
+    same_x_next_step = key + (1 << _X_BITS)
+    middle = np.searchsorted(key, same_x_next_step)
+    key = np.append(key, -(1 << 62))  # A search that runs off either end meets this and stops.
+
+    best = np.full(len(y), NONE)
+    best_d2 = np.full(len(y), radius * radius)
+    for stride, other in ((1, middle), (-1, middle - 1)):
+        seeker = np.arange(len(y))
+        while seeker.size:
+            dx = np.minimum(np.abs(key[other] - same_x_next_step[seeker]), radius + 1)
+            hopeful = np.flatnonzero(dx * dx <= best_d2[seeker])
+            seeker, other = seeker[hopeful], other[hopeful]
+            d2 = dx[hopeful] ** 2 + np.minimum(np.abs(y[seeker] - y[other]), radius) ** 2
+            better = np.flatnonzero((d2 < best_d2[seeker]) | ((d2 == best_d2[seeker]) & (by_x[other] < best[seeker])))
+            best[seeker[better]], best_d2[seeker[better]] = by_x[other[better]], d2[better]
+            other = other + stride
+
+    successor = np.empty_like(best)
+    successor[by_x] = best
+    return successor
+
+
+def squared_distances(points: Points, successor: np.ndarray) -> np.ndarray:
+    """From each point to its successor; infinite where it has none."""
+    d2 = sum((points[axis].astype(np.float64) - points[axis][successor]) ** 2 for axis in ("cx", "cy"))
+    return np.where(successor == NONE, np.inf, d2)
 
 
 def unclaimed(successor: np.ndarray) -> np.ndarray:
+    """The points that are nobody's successor, in order."""
     return np.flatnonzero(np.bincount(successor[successor != NONE], minlength=len(successor)) == 0)
 
 
@@ -101,14 +120,15 @@ def chain_members(successor: np.ndarray, starts: np.ndarray, offsets: np.ndarray
     return members
 
 
-def output_slices(lengths: np.ndarray) -> Iterator[slice]:
-    """Cut a list of chains into runs of about a million points, since merged chains repeat points."""
-    _, starts = np.unique(np.cumsum(lengths) // _PATH_POINTS_PER_BATCH, return_index=True)
-    return map(slice, starts, [*starts[1:], len(lengths)])
+def slices_of_work(n_points: np.ndarray) -> Iterator[slice]:
+    """Cut a list of blocks or chains into runs whose points about fit the processor's cache."""
+    starts = np.unique(np.cumsum(n_points) // _POINTS_PER_SLICE, return_index=True)[1].tolist()
+    return map(slice, starts, [*starts[1:], len(n_points)])
 
 
 def as_structs(
     points: Points, fields: Sequence[str], which: np.ndarray, missing: np.ndarray | None = None
 ) -> pa.StructArray:
+    """The ``fields`` of the points at ``which``, with null where ``missing`` is set."""
     values = [points[field].take(which, mode="clip") for field in fields]
     return pa.StructArray.from_arrays(values, fields, mask=None if missing is None else pa.array(missing))

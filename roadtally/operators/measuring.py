@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadtally.cluster import broadcast_if_small
 from roadtally.functions import paths
+from roadtally.functions.evaluation import once_per_row
 from roadtally.functions.speeds import is_alert, speed_limit
 from roadtally.functions.text import alert_message
 from roadtally.operators.segments import timed_segments
@@ -11,6 +13,7 @@ from roadtally.settings import DEFAULTS, Settings
 
 TRACK_KEY = ["segment_id", "track_id"]
 MEASURES = ["vehicle_type", "direction", "speed", "timestamp"]
+RECORD_COLUMNS = [*TRACK_KEY, "camera_id", *MEASURES]
 MEASURES_SCHEMA = "vehicle_type string, direction string, speed double, timestamp timestamp_ntz"
 
 _CAMERA_SETTINGS = ("zone_top", "zone_bottom", "scale_inbound", "scale_outbound", "car_limit", "truck_limit")
@@ -27,9 +30,7 @@ def with_outline(tracks: DataFrame, settings: Settings = DEFAULTS, zone: Column
     """Add the outline and the ``zone_path`` of tracks that have a ``path``."""
     if zone is None:
         zone = paths.flat_zone(F.col("path"), settings.zone_top, settings.zone_bottom)
-    # As a one-row generator the zone is cut once per track. As a plain column it would be cut again
-    # in every filter and projection that uses it.
-    return with_ends(tracks.withColumn("zone_path", F.explode(F.array(zone)))).selectExpr(
+    return with_ends(tracks.withColumn("zone_path", once_per_row(zone))).selectExpr(
         "*",
         "try_element_at(zone_path, 1) AS zone_first",
         "try_element_at(zone_path, -1) AS zone_last",
@@ -61,19 +62,25 @@ def to_records(outlines: DataFrame, starts: DataFrame, settings: Settings = DEFA
     ``starts`` has the ``segment_id`` and ``start_ts`` of the segments that count; its other columns
     are passed on to the records.
     """
-    measured = with_speed(outlines, settings).join(starts, "segment_id")
-    return measured.withColumn("timestamp", paths.first_sighting(F.col("start_ts"), settings.fps))
+    return with_timestamp(with_speed(outlines, settings), starts, settings)
 
 
-def records_of_paths(tracks: DataFrame, segments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """A record for every row of stored or streaming ``tracks`` that gives one, repeats included."""
-    starts = timed_segments(segments, settings).select("segment_id", "start_ts")
-    return to_records(with_outline(tracks, settings), starts, settings).select(*TRACK_KEY, "camera_id", *MEASURES)
+def with_timestamp(measured: DataFrame, starts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Join measured tracks to the ``start_ts`` of their segments, and add the time of first sighting."""
+    timestamp = paths.first_sighting(F.col("start_ts"), settings.fps)
+    return measured.join(starts, "segment_id").withColumn("timestamp", timestamp)
+
+
+def measure_paths(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The stored or streaming ``tracks`` that can be measured, repeats included, without their paths."""
+    measured = with_speed(with_outline(tracks, settings), settings)
+    return measured.select(*TRACK_KEY, "camera_id", "vehicle_type", "direction", "speed", "closed_frame", "n_points")
 
 
 def vehicle_records(tracks: DataFrame, segments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One record per stored track. Repeats are removed last, so that no path is shuffled."""
-    return records_of_paths(tracks, segments, settings).distinct()
+    """One record per stored track of a timed segment. Tracks are measured first, so no path is shuffled."""
+    starts = timed_segments(segments, settings).select("segment_id", "start_ts")
+    return with_timestamp(measure_paths(tracks, settings).distinct(), starts, settings).select(RECORD_COLUMNS)
 
 
 def speed_alerts(records: DataFrame, vehicle_id: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -130,7 +137,8 @@ def compare_zones(
 
 def calibrated_speeds(tracks: DataFrame, cameras: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Speeds and violations by each camera's own zone, scales and limits; ``settings`` fills the blanks."""
-    sited = tracks.join(cameras.select("camera_id", *_CAMERA_SETTINGS), "camera_id", "left").withColumns(
+    sites = broadcast_if_small(cameras.select("camera_id", *_CAMERA_SETTINGS))
+    sited = tracks.join(sites, "camera_id", "left").withColumns(
         {name: F.coalesce(name, F.lit(getattr(settings, name))) for name in _CAMERA_SETTINGS}
     )
     outlines = with_outline(sited, zone=paths.flat_zone(F.col("path"), F.col("zone_top"), F.col("zone_bottom")))

@@ -80,7 +80,7 @@ def with_serial_numbers(rows: DataFrame, order: Sequence[str], name: str, after:
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, chunk_rows: int = 65_536
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, chunk_rows: int = 4096
 ) -> DataFrame:
     """Add the preceding row of the same ``keys`` as a struct; null for a key's first row.
 

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.cluster import materialize
+from roadtally.functions.speeds import is_alert
+from roadtally.operators.blocks import first_visited
+from roadtally.operators.measuring import to_records
 from roadtally.operators.ordering import running_min, running_sum, with_running
 from roadtally.operators.seams import join_pieces
 from roadtally.operators.segments import first_deliveries, timed_segments
-from roadtally.operators.tracking import first_visited, track_outlines
+from roadtally.operators.tracking import track_outlines
 from roadtally.settings import DEFAULTS, Settings
 
 
@@ -24,6 +27,16 @@ def track_recordings(detections: DataFrame, segments: DataFrame, settings: Setti
     return pieces.where("NOT at_edge").unionByName(joined)
 
 
+def records_by_first_box(tracks: DataFrame, timed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure tracks that may span ``timed`` segments, with ``alert`` set on the fast ones.
+
+    ``segment_id``, ``first_frame`` and ``det_idx`` identify a record: those of its first detection.
+    """
+    records = to_records(tracks, timed.select("segment_id", "start_ts", "camera_id"), settings)
+    named = records.selectExpr("*", "first.frame_no AS first_frame", "first.det_idx")
+    return named.withColumn("alert", is_alert(settings))
+
+
 def segment_pieces(detections: DataFrame, accepted: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Track each accepted segment alone. ``at_edge`` marks pieces that a neighbour could change."""
     openings = accepted.select("segment_id", "recording", first_visited("1L", "n_frames").alias("opening"))

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.clock import plus_seconds
-from roadtally.functions.names import position_text
+from roadtally.functions.evaluation import once_per_row
+from roadtally.functions.names import first_position, is_valid_position
 from roadtally.operators.keyed import earliest_per_key, latest_per_key
 from roadtally.operators.ordering import running_min, with_running
 from roadtally.settings import DEFAULTS, Settings
@@ -23,7 +24,8 @@ def with_position(segments: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     fields = {"outer_part": 1, "outer_total": 3, "inner_part": 4, "inner_total": 6}
     numbers = {field: F.expr(f"int(split_part(position_text, '-', {at}))") for field, at in fields.items()}
     return (
-        segments.withColumn("position_text", position_text(name))
+        segments.withColumn("position_text", once_per_row(first_position(name)))
+        .withColumn("position_text", once_per_row(F.when(is_valid_position(text), text)))
         .withColumns({"recording": F.split_part(name, text, F.lit(1)), **numbers})
         .withColumn("start_ts", plus_seconds(F.col("base_date").cast("timestamp_ntz"), start_offset_s(settings)))
         .drop("position_text")
@@ -31,7 +33,8 @@ def with_position(segments: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 
 def timed_segments(segments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    return with_position(segments.where(position_text(F.col("segment_name")).isNotNull()), settings)
+    """The segments with a timed name, with the columns of ``with_position``."""
+    return with_position(segments, settings).where("outer_part IS NOT NULL")
 
 
 def start_offset_s(settings: Settings = DEFAULTS) -> Column:
@@ -65,7 +68,7 @@ def with_status(placed: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def with_out_of_order(admitted: DataFrame, accepted: DataFrame) -> DataFrame:
     """Flag newly ``admitted`` deliveries that came after one from further on in their recording."""
-    earlier = accepted.join(admitted, "recording", "left_semi")
+    earlier = accepted.join(admitted.select("recording").distinct(), "recording", "left_semi")
     arrivals = admitted.withColumn("is_new", F.lit(True)).unionByName(
         earlier.select(*POSITION, *ARRIVAL_ORDER, F.lit(False).alias("is_new")), allowMissingColumns=True
     )

@@ -4,29 +4,37 @@ A segment's visited frames are 1 to ``n_frames`` without its ``failed_frames``.
 live track takes the nearest confident point under the link distance, or else closes; every point
 that no track takes starts a new one.
 
-Detections are shuffled once, into blocks of at most ``Settings.block_frames`` frames, and repeated
-rows collapse before that shuffle. A usual segment is one block. A longer one is tracked block by
-block and joined up afterwards, so no task ever holds a whole segment of unbounded length.
-``segment_id`` may have any type; the video jobs use file paths.
+Detections are shuffled once, into blocks (``blocks``). Each block is linked inside its task
+(``linking``), and where a segment has several, the pieces are joined up afterwards (``seams``).
+Detections are read twice, so materialize them if they are costly to compute. ``segment_id`` may
+have any type; the video jobs use file paths.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.cluster import materialize
-from roadtally.functions.boxes import centre_columns, vehicle_type
+from roadtally.functions.boxes import vehicle_type
 from roadtally.operators import linking
+from roadtally.operators.blocks import gather_blocks
 from roadtally.operators.ordering import running_sum, with_running
 from roadtally.operators.seams import join_pieces, link_across_seams
 from roadtally.settings import DEFAULTS, Settings
 
-_END_POINT = ("frame_no", "det_idx", "cx", "cy")
+_NODE = ("frame_no", "det_idx")
 _ZONE_POINT = ("cx", "cy")
+_END_POINT = (*_NODE, *_ZONE_POINT)
+# The columns that each track or link inherits from its block.
+_INHERITED = ("segment_id", "block", "first_visited", "resume_frame")
+
+_Rows = tuple[np.ndarray, dict]
+"""Output of a task: for each row its block's place in the Arrow batch, and the rows' own columns."""
 
 
 class LinkRule(NamedTuple):
@@ -59,24 +67,27 @@ def track_outlines(
     ``path_fields`` adds a ``path`` with those fields of every point. With several ``rules`` the
     same blocks are tracked once for each, told apart by the columns ``min_score`` and ``link_px``.
     """
-    rules = rules or [LinkRule(settings.min_score, settings.link_px)]
-    blocks, has_seams = _gather_blocks(detections, segments, min(rules).min_score, settings.block_frames)
+    rules = sorted(rules) or [LinkRule(settings.min_score, settings.link_px)]
+    radius = max(rule.link_px for rule in rules)
     schema = f"min_score double, link_px int, track_id bigint, class_id bigint, closed_frame int, {OUTLINE_SCHEMA}"
     if path_fields:
         schema += f", path array<{_struct_of(path_fields)}>"
 
-    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = linking.visited_points(batch)
-            for rule in rules:
-                confident = linking.take(points, np.flatnonzero(points["score"] >= rule.min_score))
-                yield from _outlines(batch, confident, rule, settings, path_fields)
+    def trace(points: linking.Points) -> Iterator[_Rows]:
+        for min_score, same_points in groupby(rules, lambda rule: rule.min_score):
+            points = linking.take(points, np.flatnonzero(points["score"] >= min_score))
+            nearest = linking.successors(points, radius)
+            d2 = linking.squared_distances(points, nearest)
+            for rule in same_points:
+                successor = np.where(d2 < rule.link_px**2, nearest, linking.NONE)
+                yield from _outlines(points, successor, rule, settings, path_fields)
 
-    tracks = blocks.mapInArrow(trace, f"{_carried_schema(blocks)}, {schema}")
-    if has_seams:
-        tracks = _join_blocks(materialize(tracks), max(rule.link_px for rule in rules))
-    typed = tracks.withColumn("vehicle_type", vehicle_type(F.col("class_id"), settings))
-    return typed.drop("class_id", "block", "first_visited", "resume_frame")
+    blocks = gather_blocks(detections, segments, rules[0].min_score, settings)
+    tracks = _map_blocks(blocks.whole, trace, schema)
+    if blocks.cut is not None:
+        pieces = materialize(_map_blocks(blocks.cut, trace, schema))
+        tracks = tracks.union(_join_blocks(pieces, radius).select(tracks.columns))
+    return tracks.withColumn("vehicle_type", vehicle_type(F.col("class_id"), settings)).drop("class_id")
 
 
 def track_paths(detections: DataFrame, segments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -99,94 +110,53 @@ def track_ends(detections: DataFrame, segments: DataFrame, settings: Settings =
 
 def nearest_links(detections: DataFrame, segments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every point that has a successor, with that successor and the distance to it."""
-    blocks, has_seams = _gather_blocks(detections, segments, settings.min_score, settings.block_frames)
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = linking.visited_points(batch)
-            successor = linking.successors(points, settings.link_px)
-            everyone = np.arange(len(successor))
-            yield _with_carried(
-                batch,
-                points["row"],
-                point=linking.as_structs(points, _END_POINT, everyone),
-                next=linking.as_structs(points, _END_POINT, successor, successor == linking.NONE),
-                closed_frame=_closed_frames(batch, points, everyone),
-            )
-
-    point = _struct_of(_END_POINT)
-    points = blocks.mapInArrow(link, f"{_carried_schema(blocks)}, point {point}, next {point}, closed_frame int")
-    if has_seams:
-        points = materialize(points)
-
-    def described(links: DataFrame, source: str, d2: str) -> DataFrame:
-        ends = [f"{source}.frame_no", f"{source}.det_idx", "next.frame_no", "next.det_idx"]
-        names = ["segment_id", "frame_no", "det_idx", "next_frame_no", "next_det_idx", "distance"]
-        return links.selectExpr("segment_id", *ends, f"sqrt({d2})").toDF(*names)
-
-    within = "pow(point.cx - next.cx, 2) + pow(point.cy - next.cy, 2)"
-    links = described(points.where("next IS NOT NULL"), "point", within)
-    if not has_seams:
-        return links
-    placed = ["segment_id", "struct(point.frame_no, point.det_idx) AS node", "point.cx", "point.cy"]
-    across = link_across_seams(
-        points.where("closed_frame IS NULL").selectExpr(*placed, "resume_frame AS resumes"),
-        points.where("point.frame_no = first_visited").selectExpr(*placed),
-        ["segment_id"],
-        settings.link_px,
-    )
-    return links.union(described(across, "node", "d2"))
-
-
-def first_visited(start: str, end: str) -> Column:
-    """The first frame from ``start`` to ``end`` that is not among the row's ``failed_frames``, or null."""
-    failed = "coalesce(failed_frames, array())"
-    frame = F.expr(f"array_min(array_except(array_prepend(transform({failed}, f -> f + 1L), {start}), {failed}))")
-    return F.when(frame <= F.col(end), frame).cast("int")
-
-
-def _gather_blocks(
-    detections: DataFrame, segments: DataFrame, min_score: float, size: int
-) -> tuple[DataFrame, bool]:
-    """One row per block with its distinct ``points``, and whether any segment has several blocks."""
-    has_seams = not segments.where(F.col("n_frames") > size).isEmpty()
-    if has_seams:
-        extents = _cut_into_blocks(segments, size)
-    else:
-        extents = segments.where("n_frames > 0").selectExpr(
-            "segment_id", "n_frames AS end_frame", "failed_frames", f"(n_frames - 1) div {size} AS block"
+    def link(points: linking.Points) -> Iterator[_Rows]:
+        successor = linking.successors(points, settings.link_px)
+        everyone = np.arange(len(successor))
+        columns = dict(
+            node=linking.as_structs(points, _NODE, everyone),
+            next=linking.as_structs(points, _NODE, successor, successor == linking.NONE),
+            d2=linking.squared_distances(points, successor),
+            cx=points["cx"],
+            cy=points["cy"],
+            at_end=points["at_end"],
         )
-    point = F.struct("frame_no", "det_idx", *centre_columns(), "class_id", "score")
-    gathered = (
-        detections.where((F.col("score") >= min_score) & (F.col("frame_no") >= 1))
-        .groupBy("segment_id", F.expr(f"(frame_no - 1) div {size} AS block"))
-        .agg(F.collect_set(point).alias("points"))
-    )
-    return gathered.join(extents, ["segment_id", "block"]), has_seams
+        yield points["row"], columns
 
+    def described(links: DataFrame) -> DataFrame:
+        target = ["next.frame_no AS next_frame_no", "next.det_idx AS next_det_idx"]
+        return links.where("next IS NOT NULL").selectExpr("segment_id", "node.*", *target, "sqrt(d2) AS distance")
+
+    node = _struct_of(_NODE)
+    schema = f"node {node}, next {node}, d2 double, cx int, cy int, at_end boolean"
+    blocks = gather_blocks(detections, segments, settings.min_score, settings)
+    links = described(_map_blocks(blocks.whole, link, schema))
+    if blocks.cut is None:
+        return links
+    points = materialize(_map_blocks(blocks.cut, link, schema))
+    ends = points.where("at_end").withColumnRenamed("resume_frame", "resumes")
+    across = link_across_seams(ends, points.where("node.frame_no = first_visited"), ["segment_id"], settings.link_px)
+    return links.union(described(points)).union(described(across))
 
-def _cut_into_blocks(segments: DataFrame, size: int) -> DataFrame:
-    """Each block's last frame, failed frames, first visited frame and the visited frame after it."""
-    failed = (
-        segments.select("segment_id", F.explode("failed_frames").alias("frame_no"))
-        .groupBy("segment_id", F.expr(f"(frame_no - 1) div {size} AS block"))
-        .agg(F.collect_set("frame_no").alias("failed_frames"))
-    )
-    later = Window.partitionBy("segment_id").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        segments.where("n_frames > 0")
-        .selectExpr("segment_id", "n_frames", f"explode(sequence(0, (n_frames - 1) div {size})) AS block")
-        .join(failed, ["segment_id", "block"], "left")
-        .withColumn("end_frame", F.expr(f"int(least(n_frames, (block + 1) * {size}))"))
-        .withColumn("first_visited", first_visited(f"block * {size} + 1", "end_frame"))
-        .withColumn("resume_frame", F.min("first_visited").over(later))
-        .drop("n_frames")
-    )
+
+def _map_blocks(blocks: DataFrame, work: Callable[[linking.Points], Iterable[_Rows]], schema: str) -> DataFrame:
+    """Run ``work`` on the visited points of the blocks. Its rows are led by the columns they inherit."""
+    inherited = {name: kind for name, kind in blocks.dtypes if name in _INHERITED}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in linking.slices_of_work(batch["points"].value_lengths().to_numpy()):
+                part = batch[some]
+                for rows, columns in work(linking.visited_points(part)):
+                    yield pa.record_batch({name: part[name].take(rows) for name in inherited} | columns)
+
+    return blocks.mapInArrow(run, ", ".join([*(f"{name} {kind}" for name, kind in inherited.items()), schema]))
 
 
 def _join_blocks(pieces: DataFrame, radius: int) -> DataFrame:
     """Join the pieces that block borders cut apart, and number each segment's tracks anew."""
-    keys = ["segment_id", "min_score", "link_px"]
+    keys = ["segment_id", *LinkRule._fields]
     marked = pieces.withColumns(
         {
             "node": F.expr("struct(first.frame_no, first.det_idx)"),
@@ -197,14 +167,13 @@ def _join_blocks(pieces: DataFrame, radius: int) -> DataFrame:
     )
     at_seam = F.expr("at_start OR resumes IS NOT NULL")
     tracks = marked.where(~at_seam).unionByName(join_pieces(marked.where(at_seam), keys, radius))
-    numbered = with_running(tracks, keys, "block", ["node"], {"track_id": running_sum(F.lit(1))})
-    return numbered.select(pieces.columns)
+    return with_running(tracks, keys, "block", ["node"], {"track_id": running_sum(F.lit(1))})
 
 
 def _outlines(
-    blocks: pa.RecordBatch, points: linking.Points, rule: LinkRule, settings: Settings, path_fields: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    successor = linking.successors(points, rule.link_px)
+    points: linking.Points, successor: np.ndarray, rule: LinkRule, settings: Settings, path_fields: Sequence[str]
+) -> Iterator[_Rows]:
+    """The tracks that ``successor`` makes of the points."""
     index = np.arange(len(successor))
     in_zone = (points["cy"] >= settings.zone_top) & (points["cy"] <= settings.zone_bottom)
     last, zone_points, zone_first, zone_last = linking.along_chains(
@@ -219,17 +188,18 @@ def _outlines(
     track_ids = np.arange(len(births)) - np.searchsorted(rows, rows)
     lengths = points["step"][last[births]] - points["step"][births] + 1
 
-    for some in linking.output_slices(lengths):
-        start = births[some]
+    # Merged tracks repeat their points, so the paths may be far larger than the input.
+    for some in linking.slices_of_work(lengths) if path_fields else [slice(None)]:
+        start, end = births[some], last[births[some]]
         misses_zone = zone_points[start] == 0
         columns = dict(
             min_score=np.full(len(start), rule.min_score, np.float64),
             link_px=np.full(len(start), rule.link_px, np.int32),
             track_id=track_ids[some],
             class_id=points["class_id"][start].astype(np.int64),
-            closed_frame=_closed_frames(blocks, points, last[start]),
+            closed_frame=pa.array(points["next_frame"][end].astype(np.int32), mask=points["at_end"][end]),
             first=linking.as_structs(points, _END_POINT, start),
-            last=linking.as_structs(points, _END_POINT, last[start]),
+            last=linking.as_structs(points, _END_POINT, end),
             n_points=lengths[some],
             zone_first=linking.as_structs(points, _ZONE_POINT, zone_first[start], misses_zone),
             zone_last=linking.as_structs(points, _ZONE_POINT, zone_last[start], misses_zone),
@@ -239,23 +209,4 @@ def _outlines(
             offsets = np.concatenate(([0], np.cumsum(lengths[some])))
             members = linking.as_structs(points, path_fields, linking.chain_members(successor, start, offsets))
             columns["path"] = pa.ListArray.from_arrays(offsets.astype(np.int32), members)
-        yield _with_carried(blocks, rows[some], **columns)
-
-
-def _closed_frames(blocks: pa.RecordBatch, points: linking.Points, which: np.ndarray) -> pa.Array:
-    """The visited frame after each of the points; null after the block's last."""
-    frames = points["next_frame"][which]
-    return pa.array(frames.astype(np.int32), mask=frames > blocks["end_frame"].to_numpy()[points["row"][which]])
-
-
-_CARRIED = ("segment_id", "block", "first_visited", "resume_frame")
-
-
-def _carried_schema(blocks: DataFrame) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in blocks.dtypes if name in _CARRIED)
-
-
-def _with_carried(blocks: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordBatch:
-    """``columns``, led by those that each output row inherits from its block."""
-    carried = {name: blocks[name].take(rows) for name in blocks.schema.names if name in _CARRIED}
-    return pa.record_batch(carried | columns)
+        yield rows[some], columns

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from roadtally.analytics.reports import slot_totals
 from roadtally.cluster import materialize
 from roadtally.functions.speeds import TRAFFIC_TOTALS, summed
-from roadtally.operators.keyed import latest_per_key, matching
-from roadtally.operators.measuring import MEASURES_SCHEMA, TRACK_KEY, vehicle_records
-from roadtally.operators.segments import ARRIVAL_ORDER, catalog_entries
+from roadtally.operators.keyed import latest_per_key
+from roadtally.operators.measuring import MEASURES_SCHEMA, TRACK_KEY, measure_paths, with_timestamp
+from roadtally.operators.segments import ARRIVAL_ORDER, catalog_entries, timed_segments
 from roadtally.plans.records import valid_messages
 from roadtally.settings import DEFAULTS, Settings
+from roadtally.sources.scopes import Scope
 from roadtally.sources.tables import AppendTable, EditionTable, KeyedTable
 
 _DELIVERY = (
@@ -33,7 +34,8 @@ def merge_deliveries(deliveries: DataFrame, output: str) -> DataFrame:
     """Merge deliveries into ``output/catalog``, which holds the latest of each name; returns it."""
     schema = f"{_DELIVERY}, first_arrived_at timestamp_ntz, n_deliveries bigint"
     catalog = KeyedTable(deliveries.sparkSession, f"{output}/catalog", schema, ["segment_name"])
-    catalog.replace(deliveries.select("segment_name"), catalog_entries(_history_of_names(deliveries, output)))
+    names, history = _note_deliveries(deliveries, output)
+    catalog.replace(names, catalog_entries(history))
     return catalog.read()
 
 
@@ -41,10 +43,11 @@ def apply_deliveries(deliveries: DataFrame, tracks: DataFrame, output: str, sett
     """Make ``output/records`` hold, for each name, the records of its latest readable delivery."""
     schema = f"segment_name string, segment_id bigint, track_id bigint, camera_id bigint, {MEASURES_SCHEMA}"
     table = KeyedTable(deliveries.sparkSession, f"{output}/records", schema, ["segment_name", "track_id"])
-    history = _history_of_names(deliveries.where("n_frames IS NOT NULL"), output)
+    names, history = _note_deliveries(deliveries.where("n_frames IS NOT NULL"), output)
     current = materialize(latest_per_key(history, ["segment_name"], ARRIVAL_ORDER))
-    records = vehicle_records(tracks, current, settings).join(current.select("segment_id", "segment_name"), "segment_id")
-    table.replace(current.select("segment_name"), records)
+    measured = measure_paths(Scope(current.select("segment_id")).pick(tracks), settings).distinct()
+    starts = timed_segments(current, settings).select("segment_id", "start_ts", "segment_name")
+    table.replace(names, with_timestamp(measured, starts, settings))
     return table.read()
 
 
@@ -55,8 +58,8 @@ def merge_corrections(queue: DataFrame, output: str) -> DataFrame:
     ledger.append_unseen(messages, ["message_id"])
 
     table = KeyedTable(queue.sparkSession, f"{output}/records", f"{_MESSAGE}, n_versions bigint", TRACK_KEY)
-    touched = messages.select(TRACK_KEY)
-    versions = matching(ledger.read(), touched)
+    touched = Scope(messages.select(TRACK_KEY))
+    versions = touched.pick(ledger.read())
     table.replace(touched, latest_per_key(versions, TRACK_KEY, ["message_id"], F.count("*").alias("n_versions")))
     return table.read()
 
@@ -75,14 +78,14 @@ def refresh_slot_totals(queue: DataFrame, output: str, settings: Settings = DEFA
     ledger.append_unseen(valid_messages(queue, output), ["message_id"])
 
     table = _slot_totals_table(queue.sparkSession, output)
-    added = slot_totals(ledger.read(since=table.edition() or 0), settings)
+    added = slot_totals(ledger.read(since=table.newest()), settings)
     totals = table.read().unionByName(added).groupBy("direction", "slot").agg(*summed(TRAFFIC_TOTALS))
-    table.publish(totals, edition=ledger.batches()[-1] + 1)
+    table.publish(totals, edition=ledger.newest() + 1)
     return table.read()
 
 
 def in_time_order(rows: DataFrame, time_column: str, n_batches: int = 3) -> list[DataFrame]:
-    """Split a backlog into batches of equal duration, with filters that reach the scan."""
+    """Split a backlog into batches of equal duration."""
     first, last = rows.agg(F.min(time_column), F.max(time_column)).first()
     if first is None:
         return [rows]
@@ -91,11 +94,12 @@ def in_time_order(rows: DataFrame, time_column: str, n_batches: int = 3) -> list
     return [rows.where(f"NOT ({start}) AND ({end})") for start, end in pairwise(before)]
 
 
-def _history_of_names(deliveries: DataFrame, output: str) -> DataFrame:
-    """Note the deliveries in the ledger, and return all that it holds under their names."""
+def _note_deliveries(deliveries: DataFrame, output: str) -> tuple[Scope, DataFrame]:
+    """Add the deliveries to the ledger. Returns their names, and all that the ledger holds under those."""
     ledger = AppendTable(deliveries.sparkSession, f"{output}/deliveries", _DELIVERY)
-    ledger.append_unseen(deliveries, ["segment_id"])
-    return matching(ledger.read(), deliveries.select("segment_name"))
+    names = Scope(deliveries.select("segment_name"))
+    ledger.append(deliveries.join(names.pick(ledger.read()), "segment_id", "left_anti"))
+    return names, names.pick(ledger.read())
 
 
 def _message_ledger(spark: SparkSession, output: str) -> AppendTable:

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from roadtally.analytics.reports import slot_totals, speed_report
 from roadtally.cluster import broadcast_if_small, materialize
-from roadtally.functions.names import position_text
+from roadtally.functions.names import is_timed
 from roadtally.functions.speeds import is_alert
 from roadtally.operators.footage import detect_in_files, video_files
 from roadtally.operators.measuring import MEASURES_SCHEMA, speed_alerts, to_records
-from roadtally.operators.segments import timed_segments, unusable_reason, with_position
+from roadtally.operators.segments import ARRIVAL_ORDER, timed_segments, unusable_reason, with_position
 from roadtally.operators.tracking import track_outlines
 from roadtally.plans.ingest import cut_video_files
 from roadtally.plans.publishing import publish_speed_log
 from roadtally.plans.records import append_numbered
 from roadtally.settings import DEFAULTS, Settings
+from roadtally.sources.scopes import Scope
 from roadtally.sources.tables import AppendTable
 from roadtally.vision import STAND_INS, Vision
 from roadtally.vision.codecs import Codec
@@ -40,12 +41,14 @@ def detections_to_records(
 
     columns = f"id bigint, segment_id bigint, track_id bigint, camera_id bigint, {MEASURES_SCHEMA}, alert boolean"
     records = AppendTable(spark, f"{output}/records", columns)
-    order = ["arrived_at", "segment_id", "closed_frame", "track_id"]
-    measured = measure_detections(detections, records.unseen(segments, ["segment_id"]), settings)
+    if records.batches():
+        segments = materialize(records.unseen(segments, ["segment_id"]))
+        detections = Scope(segments.select("segment_id")).pick(detections)
+    measured = measure_detections(detections, segments, settings)
     new = measured.withColumn("alert", is_alert(settings)).select("arrived_at", "closed_frame", *records.columns[1:])
-    append_numbered(records, materialize(new), order)
+    append_numbered(records, materialize(new), [*ARRIVAL_ORDER, "closed_frame", "track_id"])
 
-    _raise_alerts(records, output, ["id"], settings)
+    _raise_alerts(records, output, settings)
     return records.read()
 
 
@@ -72,16 +75,14 @@ def process_video_folder(
     if processed.batches():
         videos = videos.join(broadcast_if_small(processed.unseen(videos.select("path"), ["path"])), "path")
     detections, deliveries = detect_in_files(videos, vision, settings)
-
-    def by_path(rows: DataFrame) -> DataFrame:
-        return rows.withColumnRenamed("segment_id", "path")
+    deliveries = deliveries.withColumn("path", F.col("segment_id"))
 
     rejects = AppendTable(spark, f"{output}/rejects", "path string, reject_reason string")
-    rejects.append_unseen(by_path(_rejected(deliveries, settings)), ["path"])
+    rejects.append_unseen(_rejected(deliveries, settings), ["path"])
     records = AppendTable(spark, f"{output}/records", f"path string, track_id bigint, {MEASURES_SCHEMA}")
-    records.append_unseen(by_path(measure_detections(detections, deliveries, settings)), ["path"])
-    _raise_alerts(records, output, ["path", "track_id"], settings)
-    processed.append(by_path(deliveries))
+    records.append(measure_detections(detections, records.unseen(deliveries, ["path"]), settings))
+    _raise_alerts(records, output, settings)
+    processed.append(deliveries)
     return records.read()
 
 
@@ -93,7 +94,7 @@ def process_encoded_videos(
     Uncut uploads are probed and cut into timed segments, which are kept under ``output/cut``.
     Files that already carry a timed name are processed as they are.
     """
-    is_segment = position_text(F.col("path")).isNotNull()
+    is_segment = is_timed(F.col("path"))
     stored = cut_video_files(files.where(~is_segment), f"{output}/cut", codec, settings, nested=True)
     ready = files.where(is_segment).select("path", "modified_at", "content")
     cut = stored.selectExpr("segment_name AS path", "modified_at", "content")
@@ -106,7 +107,7 @@ def _rejected(segments: DataFrame, settings: Settings) -> DataFrame:
     return judged.where("reject_reason IS NOT NULL")
 
 
-def _raise_alerts(records: AppendTable, output: str, keys: list[str], settings: Settings) -> None:
-    """Alerts are derived from the stored records, so they catch up after a run that failed in between."""
+def _raise_alerts(records: AppendTable, output: str, settings: Settings) -> None:
+    """Batch N of the alerts covers the records up to batch N, so they catch up after a run that failed."""
     alerts = AppendTable(records.spark, f"{output}/alerts", f"{records.schema}, message string")
-    alerts.append_unseen(speed_alerts(records.read(), "track_id", settings), keys)
+    alerts.append(speed_alerts(records.read(since=alerts.newest() + 1), "track_id", settings), records.newest())

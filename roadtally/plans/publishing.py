@@ -11,6 +11,7 @@ from roadtally.analytics.volumes import daily_summary
 from roadtally.cluster import materialize
 from roadtally.settings import DEFAULTS, Settings
 from roadtally.sources.schemas import SCHEMAS
+from roadtally.sources.scopes import Scope
 from roadtally.sources.tables import EditionTable, KeyedTable, TextReport
 
 _DAILY_SUMMARY = (
@@ -31,19 +32,18 @@ def publish_daily_summary(
 ) -> DataFrame:
     """Replace the rows of ``dates`` in ``output/daily_summary``, or of all dates that have records.
 
-    Other dates are left alone, and their records are skipped at the scan.
+    Other dates are left alone. If ``records`` is partitioned by ``record_date``, they are not even read.
     """
     spark = records.sparkSession
     table = KeyedTable(spark, f"{output}/daily_summary", _DAILY_SUMMARY, ["record_date", "camera_id", "direction"])
     if dates:
-        day = "timestamp >= TIMESTAMP_NTZ '{}' AND timestamp < TIMESTAMP_NTZ '{}'"
-        on_dates = " OR ".join(day.format(date, date + dt.timedelta(days=1)) for date in dates)
-        summary = daily_summary(records.where(on_dates), settings)
-        scope = spark.range(1).select(F.explode(F.lit(list(dates))).alias("record_date"))
+        date = F.col("record_date") if "record_date" in records.columns else F.col("timestamp").cast("date")
+        summary = daily_summary(records.where(date.isin(*dates)), settings)
+        replaced = spark.range(1).select(F.explode(F.lit(list(dates))).alias("record_date"))
     else:
         summary = daily_summary(records, settings)
-        scope = summary.select("record_date")
-    table.replace(scope, summary)
+        replaced = summary.select("record_date")
+    table.replace(Scope(replaced), summary)
     return table.read()
 
 

@@ -13,8 +13,9 @@ from roadtally.sources.tables import AppendTable
 
 
 def fact_table(spark: SparkSession, output: str) -> AppendTable:
-    """The vehicle records, each with the queue message that it came from, if any."""
-    return AppendTable(spark, f"{output}/records", f"{SCHEMAS['tracking_data']}, message_id bigint")
+    """The vehicle records by date, each with the queue message that it came from, if any."""
+    schema = f"{SCHEMAS['tracking_data']}, message_id bigint, record_date date"
+    return AppendTable(spark, f"{output}/records", schema, partition_by=["record_date"])
 
 
 def store_records(queue: DataFrame, output: str, history: DataFrame | None = None) -> DataFrame:
@@ -24,9 +25,10 @@ def store_records(queue: DataFrame, output: str, history: DataFrame | None = Non
     of which messages are stored, so neither a second run nor a late copy can double a record.
     """
     facts = fact_table(queue.sparkSession, output)
-    if history is not None:
-        facts.append(history.withColumn("message_id", F.expr("bigint(NULL)")), batch=0)
-    messages = valid_messages(queue, output).select(facts.columns[1:])
+    date = F.col("timestamp").cast("date")
+    if history is not None and not facts.batches():
+        facts.append(history.withColumns({"message_id": F.expr("bigint(NULL)"), "record_date": date}))
+    messages = valid_messages(queue, output).withColumn("record_date", date).select(facts.columns[1:])
     append_numbered(facts, facts.unseen(messages, ["message_id"]), ["message_id"])
     return facts.read()
 
@@ -42,6 +44,9 @@ def valid_messages(queue: DataFrame, output: str) -> DataFrame:
 
 
 def append_numbered(table: AppendTable, rows: DataFrame, order: Sequence[str]) -> None:
-    """Append ``rows`` as one batch, with ids that count on from the table's largest in ``order``."""
-    largest = table.read().agg(F.max("id")).first()[0] if table.batches() else None
+    """Append ``rows`` as one batch, with ids that count on from the table's largest in ``order``.
+
+    Ids rise from batch to batch, so the largest is always in the newest.
+    """
+    largest = table.read(since=table.newest()).agg(F.max("id")).first()[0] if table.batches() else None
     table.append(with_serial_numbers(rows, order, "id", after=largest or 0))

@@ -85,8 +85,9 @@ def distance(zone: str) -> str:
     return f"sqrt(({zone}[1].cx::DOUBLE - {zone}[-1].cx) ** 2 + ({zone}[1].cy::DOUBLE - {zone}[-1].cy) ** 2)"
 
 
-def speed(zone: str = "zone", scale: str = SCALE) -> str:
-    return f"round_even(({distance(zone)} * {scale}) / (len({zone}) * 0.04::DOUBLE) * 3.6::DOUBLE * 10, 0) / 10"
+def speed(zone: str = "zone", scale: str = SCALE, frames: str | None = None) -> str:
+    seconds = f"({frames or f'len({zone})'}) * 0.04::DOUBLE"
+    return f"round_even(({distance(zone)} * {scale}) / ({seconds}) * 3.6::DOUBLE * 10, 0) / 10"
 
 
 def measured(tracks: str) -> str:

@@ -6,15 +6,14 @@ from roadtally.cluster import work_folder
 from roadtally.queries.fragments import (
     MEAN_SPEED,
     OVER_LIMIT,
-    RECORDING_VISITS,
     TIME_LABEL,
     TIMED,
     VALID_MESSAGES,
     WINDOW_START,
     alert_text,
     measured,
-    tracked,
 )
+from roadtally.queries.tracking import RECORDINGS_TO_RECORDS_SQL
 from roadtally.sources.inputs import load, load_stream, table_path
 from roadtally.streaming.intake import segment_intake
 from roadtally.streaming.platoons import platoons
@@ -34,12 +33,7 @@ def stream_detections_to_records(spark: SparkSession, data_dir: str) -> DataFram
     return track_deliveries(segments, detections, work_folder(spark, "tracking")).drain()
 
 
-STREAM_DETECTIONS_TO_RECORDS_SQL = f"""
-WITH RECURSIVE {TIMED}, {RECORDING_VISITS}, {tracked()}, {measured("tracked")}
-SELECT segment_id, first_frame, det_idx, segment_camera AS camera_id, vehicle_type, direction, speed, timestamp,
-       speed >= 130 AS alert
-FROM records
-"""
+STREAM_DETECTIONS_TO_RECORDS_SQL = RECORDINGS_TO_RECORDS_SQL
 
 
 def stream_segment_intake(spark: SparkSession, data_dir: str) -> DataFrame:

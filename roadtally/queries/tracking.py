@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.analytics.tracker import setting_sweep, type_votes
-from roadtally.cluster import work_folder
+from roadtally.cluster import materialize, work_folder
 from roadtally.operators import tracking
 from roadtally.operators.detections import suppress_overlaps
 from roadtally.operators.measuring import MEASURES, TRACK_KEY
-from roadtally.operators.recordings import track_recordings
+from roadtally.operators.recordings import records_by_first_box, track_recordings
+from roadtally.operators.segments import timed_segments
 from roadtally.plans import processing
 from roadtally.queries.detections import BOX_NMS_SQL
 from roadtally.queries.fragments import (
@@ -90,6 +91,21 @@ FROM tracked
 """
 
 
+def recordings_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records over whole recordings in one batch run, to backfill or check what the tracking stream stores."""
+    detections, segments = _inputs(spark, data_dir)
+    records = records_by_first_box(track_recordings(detections, segments), timed_segments(segments))
+    return records.select("segment_id", "first_frame", "det_idx", "camera_id", *MEASURES, "alert")
+
+
+RECORDINGS_TO_RECORDS_SQL = f"""
+WITH RECURSIVE {TIMED}, {RECORDING_VISITS}, {tracked()}, {measured("tracked")}
+SELECT segment_id, first_frame, det_idx, segment_camera AS camera_id, vehicle_type, direction, speed, timestamp,
+       speed >= 130 AS alert
+FROM records
+"""
+
+
 def track_type_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's type by its first detection, against the majority of all its detections."""
     return type_votes(*_inputs(spark, data_dir))
@@ -125,7 +141,7 @@ TRACKER_SETTING_SWEEP_SQL = f"WITH {TIMED}, {SEGMENT_VISITS}" + " UNION ALL ".jo
 
 def candidates_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the detector's raw boxes to vehicle records: remove overlaps, track and measure."""
-    boxes = suppress_overlaps(load(spark, data_dir, "candidates").drop("camera_id"))
+    boxes = materialize(suppress_overlaps(load(spark, data_dir, "candidates").drop("camera_id")))
     records = processing.measure_detections(boxes, load(spark, data_dir, "segments"))
     return records.selectExpr(*TRACK_KEY, "camera_id", *MEASURES, "int(n_points) AS n_points")
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtally.analytics import calibration, incidents, tracker
-from roadtally.operators import measuring
+from roadtally.analytics import calibration, incidents, stitching, tracker
+from roadtally.operators import measuring, overlays
 from roadtally.queries.fragments import DIRECTION, SCALE, TIMED, ZONE, distance, measured, speed
 from roadtally.sources.inputs import load
 
@@ -63,6 +63,18 @@ FROM stored
 """
 
 
+def track_overlays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marker and label to draw for every track on every frame, for checking the tracker by eye."""
+    return overlays.track_overlays(load(spark, data_dir, "tracks"))
+
+
+TRACK_OVERLAYS_SQL = """
+SELECT segment_id, p.frame_no, track_id, p.cx::BIGINT - 25 AS x, p.cy::BIGINT - 25 AS y, 50 AS side,
+       printf('ID: %d %s %s', track_id, vehicle_type, if(first_cy < p.cy, 'inbound', 'outbound')) AS label
+FROM (SELECT * EXCLUDE (path), path[1].cy AS first_cy, unnest(path) AS p FROM (SELECT DISTINCT * FROM tracks))
+"""
+
+
 def calibrated_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speeds and violations by each camera's own zone, scale and limits."""
     return measuring.calibrated_speeds(load(spark, data_dir, "tracks"), load(spark, data_dir, "cameras"))
@@ -160,7 +172,7 @@ FROM reach JOIN sharing USING (segment_id, track_id) GROUP BY ALL
 
 def stitch_broken_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of tracks that missed detections broke apart, chained so that each vehicle counts once."""
-    return tracker.stitch_broken_tracks(load(spark, data_dir, "tracks"))
+    return stitching.stitch_broken_tracks(load(spark, data_dir, "tracks"))
 
 
 STITCH_BROKEN_TRACKS_SQL = """
@@ -180,6 +192,33 @@ SELECT *, count(*) OVER (PARTITION BY segment_id, vehicle_id)::INT AS n_pieces F
 """
 
 
+def stitched_vehicle_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle records from mended tracks, so that a missed detection neither doubles nor loses a vehicle."""
+    return stitching.stitched_records(load(spark, data_dir, "tracks"), load(spark, data_dir, "segments"))
+
+
+STITCHED_VEHICLE_RECORDS_SQL = f"""
+WITH {TIMED}, chains AS ({STITCH_BROKEN_TRACKS_SQL}),
+points AS (SELECT * EXCLUDE (path), unnest(path) AS p FROM (SELECT DISTINCT * FROM tracks) NATURAL JOIN chains),
+gaps AS (
+    SELECT *, if(piece_no > lag(piece_no) OVER along, p.frame_no - lag(p.frame_no) OVER along - 1, 0) AS missed,
+           p.frame_no > min(p.frame_no) FILTER (p.cy BETWEEN 420 AND 550) OVER vehicle
+           AND p.frame_no <= max(p.frame_no) FILTER (p.cy BETWEEN 420 AND 550) OVER vehicle AS while_measured
+    FROM points WINDOW vehicle AS (PARTITION BY segment_id, vehicle_id), along AS (vehicle ORDER BY p.frame_no)),
+vehicles AS (
+    SELECT segment_id, vehicle_id, n_pieces, first(camera_id ORDER BY piece_no) AS camera_id,
+           first(vehicle_type ORDER BY piece_no) AS vehicle_type, last(closed_frame ORDER BY piece_no) AS closed_frame,
+           list(p ORDER BY p.frame_no) AS path, (count(*) + sum(missed))::BIGINT AS in_view,
+           sum(if(while_measured, missed, 0))::BIGINT AS missed_in_zone
+    FROM gaps GROUP BY ALL)
+SELECT segment_id, vehicle_id, v.camera_id, vehicle_type, direction,
+       {speed(frames="len(zone) + missed_in_zone")} AS speed,
+       start_ts + to_seconds(floor((closed_frame - in_view) / 25)::BIGINT) AS timestamp, n_pieces
+FROM (SELECT *, {DIRECTION} AS direction, {ZONE} AS zone FROM vehicles) v JOIN timed USING (segment_id)
+WHERE closed_frame IS NOT NULL AND in_view >= 4 AND len(zone) >= 2
+"""
+
+
 def fit_pixel_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each camera's metres per pixel, learned from radar readings."""
     return calibration.fit_pixel_scale(load(spark, data_dir, "tracks"), load(spark, data_dir, "radar_checks"))

@@ -35,9 +35,10 @@ class Settings:
     slot_minutes: int = _setting(5, "length of a report slot; must divide an hour")
 
     block_frames: int = _setting(4096, "most frames of one segment per unit of work; changes no result")
+    block_points: int = _setting(100_000, "most detections of one segment per unit of work; changes no result")
 
     def __post_init__(self) -> None:
-        counts = "stretch_s segment_s fps blur_size link_px min_zone_points slot_minutes block_frames"
+        counts = "stretch_s segment_s fps blur_size link_px min_zone_points slot_minutes block_frames block_points"
         for name in counts.split():
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")

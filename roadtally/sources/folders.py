@@ -10,6 +10,7 @@ from collections.abc import Iterable
 import pyarrow.fs
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from roadtally.cluster import hadoop_location
 from roadtally.sources.inputs import file_stream
 
 
@@ -46,9 +47,8 @@ def write_folder(files: DataFrame, folder: str) -> None:
 
 
 def _as_media(listing: DataFrame, folder: str) -> DataFrame:
-    spark = listing.sparkSession
-    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    root = location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
+    files, location = hadoop_location(listing.sparkSession, folder)
+    root = files.makeQualified(location).toString()
     depth = root.rstrip("/").count("/") + 1
     return listing.selectExpr(
         f"split(path, '/', {depth + 1})[{depth}] AS path",

@@ -5,13 +5,28 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from roadtally.sources.schemas import SCHEMAS
+from roadtally.sources.tables import is_output, read_output
 
 
 def read_input(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Read the Parquet file or folder at ``path`` with the declared schema of table ``name``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path).drop("batch")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def read_input_or_output(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Like ``read_input``, but ``path`` may also be a table that another job keeps.
+
+    Of such a table only the current rows are read, and declared columns that it lacks are null.
+    """
+    if not is_output(spark, path):
+        return read_input(spark, name, path)
+    rows, declared = read_output(spark, path), StructType.fromDDL(SCHEMAS[name])
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in declared if field.name not in rows.columns}
+    partitioning = ["record_date"] if "record_date" in rows.columns else []
+    return rows.withColumns(absent).select(*declared.names, *partitioning)
 
 
 def stream_input(spark: SparkSession, name: str, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -35,10 +50,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a data set."""
     return read_input(spark, name, table_path(data_dir, name))
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a data set, as a stream."""
     return stream_input(spark, name, table_path(data_dir, name))
 
 

@@ -7,45 +7,62 @@ one writer per table. Published batches are never changed or deleted.
 """
 
 import logging
+import math
 import uuid
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
-from roadtally.operators.keyed import matching
+from roadtally.cluster import broadcast_if_small, hadoop_location
+from roadtally.sources.scopes import Scope
 
 log = logging.getLogger(__name__)
 
+# Up to this size, reading all of a table is quicker than working out which part is needed.
+SMALL_TABLE_BYTES = 8 << 20
+# By default Parquet buffers 100 rows before it first checks their size, which is too many videos.
+_LARGE_ROW_OPTIONS = {"parquet.page.size.row.check.min": "1"}
+
 
 class _BatchFolder:
+    """A folder of numbered batches, each split into subfolders by the columns ``partition_by``."""
+
     file_format = "parquet"
+    numbered_as = "batch"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+        fields = StructType.fromDDL(schema)
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.columns = fields.names
+        self.partition_by = list(partition_by)
+        self._has_large_rows = any(field.dataType == BinaryType() for field in fields)
 
     def batches(self) -> list[int]:
         """The numbers of the published batches, in rising order."""
-        found = self._files.globStatus(self._hadoop_path(f"{self.path}/batch=*")) or []
-        return sorted(int(entry.getPath().getName().partition("=")[2]) for entry in found)
+        return _folder_numbers(self.spark, self.path, self.numbered_as)
+
+    def newest(self) -> int:
+        """The number of the newest batch, or -1 if the table does not exist yet."""
+        return max(self.batches(), default=-1)
 
     def location(self, batch: int) -> str:
-        return f"{self.path}/batch={batch}"
+        return f"{self.path}/{self.numbered_as}={batch}"
 
     def empty(self) -> DataFrame:
         return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{self.schema}>>)) LIMIT 0")
 
     def _scan(self, batches: Sequence[int], extra_columns: str = "") -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}{extra_columns}, batch bigint")
+        reader = self.spark.read.schema(f"{self.schema}{extra_columns}, {self.numbered_as} bigint")
         return reader.load([self.location(batch) for batch in batches], self.file_format, basePath=self.path)
 
+    def _rows_of(self, batches: Sequence[int]) -> DataFrame:
+        return self._scan(batches).selectExpr(*self.columns) if batches else self.empty()
+
     def _publish(self, rows: DataFrame, batch: int | None, keep_empty: bool = False) -> int:
         """Publish ``rows`` as one batch, by default the next, and return how many were written."""
         known = self.batches()
@@ -53,53 +70,61 @@ class _BatchFolder:
             return 0
         target = self.location(max(known, default=-1) + 1 if batch is None else batch)
         name = f"_staging-{uuid.uuid4().hex}"
-        staging = self._hadoop_path(f"{self.path}/{name}")
-        seen = Observation()
+        files, staging = hadoop_location(self.spark, f"{self.path}/{name}")
         try:
-            rows.observe(seen, F.count("*").alias("rows")).write.save(f"{self.path}/{name}", self.file_format)
-            written = seen.get["rows"]
+            written = self._write(rows, f"{self.path}/{name}")
             # A first batch is kept even if empty: it creates the table.
             if written or keep_empty or not known:
-                moved = self._files.rename(staging, self._hadoop_path(target))
-                if not moved or self._files.exists(self._hadoop_path(f"{target}/{name}")):
+                _, published = hadoop_location(self.spark, target)
+                # Renaming onto a folder that exists moves into it.
+                if not files.rename(staging, published) or files.exists(published.suffix(f"/{name}")):
                     raise OSError(f"could not publish {target}; is another writer active?")
                 log.info("published %d rows as %s", written, target)
             return written
         finally:
-            self._files.delete(staging, True)
+            files.delete(staging, True)
+
+    def _write(self, rows: DataFrame, folder: str) -> int:
+        seen = Observation()
+        writer = rows.observe(seen, F.count("*").alias("rows")).write.partitionBy(self.partition_by)
+        writer.save(folder, self.file_format, **(_LARGE_ROW_OPTIONS if self._has_large_rows else {}))
+        return seen.get["rows"]
 
 
 class AppendTable(_BatchFolder):
     """A table that only grows. Any Parquet reader can read its folder."""
 
-    def read(self, since: int = 0, before: float = float("inf")) -> DataFrame:
+    def read(self, since: int = 0, before: float = math.inf) -> DataFrame:
         """The rows of the batches from ``since`` up to, but without, ``before``."""
-        batches = [batch for batch in self.batches() if since <= batch < before]
-        return self._scan(batches).drop("batch") if batches else self.empty()
+        return self._rows_of([batch for batch in self.batches() if since <= batch < before])
 
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
-        return self._publish(rows.select(self.columns), batch)
+        return self._publish(rows.selectExpr(*self.columns), batch)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose (non-null) ``keys`` the table does not hold yet."""
-        return rows.join(self.read(), list(keys), "left_anti") if self.batches() else rows
+        """Those of ``rows`` whose (non-null) ``keys`` the table does not hold yet. May read ``rows`` twice."""
+        if not self.batches():
+            return rows
+        stored = self.read()
+        files, folder = hadoop_location(self.spark, self.path)
+        if files.getContentSummary(folder).getLength() > SMALL_TABLE_BYTES:
+            stored = Scope(rows.select(*keys)).pick(stored)
+        return rows.join(stored, list(keys), "left_anti")
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> int:
         return self.append(self.unseen(rows, keys))
 
 
 class EditionTable(_BatchFolder):
-    """A table that is replaced as a whole: the newest batch is its content."""
+    """A table that is replaced as a whole: the folder ``edition=N`` with the highest N is its content."""
 
-    def edition(self) -> int | None:
-        return max(self.batches(), default=None)
+    numbered_as = "edition"
 
     def read(self) -> DataFrame:
-        newest = self.batches()[-1:]
-        return self._scan(newest).drop("batch") if newest else self.empty()
+        return self._rows_of(self.batches()[-1:])
 
     def publish(self, rows: DataFrame, edition: int | None = None) -> int:
-        return self._publish(rows.select(self.columns), edition, keep_empty=True)
+        return self._publish(rows.selectExpr(*self.columns), edition, keep_empty=True)
 
     def superseded(self) -> list[str]:
         """Folders that no new reader needs, for the operator's retention policy."""
@@ -121,59 +146,99 @@ class KeyedTable(_BatchFolder):
     A batch holds only the rows that changed, with ``deleted`` set on withdrawn ones, so a write
     costs as much as the change and not as much as the table. Reading takes each key's newest row.
     After every ``compact_after`` batches the current rows are saved, and reading starts from there.
+    Binary columns are taken to hold whole files, so their rows are neither shuffled nor saved again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 64):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_after: int = 64,
+        partition_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, schema, partition_by)
         self.keys = list(keys)
         self.compact_after = compact_after
-        self._compacted = EditionTable(spark, f"{self.path}/compacted", schema)
+        self._key = f"struct({', '.join(keys)}) AS key"
+        self._compacted = EditionTable(spark, f"{self.path}/compacted", schema, partition_by)
 
-    def read(self, scope: DataFrame | None = None, before: float = float("inf")) -> DataFrame:
-        """The current rows, or those that match a row of ``scope``, which has some of the key columns."""
+    def read(self, scope: Scope | None = None, before: float = math.inf) -> DataFrame:
+        """The current rows, or those in ``scope``, which has some of the key columns."""
         base, changes = self._needed(before)
         parts = [self._scan(changes, ", deleted boolean")] if changes else []
         if base:
-            parts.append(self._compacted._scan(base).withColumn("deleted", F.lit(False)))
+            parts.append(self._compacted._scan(base).selectExpr(*self.columns, "false AS deleted", "edition AS batch"))
         if not parts:
             return self.empty()
         rows = reduce(DataFrame.unionByName, parts)
         if scope is not None:
-            rows = matching(rows, scope)
+            rows = scope.pick(rows)
         if len(base + changes) > 1:
-            newest = F.max("batch").over(Window.partitionBy(self.keys))
-            rows = rows.withColumn("newest", newest).where("batch = newest")
-        return rows.where("NOT deleted").select(self.columns)
+            rows = self._newest_versions(rows)
+        return rows.where("NOT deleted").selectExpr(*self.columns)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> int:
         """Insert or overwrite ``rows``, which must have distinct keys."""
         return self._apply(rows.selectExpr(*self.columns, "false AS deleted"), batch)
 
-    def replace(self, scope: DataFrame, rows: DataFrame, batch: int | None = None) -> int:
+    def replace(self, scope: Scope, rows: DataFrame, batch: int | None = None) -> int:
         """In one step, withdraw the rows in ``scope`` and store ``rows``. Only differences are written."""
         if not self.batches():
             return self.upsert(rows, batch)
-
-        def packed(side: DataFrame, name: str) -> DataFrame:
-            key, row = ", ".join(self.keys), ", ".join(self.columns)
-            return side.selectExpr(f"struct({key}) AS key", f"struct({row}) AS {name}")
-
+        row = f"struct({', '.join(self.columns)})"
         changes = (
-            packed(self.read(scope), "old")
-            .join(packed(rows, "new"), "key", "full")
+            self.read(scope)
+            .selectExpr(self._key, f"{row} AS old")
+            .join(rows.selectExpr(self._key, f"{row} AS new"), "key", "full")
             .where("NOT old <=> new")
             .selectExpr("coalesce(new, old) AS change", "new IS NULL AS deleted")
         )
         return self._apply(changes.select("change.*", "deleted"), batch)
 
+    def _newest_versions(self, rows: DataFrame) -> DataFrame:
+        if not self._has_large_rows:
+            return rows.withColumn("newest", F.max("batch").over(Window.partitionBy(self.keys))).where("batch = newest")
+        # Only the keys are shuffled, to find the few that have several versions.
+        keyed = rows.selectExpr("*", self._key)
+        rewritten = keyed.groupBy("key").agg(F.max("batch").alias("newest"), F.count("*").alias("n")).where("n > 1")
+        return keyed.join(broadcast_if_small(rewritten), "key", "left").where("batch = coalesce(newest, batch)")
+
     def _apply(self, changes: DataFrame, batch: int | None) -> int:
-        written = self._publish(changes, batch)
+        # The files describe the table, so that ``read_output`` needs nothing but the path.
+        written = self._publish(changes.withMetadata("deleted", {"schema": self.schema, "keys": self.keys}), batch)
         _, uncompacted = self._needed()
-        if len(uncompacted) >= self.compact_after:
-            self._compacted.publish(self.read(), uncompacted[-1])
+        if len(uncompacted) >= self.compact_after and not self._has_large_rows:
+            self._compacted.publish(self.read().orderBy(self.keys), uncompacted[-1])
         return written
 
-    def _needed(self, before: float = float("inf")) -> tuple[list[int], list[int]]:
+    def _needed(self, before: float = math.inf) -> tuple[list[int], list[int]]:
         """The newest compaction, if there is one, and the batches after it."""
         base = [edition for edition in self._compacted.batches() if edition < before][-1:]
         return base, [batch for batch in self.batches() if max(base, default=-1) < batch < before]
+
+
+def is_output(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one of the tables of this module."""
+    return any(_folder_numbers(spark, path, label) for label in ("batch", "edition"))
+
+
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The current content of any Parquet table that a job keeps, also while the job is running."""
+    if editions := _folder_numbers(spark, path, "edition"):
+        return spark.read.parquet(f"{path}/edition={editions[-1]}")
+    batches = _folder_numbers(spark, path, "batch")
+    if not batches:
+        return spark.read.parquet(path)
+    sample = spark.read.parquet(f"{path}/batch={batches[-1]}")
+    if "deleted" in sample.columns:
+        return KeyedTable(spark, path, **sample.schema["deleted"].metadata).read()
+    return spark.read.parquet(path).drop("batch")
+
+
+def _folder_numbers(spark: SparkSession, path: str, label: str) -> list[int]:
+    """The numbers N of the subfolders ``label=N``, in rising order."""
+    files, folder = hadoop_location(spark, path)
+    names = [entry.getPath().getName() for entry in files.listStatus(folder)] if files.isDirectory(folder) else []
+    return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{label}="))

@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
 Each job takes a streaming DataFrame and a folder for its tables, and returns a ``Stream``. Records
-may arrive days late and still count, so no job sets a watermark.
+may arrive days late and still count, so no job sets a watermark unless it is asked to.
 """

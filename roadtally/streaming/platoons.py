@@ -2,7 +2,7 @@
 
 Spark's session windows either drop late records or emit every session again with each batch. Here
 the runs within each clock hour are kept in a table, and a batch reworks only the hours it touches.
-The few runs that reach an hour's edge are then joined across hours.
+The few runs that reach an hour's edge are stored apart, and are then joined across hours.
 """
 
 from collections.abc import Sequence
@@ -10,62 +10,54 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadtally.analytics.volumes import FLOW
 from roadtally.cluster import materialize
 from roadtally.functions.clock import HOUR_S, epoch_seconds, from_epoch_seconds
 from roadtally.functions.speeds import SPEED_TOTALS, average_speed, speed_totals, summed
+from roadtally.sources.scopes import Scope
 from roadtally.sources.tables import KeyedTable
 from roadtally.streaming.stream import Stream
 
-_FLOW = ["camera_id", "direction"]
-_HOUR = [*_FLOW, "hour"]
+_HOUR = ["hour", *FLOW]
+_PLACE = "camera_id bigint, direction string, hour bigint, at_edge boolean"
+_RUN = f"{_PLACE}, first_s bigint, last_s bigint, vehicle_count bigint, speed_count bigint, speed_tenths double"
+_PLATOON = f"{_PLACE}, first_seen timestamp_ntz, last_seen timestamp_ntz, vehicle_count bigint, average_speed double"
 
 
 def platoons(records: DataFrame, output: str, max_gap_s: int = 3, min_vehicles: int = 3) -> Stream:
     """Keep ``output/platoons`` current. A late record may extend a platoon or fuse two."""
-    spark = records.sparkSession
-    common = "camera_id bigint, direction string, hour bigint"
-    runs = KeyedTable(
-        spark,
-        f"{output}/runs",
-        f"{common}, first_s bigint, last_s bigint, vehicle_count bigint, speed_count bigint, speed_tenths double",
-        [*_HOUR, "first_s"],
-    )
-    # Here ``hour`` is null for platoons at the edge of an hour.
-    published = KeyedTable(
-        spark,
-        f"{output}/platoons",
-        f"{common}, first_seen timestamp_ntz, last_seen timestamp_ntz, vehicle_count bigint, average_speed double",
-        [*_HOUR, "first_seen"],
-    )
-    at_edge = f"first_s - {max_gap_s} < hour * {HOUR_S} OR last_s + {max_gap_s} >= (hour + 1) * {HOUR_S}"
+
+    def table(name: str, schema: str, start: str) -> KeyedTable:
+        keys = [*_HOUR, "at_edge", start]
+        return KeyedTable(records.sparkSession, f"{output}/{name}", schema, keys, partition_by=["at_edge"])
+
+    runs = table("runs", _RUN, "first_s")
+    published = table("platoons", _PLATOON, "first_seen")  # Here ``hour`` is null at the edge of an hour.
+    at_edge = F.expr(f"first_s - {max_gap_s} < hour * {HOUR_S} OR last_s + {max_gap_s} >= (hour + 1) * {HOUR_S}")
 
     def update(arrivals: DataFrame, batch: int) -> None:
-        seconds = (
-            arrivals.groupBy(*_FLOW, epoch_seconds(F.col("timestamp")).alias("first_s"))
-            .agg(*speed_totals())
-            .selectExpr("*", "first_s AS last_s", f"floor(first_s / {HOUR_S}) AS hour")
-        )
-        earlier = runs.read(seconds.select(_HOUR), before=batch)
-        reworked = materialize(_fuse(seconds.unionByName(earlier), _HOUR, max_gap_s))
-        hours = reworked.select(_HOUR)
+        spans = _per_second(arrivals)
+        hours = Scope(spans.select(_HOUR))
+        reworked = _fuse(spans.unionByName(runs.read(hours, before=batch).drop("at_edge")), _HOUR, max_gap_s)
+        reworked = materialize(reworked.withColumn("at_edge", at_edge))
         runs.replace(hours, reworked, batch)
 
-        flows = reworked.select(_FLOW)
-        across = _fuse(runs.read(flows).where(at_edge), _FLOW, max_gap_s)
-        current = (
-            reworked.where(f"NOT ({at_edge})")
-            .unionByName(across, allowMissingColumns=True)
-            .where(F.col("vehicle_count") >= min_vehicles)
-            .select(
-                "*",
-                from_epoch_seconds(F.col("first_s")).alias("first_seen"),
-                from_epoch_seconds(F.col("last_s")).alias("last_seen"),
-                average_speed(),
-            )
-        )
-        published.replace(hours.unionByName(flows, allowMissingColumns=True), current, batch)
+        flows = reworked.select(FLOW)
+        across = _fuse(runs.read(Scope(flows)).where("at_edge"), [*FLOW, "at_edge"], max_gap_s)
+        current = reworked.where("NOT at_edge").unionByName(across, allowMissingColumns=True)
+        revised = Scope(reworked.select(_HOUR).unionByName(flows, allowMissingColumns=True))
+        published.replace(revised, _described(current.where(F.col("vehicle_count") >= min_vehicles)), batch)
+
+    return Stream(records.writeStream.foreachBatch(update), output, lambda: published.read().drop("hour", "at_edge"))
 
-    return Stream(records.writeStream.foreachBatch(update), output, lambda: published.read().drop("hour"))
+
+def _per_second(records: DataFrame) -> DataFrame:
+    """Totals as spans of one second, so that an hour has at most 3,600 rows however busy it is."""
+    return (
+        records.groupBy(*FLOW, epoch_seconds(F.col("timestamp")).alias("first_s"))
+        .agg(*speed_totals())
+        .selectExpr("*", "first_s AS last_s", f"floor(first_s / {HOUR_S}) AS hour")
+    )
 
 
 def _fuse(spans: DataFrame, keys: Sequence[str], max_gap_s: int) -> DataFrame:
@@ -79,3 +71,8 @@ def _fuse(spans: DataFrame, keys: Sequence[str], max_gap_s: int) -> DataFrame:
         .agg(F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s"), *summed(SPEED_TOTALS))
         .drop("run")
     )
+
+
+def _described(runs: DataFrame) -> DataFrame:
+    times = (from_epoch_seconds(F.col(f"{end}_s")).alias(f"{end}_seen") for end in ("first", "last"))
+    return runs.select("*", *times, average_speed())

@@ -2,19 +2,27 @@
 
 from pyspark.sql import DataFrame
 
-from roadtally.operators.measuring import TRACK_KEY, records_of_paths, speed_alerts
+from roadtally.operators.measuring import RECORD_COLUMNS, TRACK_KEY, measure_paths, speed_alerts, with_timestamp
+from roadtally.operators.segments import timed_segments
 from roadtally.plans.records import fact_table, store_records
 from roadtally.settings import DEFAULTS, Settings
+from roadtally.sources.database import Database, append_records
 from roadtally.streaming.stream import Stream
 
 
-def record_writer(queue: DataFrame, output: str) -> Stream:
-    """Drain the queue into ``output/records``, each valid message once, and the rest into ``quarantine``."""
+def record_writer(queue: DataFrame, output: str, database: Database | None = None) -> Stream:
+    """Drain the queue into ``output/records``, each valid message once, and the rest into ``quarantine``.
+
+    With a ``database``, each batch of records is then appended there as well, under the same ids.
+    """
+    facts = fact_table(queue.sparkSession, output)
 
     def store(messages: DataFrame, _batch: int) -> None:
         store_records(messages, output)
+        if database:
+            append_records(facts.read(since=facts.newest()), database)
 
-    return Stream(queue.writeStream.foreachBatch(store), output, fact_table(queue.sparkSession, output).read)
+    return Stream(queue.writeStream.foreachBatch(store), output, facts.read)
 
 
 def track_alerts(tracks: DataFrame, segments: DataFrame, output: str, settings: Settings = DEFAULTS) -> Stream:
@@ -22,7 +30,9 @@ def track_alerts(tracks: DataFrame, segments: DataFrame, output: str, settings:
 
     Repeats are removed after the speed filter, so the state holds one key per alert, not per track.
     """
-    alerts = speed_alerts(records_of_paths(tracks, segments, settings), "track_id", settings).dropDuplicates(TRACK_KEY)
+    starts = timed_segments(segments, settings).select("segment_id", "start_ts")
+    records = with_timestamp(measure_paths(tracks, settings), starts, settings).select(RECORD_COLUMNS)
+    alerts = speed_alerts(records, "track_id", settings).dropDuplicates(TRACK_KEY)
     table = f"{output}/alerts"
     writer = alerts.writeStream.format("parquet").option("path", table)
     return Stream(writer, output, lambda: tracks.sparkSession.read.schema(alerts.schema).parquet(table))

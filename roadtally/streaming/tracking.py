@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.cluster import materialize
-from roadtally.functions.speeds import is_alert
 from roadtally.operators.footage import detect_in_files, top_level
-from roadtally.operators.measuring import MEASURES, MEASURES_SCHEMA, speed_alerts, to_records
-from roadtally.operators.recordings import join_across_segments, segment_pieces
+from roadtally.operators.measuring import MEASURES, MEASURES_SCHEMA, speed_alerts
+from roadtally.operators.recordings import join_across_segments, records_by_first_box, segment_pieces
 from roadtally.operators.segments import with_position, with_status
 from roadtally.operators.tracking import OUTLINE_SCHEMA
 from roadtally.settings import DEFAULTS, Settings
 from roadtally.sources.inputs import read_input
+from roadtally.sources.scopes import Scope
 from roadtally.sources.tables import AppendTable, KeyedTable
 from roadtally.streaming.stream import Stream
 from roadtally.vision import STAND_INS, Vision
@@ -49,35 +49,35 @@ class RecordingTracker:
             f"{segment}, at_edge boolean, first_frame int, det_idx int, track_id bigint, camera_id bigint,"
             f" {MEASURES_SCHEMA}, alert boolean"
         )
-        key = ["recording", "at_edge", "segment_id", "first_frame", "det_idx"]
+        key = ["segment_id", "at_edge", "first_frame", "det_idx"]
         self.records = KeyedTable(spark, f"{output}/records", record, key)
         self.alerts = KeyedTable(spark, f"{output}/alerts", f"{record}, message string", key)
 
     def take(self, detections: DataFrame, deliveries: DataFrame, batch: int) -> None:
-        """Process one micro-batch. Doing so again after a failure completes the missing tables."""
-        settings = self.settings
-        judged = materialize(with_status(with_position(deliveries, settings), self.accepted.read(before=batch)))
-        admitted = judged.where("status = 'accepted'")
-        self.rejects.append(judged.where("status != 'accepted'"), batch)
-        self.accepted.append(admitted, batch)
+        """Process one micro-batch. Doing so again after a failure completes the missing tables.
 
-        pieces = materialize(segment_pieces(detections, admitted, settings).select(self.edge_tracks.columns))
+        ``detections`` may hold all history: only those of the admitted segments are picked from it.
+        """
+        admitted = self._admit(deliveries, batch)
+        own = Scope(admitted.select("segment_id")).pick(detections)
+        pieces = materialize(segment_pieces(own, admitted, self.settings).select(self.edge_tracks.columns))
         self.edge_tracks.append(pieces.where("at_edge"), batch)
 
-        segments, edges = (
-            table.read().join(admitted, "recording", "left_semi") for table in (self.accepted, self.edge_tracks)
-        )
-        tracks = pieces.where("NOT at_edge").unionByName(join_across_segments(edges, segments, settings))
-        records = materialize(
-            to_records(tracks, segments.select("segment_id", "start_ts", "camera_id"), settings)
-            .selectExpr("*", "first.frame_no AS first_frame", "first.det_idx")
-            .withColumn("alert", is_alert(settings))
-            .select(self.records.columns)
-        )
-        revised = admitted.selectExpr("recording", "true AS at_edge")
-        self.alerts.replace(revised, speed_alerts(records, "track_id", settings), batch)
+        segments = materialize(Scope(admitted.select("recording")).pick(self.accepted.read())) if batch else admitted
+        revised = Scope(segments.selectExpr("segment_id", "true AS at_edge"))
+        rejoined = join_across_segments(revised.pick(self.edge_tracks.read()), segments, self.settings)
+        tracks = pieces.where("NOT at_edge").unionByName(rejoined)
+        records = materialize(records_by_first_box(tracks, segments, self.settings).select(self.records.columns))
+        self.alerts.replace(revised, speed_alerts(records, "track_id", self.settings), batch)
         self.records.replace(revised, records, batch)
 
+    def _admit(self, deliveries: DataFrame, batch: int) -> DataFrame:
+        judged = materialize(with_status(with_position(deliveries, self.settings), self.accepted.read(before=batch)))
+        admitted = judged.where("status = 'accepted'")
+        self.rejects.append(judged.where("status != 'accepted'"), batch)
+        self.accepted.append(admitted, batch)
+        return admitted
+
 
 def track_deliveries(segments: DataFrame, detections_path: str, output: str, settings: Settings = DEFAULTS) -> Stream:
     """Track a stream of segments. Their detections must be in the table by the time they arrive."""

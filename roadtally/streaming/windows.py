@@ -1,23 +1,32 @@
-"""Live totals per time window, kept in Spark's state store and published after every micro-batch."""
+"""Live totals per time window, kept in Spark's state store and published after every micro-batch.
+
+By default a record counts however late it comes, so every window stays in the state store. A
+``late_limit`` such as ``"7 days"`` bounds the state: older windows are final, and records that come
+for them are ignored.
+"""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.analytics.reports import numbered_slots, slot_totals
+from roadtally.functions.clock import epoch_seconds, from_epoch_seconds
 from roadtally.functions.speeds import average_speed, is_violation, traffic_totals
 from roadtally.settings import DEFAULTS, Settings
 from roadtally.sources.tables import EditionTable, KeyedTable
 from roadtally.streaming.stream import Stream
 
 
-def window_traffic(records: DataFrame, output: str, settings: Settings = DEFAULTS) -> Stream:
+def window_traffic(
+    records: DataFrame, output: str, settings: Settings = DEFAULTS, late_limit: str | None = None
+) -> Stream:
     """Volume, mean speed and violations per camera, direction and slot, in ``output/windows``."""
     totals = (
-        records.groupBy("camera_id", "direction", F.window("timestamp", f"{settings.slot_minutes} minutes"))
+        _with_event_time(records, late_limit)
+        .groupBy("camera_id", "direction", F.window("event_time", f"{settings.slot_minutes} minutes"))
         .agg(*traffic_totals(settings))
-        .select("*", F.col("window.start").alias("window_start"), average_speed())
+        .select("*", _window_edge("start"), average_speed())
     )
     table = KeyedTable(
         records.sparkSession,
@@ -30,17 +39,23 @@ def window_traffic(records: DataFrame, output: str, settings: Settings = DEFAULT
 
 
 def sliding_violations(
-    records: DataFrame, output: str, settings: Settings = DEFAULTS, minutes: int = 15, min_violations: int = 5
+    records: DataFrame,
+    output: str,
+    settings: Settings = DEFAULTS,
+    late_limit: str | None = None,
+    minutes: int = 15,
+    min_violations: int = 5,
 ) -> Stream:
     """Windows of ``minutes``, one starting at every slot, in which a camera saw many violations.
 
     Counts only grow, so a window that is in ``output/warnings`` never has to leave it.
     """
     warnings = (
-        records.groupBy("camera_id", F.window("timestamp", f"{minutes} minutes", f"{settings.slot_minutes} minutes"))
+        _with_event_time(records, late_limit)
+        .groupBy("camera_id", F.window("event_time", f"{minutes} minutes", f"{settings.slot_minutes} minutes"))
         .agg(F.count("*").alias("vehicle_count"), F.count_if(is_violation(settings)).alias("over_limit"))
         .where(F.col("over_limit") >= min_violations)
-        .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
+        .select("*", _window_edge("start"), _window_edge("end"))
         .withColumn("violation_share", F.expr("over_limit / vehicle_count"))
     )
     table = KeyedTable(
@@ -67,6 +82,16 @@ def time_of_day_report(records: DataFrame, output: str, settings: Settings = DEF
     return _publishing(slot_totals(records, settings), "complete", table, publish, output)
 
 
+def _with_event_time(records: DataFrame, late_limit: str | None) -> DataFrame:
+    """Watermarks need an instant, so the wall-clock time is taken as one in UTC."""
+    timed = records.withColumn("event_time", F.timestamp_seconds(epoch_seconds(F.col("timestamp"))))
+    return timed.withWatermark("event_time", late_limit) if late_limit else timed
+
+
+def _window_edge(edge: str) -> Column:
+    return from_epoch_seconds(F.unix_seconds(f"window.{edge}")).alias(f"window_{edge}")
+
+
 def _publishing(totals: DataFrame, mode: str, table: KeyedTable | EditionTable, write: Callable, output: str) -> Stream:
     def sink(rows: DataFrame, batch: int) -> None:
         if batch in table.batches():

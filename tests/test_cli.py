@@ -8,7 +8,6 @@ import pytest
 from roadtally.cli import main
 from roadtally.sources.database import embedded_database
 from roadtally.sources.inputs import table_path
-from roadtally.streaming.tracking import RecordingTracker
 from tests import by_hand
 from tests.awkward import road
 from tests.helpers import assert_same_rows, at, raw_video
@@ -28,11 +27,14 @@ def test_an_upload_is_cut_into_a_watched_folder_and_tracked_as_if_it_were_whole(
 
     main(["stream-folder", f"{tmp_path}/inbox", f"{tmp_path}/live", "--files-per-batch", "2", *lengths])
     whole = by_hand.folder_records([("bridge-1-of-1-1-of-1.mp4", at(), len(clip), clip)])
-    records = RecordingTracker(spark, f"{tmp_path}/live", "string").records.read()
+    main(["show", f"{tmp_path}/live/records", "--save", f"{tmp_path}/export"])
+    records = spark.read.parquet(f"{tmp_path}/export")
     assert_same_rows(
         records.selectExpr("vehicle_type", "direction", "speed", "second(timestamp)"),
         [(*measures, time.second) for _, _, *measures, time in whole],
     )
+    main(["count-by-direction", f"{tmp_path}/live/records", "--save", f"{tmp_path}/counts"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/counts"), records.groupBy("direction").count())
 
 
 @pytest.mark.parametrize(

@@ -1,13 +1,16 @@
 """Batch jobs after a crash, run twice, and fed in any order."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from roadtally import Settings
 from roadtally.analytics.reports import labelled_slots
+from roadtally.analytics.volumes import daily_summary
 from roadtally.plans import ingest, merging, processing, publishing, records
 from roadtally.queries.catalog import QUERIES
-from roadtally.sources.inputs import load
+from roadtally.sources.inputs import load, read_input_or_output
 from tests.helpers import assert_same_rows, at, crash_at, files_under, rows_of, run_sql, table
 
 
@@ -148,6 +151,15 @@ def test_redoing_dates_of_the_daily_summary_leaves_the_others(spark, output):
     assert_same_rows(counts(publishing.publish_daily_summary(facts((0, 9)), output)), [(0, 9, 1), (1, 1, 2)])
 
 
+def test_a_date_of_the_fact_table_is_read_without_the_others(spark, given, output):
+    stored = records.store_records(given("record_queue"), output, given("tracking_data"))
+    expected = rows_of(daily_summary(stored).where("record_date = DATE '2024-03-05'"))
+    for part in Path(output).glob("records/*/record_date=2024-03-10/part-*"):
+        part.write_text("made unreadable for the test")
+    facts = read_input_or_output(spark, "tracking_data", f"{output}/records")
+    assert_same_rows(publishing.publish_daily_summary(facts, output, [at(days=1).date()]), expected)
+
+
 def test_cleaning_a_clean_table_removes_nothing(given, output):
     clean = publishing.publish_clean_records(given("tracking_data"), output)
     assert clean.agg(F.sum("n_copies")).first()[0] == given("tracking_data").count() > clean.count()

@@ -100,10 +100,9 @@ def test_models_cope_without_anything_to_train_on(spark):
     assert rows_of(models.classify_vehicle_types(boxes, segments).select("predicted_type")) == [("car",)]
 
 
-@pytest.mark.parametrize("seed_profiles", [5000, 6])
-def test_every_camera_ends_in_its_nearest_cluster(spark, data_dirs, seed_profiles):
-    records = load(spark, data_dirs["sample"], "tracking_data")
-    clustered = profiles.cluster_camera_profiles(records, seed_profiles=seed_profiles)
+def test_every_camera_ends_in_its_nearest_cluster(spark, data_dir):
+    records = load(spark, data_dir, "tracking_data")
+    clustered = profiles.cluster_camera_profiles(records)
     found, rows = to_pandas(clustered).set_index("camera_id").sort_index(), to_pandas(records)
 
     shares = pd.crosstab(rows.camera_id, rows.timestamp.dt.hour, normalize="index")

@@ -54,7 +54,7 @@ def test_speed_log_is_written_in_order_and_replaced_by_the_next_run(spark, recor
     def publish(rows, settings=Settings()) -> list[str]:
         publish_speed_log(reports.speed_report(reports.slot_totals(rows, settings), settings), output)
         log = TextReport(spark, f"{output}/speed_log")
-        parts = sorted(Path(log.location(log.edition())).glob("part-*"))
+        parts = sorted(Path(log.location(log.newest())).glob("part-*"))
         return "".join(part.read_text() for part in parts).splitlines()
 
     assert publish(records) == [

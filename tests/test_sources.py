@@ -8,7 +8,8 @@ from roadtally.analytics.reports import count_over_limit
 from roadtally.sources.database import Database, append_records, embedded_database, read_records
 from roadtally.sources.folders import read_folder, write_folder
 from roadtally.sources.inputs import read_class_list
-from roadtally.sources.tables import AppendTable, EditionTable, KeyedTable
+from roadtally.sources.scopes import Scope
+from roadtally.sources.tables import AppendTable, EditionTable, KeyedTable, read_output
 from tests.helpers import assert_same_rows, at, files_under, plan_of, rows_of, table
 
 
@@ -38,7 +39,7 @@ def test_the_newest_edition_counts_even_if_it_is_empty(spark, output):
 def test_keyed_rows_are_overwritten_withdrawn_and_brought_back(spark, output, compact_after):
     schema = "day int, name string, value int"
     keyed = KeyedTable(spark, output, schema, ["day", "name"], compact_after)
-    first_day = spark.sql("SELECT 1 AS day")
+    first_day = Scope(spark.sql("SELECT 1 AS day"))
 
     def rows(*values):
         return spark.createDataFrame(list(values), schema)
@@ -53,6 +54,52 @@ def test_keyed_rows_are_overwritten_withdrawn_and_brought_back(spark, output, co
     assert_same_rows(keyed.read(first_day, before=1), [(1, "a", 1), (1, None, 2), (1, "b", None)])
 
 
+def test_a_scope_picks_exactly_its_keys_and_its_range_reaches_the_scan(spark, output):
+    spark.range(1000).selectExpr("nullif(id, 0) AS key").write.parquet(output)
+    history = spark.read.parquet(output)
+
+    def picked(*keys):
+        return Scope(spark.createDataFrame([(key,) for key in keys], "key bigint")).pick(history)
+
+    assert_same_rows(picked(990, 995, 995, 2000), [(990,), (995,)])
+    assert_same_rows(picked(None, 7), [(None,), (7,)])
+    assert rows_of(picked(None)) == [(None,)] and rows_of(picked()) == []
+    plan = plan_of(picked(990, 995))
+    assert "GreaterThanOrEqual(key,990), LessThanOrEqual(key,995)" in plan and "hashpartitioning" not in plan
+
+
+def test_unseen_rows_are_found_in_a_table_that_is_too_large_to_read_whole(spark, output, monkeypatch):
+    monkeypatch.setattr("roadtally.sources.tables.SMALL_TABLE_BYTES", 0)
+    numbers = AppendTable(spark, output, "id bigint")
+    numbers.append(spark.range(100))
+    unseen = numbers.unseen(spark.range(98, 102), ["id"])
+    assert "GreaterThanOrEqual(id,98)" in plan_of(unseen)
+    assert_same_rows(unseen, [(100,), (101,)])
+
+
+def test_stored_files_are_overwritten_by_name_without_being_shuffled(spark, output):
+    schema = "name string, content binary"
+    store = KeyedTable(spark, output, schema, ["name"])
+    for files in ([("a", b"1"), ("b", b"1")], [("b", b"2"), ("c", b"2")]):
+        store.upsert(spark.createDataFrame(files, schema))
+    assert "hashpartitioning(name" not in plan_of(store.read())
+    assert_same_rows(store.read(), [("a", b"1"), ("b", b"2"), ("c", b"2")])
+
+
+def test_every_kind_of_table_can_be_read_from_its_path_alone(spark, output):
+    schema = "id bigint, odd boolean"
+    first, second = (spark.range(*ends).selectExpr("id", "id % 2 = 1 AS odd") for ends in ((0, 3), (2, 4)))
+    appended, editions = AppendTable(spark, f"{output}/a", schema), EditionTable(spark, f"{output}/e", schema)
+    keyed = KeyedTable(spark, f"{output}/k", schema, ["id", "odd"], partition_by=["odd"])
+    for rows in (first, second):
+        appended.append(rows)
+        editions.publish(rows)
+        keyed.replace(Scope(spark.range(1)), rows)
+    for kept, n_rows in ((appended, 5), (editions, 2), (keyed, 3)):
+        assert kept.read().count() == n_rows
+        assert_same_rows(read_output(spark, kept.path), kept.read())
+
+
 def test_files_survive_the_way_to_a_folder_and_back(spark, tmp_path):
     folder = tmp_path / "süd inbox"
     files = [("a b-γ.mp4", b"RAWV"), ("100%.MKV", b"\0\1"), ("clip.gz", b"plain")]

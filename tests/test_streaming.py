@@ -6,6 +6,7 @@ import pytest
 
 from roadtally import Settings
 from roadtally.queries.catalog import QUERIES
+from roadtally.sources.database import embedded_database, read_records
 from roadtally.sources.inputs import load, stream_input, table_path
 from roadtally.streaming.intake import segment_intake
 from roadtally.streaming.platoons import platoons
@@ -61,6 +62,24 @@ def test_live_tables_take_in_late_records(feed, expected, output, query, job, cr
     assert_same_rows(result, expected(query))
 
 
+@pytest.mark.parametrize(("late_limit", "first_day_count"), [(None, 2), ("20 days", 2), ("2 days", 1)])
+def test_only_a_late_limit_closes_old_windows(spark, tmp_path, output, late_limit, first_day_count):
+    inbox = f"{tmp_path}/inbox"
+    for record_id, day in enumerate([0, 10, 0]):
+        write_table(f"{inbox}/{record_id}.parquet", "tracking_data", [(record_id, "car", None, 1.0, at(days=day), 1)])
+        stream = window_traffic(stream_input(spark, "tracking_data", inbox), output, late_limit=late_limit)
+        windows = stream.drain()
+    assert_same_rows(windows.select("window_start", "vehicle_count"), [(at(), first_day_count), (at(days=10), 1)])
+
+
+def test_the_database_catches_up_with_the_fact_table_after_a_crash(spark, feed, output):
+    # Derby has no dates for the ten days that the calendar reform of 1582 skipped.
+    queue = [message for message in shuffled("record_queue") if not str(message[6]).startswith("1582")]
+    with embedded_database(spark) as database:
+        stored = feed("record_queue", queue, lambda rows: record_writer(rows, output, database), "records", True)
+        assert_same_rows(read_records(spark, database), stored.drop("message_id", "record_date"))
+
+
 def test_each_message_is_stored_once_under_an_id_of_its_own(feed, expected, output):
     stored = feed("record_queue", shuffled("record_queue"), lambda queue: record_writer(queue, output), "records", True)
     wanted = expected("stream_store_records")

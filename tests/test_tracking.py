@@ -8,10 +8,13 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from roadtally import Settings
+from roadtally.analytics.stitching import stitched_records
 from roadtally.analytics.tracker import setting_sweep
 from roadtally.operators import linking
+from roadtally.operators.blocks import gather_blocks
 from roadtally.operators.detections import suppress_overlaps
 from roadtally.operators.measuring import vehicle_records
+from roadtally.operators.overlays import track_overlays
 from roadtally.operators.recordings import track_recordings
 from roadtally.operators.tracking import nearest_links, track_outlines, track_paths
 from roadtally.sources.inputs import load
@@ -98,6 +101,40 @@ def test_the_block_size_changes_no_result(spark, data_dirs, operator, block_fram
     assert_same_rows(operator(*inputs, Settings(block_frames=block_frames)), whole)
 
 
+@pytest.mark.parametrize(("operator", "block_points"), [(track_paths, 25), (nearest_links, 1)])
+def test_cutting_crowded_segments_changes_no_result(spark, data_dirs, operator, block_points):
+    inputs = [load(spark, data_dirs["awkward"], name) for name in ("detections", "segments")]
+    whole = operator(*inputs, Settings(block_frames=10_000))
+    assert_same_rows(operator(*inputs, Settings(block_frames=10_000, block_points=block_points)), whole)
+
+
+def test_no_block_exceeds_its_bound_and_small_segments_stay_whole(spark):
+    crowd = [box_at(1, frame_no, i, 7 * i, 0) for frame_no in range(1, 11) for i in range(frame_no)]
+    detections = table(spark, "detections", [*crowd, *crowd[:1] * 500, box_at(2, 1, 0, 0, 0)])
+    segments = table(spark, "segments", [segment(1), segment(2)])
+    blocks = gather_blocks(detections, segments, 0.5, Settings(block_points=20))
+    assert rows_of(blocks.whole.select("segment_id")) == [(2,)]
+    assert_same_rows(blocks.cut.selectExpr("size(points)"), [(3,), (7,), (11,), (15,), (19,)])
+
+
+def test_links_among_crowds_equal_a_comparison_of_all_points(spark):
+    """There are enough points here for a task to work through them in several slices."""
+    scenes = np.random.default_rng(0).integers(0, 700, (120, 2, 600, 2))
+    segment_id, frame, det_idx = np.indices(scenes.shape[:3], np.int32).reshape(3, -1)
+    x, y = scenes.reshape(-1, 2).T.astype(np.int32)
+    places = pa.table(dict(segment_id=segment_id, frame_no=frame + 1, det_idx=det_idx, x=x, y=y))
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    detections = session.createDataFrame(places).selectExpr("*", "0 AS w", "0 AS h", "2L AS class_id", "1D AS score")
+    links = nearest_links(detections, table(session, "segments", map(segment, range(len(scenes)))))
+
+    expected = []
+    for number, (before, after) in enumerate(scenes):
+        d2 = ((before[:, None] - after) ** 2).sum(axis=2)
+        expected += [(number, i, int(row.argmin())) for i, row in enumerate(d2) if row.min() < 2500]
+    assert_same_rows(links.select("segment_id", "det_idx", "next_det_idx"), expected)
+
+
 def test_a_track_runs_through_an_empty_segment_and_closes_at_a_gap(spark):
     segments = [
         segment(1, "cam-1-of-2-1-of-2.mp4"),
@@ -135,6 +172,26 @@ def test_direction_speed_and_time_of_worked_paths(spark):
     )
 
 
+def test_a_mended_track_gives_the_record_of_the_unbroken_one(spark):
+    path = path_of(*((100, y) for y in range(400, 580, 6)), first_frame=40)
+    pieces = [path[:2], path[3:12], path[15:]]
+    segments = table(spark, "segments", [segment(1)])
+    unbroken, broken = (
+        table(spark, "tracks", [(1, i, "car", part[-1][0] + 1, part, 1) for i, part in enumerate(parts)])
+        for parts in ([path], pieces)
+    )
+    assert vehicle_records(broken, segments).count() == 2
+    assert_same_rows(stitched_records(broken, segments), vehicle_records(unbroken, segments).selectExpr("*", "3"))
+
+
+def test_an_overlay_shows_the_direction_known_so_far(spark):
+    tracks = table(spark, "tracks", [(1, 7, "truck", None, path_of((100, 400), (100, 410)), 1)] * 2)
+    assert_same_rows(
+        track_overlays(tracks).select("frame_no", "x", "y", "label"),
+        [(1, 75, 375, "ID: 7 truck outbound"), (2, 75, 385, "ID: 7 truck inbound")],
+    )
+
+
 def test_only_kept_boxes_of_the_same_class_suppress(spark):
     boxes = [
         (1, 1, 0, 2, 0.9, 0, 0, 40, 30, 1),

@@ -99,7 +99,7 @@ def test_bad_files_are_listed_with_reasons(spark, output):
     files = media(spark, good=raw_video(road(0, 2)), short=raw_video(road(0, 2))[:-1], bare=b"RAWV\0", text=b"hello")
     assert frames.extract_frames(files, output).count() == 3
     assert_same_rows(
-        spark.read.parquet(f"{output}/problems").drop("batch"),
+        spark.read.parquet(f"{output}/problems").drop("edition"),
         [("short", "cut_off"), ("bare", "cut_off"), ("text", "unreadable")],
     )
 
