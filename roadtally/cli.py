@@ -40,7 +40,7 @@ _ARGUMENTS = {
     "--every": dict(metavar="INTERVAL", help="keep running, e.g. '1 minute'; default: drain the input and stop"),
     "--files-per-batch": dict(type=int, help="most input files in one micro-batch"),
     "--late-limit": dict(metavar="INTERVAL", help="bound the state: ignore records later than this, e.g. '7 days'"),
-    "--database": dict(action="store_true", help="also append to the database that the environment names"),
+    "--database": dict(action="store_true", help="also write the records to the database that the environment names"),
     "--save": dict(metavar="PATH", help="write the result to this new Parquet folder instead of showing it"),
     "--rows": dict(type=int, default=1000, help="how many rows to show"),
 }
@@ -76,6 +76,10 @@ class Call:
         vision = Vision(self.codec.decode)
         return vision.with_network(self.args.model) if self.args.model else vision
 
+    @property
+    def database(self) -> Database | None:
+        return _database() if self.args.database else None
+
     def files(self, subfolders: bool = False) -> DataFrame:
         return read_folder(self.spark, self.args.folder, subfolders)
 
@@ -239,17 +243,18 @@ def refresh_totals(call: Call) -> None:
     merging.refresh_slot_totals(call.table("record_queue"), call.output, call.settings)
 
 
-@_command("folder", "output", *_VISION, *_STREAM)
+@_command("folder", "output", "--database", *_VISION, *_STREAM)
 def stream_folder(call: Call) -> None:
     """Watch a folder, and track vehicles across the segments that land in it."""
     files = watch_folder(call.spark, call.args.folder, call.args.files_per_batch)
-    call.run(tracking.track_video_arrivals(files, call.output, call.vision, call.settings))
+    call.run(tracking.track_video_arrivals(files, call.output, call.vision, call.settings, call.database))
 
 
-@_command("detections", "segments", "output", *_STREAM)
+@_command("detections", "segments", "output", "--database", *_STREAM)
 def stream_detections(call: Call) -> None:
     """Track vehicles across arriving segments, storing records and alerts."""
-    call.run(tracking.track_deliveries(call.stream("segments"), call.args.detections, call.output, call.settings))
+    segments = call.stream("segments")
+    call.run(tracking.track_deliveries(segments, call.args.detections, call.output, call.settings, call.database))
 
 
 @_command("segments", "output", *_STREAM)
@@ -261,7 +266,7 @@ def stream_intake(call: Call) -> None:
 @_command("record_queue", "output", "--database", *_STREAM)
 def stream_records(call: Call) -> None:
     """Drain the record queue into the fact table."""
-    call.run(record_writer(call.stream("record_queue"), call.output, _database() if call.args.database else None))
+    call.run(record_writer(call.stream("record_queue"), call.output, call.database))
 
 
 @_command("tracks", "segments", "output", *_STREAM)

@@ -11,11 +11,21 @@ from pyspark.sql.types import NumericType
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 64 << 20
 
+# Settings that make the jobs quicker. None is needed, and none changes a result.
+TUNING = {
+    # A micro-batch runs several hundred generated classes, and the next one needs the same again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression takes several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str) -> SparkSession:
     """A session for the command line. Master and resources come from ``spark-submit``."""
     return (
         SparkSession.builder.appName(name)
+        .config(map=TUNING)
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(

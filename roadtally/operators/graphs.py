@@ -11,6 +11,7 @@ Fold = Callable[[Column, Column], Column]
 
 
 def take_later(_own: Column, later: Column) -> Column:
+    """The fold that yields the value at the chain's end."""
     return later
 
 
@@ -23,21 +24,22 @@ def fold_chains(nodes: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]
     chain of n nodes takes about log2(n) joins.
     """
     unfinished = F.col("next").isNotNull()
+    state, pending = materialize_counted(nodes, unfinished)
+    while pending:
+        moved = fold_with_next(state.where(unfinished), state, keys, folds)
+        state, pending = materialize_counted(state.where(~unfinished).unionByName(moved), unfinished)
+    return state
+
+
+def fold_with_next(nodes: DataFrame, targets: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    """One pass of ``fold_chains``: fold each node with the target that it points at, and point past that."""
     later = F.col("later")
-    extended = {
+    folded = {
         name: F.when(later.isNull(), F.col(name)).otherwise(fold(F.col(name), later[name]))
         for name, fold in folds.items()
     }
-    extended["next"] = later["next"]
-    as_later = [F.col("node").alias("next"), F.struct("next", *folds).alias("later")]
-
-    state, pending = materialize_counted(nodes, unfinished)
-    while pending:
-        moved = state.where(unfinished).join(state.select(*keys, *as_later), [*keys, "next"], "left")
-        state, pending = materialize_counted(
-            state.where(~unfinished).unionByName(moved.withColumns(extended).drop("later")), unfinished
-        )
-    return state.drop("next")
+    as_later = targets.select(*keys, F.col("node").alias("next"), F.struct("next", *folds).alias("later"))
+    return nodes.join(as_later, [*keys, "next"], "left").withColumns({**folded, "next": later["next"]}).drop("later")
 
 
 def component_roots(edges: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -83,6 +83,11 @@ def vehicle_records(tracks: DataFrame, segments: DataFrame, settings: Settings =
     return with_timestamp(measure_paths(tracks, settings).distinct(), starts, settings).select(RECORD_COLUMNS)
 
 
+def record_id(*track_key: str) -> Column:
+    """An ``id`` that is the same whenever the track is measured again; with the time, it keys the database table."""
+    return F.shiftrightunsigned(F.xxhash64(*track_key), 1)
+
+
 def speed_alerts(records: DataFrame, vehicle_id: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The records at or above the alert speed, with a ``message`` that names column ``vehicle_id``."""
     return records.where(is_alert(settings)).withColumn("message", alert_message(vehicle_id))

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.cluster import materialize
-from roadtally.operators.graphs import fold_chains, take_later
+from roadtally.operators.graphs import fold_chains, fold_with_next, take_later
 from roadtally.operators.proximity import near_pairs
 
+END_PLACE = ["resumes", "cx", "cy"]
+
 # How a piece's columns change when a later piece is appended. All others keep their value.
 _APPEND = {
     "last": take_later,
@@ -26,15 +28,17 @@ _APPEND = {
 def link_across_seams(ends: DataFrame, starts: DataFrame, keys: Sequence[str], radius: int) -> DataFrame:
     """Link each end point to the nearest start point on the frame where it ``resumes``.
 
-    Both sides have ``node`` (a struct of ``frame_no`` and ``det_idx``), ``cx`` and ``cy``. The
-    result has the end's ``node``, the start's as ``next``, and their squared distance ``d2``.
+    Both sides have ``cx`` and ``cy``, and starts have ``node`` (a struct of ``frame_no`` and
+    ``det_idx``). The result has one row per distinct ``END_PLACE`` that finds a start: that start as
+    ``next`` and the squared distance ``d2``. Merged tracks end at the same place and search only once.
     """
+    seekers = ends.select(*keys, *END_PLACE).distinct()
     targets = starts.selectExpr(*keys, "node.frame_no AS resumes", "node AS next", "cx AS to_cx", "cy AS to_cy")
     return (
-        near_pairs(ends.select(*keys, "resumes", "node", "cx", "cy"), targets, [*keys, "resumes"], radius)
-        .groupBy(*keys, "node")
+        near_pairs(seekers, targets, [*keys, "resumes"], radius)
+        .groupBy(*keys, *END_PLACE)
         .agg(F.min(F.struct("d2", "next")).alias("nearest"))
-        .select(*keys, "node", "nearest.*")
+        .select(*keys, *END_PLACE, "nearest.*")
     )
 
 
@@ -47,24 +51,22 @@ def join_pieces(pieces: DataFrame, keys: Sequence[str], radius: int) -> DataFram
     ``link_px`` is among the keys, it narrows ``radius`` row by row.
     """
     pieces = materialize(pieces)
-    links = link_across_seams(
-        pieces.where("resumes IS NOT NULL").select(*keys, "node", "resumes", "last.cx", "last.cy"),
-        pieces.where("at_start").select(*keys, "node", "first.cx", "first.cy"),
-        keys,
-        radius,
-    )
+    ends = pieces.select("*", "last.cx", "last.cy")
+    links = link_across_seams(ends, pieces.where("at_start").select("*", "first.cx", "first.cy"), keys, radius)
     if "link_px" in keys:
         links = links.where("d2 < link_px * link_px")
     links = materialize(links.drop("d2"))
 
-    nodes = pieces.join(links, [*keys, "node"], "left")
+    nodes = ends.join(links, [*keys, *END_PLACE], "left")
     has_paths = "path" in pieces.columns
     if has_paths:
         nodes = nodes.drop("path").withColumn("parts", F.array("node"))
     folds = {name: fold for name, fold in _APPEND.items() if name in nodes.columns}
-    claimed = links.selectExpr(*keys, "next AS node")
-    tracks = fold_chains(nodes, keys, folds).join(claimed, [*keys, "node"], "left_anti")
-    return _with_whole_paths(tracks, pieces, keys) if has_paths else tracks
+    # Only pieces that begin at a seam can continue another, so only they go through the repeated joins.
+    continuations = fold_chains(nodes.where("at_start").select(*keys, "node", "next", *folds), keys, folds)
+    beginnings = nodes.join(links.selectExpr(*keys, "next AS node"), [*keys, "node"], "left_anti")
+    tracks = fold_with_next(beginnings, continuations, keys, folds)
+    return (_with_whole_paths(materialize(tracks), pieces, keys) if has_paths else tracks).select(pieces.columns)
 
 
 def _with_whole_paths(tracks: DataFrame, pieces: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ from roadtally.functions.boxes import vehicle_type
 from roadtally.operators import linking
 from roadtally.operators.blocks import gather_blocks
 from roadtally.operators.ordering import running_sum, with_running
-from roadtally.operators.seams import join_pieces, link_across_seams
+from roadtally.operators.seams import END_PLACE, join_pieces, link_across_seams
 from roadtally.settings import DEFAULTS, Settings
 
 _NODE = ("frame_no", "det_idx")
@@ -137,7 +137,8 @@ def nearest_links(detections: DataFrame, segments: DataFrame, settings: Settings
     points = materialize(_map_blocks(blocks.cut, link, schema))
     ends = points.where("at_end").withColumnRenamed("resume_frame", "resumes")
     across = link_across_seams(ends, points.where("node.frame_no = first_visited"), ["segment_id"], settings.link_px)
-    return links.union(described(points)).union(described(across))
+    continued = ends.drop("next", "d2").join(across, ["segment_id", *END_PLACE])
+    return links.union(described(points)).union(described(continued))
 
 
 def _map_blocks(blocks: DataFrame, work: Callable[[linking.Points], Iterable[_Rows]], schema: str) -> DataFrame:

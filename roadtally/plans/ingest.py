@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.cluster import materialize
+from roadtally.cluster import materialize, spread
 from roadtally.functions.names import UPLOAD_ENDING
 from roadtally.operators.footage import cut_files, probe_files
 from roadtally.operators.keyed import latest_per_key
@@ -35,7 +35,8 @@ def ingest_uploads(videos: DataFrame, output: str, settings: Settings = DEFAULTS
 
     plan, columns = (plan_nested_segments, _NESTED_CUT) if nested else (plan_segments, _PLAIN_CUT)
     store = KeyedTable(spark, f"{output}/segments", f"segment_name string, {_UPLOAD}, {columns}", ["segment_name"])
-    store.upsert(_overwriting(plan(videos, settings).select(store.columns), store, ["uploaded_at", "video_id"]))
+    planned = plan(spread(videos, "video_id"), settings).select(store.columns)
+    store.upsert(_overwriting(planned, store, ["uploaded_at", "video_id"]))
     return store.read()
 
 

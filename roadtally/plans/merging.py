@@ -1,8 +1,9 @@
 """Tables that are kept current by merging in one batch of new input at a time.
 
-Each job first adds what is new in the batch to a ledger, and then brings the published table in
-line with the ledger for the keys that the batch touched. So the result does not depend on how the
-input is split, and a batch may be merged again at any time, for instance after a failure.
+Each job first adds what is new in the batch to a ledger. It then works out the published rows anew
+for the keys of those ledger batches that the table has not caught up with: batch N of the table
+covers the ledger up to its batch N. So the result does not depend on how the input is split, a batch
+may be merged again at any time, and whichever run follows a failed one completes its work.
 """
 
 from itertools import pairwise
@@ -34,8 +35,9 @@ def merge_deliveries(deliveries: DataFrame, output: str) -> DataFrame:
     """Merge deliveries into ``output/catalog``, which holds the latest of each name; returns it."""
     schema = f"{_DELIVERY}, first_arrived_at timestamp_ntz, n_deliveries bigint"
     catalog = KeyedTable(deliveries.sparkSession, f"{output}/catalog", schema, ["segment_name"])
-    names, history = _note_deliveries(deliveries, output)
-    catalog.replace(names, catalog_entries(history))
+    ledger = _note_deliveries(deliveries, output)
+    _, history = _outdated(catalog, ledger, ["segment_name"])
+    catalog.upsert(catalog_entries(history), ledger.newest())
     return catalog.read()
 
 
@@ -43,24 +45,22 @@ def apply_deliveries(deliveries: DataFrame, tracks: DataFrame, output: str, sett
     """Make ``output/records`` hold, for each name, the records of its latest readable delivery."""
     schema = f"segment_name string, segment_id bigint, track_id bigint, camera_id bigint, {MEASURES_SCHEMA}"
     table = KeyedTable(deliveries.sparkSession, f"{output}/records", schema, ["segment_name", "track_id"])
-    names, history = _note_deliveries(deliveries.where("n_frames IS NOT NULL"), output)
-    current = materialize(latest_per_key(history, ["segment_name"], ARRIVAL_ORDER))
+    ledger = _note_deliveries(deliveries.where("n_frames IS NOT NULL"), output)
+    names, history = _outdated(table, ledger, ["segment_name"])
+
+    current = materialize(timed_segments(latest_per_key(history, ["segment_name"], ARRIVAL_ORDER), settings))
     measured = measure_paths(Scope(current.select("segment_id")).pick(tracks), settings).distinct()
-    starts = timed_segments(current, settings).select("segment_id", "start_ts", "segment_name")
-    table.replace(names, with_timestamp(measured, starts, settings))
+    records = with_timestamp(measured, current.select("segment_id", "start_ts", "segment_name"), settings)
+    table.replace(names, records, ledger.newest())
     return table.read()
 
 
 def merge_corrections(queue: DataFrame, output: str) -> DataFrame:
     """Merge messages into ``output/records``, which holds each track's newest valid one; returns it."""
-    ledger = _message_ledger(queue.sparkSession, output)
-    messages = valid_messages(queue, output)
-    ledger.append_unseen(messages, ["message_id"])
-
     table = KeyedTable(queue.sparkSession, f"{output}/records", f"{_MESSAGE}, n_versions bigint", TRACK_KEY)
-    touched = Scope(messages.select(TRACK_KEY))
-    versions = touched.pick(ledger.read())
-    table.replace(touched, latest_per_key(versions, TRACK_KEY, ["message_id"], F.count("*").alias("n_versions")))
+    ledger = _note_messages(queue, output)
+    _, versions = _outdated(table, ledger, TRACK_KEY)
+    table.upsert(latest_per_key(versions, TRACK_KEY, ["message_id"], F.count("*").alias("n_versions")), ledger.newest())
     return table.read()
 
 
@@ -74,9 +74,7 @@ def refresh_slot_totals(queue: DataFrame, output: str, settings: Settings = DEFA
 
     Edition n of the totals covers the ledger's batches before n, so the two cannot drift apart.
     """
-    ledger = _message_ledger(queue.sparkSession, output)
-    ledger.append_unseen(valid_messages(queue, output), ["message_id"])
-
+    ledger = _note_messages(queue, output)
     table = _slot_totals_table(queue.sparkSession, output)
     added = slot_totals(ledger.read(since=table.newest()), settings)
     totals = table.read().unionByName(added).groupBy("direction", "slot").agg(*summed(TRAFFIC_TOTALS))
@@ -94,16 +92,22 @@ def in_time_order(rows: DataFrame, time_column: str, n_batches: int = 3) -> list
     return [rows.where(f"NOT ({start}) AND ({end})") for start, end in pairwise(before)]
 
 
-def _note_deliveries(deliveries: DataFrame, output: str) -> tuple[Scope, DataFrame]:
-    """Add the deliveries to the ledger. Returns their names, and all that the ledger holds under those."""
+def _note_deliveries(deliveries: DataFrame, output: str) -> AppendTable:
     ledger = AppendTable(deliveries.sparkSession, f"{output}/deliveries", _DELIVERY)
-    names = Scope(deliveries.select("segment_name"))
-    ledger.append(deliveries.join(names.pick(ledger.read()), "segment_id", "left_anti"))
-    return names, names.pick(ledger.read())
+    ledger.append_unseen(deliveries, ["segment_id"])
+    return ledger
+
+
+def _note_messages(queue: DataFrame, output: str) -> AppendTable:
+    ledger = AppendTable(queue.sparkSession, f"{output}/messages", _MESSAGE)
+    ledger.append_unseen(valid_messages(queue, output), ["message_id"])
+    return ledger
 
 
-def _message_ledger(spark: SparkSession, output: str) -> AppendTable:
-    return AppendTable(spark, f"{output}/messages", _MESSAGE)
+def _outdated(table: KeyedTable, ledger: AppendTable, keys: list[str]) -> tuple[Scope, DataFrame]:
+    """The keys for which the ledger is ahead of the table, and all that the ledger holds under them."""
+    touched = Scope(ledger.read(since=table.newest() + 1).select(keys))
+    return touched, touched.pick(ledger.read()) if table.batches() else ledger.read()
 
 
 def _slot_totals_table(spark: SparkSession, output: str) -> EditionTable:

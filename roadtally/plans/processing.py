@@ -12,7 +12,7 @@ from roadtally.cluster import broadcast_if_small, materialize
 from roadtally.functions.names import is_timed
 from roadtally.functions.speeds import is_alert
 from roadtally.operators.footage import detect_in_files, video_files
-from roadtally.operators.measuring import MEASURES_SCHEMA, speed_alerts, to_records
+from roadtally.operators.measuring import MEASURES_SCHEMA, record_id, speed_alerts, to_records
 from roadtally.operators.segments import ARRIVAL_ORDER, timed_segments, unusable_reason, with_position
 from roadtally.operators.tracking import track_outlines
 from roadtally.plans.ingest import cut_video_files
@@ -79,11 +79,12 @@ def process_video_folder(
 
     rejects = AppendTable(spark, f"{output}/rejects", "path string, reject_reason string")
     rejects.append_unseen(_rejected(deliveries, settings), ["path"])
-    records = AppendTable(spark, f"{output}/records", f"path string, track_id bigint, {MEASURES_SCHEMA}")
-    records.append(measure_detections(detections, records.unseen(deliveries, ["path"]), settings))
+    records = AppendTable(spark, f"{output}/records", f"id bigint, path string, track_id bigint, {MEASURES_SCHEMA}")
+    measured = measure_detections(detections, records.unseen(deliveries, ["path"]), settings)
+    records.append(measured.withColumn("id", record_id("path", "track_id")))
     _raise_alerts(records, output, settings)
     processed.append(deliveries)
-    return records.read()
+    return records.read().drop("id")
 
 
 def process_encoded_videos(

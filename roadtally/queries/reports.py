@@ -85,7 +85,8 @@ def speed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SPEED_ALERTS_SQL = f"""
-SELECT id, timestamp, camera_id, vehicle_type, speed, {alert_text("id")} AS message FROM tracking_data WHERE speed >= 130
+SELECT id, timestamp, camera_id, vehicle_type, speed, {alert_text("id")} AS message
+FROM tracking_data WHERE speed >= 130
 """
 
 

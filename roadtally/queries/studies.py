@@ -78,7 +78,8 @@ def hourly_volume_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOURLY_VOLUME_SERIES_SQL = """
-WITH seen AS (SELECT camera_id, date_trunc('hour', timestamp) AS hour_start, count(*) AS n FROM tracking_data GROUP BY ALL),
+WITH seen AS (
+    SELECT camera_id, date_trunc('hour', timestamp) AS hour_start, count(*) AS n FROM tracking_data GROUP BY ALL),
 grid AS (
     SELECT camera_id,
            unnest((SELECT generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR) FROM seen)) AS hour_start

@@ -1,4 +1,8 @@
-"""The fact table in a relational database, over JDBC."""
+"""The fact table in a relational database, over JDBC.
+
+To write, tasks load a staging table in parallel, and one transaction then moves its rows. A task
+that runs twice only repeats rows in the staging table, where they collapse.
+"""
 
 import os
 import uuid
@@ -53,25 +57,26 @@ class Database:
 
 
 def append_records(records: DataFrame, database: Database) -> None:
-    """Append the records that the table lacks: all of them or, with an error, none.
-
-    Tasks load a staging table in parallel, and a single statement then moves its rows. A task that
-    runs twice only repeats rows in the staging table, where they collapse.
-    """
-    spark = records.sparkSession
-    staging = f"{database.table}_{uuid.uuid4().hex[:12]}"
-    with closing(_connect(spark, database)) as connection, closing(connection.createStatement()) as sql:
-        is_new = not _exists(sql, database.table)
-        if is_new:
-            declared = ", ".join(f'"{name}" {kind}' for name, kind in _COLUMNS.items())
-            sql.execute(f'CREATE TABLE {database.table} ({declared}, PRIMARY KEY ("id", "timestamp"))')
-        names = _shared_columns(spark, database)
-        try:
-            _stage(records.select(names), database, staging)
-            sql.execute(_move_statement(database, staging, names, skip_stored=not is_new))
-        finally:
-            if _exists(sql, staging):
-                sql.execute(f"DROP TABLE {staging}")
+    """Append the records that the table lacks: all of them or, with an error, none."""
+    is_new = _create_if_absent(records.sparkSession, database)
+    names = _shared_columns(records.sparkSession, database)
+    with _staged(records.select(names), database) as staging:
+        insert = _insert_statement(database, staging, names)
+        is_unseen = f"NOT EXISTS (SELECT 1 FROM {database.table} t WHERE {_same_key(database)})"
+        _execute(records.sparkSession, database, insert if is_new else f"{insert} WHERE {is_unseen}")
+
+
+def apply_changes(changes: DataFrame, database: Database) -> None:
+    """In one transaction, remove the records marked ``deleted`` and insert or overwrite the others."""
+    _create_if_absent(changes.sparkSession, database)
+    names = _shared_columns(changes.sparkSession, database)
+    with _staged(changes.selectExpr(*names, "int(deleted) AS deleted"), database) as staging:
+        _execute(
+            changes.sparkSession,
+            database,
+            f"DELETE FROM {database.table} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {_same_key(database)})",
+            f'{_insert_statement(database, staging, names)} WHERE s."deleted" = 0',
+        )
 
 
 def read_records(spark: SparkSession, database: Database) -> DataFrame:
@@ -118,43 +123,78 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
             _connect(spark, Database(f"{url};drop=true"))
 
 
-def _stage(records: DataFrame, database: Database, staging: str) -> None:
-    """Times travel as text, because JDBC would read them in the time zone of each JVM."""
-    rows = records.withColumn("timestamp", F.col("timestamp").cast("string"))
-    writer = rows.write.option("numPartitions", database.connections)
-    writer.jdbc(database.url, staging, properties=database.credentials | _WRITE_OPTIONS)
+@contextmanager
+def _staged(rows: DataFrame, database: Database) -> Iterator[str]:
+    """The name of a new table that holds ``rows`` until the block ends."""
+    staging = f"{database.table}_{uuid.uuid4().hex[:12]}"
+    # Times travel as text, because JDBC would read them in the time zone of each JVM.
+    as_text = rows.withColumn("timestamp", F.col("timestamp").cast("string"))
+    try:
+        writer = as_text.write.option("numPartitions", database.connections)
+        writer.jdbc(database.url, staging, properties=database.credentials | _WRITE_OPTIONS)
+        yield staging
+    finally:
+        if _exists(rows.sparkSession, database, staging):
+            _execute(rows.sparkSession, database, f"DROP TABLE {staging}")
 
 
-def _move_statement(database: Database, staging: str, names: list[str], skip_stored: bool) -> str:
-    # Derby's CAST consults the JVM's time zone; its TIMESTAMP function does not.
-    is_derby = database.url.startswith("jdbc:derby:")
-    time = 'TIMESTAMP(s."timestamp")' if is_derby else 'CAST(s."timestamp" AS TIMESTAMP)'
+def _insert_statement(database: Database, staging: str, names: list[str]) -> str:
     # A cast to the column's own width would cut a long text short instead of failing.
     converted = {name: f'CAST(s."{name}" AS VARCHAR(4000))' for name in ("vehicle_type", "direction")}
-    converted["timestamp"] = time
-
+    converted["timestamp"] = _staged_time(database)
     listed = ", ".join(f'"{name}"' for name in names)
     values = ", ".join(converted.get(name, f's."{name}"') for name in names)
-    statement = f"INSERT INTO {database.table} ({listed}) SELECT DISTINCT {values} FROM {staging} s"
-    stored = f'SELECT 1 FROM {database.table} t WHERE t."id" = s."id" AND t."timestamp" = {time}'
-    return f"{statement} WHERE NOT EXISTS ({stored})" if skip_stored else statement
+    return f"INSERT INTO {database.table} ({listed}) SELECT DISTINCT {values} FROM {staging} s"
 
 
-def _connect(spark: SparkSession, database: Database):
-    properties = spark._jvm.java.util.Properties()
-    for key, value in database.credentials.items():
-        properties.setProperty(key, value)
-    return spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
+def _same_key(database: Database) -> str:
+    """Whether the stored row ``t`` has the key of the staged row ``s``."""
+    return f't."id" = s."id" AND t."timestamp" = {_staged_time(database)}'
 
 
-def _exists(sql, table: str) -> bool:
-    try:
-        sql.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
-    except Py4JJavaError:
+def _staged_time(database: Database) -> str:
+    """Derby's CAST consults the JVM's time zone; its TIMESTAMP function does not."""
+    return 'TIMESTAMP(s."timestamp")' if database.url.startswith("jdbc:derby:") else 'CAST(s."timestamp" AS TIMESTAMP)'
+
+
+def _create_if_absent(spark: SparkSession, database: Database) -> bool:
+    """Returns whether the table had to be created."""
+    if _exists(spark, database, database.table):
         return False
+    declared = ", ".join(f'"{name}" {kind}' for name, kind in _COLUMNS.items())
+    _execute(spark, database, f'CREATE TABLE {database.table} ({declared}, PRIMARY KEY ("id", "timestamp"))')
     return True
 
 
 def _shared_columns(spark: SparkSession, database: Database) -> list[str]:
     present = spark.read.jdbc(database.url, database.table, properties=database.credentials).columns
     return [name for name in _COLUMNS if name in present]
+
+
+def _exists(spark: SparkSession, database: Database, table: str) -> bool:
+    with closing(_connect(spark, database)) as connection:
+        try:
+            connection.createStatement().executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
+        except Py4JJavaError:
+            return False
+    return True
+
+
+def _execute(spark: SparkSession, database: Database, *statements: str) -> None:
+    """Run the statements as one transaction."""
+    with closing(_connect(spark, database)) as connection:
+        connection.setAutoCommit(False)
+        try:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+
+
+def _connect(spark: SparkSession, database: Database):
+    properties = spark._jvm.java.util.Properties()
+    for key, value in database.credentials.items():
+        properties.setProperty(key, value)
+    return spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)

@@ -179,6 +179,10 @@ class KeyedTable(_BatchFolder):
             rows = self._newest_versions(rows)
         return rows.where("NOT deleted").selectExpr(*self.columns)
 
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that a published batch stored or, with ``deleted`` set, withdrew."""
+        return self._scan([batch], ", deleted boolean").selectExpr(*self.columns, "deleted")
+
     def upsert(self, rows: DataFrame, batch: int | None = None) -> int:
         """Insert or overwrite ``rows``, which must have distinct keys."""
         return self._apply(rows.selectExpr(*self.columns, "false AS deleted"), batch)

@@ -6,7 +6,7 @@ another segment. So after every micro-batch the records equal those of a batch r
 has arrived. If a late segment fills a gap, the few records on either side are corrected.
 
 Tables under ``output``: ``records``, ``alerts``, ``rejects``, and the job's state in ``accepted``
-and ``edge_tracks``.
+and ``edge_tracks``. With a ``database``, its fact table is kept equal to ``records``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from roadtally.cluster import materialize
 from roadtally.operators.footage import detect_in_files, top_level
-from roadtally.operators.measuring import MEASURES, MEASURES_SCHEMA, speed_alerts
+from roadtally.operators.measuring import MEASURES, MEASURES_SCHEMA, record_id, speed_alerts
 from roadtally.operators.recordings import join_across_segments, records_by_first_box, segment_pieces
 from roadtally.operators.segments import with_position, with_status
 from roadtally.operators.tracking import OUTLINE_SCHEMA
 from roadtally.settings import DEFAULTS, Settings
+from roadtally.sources.database import Database, apply_changes
 from roadtally.sources.inputs import read_input
 from roadtally.sources.scopes import Scope
 from roadtally.sources.tables import AppendTable, KeyedTable
@@ -29,8 +30,16 @@ from roadtally.vision import STAND_INS, Vision
 class RecordingTracker:
     """The tables of one tracking stream, and the step that takes a micro-batch into them."""
 
-    def __init__(self, spark: SparkSession, output: str, id_type: str, settings: Settings = DEFAULTS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        id_type: str,
+        settings: Settings = DEFAULTS,
+        database: Database | None = None,
+    ):
         self.settings = settings
+        self.database = database
         segment = f"segment_id {id_type}, recording string"
         self.rejects = AppendTable(spark, f"{output}/rejects", f"{segment}, segment_name string, status string")
         self.accepted = AppendTable(
@@ -47,9 +56,9 @@ class RecordingTracker:
         )
         record = (
             f"{segment}, at_edge boolean, first_frame int, det_idx int, track_id bigint, camera_id bigint,"
-            f" {MEASURES_SCHEMA}, alert boolean"
+            f" id bigint, {MEASURES_SCHEMA}, alert boolean"
         )
-        key = ["segment_id", "at_edge", "first_frame", "det_idx"]
+        key = ["segment_id", "at_edge", "first_frame", "det_idx", "timestamp"]
         self.records = KeyedTable(spark, f"{output}/records", record, key)
         self.alerts = KeyedTable(spark, f"{output}/alerts", f"{record}, message string", key)
 
@@ -63,13 +72,12 @@ class RecordingTracker:
         pieces = materialize(segment_pieces(own, admitted, self.settings).select(self.edge_tracks.columns))
         self.edge_tracks.append(pieces.where("at_edge"), batch)
 
+        # All segments so far of the recordings that grew. The first batch has nothing to look up.
         segments = materialize(Scope(admitted.select("recording")).pick(self.accepted.read())) if batch else admitted
         revised = Scope(segments.selectExpr("segment_id", "true AS at_edge"))
-        rejoined = join_across_segments(revised.pick(self.edge_tracks.read()), segments, self.settings)
-        tracks = pieces.where("NOT at_edge").unionByName(rejoined)
-        records = materialize(records_by_first_box(tracks, segments, self.settings).select(self.records.columns))
-        self.alerts.replace(revised, speed_alerts(records, "track_id", self.settings), batch)
-        self.records.replace(revised, records, batch)
+        edges = revised.pick(self.edge_tracks.read()) if batch else pieces.where("at_edge")
+        tracks = pieces.where("NOT at_edge").unionByName(join_across_segments(edges, segments, self.settings))
+        self._store(records_by_first_box(tracks, segments, self.settings), revised, batch)
 
     def _admit(self, deliveries: DataFrame, batch: int) -> DataFrame:
         judged = materialize(with_status(with_position(deliveries, self.settings), self.accepted.read(before=batch)))
@@ -78,10 +86,24 @@ class RecordingTracker:
         self.accepted.append(admitted, batch)
         return admitted
 
-
-def track_deliveries(segments: DataFrame, detections_path: str, output: str, settings: Settings = DEFAULTS) -> Stream:
+    def _store(self, records: DataFrame, revised: Scope, batch: int) -> None:
+        identified = records.withColumn("id", record_id("segment_id", "first_frame", "det_idx"))
+        rows = materialize(identified.select(self.records.columns))
+        self.alerts.replace(revised, speed_alerts(rows, "track_id", self.settings), batch)
+        self.records.replace(revised, rows, batch)
+        if self.database and batch in self.records.batches():
+            apply_changes(self.records.changes(batch), self.database)
+
+
+def track_deliveries(
+    segments: DataFrame,
+    detections_path: str,
+    output: str,
+    settings: Settings = DEFAULTS,
+    database: Database | None = None,
+) -> Stream:
     """Track a stream of segments. Their detections must be in the table by the time they arrive."""
-    tracker = RecordingTracker(segments.sparkSession, output, "bigint", settings)
+    tracker = RecordingTracker(segments.sparkSession, output, "bigint", settings, database)
 
     def take(deliveries: DataFrame, batch: int) -> None:
         tracker.take(read_input(deliveries.sparkSession, "detections", detections_path), deliveries, batch)
@@ -91,10 +113,14 @@ def track_deliveries(segments: DataFrame, detections_path: str, output: str, set
 
 
 def track_video_arrivals(
-    files: DataFrame, output: str, vision: Vision = STAND_INS, settings: Settings = DEFAULTS
+    files: DataFrame,
+    output: str,
+    vision: Vision = STAND_INS,
+    settings: Settings = DEFAULTS,
+    database: Database | None = None,
 ) -> Stream:
     """Decode, search and track each file that lands directly in a folder, whatever its extension."""
-    tracker = RecordingTracker(files.sparkSession, output, "string", settings)
+    tracker = RecordingTracker(files.sparkSession, output, "string", settings, database)
 
     def take(arrivals: DataFrame, batch: int) -> None:
         detections, deliveries = detect_in_files(arrivals, vision, settings)

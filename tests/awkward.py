@@ -77,7 +77,15 @@ def _segments(rng: random.Random) -> list[tuple]:
     rows.append((2**40, "long-1-of-1-1-of-2.mp4", 8200, [4090, 8192, 8193]))
     rows.append((-5, "long-1-of-1-2-of-2.mp4", 8210, list(range(4095, 8195))))
     return [
-        (i, name, at(days=rng.choice([0, 6, 6, 20])).date(), n, failed, at(hours=rng.randrange(30)), rng.randrange(1, 5))
+        (
+            i,
+            name,
+            at(days=rng.choice([0, 6, 6, 20])).date(),
+            n,
+            failed,
+            at(hours=rng.randrange(30)),
+            rng.randrange(1, 5),
+        )
         for i, name, n, failed in rows
     ]
 
@@ -118,14 +126,25 @@ def _tracks(rng: random.Random, segments: list[tuple]) -> list[tuple]:
     relay = [path_of((500, i), (500, i + 1), first_frame=100 + i) for i in range(20)]
     broken = [path_of((700, 10 * i), first_frame=200 + 3 * i) for i in range(12)]
     halted = [
-        path_of(*[(300 + i % span, 500) for i in range(still)], *[(0, 0)] * pause, *[(600, 450 + i // 15) for i in range(creep)])
+        path_of(
+            *[(300 + i % span, 500) for i in range(still)],
+            *[(0, 0)] * pause,
+            *[(600, 450 + i // 15) for i in range(creep)],
+        )
         for span, still, pause, creep in product((11, 12), (124, 125, 140), (0, 3), (0, 400))
     ]
     on_edges = path_of((52, 416), (52, 415), (197, 419), (15, 539), (14, 539), (HUGE, -HUGE))
     special = [*relay, *broken, *halted, on_edges]
     paths += [(first, path) for path in rng.sample(special, len(special))]
     return [
-        (segment_id, i, rng.choice(TYPES[:9]), rng.choice([None, *[path[-1][0] + 1] * 5, 1, 90]), path, rng.choice([1, 1, 2, 3, 4]))
+        (
+            segment_id,
+            i,
+            rng.choice(TYPES[:9]),
+            rng.choice([None, *[path[-1][0] + 1] * 5, 1, 90]),
+            path,
+            rng.choice([1, 1, 2, 3, 4]),
+        )
         for i, (segment_id, path) in enumerate(paths)
     ]
 
@@ -138,7 +157,8 @@ def _records(rng: random.Random) -> list[tuple]:
     """Bursts around midnight, around full hours and inside the hour that daylight saving skips."""
     centres = [at(days=1), at(days=1, hours=6), at(days=6, hours=2, minutes=30), at(days=6, hours=3), at(days=15)]
     times = [centre - (at(rng.randrange(-150, 150)) - at()) for centre in centres for _ in range(300)]
-    rows = [(rng.choice(TYPES), rng.choice(DIRECTIONS), _speed(rng), time, rng.choice([1, 1, 1, 2, 4])) for time in times]
+    cameras = [1, 1, 1, 2, 4]
+    rows = [(rng.choice(TYPES), rng.choice(DIRECTIONS), _speed(rng), time, rng.choice(cameras)) for time in times]
     rows += [("car", None, rng.choice([39.9, 40.0, 40.1]), at(days=2, seconds=100 * i), 3) for i in range(-40, 40)]
     rows += [("car", "inbound", None, at(days=3, seconds=3 * i), 9) for i in range(-5, 1210)]
     rows += [("truck", "outbound", 81.0, at(days=4, seconds=s), 8) for s in (0, 21600, 43199, 86399)]

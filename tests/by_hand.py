@@ -89,7 +89,8 @@ class Tracker:
                 continue
             track.frames_since_start += 1
             x, y = track.points[-1]
-            d2, nearest = min((((cx - x) ** 2 + (cy - y) ** 2, i) for i, (cx, cy) in enumerate(centres)), default=(2500, 0))
+            options = [((cx - x) ** 2 + (cy - y) ** 2, i) for i, (cx, cy) in enumerate(centres)]
+            d2, nearest = min(options, default=(2500, 0))
             track.closed = d2 >= 2500
             if not track.closed:
                 track.points.append(centres[nearest])
@@ -114,7 +115,8 @@ def position(name: str) -> tuple[str, int, int, int] | None:
 
 def start_time(name: str, modified_at: dt.datetime) -> dt.datetime:
     _, outer, inner, _ = position(name)
-    return dt.datetime.combine(modified_at.date(), dt.time()) + dt.timedelta(seconds=500 * (outer - 1) + 120 * (inner - 1))
+    midnight = dt.datetime.combine(modified_at.date(), dt.time())
+    return midnight + dt.timedelta(seconds=500 * (outer - 1) + 120 * (inner - 1))
 
 
 def folder_records(media: list[tuple]) -> list[tuple]:

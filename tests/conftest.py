@@ -3,6 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from roadtally.cluster import TUNING
+from roadtally.sources.database import embedded_database
 from tests import awkward
 from tests.helpers import write_table
 
@@ -19,7 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", "-Duser.timezone=America/New_York")
         .config("spark.sql.session.timeZone", "America/Chicago")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=TUNING)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -40,3 +42,9 @@ def data_dirs(tmp_path_factory) -> dict[str, str]:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def database(spark):
+    with embedded_database(spark) as embedded:
+        yield embedded

@@ -31,7 +31,9 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<int>": pa.list_(pa.int32()),
-    "array<struct<frame_no:int,cx:int,cy:int>>": pa.list_(pa.struct(dict.fromkeys(["frame_no", "cx", "cy"], pa.int32()))),
+    "array<struct<frame_no:int,cx:int,cy:int>>": pa.list_(
+        pa.struct(dict.fromkeys(["frame_no", "cx", "cy"], pa.int32()))
+    ),
 }
 
 

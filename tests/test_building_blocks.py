@@ -43,7 +43,8 @@ def test_previous_rows_are_found_across_chunks(uncoalesced):
 def test_running_totals_equal_one_window_per_key(spark, backwards):
     rows = spark.range(300).selectExpr("id", "id % 2 AS key", "id div 16 AS chunk", "nullif(hash(id) % 50, 0) AS value")
     totals = {"total": running_sum(F.col("value")), "least": running_min(F.col("value"))}
-    others = Window.partitionBy("key").orderBy(F.desc("id") if backwards else "id").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("key").orderBy(F.desc("id") if backwards else "id")
+    others = in_order.rowsBetween(Window.unboundedPreceding, -1)
     assert_same_rows(
         with_running(rows, ["key"], "chunk", ["id"], totals, backwards).select("id", "total", "least"),
         rows.select("id", F.zeroifnull(F.sum("value").over(others)), F.min("value").over(others)),

@@ -22,8 +22,10 @@ def test_an_upload_is_cut_into_a_watched_folder_and_tracked_as_if_it_were_whole(
     Path(tmp_path, "uploads").mkdir()
     Path(tmp_path, "uploads", "bridge.mp4").write_bytes(clip)
     lengths = ["--stretch-s", "3", "--segment-s", "2"]
-    main(["cut-videos", f"{tmp_path}/uploads", f"{tmp_path}/store", "--nested", "--export", f"{tmp_path}/inbox", *lengths])
-    assert sorted(os.listdir(tmp_path / "inbox")) == [f"bridge-{n}.mp4" for n in ("1-of-2-1-of-2", "1-of-2-2-of-2", "2-of-2-1-of-1")]
+    export = ["--export", f"{tmp_path}/inbox"]
+    main(["cut-videos", f"{tmp_path}/uploads", f"{tmp_path}/store", "--nested", *export, *lengths])
+    positions = ("1-of-2-1-of-2", "1-of-2-2-of-2", "2-of-2-1-of-1")
+    assert sorted(os.listdir(tmp_path / "inbox")) == [f"bridge-{position}.mp4" for position in positions]
 
     main(["stream-folder", f"{tmp_path}/inbox", f"{tmp_path}/live", "--files-per-batch", "2", *lengths])
     whole = by_hand.folder_records([("bridge-1-of-1-1-of-1.mp4", at(), len(clip), clip)])

@@ -84,7 +84,9 @@ def test_pictures_are_resized_between_pixel_centres_and_scaled():
 def test_the_stand_in_network_finds_what_the_region_detector_finds(spark, data_dirs):
     boxes = video.detect_objects_network(spark, data_dirs["sample"])
     regions = video.detect_objects(spark, data_dirs["sample"])
-    centres = [rows.selectExpr("segment_id", "frame_no", f"y + h / 2 AS {y}") for rows, y in ((boxes, "a"), (regions, "b"))]
+    centres = [
+        rows.selectExpr("segment_id", "frame_no", f"y + h / 2 AS {y}") for rows, y in ((boxes, "a"), (regions, "b"))
+    ]
     agreeing = centres[0].join(centres[1], ["segment_id", "frame_no"]).where("abs(a - b) < 40").count()
     assert agreeing >= 0.9 * max(boxes.count(), regions.count())
     assert_same_rows(suppress_overlaps(boxes), boxes)

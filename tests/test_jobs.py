@@ -103,6 +103,14 @@ def test_segment_catalog(given, assert_result_of, output):
     assert_result_of("segment_catalog_upsert", merge_with_a_crash_and_a_repeat(merge, batches, "catalog", output))
 
 
+def test_the_next_batch_completes_the_work_of_one_that_failed(given, assert_result_of, output):
+    first, second = overlapping_halves(given("segments"), "segment_id")
+    merging.merge_deliveries(first, output)
+    with crash_at("catalog"):
+        merging.merge_deliveries(second, output)
+    assert_result_of("segment_catalog_upsert", merging.merge_deliveries(first.limit(0), output))
+
+
 def test_resent_segments(given, assert_result_of, output):
     def merge(deliveries):
         return merging.apply_deliveries(deliveries, given("tracks"), output)

@@ -31,7 +31,8 @@ def last_week_start(times: pd.Series) -> pd.Timestamp:
 
 
 def test_type_model_beats_the_best_height_threshold(spark, data_dir):
-    sql = f"WITH {CONFIDENT} SELECT confident.*, base_date::TIMESTAMP AS day FROM confident JOIN segments USING (segment_id)"
+    sql = f"""WITH {CONFIDENT}
+        SELECT confident.*, base_date::TIMESTAMP AS day FROM confident JOIN segments USING (segment_id)"""
     boxes = run_sql(sql, data_dir).to_pandas()
     is_held_out = boxes.day >= last_week_start(boxes.day)
     predictions = models.classify_vehicle_types(load(spark, data_dir, "detections"), load(spark, data_dir, "segments"))
@@ -43,11 +44,13 @@ def test_type_model_beats_the_best_height_threshold(spark, data_dir):
 
     training = boxes[~is_held_out]
     threshold = max(sorted(set(training.h)), key=lambda height: balanced_accuracy(training, training.h >= height))
-    assert balanced_accuracy(scored, scored.predicted_type == "truck") > balanced_accuracy(scored, scored.h >= threshold)
+    baseline = balanced_accuracy(scored, scored.h >= threshold)
+    assert balanced_accuracy(scored, scored.predicted_type == "truck") > baseline
 
 
 def test_forecast_is_no_worse_than_the_mean_for_the_hour(spark, data_dir):
-    records = run_sql("SELECT camera_id, date_trunc('hour', timestamp) AS hour FROM tracking_data", data_dir).to_pandas()
+    sql = "SELECT camera_id, date_trunc('hour', timestamp) AS hour FROM tracking_data"
+    records = run_sql(sql, data_dir).to_pandas()
     split = last_week_start(records.hour)
     hours = pd.date_range(records.hour.min().normalize(), split + dt.timedelta(days=7), freq="h", inclusive="left")
     counts = pd.crosstab(records.hour, records.camera_id).reindex(hours, fill_value=0)
@@ -68,7 +71,9 @@ def test_forecast_is_no_worse_than_the_mean_for_the_hour(spark, data_dir):
 def test_risk_model_is_no_worse_than_the_cameras_rate(spark, data_dir):
     records = run_sql(f"SELECT *, {VIOLATION}::INT AS label FROM tracking_data", data_dir).to_pandas()
     split = last_week_start(records.timestamp)
-    usable = records.query("speed.notna() and vehicle_type in ['car', 'truck'] and direction in ['inbound', 'outbound']")
+    usable = records.query(
+        "speed.notna() and vehicle_type in ['car', 'truck'] and direction in ['inbound', 'outbound']"
+    )
     training, held_out = usable[usable.timestamp < split], usable[usable.timestamp >= split]
     scored = held_out.merge(to_pandas(models.speeding_risk(load(spark, data_dir, "tracking_data"))), how="outer")
     assert len(scored) == len(held_out) and (scored.violated == scored.label).all() and scored.risk.between(0, 1).all()
@@ -78,7 +83,8 @@ def test_risk_model_is_no_worse_than_the_cameras_rate(spark, data_dir):
 
 
 def test_the_last_week_never_reaches_a_model(spark, data_dirs):
-    records, detections, segments = (load(spark, data_dirs["sample"], n) for n in ("tracking_data", "detections", "segments"))
+    names = ("tracking_data", "detections", "segments")
+    records, detections, segments = (load(spark, data_dirs["sample"], name) for name in names)
     split = last_week_start(to_pandas(records).timestamp)
     recent = F.expr(f"timestamp >= TIMESTAMP_NTZ '{split}'")
 
@@ -117,7 +123,8 @@ def test_clusters_do_not_depend_on_row_order_and_equal_profiles_share_one(spark,
     records = load(spark, data_dirs["sample"], "tracking_data")
     assert_same_rows(*map(profiles.cluster_camera_profiles, (records, records.repartition(5, "speed"))))
 
-    few = [(i, "car", "inbound", 1.0, at(hours=hour), camera) for i, (camera, hour) in enumerate([(3, 1), (2, 1), (2, 1), (9, 5)])]
+    sightings = [(3, 1), (2, 1), (2, 1), (9, 5)]
+    few = [(i, "car", "inbound", 1.0, at(hours=hour), camera) for i, (camera, hour) in enumerate(sightings)]
     clustered = profiles.cluster_camera_profiles(table(spark, "tracking_data", few))
     assert_same_rows(clustered, [(2, 2, 2, 0.0), (3, 1, 2, 0.0), (9, 1, 9, 0.0)])
 

@@ -21,7 +21,9 @@ def shuffled_columns(text: str) -> list[str]:
     return re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", text)
 
 
-@pytest.mark.parametrize("name", ["count_by_direction", "count_over_limit", "count_by_time_of_day", "vehicle_records", "box_nms"])
+@pytest.mark.parametrize(
+    "name", ["count_by_direction", "count_over_limit", "count_by_time_of_day", "vehicle_records", "box_nms"]
+)
 def test_reports_and_measuring_stay_in_the_jvm_and_join_on_keys(plan, name):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan(name))
 
@@ -37,7 +39,10 @@ def test_the_tracker_shuffles_detections_and_segments_once_each(plan):
     assert len(shuffled_columns(plan("track_objects"))) == 2
 
 
-@pytest.mark.parametrize("name", ["vehicle_records", "tracking_funnel", "lane_centres", "stopped_vehicles", "fit_pixel_scale"])
+@pytest.mark.parametrize(
+    "name",
+    ["vehicle_records", "calibrated_speeds", "tracking_funnel", "lane_centres", "stopped_vehicles", "fit_pixel_scale"],
+)
 def test_paths_are_never_shuffled(plan, name):
     shuffles = shuffled_columns(plan(name))
     assert shuffles and not any("path" in columns for columns in shuffles)

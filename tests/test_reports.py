@@ -62,7 +62,8 @@ def test_speed_log_is_written_in_order_and_replaced_by_the_next_run(spark, recor
         "(inbound, 2nd 5min, 00:15:00, 129.90 km/h)",
         "(outbound, 1st 5min, 00:05:00, 105.05 km/h)",
     ]
-    assert publish(records.where("id = 6"), Settings(slot_minutes=10)) == ["(inbound, 1st 10min, 00:10:00, 129.90 km/h)"]
+    longer_slots = Settings(slot_minutes=10)
+    assert publish(records.where("id = 6"), longer_slots) == ["(inbound, 1st 10min, 00:10:00, 129.90 km/h)"]
     assert publish(records.where("false")) == []
 
 

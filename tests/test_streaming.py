@@ -5,8 +5,9 @@ import random
 import pytest
 
 from roadtally import Settings
+from roadtally.operators.measuring import MEASURES
 from roadtally.queries.catalog import QUERIES
-from roadtally.sources.database import embedded_database, read_records
+from roadtally.sources.database import read_records
 from roadtally.sources.inputs import load, stream_input, table_path
 from roadtally.streaming.intake import segment_intake
 from roadtally.streaming.platoons import platoons
@@ -72,12 +73,11 @@ def test_only_a_late_limit_closes_old_windows(spark, tmp_path, output, late_limi
     assert_same_rows(windows.select("window_start", "vehicle_count"), [(at(), first_day_count), (at(days=10), 1)])
 
 
-def test_the_database_catches_up_with_the_fact_table_after_a_crash(spark, feed, output):
+def test_the_database_catches_up_with_the_fact_table_after_a_crash(spark, feed, output, database):
     # Derby has no dates for the ten days that the calendar reform of 1582 skipped.
     queue = [message for message in shuffled("record_queue") if not str(message[6]).startswith("1582")]
-    with embedded_database(spark) as database:
-        stored = feed("record_queue", queue, lambda rows: record_writer(rows, output, database), "records", True)
-        assert_same_rows(read_records(spark, database), stored.drop("message_id", "record_date"))
+    stored = feed("record_queue", queue, lambda rows: record_writer(rows, output, database), "records", True)
+    assert_same_rows(read_records(spark, database), stored.drop("message_id", "record_date"))
 
 
 def test_each_message_is_stored_once_under_an_id_of_its_own(feed, expected, output):
@@ -118,14 +118,17 @@ def test_tracking_segments_as_they_arrive_equals_tracking_whole_recordings(
     assert_same_rows(tables.rejects.read().select("segment_id", "status"), [v for v in verdicts if v[1] != "accepted"])
 
 
-def test_a_late_segment_replaces_the_two_records_beside_its_gap_with_one(spark, tmp_path, output):
-    rows = [box_at(part, frame, 0, 100, 420 + 8 * (4 * part + frame - 5)) for part in (1, 2, 3) for frame in (1, 2, 3, 4)]
+def test_a_late_segment_replaces_the_two_records_beside_its_gap_with_one(spark, tmp_path, output, database):
+    detections, segments = f"{tmp_path}/detections", f"{tmp_path}/segments"
     seen = []
     for part, n_frames in [(1, 4), (3, 5), (2, 4)]:
-        write_table(f"{tmp_path}/detections/{part}.parquet", "detections", [row for row in rows if row[0] == part])
-        write_table(f"{tmp_path}/segments/{part}.parquet", "segments", [segment(part, f"c-1-of-1-{part}-of-3", n_frames)])
-        stream = track_deliveries(stream_input(spark, "segments", f"{tmp_path}/segments"), f"{tmp_path}/detections", output)
-        seen.append(sorted(rows_of(stream.drain().select("segment_id", "speed", "timestamp"))))
+        boxes = [box_at(part, frame, 0, 100, 420 + 8 * (4 * part + frame - 5)) for frame in (1, 2, 3, 4)]
+        write_table(f"{detections}/{part}.parquet", "detections", boxes)
+        write_table(f"{segments}/{part}.parquet", "segments", [segment(part, f"c-1-of-1-{part}-of-3", n_frames)])
+        arrivals = stream_input(spark, "segments", segments)
+        records = track_deliveries(arrivals, detections, output, database=database).drain()
+        seen.append(sorted(rows_of(records.select("segment_id", "speed", "timestamp"))))
+        assert_same_rows(read_records(spark, database).select(MEASURES), records.select(MEASURES))
     assert seen == [[], [(1, 48.6, at()), (3, 48.6, at(240))], [(1, 59.4, at())]]
 
 

@@ -51,7 +51,8 @@ def scene_tracks(spark) -> dict[str, list]:
     ]
     segments = [segment(number, failed=failed) for number, (_, failed, _) in enumerate(SCENES.values())]
     found = {name: [] for name in SCENES}
-    for track in sorted(track_paths(table(spark, "detections", detections), table(spark, "segments", segments)).collect()):
+    tracks = track_paths(table(spark, "detections", detections), table(spark, "segments", segments))
+    for track in sorted(tracks.collect()):
         found[list(SCENES)[track.segment_id]].append((track.closed_frame, [(p.cx, p.cy) for p in track.path]))
     return found
 
@@ -142,7 +143,8 @@ def test_a_track_runs_through_an_empty_segment_and_closes_at_a_gap(spark):
         segment(3, "cam-2-of-2-1-of-3.mp4", n_frames=1),
         segment(4, "cam-2-of-2-3-of-3.mp4", n_frames=1),
     ]
-    detections = [box_at(1, 9, 0, 0, 0, class_id=7), box_at(1, 10, 0, 0, 5), box_at(3, 1, 0, 0, 9), box_at(4, 1, 0, 0, 9)]
+    detections = [box_at(1, 9, 0, 0, 0, class_id=7), box_at(1, 10, 0, 0, 5)]
+    detections += [box_at(3, 1, 0, 0, 9), box_at(4, 1, 0, 0, 9)]
     tracks = track_recordings(table(spark, "detections", detections), table(spark, "segments", segments))
     assert_same_rows(
         tracks.select("segment_id", "vehicle_type", "last_segment_id", "n_points", "closed_frame"),

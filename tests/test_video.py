@@ -110,7 +110,8 @@ def test_a_failing_detector_costs_only_its_frame(spark):
             raise RuntimeError("unlucky frame")
         return [(5, 0.4, 0, 0, 1, 1), (7, 0.8, picture[0, 0], 2, 3, 4)]
 
-    rows = [(1, i, 2, 2, 3, bytes([value] * size)) for i, (value, size) in enumerate([(10, 12), (13, 12), (20, 11), (30, 12)])]
+    fillings = [(10, 12), (13, 12), (20, 11), (30, 12)]
+    rows = [(1, i, 2, 2, 3, bytes([value] * size)) for i, (value, size) in enumerate(fillings)]
     found = detect_in_frames(table(spark, "frames", rows), Vision(load_detector=lambda: per_picture(detect)))
     assert_same_rows(found.detections, [(1, 1, 0, 7, 0.8, 10, 2, 3, 4), (1, 4, 0, 7, 0.8, 30, 2, 3, 4)])
     assert rows_of(found.segments) == [(1, 4, [2, 3])]
@@ -135,7 +136,8 @@ def test_folder_job_takes_a_callers_decoder_and_detector_and_can_run_again(spark
     processing.process_video_folder(media(spark, **fast, **others), output, vision)
     records = processing.process_video_folder(media(spark, **fast, **others, **slow), output, vision)
 
-    assert_same_rows(records, [(*fast, 0, "truck", "outbound", 132.8, at(120)), (*slow, 0, "truck", "inbound", 64.8, at())])
+    expected = [(*fast, 0, "truck", "outbound", 132.8, at(120)), (*slow, 0, "truck", "inbound", 64.8, at())]
+    assert_same_rows(records, expected)
     assert_same_rows(
         spark.read.parquet(f"{output}/rejects").drop("batch"),
         [("b-1-of-1-1-of-1.mp4", "unread"), ("untimed.mp4", "untimed_name")],
@@ -168,6 +170,8 @@ def test_an_uncut_upload_gives_the_records_of_its_timed_segment(spark, output):
     clip = raw_video(road(0, 50))
     files = media(spark, **{"inbox/upload.mp4": clip, "ready-1-of-1-1-of-1.mp4": clip})
     records = processing.process_encoded_videos(files, output, RawCodec(), model_path=None)
-    cut, ready = (rows_of(records.where(f"path = '{stem}-1-of-1-1-of-1.mp4'").drop("path")) for stem in ("upload", "ready"))
+    cut, ready = (
+        rows_of(records.where(f"path = '{stem}-1-of-1-1-of-1.mp4'").drop("path")) for stem in ("upload", "ready")
+    )
     assert_same_rows(cut, ready)
     assert {direction for _, _, direction, _, _ in cut} == {"inbound", "outbound"}
