@@ -1,68 +1,68 @@
 """Clustering cameras by the shape of their day."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from roadtally.cluster import materialize
 
-_HOURS = range(24)
+_HOURS = 24
+# Shares that differ by less than this differ only by rounding.
 _SETTLED = 1e-12
 
-Centres = list[list[float]]
-
 
 def cluster_camera_profiles(records: DataFrame, k: int = 4) -> DataFrame:
     """k-means on each camera's share of records per hour of the day.
 
-    Lloyd's method runs until no centre moves, and only the centres are ever collected. Nothing is
-    drawn at random, so the same records give the same clusters. A cluster is named by its smallest camera.
+    Lloyd's method starts from one cluster, splits the widest while there are fewer than ``k``, and
+    runs until no centre moves. Nothing is drawn at random, and each pass collects only one row per
+    cluster. A cluster is named by its smallest camera.
     """
-    profiles = materialize(_daily_profiles(records))
-    mean_profile = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})")
-
-    centres = _topped_up([], profiles, k)
-    while True:
-        assigned = _assign(profiles, centres)
-        clusters = sorted(assigned.groupBy("cluster").agg(F.min("camera_id"), mean_profile).collect())
-        moved = [centre for _, _, centre in clusters]
-        if len(moved) == len(centres) and np.allclose(moved, centres, rtol=0, atol=_SETTLED):
-            break
-        centres = _topped_up(moved, profiles, len(centres))  # A cluster may have run empty.
-
-    names = F.lit([name for _, name, _ in clusters]).cast("array<bigint>")
-    return assigned.select("camera_id", "n_records", names[F.col("cluster")].alias("cluster_id"), "distance")
-
-
-def _daily_profiles(records: DataFrame) -> DataFrame:
-    shares = ", ".join(f"sum(if(hour = {hour}, count, 0)) / sum(count)" for hour in _HOURS)
-    return (
+    profiles = materialize(
         records.groupBy("camera_id", F.hour("timestamp").alias("hour"))
         .count()
         .groupBy("camera_id")
-        .agg(F.sum("count").alias("n_records"), F.expr(f"array({shares}) AS profile"))
+        .agg(F.sum("count").alias("n_records"), _by_hour("sum(if(hour = {}, count, 0)) / sum(count)").alias("profile"))
     )
+    summary = [
+        F.min("camera_id").alias("name"),
+        F.count("*").alias("size"),
+        _by_hour("avg(profile[{}])").alias("centre"),
+        _by_hour("var_pop(profile[{}])").alias("variances"),
+    ]
+
+    centres = np.zeros((1, _HOURS))
+    while True:
+        assigned = _assign(profiles, centres)
+        clusters = sorted(assigned.groupBy("cluster").agg(*summary).collect())
+        moved = _next_centres(clusters, k) if clusters else centres
+        if moved.shape == centres.shape and np.abs(moved - centres).max() < _SETTLED:
+            break
+        centres = moved
 
+    names = F.lit([cluster.name for cluster in clusters]).cast("array<bigint>")
+    return assigned.select("camera_id", "n_records", names[F.col("cluster")].alias("cluster_id"), "distance")
 
-def _topped_up(centres: Centres, profiles: DataFrame, k: int) -> Centres:
-    """Add the worst-fitting profile as a centre until there are ``k``, or every profile is one.
 
-    The misfit is weighed by the camera's records, as a quiet camera's profile is mostly noise.
-    """
-    while len(centres) < k:
-        fits = _assign(profiles, centres) if centres else profiles.withColumn("distance", F.lit(1))
-        misfit = F.expr("n_records * distance * distance")
-        worst = fits.where(F.col("distance") > _SETTLED).orderBy(misfit.desc(), "camera_id").first()
-        if worst is None:
-            break
-        centres = [*centres, worst.profile]
-    return centres
+def _by_hour(template: str) -> Column:
+    """An array of the expression for each hour of the day."""
+    return F.expr(f"array({', '.join(map(template.format, range(_HOURS)))})")
 
 
-def _assign(profiles: DataFrame, centres: Centres) -> DataFrame:
+def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the index of the nearest centre as ``cluster``, and the ``distance`` to it."""
-    listed = ", ".join(f"array({', '.join(f'{share!r}D' for share in centre)})" for centre in centres)
+    listed = ", ".join(f"array({', '.join(f'{share!r}D' for share in centre)})" for centre in centres.tolist())
     distance = "sqrt(aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (sum, d) -> sum + d))"
-    options = f"""transform(CAST(array({listed}) AS array<array<double>>),
-                            (centre, i) -> struct({distance} AS distance, i AS cluster))"""
+    options = f"transform(array({listed}), (centre, i) -> struct({distance} AS distance, i AS cluster))"
     return profiles.selectExpr("*", f"inline(array(array_min({options})))")
+
+
+def _next_centres(clusters: list[Row], k: int) -> np.ndarray:
+    """The clusters' means. If they are too few, the widest becomes two, set apart in its most varied hour."""
+    centres = np.array([cluster.centre for cluster in clusters])
+    widest = np.argmax([cluster.size * sum(cluster.variances) for cluster in clusters])
+    deviations = np.sqrt(clusters[widest].variances)
+    if len(clusters) >= k or deviations.max() < _SETTLED:
+        return centres
+    nudge = np.eye(_HOURS)[deviations.argmax()] * deviations.max() / 1000
+    return np.vstack([np.delete(centres, widest, axis=0), centres[widest] - nudge, centres[widest] + nudge])

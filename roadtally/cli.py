@@ -14,7 +14,7 @@ from roadtally.plans import frames, ingest, merging, processing, publishing, rec
 from roadtally.queries.catalog import QUERIES
 from roadtally.settings import Settings
 from roadtally.sources.database import Database, append_records, read_records
-from roadtally.sources.folders import read_folder, watch_folder, write_folder
+from roadtally.sources.folders import list_mounted_folder, read_folder, watch_folder, write_folder
 from roadtally.sources.inputs import read_input_or_output, stream_input
 from roadtally.sources.tables import read_output
 from roadtally.streaming import intake, platoons, tracking, windows
@@ -32,12 +32,13 @@ _ARGUMENTS = {
     "name": dict(choices=QUERIES, metavar="name", help="see the command 'queries'"),
     "data_dir": dict(help="folder that holds the input tables as NAME.parquet"),
     "--nested": dict(action="store_true", help="cut into stretches first, which gives names that carry a time"),
+    "--mounted": dict(action="store_true", help="executors have the folder mounted; open files of any size in place"),
     "--export": dict(metavar="FOLDER", help="also write the stored segments there as files"),
     "--codec": dict(choices=["raw", "ffmpeg"], default="raw", help="how to read video files"),
     "--model": dict(help="ONNX detector at a path that executors can open; default: find bright regions"),
     "--history": dict(help="fact table that a new table starts from"),
     "--date": dict(type=dt.date.fromisoformat, action="append", help="redo only this date; may be repeated"),
-    "--every": dict(metavar="INTERVAL", help="keep running, e.g. '1 minute'; default: drain the input and stop"),
+    "--every": dict(metavar="INTERVAL", help="keep running, e.g. '5 minutes'; default: drain the input and stop"),
     "--files-per-batch": dict(type=int, help="most input files in one micro-batch"),
     "--late-limit": dict(metavar="INTERVAL", help="bound the state: ignore records later than this, e.g. '7 days'"),
     "--database": dict(action="store_true", help="also write the records to the database that the environment names"),
@@ -81,7 +82,8 @@ class Call:
         return _database() if self.args.database else None
 
     def files(self, subfolders: bool = False) -> DataFrame:
-        return read_folder(self.spark, self.args.folder, subfolders)
+        read = list_mounted_folder if getattr(self.args, "mounted", False) else read_folder
+        return read(self.spark, self.args.folder, subfolders)
 
     def table(self, name: str, location: str | None = None) -> DataFrame:
         location = location or getattr(self.args, name)
@@ -124,7 +126,7 @@ def ingest_uploads(call: Call) -> None:
     ingest.ingest_uploads(call.table("videos"), call.output, call.settings, call.args.nested)
 
 
-@_command("folder", "output", "--nested", "--codec", "--export")
+@_command("folder", "output", "--nested", "--mounted", "--codec", "--export")
 def cut_videos(call: Call) -> None:
     """Cut uploaded files into segments and store their content by name."""
     store = ingest.cut_video_files(call.files(True), call.output, call.codec, call.settings, call.args.nested)

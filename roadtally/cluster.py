@@ -110,7 +110,7 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return measured_join_side(rows, max_rows)[0]
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is costly per row. Large inputs are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)

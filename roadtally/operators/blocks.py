@@ -5,6 +5,7 @@ the size of a task does not depend on the size of the largest segment. Only a fr
 it holds no more boxes than the detector can put out. Repeated rows collapse before the shuffle.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,8 +29,18 @@ class Blocks(NamedTuple):
     frame, and ``resume_frame``: the first visited frame after them."""
 
 
-def gather_blocks(detections: DataFrame, segments: DataFrame, min_score: float, settings: Settings) -> Blocks:
-    """Shuffle the confident detections into blocks, after one light pass that finds the oversized segments."""
+def gather_blocks(
+    detections: DataFrame, segments: DataFrame, min_score: float, settings: Settings, extra_fields: Sequence[str] = ()
+) -> Blocks:
+    """Shuffle the confident detections into blocks, after one light pass that finds the oversized segments.
+
+    A point has ``frame_no``, ``det_idx``, ``cx``, ``cy`` and the detection's ``extra_fields``.
+    """
+    point = F.struct("frame_no", "det_idx", *centre_columns(), *extra_fields)
+
+    def packed(boxes: DataFrame, extents: DataFrame, keys: list[str]) -> DataFrame:
+        return boxes.groupBy(keys).agg(F.collect_set(point).alias("points")).join(extents, keys)
+
     oversized, seen = measured_join_side(
         detections.groupBy("segment_id")
         .agg(F.count("*").alias("n_boxes"), F.max("frame_no").alias("last_frame"))
@@ -40,13 +51,13 @@ def gather_blocks(detections: DataFrame, segments: DataFrame, min_score: float,
     readable = segments.where("n_frames > 0").select("segment_id", "n_frames", "failed_frames")
     extents = readable.withColumnRenamed("n_frames", "end_frame")
     if not seen["n_rows"]:
-        return Blocks(_packed(confident, extents, ["segment_id"]), None)
+        return Blocks(packed(confident, extents, ["segment_id"]), None)
 
     lengths = broadcast_if_small(_block_lengths(confident.join(oversized, "segment_id"), settings))
     numbered = confident.join(lengths, "segment_id").withColumn("block", _block_of_frame())
     return Blocks(
-        _packed(confident.join(oversized, "segment_id", "left_anti"), extents, ["segment_id"]),
-        _packed(numbered, _block_extents(readable.join(lengths, "segment_id")), ["segment_id", "block"]),
+        packed(confident.join(oversized, "segment_id", "left_anti"), extents, ["segment_id"]),
+        packed(numbered, _block_extents(readable.join(lengths, "segment_id")), ["segment_id", "block"]),
     )
 
 
@@ -57,11 +68,6 @@ def first_visited(start: str, end: str) -> Column:
     return F.when(frame <= F.col(end), frame).cast("int")
 
 
-def _packed(detections: DataFrame, extents: DataFrame, keys: list[str]) -> DataFrame:
-    point = F.struct("frame_no", "det_idx", *centre_columns(), "class_id", "score")
-    return detections.groupBy(keys).agg(F.collect_set(point).alias("points")).join(extents, keys)
-
-
 def _block_of_frame() -> Column:
     return F.expr("(frame_no - 1) div block_length")
 

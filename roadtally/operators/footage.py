@@ -1,6 +1,7 @@
 """Work on a table of video files: ``path``, ``modified_at``, ``size_bytes`` and ``content``.
 
 A file is the unit of work. Its frames are produced and consumed a few at a time.
+``content`` is either the file's bytes or, as a string, the path at which tasks open it in place.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadtally.cluster import broadcast_if_small, materialize, spread
+from roadtally.functions.clock import HOUR_S
 from roadtally.functions.names import is_timed, video_extension
 from roadtally.operators.frames import Detected, summarize_findings
 from roadtally.settings import DEFAULTS, Settings
@@ -74,7 +76,7 @@ def probe_files(files: DataFrame, codec: Codec) -> DataFrame:
             durations = [duration_or_none(codec, content.as_py()) for content in batch["content"]]
             yield batch.drop_columns("content").append_column("duration_s", pa.array(durations, pa.float64()))
 
-    shared_out = spread(files.select("path", "modified_at", "content"), "path")
+    shared_out = spread(files.select("path", "modified_at", "content"))
     return shared_out.mapInArrow(probe, "path string, modified_at timestamp_ntz, duration_s double")
 
 
@@ -84,15 +86,19 @@ def cut_files(files: DataFrame, plan: DataFrame, codec: Codec) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content, planned in zip(batch["content"], batch["cuts"]):
-                cuts = pa.RecordBatch.from_struct_array(planned.values)
+                cuts = pa.RecordBatch.from_struct_array(planned.values).sort_by("start_s")
                 spans = zip(cuts["start_s"].to_pylist(), cuts["asked_s"].to_pylist())
                 for index, (n_frames, segment) in enumerate(codec.cut(content.as_py(), spans)):
                     row = cuts.slice(index, 1).append_column("n_frames", pa.array([n_frames], pa.int32()))
                     yield row.append_column("content", pa.array([segment], pa.binary()))
 
-    per_file = plan.groupBy("path").agg(F.collect_list(F.struct(*plan.columns)).alias("cuts"))
-    schema = StructType([*plan.schema, *StructType.fromDDL("n_frames int, content binary")])
-    return files.select("path", "content").join(broadcast_if_small(per_file), "path").mapInArrow(cut, schema)
+    sources, listed = files.select("path", "content"), F.collect_list(F.struct(*plan.columns)).alias("cuts")
+    if dict(files.dtypes)["content"] == "string":
+        # Many tasks can open the same file, so a long one is shared out by the hour.
+        work = spread(plan.groupBy("path", F.expr(f"start_s div {HOUR_S} AS hour")).agg(listed).join(sources, "path"))
+    else:
+        work = sources.join(broadcast_if_small(plan.groupBy("path").agg(listed)), "path")
+    return work.mapInArrow(cut, StructType([*plan.schema, *StructType.fromDDL("n_frames int, content binary")]))
 
 
 def _map_frames(files: DataFrame, decode: Decoder, load: Callable[[], _PerStack], columns: str) -> DataFrame:
@@ -112,4 +118,4 @@ def _map_frames(files: DataFrame, decode: Decoder, load: Callable[[], _PerStack]
                     done += count
                 yield pa.RecordBatch.from_pylist([{"path": path, "problem": reading.problem}], arrow_schema)
 
-    return spread(files.select("path", "content"), "path").mapInArrow(read, schema)
+    return spread(files.select("path", "content")).mapInArrow(read, schema)

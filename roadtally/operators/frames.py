@@ -70,7 +70,7 @@ def detect_in_frames(frames: DataFrame, vision: Vision = STAND_INS, settings: Se
             rows = pa.concat_batches([part.select([*_FRAME_KEY, "n_bytes"]) for part in (good, bad)])
             yield rows.append_column("boxes", pa.concat_arrays([*found, no_boxes(len(bad))]))
 
-    described = spread(frames, *_FRAME_KEY).selectExpr(*_DESCRIBED, "height", "width", "data")
+    described = spread(frames).selectExpr(*_DESCRIBED, "height", "width", "data")
     searched = described.mapInArrow(search, f"segment_id bigint, decode_idx int, n_bytes int, boxes {BOXES_TYPE}")
     return summarize_findings(materialize(_numbered(searched, settings)), vision, settings)
 

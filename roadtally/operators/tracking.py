@@ -68,21 +68,23 @@ def track_outlines(
     same blocks are tracked once for each, told apart by the columns ``min_score`` and ``link_px``.
     """
     rules = sorted(rules) or [LinkRule(settings.min_score, settings.link_px)]
-    radius = max(rule.link_px for rule in rules)
+    lowest_score, radius = rules[0].min_score, max(rule.link_px for rule in rules)
     schema = f"min_score double, link_px int, track_id bigint, class_id bigint, closed_frame int, {OUTLINE_SCHEMA}"
     if path_fields:
         schema += f", path array<{_struct_of(path_fields)}>"
 
     def trace(points: linking.Points) -> Iterator[_Rows]:
         for min_score, same_points in groupby(rules, lambda rule: rule.min_score):
-            points = linking.take(points, np.flatnonzero(points["score"] >= min_score))
+            if min_score > lowest_score:
+                points = linking.take(points, np.flatnonzero(points["score"] >= min_score))
             nearest = linking.successors(points, radius)
             d2 = linking.squared_distances(points, nearest)
             for rule in same_points:
                 successor = np.where(d2 < rule.link_px**2, nearest, linking.NONE)
                 yield from _outlines(points, successor, rule, settings, path_fields)
 
-    blocks = gather_blocks(detections, segments, rules[0].min_score, settings)
+    fields = ["class_id", "score"] if rules[-1].min_score > lowest_score else ["class_id"]
+    blocks = gather_blocks(detections, segments, lowest_score, settings, fields)
     tracks = _map_blocks(blocks.whole, trace, schema)
     if blocks.cut is not None:
         pieces = materialize(_map_blocks(blocks.cut, trace, schema))
@@ -168,7 +170,7 @@ def _join_blocks(pieces: DataFrame, radius: int) -> DataFrame:
     )
     at_seam = F.expr("at_start OR resumes IS NOT NULL")
     tracks = marked.where(~at_seam).unionByName(join_pieces(marked.where(at_seam), keys, radius))
-    return with_running(tracks, keys, "block", ["node"], {"track_id": running_sum(F.lit(1))})
+    return with_running(materialize(tracks), keys, "block", ["node"], {"track_id": running_sum(F.lit(1))})
 
 
 def _outlines(

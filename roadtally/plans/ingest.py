@@ -35,7 +35,7 @@ def ingest_uploads(videos: DataFrame, output: str, settings: Settings = DEFAULTS
 
     plan, columns = (plan_nested_segments, _NESTED_CUT) if nested else (plan_segments, _PLAIN_CUT)
     store = KeyedTable(spark, f"{output}/segments", f"segment_name string, {_UPLOAD}, {columns}", ["segment_name"])
-    planned = plan(spread(videos, "video_id"), settings).select(store.columns)
+    planned = plan(spread(videos), settings).select(store.columns)
     store.upsert(_overwriting(planned, store, ["uploaded_at", "video_id"]))
     return store.read()
 

@@ -1,14 +1,16 @@
 """A folder of video files as a table with the columns of ``media``.
 
 Spark's file listing takes names that start with ``_`` or ``.`` for unfinished writes and skips
-them, so upload under such a name and rename when done.
+them, so upload under such a name and rename when done. It also skips empty files.
 """
 
+import os
 import uuid
 from collections.abc import Iterable
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from roadtally.cluster import hadoop_location
 from roadtally.sources.inputs import file_stream
@@ -20,6 +22,15 @@ def read_folder(spark: SparkSession, folder: str, subfolders: bool = False) -> D
     return _as_media(reader.load(folder), folder)
 
 
+def list_mounted_folder(spark: SparkSession, folder: str, subfolders: bool = False) -> DataFrame:
+    """Like ``read_folder``, for a folder that all executors have mounted at the same path.
+
+    ``content`` is then a file's absolute path. Spark does not load it, so it may exceed 2 GB.
+    """
+    root = os.path.abspath(folder)
+    return read_folder(spark, f"file:{root}", subfolders).withColumn("content", F.concat(F.lit(f"{root}/"), "path"))
+
+
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The folder's files as a stream, oldest first. A file is delivered once, however late it lands."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"

@@ -1,38 +1,53 @@
-"""The declared schema of every input table. Nothing is inferred from the data."""
+"""The declared schema of every input table. Nothing is inferred from the data.
 
+Boxes and points are in pixels of a 1280 x 720 view, with y growing downwards. Frames count from 1.
+Rows of ``frames``, ``candidates``, ``detections``, ``tracks`` and ``record_queue`` may be delivered
+more than once; every job counts such copies as one.
+"""
+
+# ``det_idx`` is a box's place in its frame's output, and ``x, y`` its top-left corner.
 _BOXES = (
     "segment_id bigint, frame_no int, det_idx int, class_id bigint, score double,"
     " x int, y int, w int, h int, camera_id bigint"
 )
 
 SCHEMAS = {
+    # One row per site. A null zone, scale (metres per pixel) or limit (km/h) means the default.
     "cameras": (
         "camera_id bigint, camera_name string, road string, zone_top int, zone_bottom int,"
         " scale_inbound double, scale_outbound double, car_limit int, truck_limit int"
     ),
+    # The lines of the detector's class list.
     "classes": "class_id bigint, class_name string",
-    "videos": (
-        "video_id bigint, file_name string, duration_s double, uploaded_at timestamp_ntz, camera_id bigint"
-    ),
+    # The manifest of uploads. ``duration_s`` is null if probing failed.
+    "videos": "video_id bigint, file_name string, duration_s double, uploaded_at timestamp_ntz, camera_id bigint",
+    # The files of an inbox, with paths relative to it.
     "media": "path string, modified_at timestamp_ntz, size_bytes bigint, content binary",
+    # One row per delivery of a segment. Its recording starts at midnight of ``base_date``. ``n_frames``
+    # is null if the file would not open, and ``failed_frames`` are those on which the detector failed.
     "segments": (
         "segment_id bigint, segment_name string, base_date date, n_frames int,"
         " failed_frames array<int>, arrived_at timestamp_ntz, camera_id bigint"
     ),
+    # Decoder output in read order. ``data`` holds row-major BGR bytes, or null for a failed read.
     "frames": "segment_id bigint, decode_idx int, height int, width int, channels int, data binary",
+    # Detector output before and after overlapping boxes are removed.
     "candidates": _BOXES,
     "detections": _BOXES,
+    # Box centres in frame order. ``closed_frame`` is the first frame without a match, or null if still open.
     "tracks": (
         "segment_id bigint, track_id bigint, vehicle_type string, closed_frame int,"
         " path array<struct<frame_no:int,cx:int,cy:int>>, camera_id bigint"
     ),
+    # Radar readings of tracks, as labels for calibration.
     "radar_checks": "check_id bigint, segment_id bigint, track_id bigint, radar_kmh double",
+    # Finished records that wait to be stored. A later message about the same track is a correction.
     "record_queue": (
         "message_id bigint, segment_id bigint, track_id bigint, vehicle_type string, direction string,"
         " speed double, time_text string, queued_at timestamp_ntz, camera_id bigint"
     ),
+    # The fact table: one row per vehicle, keyed by ``id`` and ``timestamp``. Speeds are km/h with one decimal.
     "tracking_data": (
-        "id bigint, vehicle_type string, direction string, speed double, timestamp timestamp_ntz,"
-        " camera_id bigint"
+        "id bigint, vehicle_type string, direction string, speed double, timestamp timestamp_ntz, camera_id bigint"
     ),
 }

@@ -8,6 +8,7 @@ one writer per table. Published batches are never changed or deleted.
 
 import logging
 import math
+import re
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -244,5 +245,9 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
 def _folder_numbers(spark: SparkSession, path: str, label: str) -> list[int]:
     """The numbers N of the subfolders ``label=N``, in rising order."""
     files, folder = hadoop_location(spark, path)
-    names = [entry.getPath().getName() for entry in files.listStatus(folder)] if files.isDirectory(folder) else []
-    return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{label}="))
+    if not files.isDirectory(folder):
+        return []
+    # The listing leaves the JVM as one text, {path,path,...}, since a table may have thousands of batches.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(folder))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(map(int, re.findall(rf"/{label}=([0-9]+)[,}}]", listing)))

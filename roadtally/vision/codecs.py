@@ -1,4 +1,4 @@
-"""Video containers: decoding, probing and cutting the bytes of one file."""
+"""Video containers: decoding, probing and cutting one file."""
 
 import json
 import os
@@ -7,13 +7,17 @@ import subprocess
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from itertools import islice
 from typing import Protocol
 
 import numpy as np
 
 from roadtally.settings import DEFAULTS
 
-Decoder = Callable[[bytes], Iterable[np.ndarray]]
+Video = bytes | str
+"""A file's content, or the absolute path at which the task can open it."""
+
+Decoder = Callable[[Video], Iterable[np.ndarray]]
 """Yields a file's frames as ``height x width x 3`` BGR bytes, and raises where it cannot go on."""
 
 Span = tuple[int, int]
@@ -29,14 +33,14 @@ class CutOffVideo(ValueError):
 
 
 class Codec(Protocol):
-    def decode(self, content: bytes) -> Iterable[np.ndarray]:
+    def decode(self, video: Video) -> Iterable[np.ndarray]:
         """See ``Decoder``."""
 
-    def duration_s(self, content: bytes) -> float:
+    def duration_s(self, video: Video) -> float:
         """The playing time. Raises if the file does not open."""
 
-    def cut(self, content: bytes, spans: Iterable[Span]) -> Iterable[tuple[int, bytes]]:
-        """For each span, the number of frames in it and a file that holds them."""
+    def cut(self, video: Video, spans: Iterable[Span]) -> Iterable[tuple[int, bytes]]:
+        """For each span, the number of its frames and a file that holds them. Spans are in order and apart."""
 
 
 @dataclass(frozen=True)
@@ -49,32 +53,32 @@ class RawCodec:
     HEADER = ">HH"
     HEADER_BYTES = struct.calcsize(HEADER)
 
-    def decode(self, content: bytes) -> Iterator[np.ndarray]:
-        for frame in self._frames(content):
+    def decode(self, video: Video) -> Iterator[np.ndarray]:
+        for frame in self._frames(video):
             shape = (*struct.unpack_from(self.HEADER, frame), 3)
             yield np.frombuffer(frame, np.uint8, offset=self.HEADER_BYTES).reshape(shape)
 
-    def duration_s(self, content: bytes) -> float:
-        return len(self._whole_frames(content)) / self.fps
+    def duration_s(self, video: Video) -> float:
+        return sum(1 for _ in self._whole_frames(video)) / self.fps
 
-    def cut(self, content: bytes, spans: Iterable[Span]) -> Iterator[tuple[int, bytes]]:
-        frames = self._whole_frames(content)
+    def cut(self, video: Video, spans: Iterable[Span]) -> Iterator[tuple[int, bytes]]:
+        frames, passed_s = self._whole_frames(video), 0
         for start_s, length_s in spans:
-            chosen = frames[start_s * self.fps : (start_s + length_s) * self.fps]
+            skipped = (start_s - passed_s) * self.fps
+            chosen = list(islice(frames, skipped, skipped + length_s * self.fps))
+            passed_s = start_s + length_s
             yield len(chosen), b"".join([self.MAGIC, *chosen])
 
-    def _whole_frames(self, content: bytes) -> list[memoryview]:
-        frames = []
+    def _whole_frames(self, video: Video) -> Iterator[memoryview]:
         with suppress(CutOffVideo):
-            for frame in self._frames(content):
-                frames.append(frame)
-        return frames
+            yield from self._frames(video)
 
-    def _frames(self, content: bytes) -> Iterator[memoryview]:
+    def _frames(self, video: Video) -> Iterator[memoryview]:
         """Each frame that has pixels, header included."""
-        if not content.startswith(self.MAGIC):
+        content = memoryview(np.memmap(video, mode="r") if isinstance(video, str) else video)
+        if content[: len(self.MAGIC)] != self.MAGIC:
             raise UnreadableVideo("not a raw video")
-        rest = memoryview(content)[len(self.MAGIC) :]
+        rest = content[len(self.MAGIC) :]
         while rest:
             if len(rest) < self.HEADER_BYTES:
                 raise CutOffVideo("incomplete frame header")
@@ -90,28 +94,27 @@ class RawCodec:
 class FfmpegCodec:
     """Compressed video, through the ``ffmpeg`` and ``ffprobe`` programs on Linux executors."""
 
-    def decode(self, content: bytes) -> Iterator[np.ndarray]:
-        with _memory_file(content) as source:
+    def decode(self, video: Video) -> Iterator[np.ndarray]:
+        with _as_file(video) as source:
             stream = _probe(source)["streams"][0]
             shape = (stream["height"], stream["width"], 3)
-            command = f"ffmpeg -nostdin -v error -noautorotate -i {source} -f rawvideo -pix_fmt bgr24 -"
-            with subprocess.Popen(command.split(), stdout=subprocess.PIPE) as process:
+            command = _ffmpeg("-noautorotate", source, "-f rawvideo -pix_fmt bgr24 -")
+            with subprocess.Popen(command, stdout=subprocess.PIPE) as process:
                 while pixels := process.stdout.read(int(np.prod(shape))):
                     yield np.frombuffer(pixels, np.uint8).reshape(shape)
             if process.returncode:
                 raise CutOffVideo(f"ffmpeg ended with status {process.returncode}")
 
-    def duration_s(self, content: bytes) -> float:
-        with _memory_file(content) as source:
+    def duration_s(self, video: Video) -> float:
+        with _as_file(video) as source:
             return float(_probe(source)["format"]["duration"])
 
-    def cut(self, content: bytes, spans: Iterable[Span]) -> Iterator[tuple[int, bytes]]:
-        with _memory_file(content) as source:
+    def cut(self, video: Video, spans: Iterable[Span]) -> Iterator[tuple[int, bytes]]:
+        with _as_file(video) as source:
             for start_s, length_s in spans:
-                with _memory_file(b"") as target:
-                    span = f"-ss {start_s} -t {length_s}"
-                    command = f"ffmpeg -nostdin -v error -y -i {source} {span} -c copy -f mp4 {target}"
-                    subprocess.run(command.split(), check=True)
+                with _as_file(b"") as target:
+                    command = _ffmpeg(f"-ss {start_s}", source, f"-t {length_s} -c copy -f mp4 -y {target}")
+                    subprocess.run(command, check=True)
                     with open(target, "rb") as segment:
                         yield int(_probe(target)["streams"][0]["nb_frames"]), segment.read()
 
@@ -122,14 +125,22 @@ def codec_named(name: str, fps: int = DEFAULTS.fps) -> Codec:
 
 
 @contextmanager
-def _memory_file(content: bytes) -> Iterator[str]:
-    """A path at which child processes find ``content``. MP4 needs seeking, so a pipe will not do."""
+def _as_file(video: Video) -> Iterator[str]:
+    """A path at which child processes find the video. MP4 needs seeking, so a pipe will not do."""
+    if isinstance(video, str):
+        yield video
+        return
     with open(os.memfd_create("video"), "wb") as file:
-        file.write(content)
+        file.write(video)
         file.flush()
         yield f"/proc/{os.getpid()}/fd/{file.fileno()}"
 
 
+def _ffmpeg(input_options: str, source: str, output_options: str) -> list[str]:
+    return ["ffmpeg", "-nostdin", "-v", "error", *input_options.split(), "-i", source, *output_options.split()]
+
+
 def _probe(path: str) -> dict:
-    command = f"ffprobe -v error -of json -show_format -show_streams -select_streams v:0 {path}"
-    return json.loads(subprocess.run(command.split(), check=True, stdout=subprocess.PIPE).stdout)
+    os.stat(path)  # A missing mount is a fault of the machine, and must not pass for a broken file.
+    options = "-v error -of json -show_format -show_streams -select_streams v:0".split()
+    return json.loads(subprocess.run(["ffprobe", *options, path], check=True, stdout=subprocess.PIPE).stdout)

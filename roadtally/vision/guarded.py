@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from roadtally.settings import Settings
-from roadtally.vision.codecs import Codec, CutOffVideo, Decoder
+from roadtally.vision.codecs import Codec, CutOffVideo, Decoder, Video
 from roadtally.vision.detectors import Detector
 from roadtally.vision.pictures import blur, grey
 
@@ -27,15 +27,15 @@ _MACHINE_FAULTS = (ImportError, FileNotFoundError, MemoryError)
 class Reading:
     """The non-empty frames of one file. After iteration ``problem`` is ``unreadable``, ``cut_off`` or None."""
 
-    def __init__(self, decode: Decoder, content: bytes):
+    def __init__(self, decode: Decoder, video: Video):
         self.decode = decode
-        self.content = content
+        self.video = video
         self.problem: str | None = None
 
     def __iter__(self) -> Iterator[np.ndarray]:
         opened = False
         try:
-            for frame in self.decode(self.content):
+            for frame in self.decode(self.video):
                 opened = True
                 if frame.size:
                     yield frame
@@ -46,9 +46,9 @@ class Reading:
             log.info("file is %s: %r", self.problem, error)
 
 
-def duration_or_none(codec: Codec, content: bytes) -> float | None:
+def duration_or_none(codec: Codec, video: Video) -> float | None:
     try:
-        return codec.duration_s(content)
+        return codec.duration_s(video)
     except _MACHINE_FAULTS:
         raise
     except Exception as error:

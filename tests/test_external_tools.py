@@ -116,6 +116,8 @@ def test_ffmpeg_adapter_passes_bytes_to_and_from_the_programs(tmp_path, monkeypa
 
     assert [duration_or_none(codec, data) for data in (content, b"")] == [3, None]
     assert list(codec.cut(content, [(0, 2), (2, 2)])) == [(2, content[:12]), (1, content[12:])]
+    (tmp_path / "in place.mp4").write_bytes(content)
+    assert list(codec.cut(str(tmp_path / "in place.mp4"), [(1, 1)])) == [(1, content[6:12])]
     for data, n_frames, problem in [(content, 3, None), (content[:-1], 2, "cut_off"), (b"", 0, "unreadable")]:
         reading = Reading(codec.decode, data)
         assert b"".join(frame.tobytes() for frame in reading) == content[: 6 * n_frames]

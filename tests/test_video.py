@@ -6,9 +6,11 @@ from itertools import groupby, takewhile
 import numpy as np
 import pytest
 
+from roadtally import Settings
 from roadtally.operators.frames import detect_in_frames
 from roadtally.plans import frames, ingest, processing
 from roadtally.queries import streams, uploads, video
+from roadtally.sources.folders import list_mounted_folder, read_folder
 from roadtally.sources.inputs import load
 from roadtally.vision import Vision
 from roadtally.vision.codecs import RawCodec
@@ -166,6 +168,21 @@ def test_cutting_again_changes_nothing_and_keeps_the_rejects(spark, data_dirs, o
     assert {("cam-2-of-2-2-of-3.mp4", "unreadable"), ("cam-1-of-2-2-of-3.MKV", "not_mp4")} <= set(reasons)
 
 
+def test_files_opened_in_place_are_cut_like_loaded_ones_and_a_long_one_by_several_tasks(spark, tmp_path):
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+    (inbox / "long day.mp4").write_bytes(raw_video(np.full((1, 1, 3), i % 251, np.uint8) for i in range(11_000)))
+    (inbox / "broken.mp4").write_bytes(b"made up for the test")
+    settings = Settings(fps=1)
+    in_place, loaded = (
+        ingest.cut_video_files(read(spark, str(inbox)), f"{tmp_path}/{read.__name__}", None, settings, nested=True)
+        for read in (list_mounted_folder, read_folder)
+    )
+    assert_same_rows(in_place, loaded)
+    assert rows_of(in_place.groupBy().sum("n_frames")) == [(11_000,)]
+    assert in_place.selectExpr("input_file_name()").distinct().count() > 1
+
+
 def test_an_uncut_upload_gives_the_records_of_its_timed_segment(spark, output):
     clip = raw_video(road(0, 50))
     files = media(spark, **{"inbox/upload.mp4": clip, "ready-1-of-1-1-of-1.mp4": clip})
