@@ -1,6 +1,9 @@
 """Dangerous behaviour that shows in the paths of tracks."""
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.cluster import broadcast_if_small, materialize
@@ -12,24 +15,24 @@ from roadtally.operators.measuring import TRACK_KEY, with_ends
 def stopped_vehicles(tracks: DataFrame, min_points: int = 125, max_span_px: int = 10) -> DataFrame:
     """Tracks with ``min_points`` successive points that span at most ``max_span_px`` in x and in y."""
 
-    def within(high: Column, low: Column) -> Column:
-        return F.abs(high.cast("long") - low) <= max_span_px
+    # Array expressions are interpreted element by element, which is several times slower for this.
+    @F.arrow_udf("array<int>")
+    def still_stretches(xs: pa.Array, ys: pa.Array) -> pa.Array:
+        """For each path, the indices at which a still stretch starts."""
+        starts = []
+        for axes in zip(xs, ys):
+            points = np.array([axis.values.to_numpy() for axis in axes], np.int64)
+            spans = np.ptp(sliding_window_view(points, min_points, axis=1), axis=2)
+            starts.append(np.flatnonzero(spans.max(axis=0) <= max_span_px))
+        return pa.array(starts, pa.list_(pa.int32()))
 
-    def is_still(start: Column) -> Column:
-        # A stretch's two ends rule out nearly every moving vehicle before its points are looked at.
-        ends_agree = within(F.element_at("ys", start), F.element_at("ys", start + (min_points - 1)))
-        xs, ys = (F.slice(axis, start, min_points) for axis in ("xs", "ys"))
-        return ends_agree & within(F.array_max(xs), F.array_min(xs)) & within(F.array_max(ys), F.array_min(ys))
-
-    starts = F.filter(F.expr(f"sequence(1, size(path) - {min_points - 1})"), is_still)
     # Each stretch adds the points up to the next one's start, or all its own if that lies further on.
     added = f"transform(starts, (start, i) -> least({min_points}, get(starts, i + 1) - start))"
     return (
         tracks.where(F.size("path") >= min_points)
-        .selectExpr("*", "path.cx AS xs", "path.cy AS ys")
-        .withColumn("starts", once_per_row(starts))
+        .withColumn("starts", once_per_row(still_stretches("path.cx", "path.cy")))
         .where("size(starts) > 0")
-        .selectExpr("*", "element_at(path, starts[0]) AS stop")
+        .selectExpr("*", "path[starts[0]] AS stop")
         .selectExpr(
             *TRACK_KEY,
             "camera_id",

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadtally.cluster import materialize
 from roadtally.functions.clock import plus_seconds
 from roadtally.functions.evaluation import once_per_row
 from roadtally.functions.names import first_position, is_valid_position
@@ -22,11 +23,13 @@ def with_position(segments: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     """
     name, text = F.col("segment_name"), F.col("position_text")
     fields = {"outer_part": 1, "outer_total": 3, "inner_part": 4, "inner_total": 6}
-    numbers = {field: F.expr(f"int(split_part(position_text, '-', {at}))") for field, at in fields.items()}
+    # split_part would be shorter, but it compiles a regular expression for every row.
+    word = "substring_index(substring_index(position_text, '-', {}), '-', -1)"
+    numbers = {field: F.expr(word.format(at)).cast("int") for field, at in fields.items()}
     return (
         segments.withColumn("position_text", once_per_row(first_position(name)))
         .withColumn("position_text", once_per_row(F.when(is_valid_position(text), text)))
-        .withColumns({"recording": F.split_part(name, text, F.lit(1)), **numbers})
+        .withColumns({"recording": F.expr("substring_index(segment_name, position_text, 1)"), **numbers})
         .withColumn("start_ts", plus_seconds(F.col("base_date").cast("timestamp_ntz"), start_offset_s(settings)))
         .drop("position_text")
     )
@@ -97,7 +100,7 @@ def missing_segments(segments: DataFrame, settings: Settings = DEFAULTS) -> Data
 
     A stretch of which no name is known is taken to be full, or to hold one segment if it is the last.
     """
-    delivered = (
+    delivered = materialize(
         timed_segments(segments, settings)
         .groupBy(POSITION)
         .agg(
