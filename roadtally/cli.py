@@ -14,7 +14,7 @@ from roadtally.plans import frames, ingest, merging, processing, publishing, rec
 from roadtally.queries.catalog import QUERIES
 from roadtally.settings import Settings
 from roadtally.sources.database import Database, append_records, read_records
-from roadtally.sources.folders import list_mounted_folder, read_folder, watch_folder, write_folder
+from roadtally.sources.folders import list_mounted_folder, read_folder, watch_folder
 from roadtally.sources.inputs import read_input_or_output, stream_input
 from roadtally.sources.tables import read_output
 from roadtally.streaming import intake, platoons, tracking, windows
@@ -33,7 +33,7 @@ _ARGUMENTS = {
     "data_dir": dict(help="folder that holds the input tables as NAME.parquet"),
     "--nested": dict(action="store_true", help="cut into stretches first, which gives names that carry a time"),
     "--mounted": dict(action="store_true", help="executors have the folder mounted; open files of any size in place"),
-    "--export": dict(metavar="FOLDER", help="also write the stored segments there as files"),
+    "--export": dict(metavar="FOLDER", help="also write the new segments there as files"),
     "--codec": dict(choices=["raw", "ffmpeg"], default="raw", help="how to read video files"),
     "--model": dict(help="ONNX detector at a path that executors can open; default: find bright regions"),
     "--history": dict(help="fact table that a new table starts from"),
@@ -129,12 +129,12 @@ def ingest_uploads(call: Call) -> None:
 @_command("folder", "output", "--nested", "--mounted", "--codec", "--export")
 def cut_videos(call: Call) -> None:
     """Cut uploaded files into segments and store their content by name."""
-    store = ingest.cut_video_files(call.files(True), call.output, call.codec, call.settings, call.args.nested)
+    ingest.cut_video_files(call.files(True), call.output, call.codec, call.settings, call.args.nested)
     if call.args.export:
-        write_folder(store.selectExpr("segment_name AS path", "content"), call.args.export)
+        ingest.export_segments(call.spark, call.output, call.args.export)
 
 
-@_command("folder", "output", "--codec")
+@_command("folder", "output", "--mounted", "--codec")
 def extract_frames(call: Call) -> None:
     """Decode video files into a table of frames."""
     frames.extract_frames(call.files(True), call.output, Vision(call.codec.decode))
@@ -146,7 +146,7 @@ def detect_objects(call: Call) -> None:
     frames.detect_objects(call.table("frames"), call.output, call.vision, call.settings)
 
 
-@_command("folder", "output", *_VISION)
+@_command("folder", "output", "--mounted", *_VISION)
 def process_folder(call: Call) -> None:
     """Turn a folder of segments into stored records and alerts."""
     processing.process_video_folder(call.files(), call.output, call.vision, call.settings)

@@ -36,7 +36,11 @@ def video_files(files: DataFrame) -> DataFrame:
 
 
 def decode_files(files: DataFrame, decode: Decoder = STAND_INS.decode) -> DataFrame:
-    """One row per frame, and one closing row per file with null ``frame_no`` and its ``problem``, if any."""
+    """One row per frame, and one closing row per file with null ``frame_no``.
+
+    That row has the file's ``modified_at`` and any ``problem``: ``unreadable``, ``cut_off``, or
+    ``skipped`` if its content is null.
+    """
 
     def pixels(stack: np.ndarray) -> list:
         count, height, width, _ = stack.shape
@@ -56,14 +60,16 @@ def detect_in_files(files: DataFrame, vision: Vision = STAND_INS, settings: Sett
         detector = vision.load_detector()
         return lambda stack: [boxes_per_picture(detector, stack, settings)]
 
-    timed = files.where(is_timed(F.col("path")))
-    searched = _map_frames(timed, vision.decode, load, f"boxes {BOXES_TYPE}").withColumnRenamed("path", "segment_id")
-    found = summarize_findings(materialize(searched), vision, settings, F.max("problem").alias("problem"))
-    deliveries = (
-        files.selectExpr("path AS segment_id", "path AS segment_name", "modified_at AS arrived_at")
-        .join(found.segments, "segment_id", "left")
-        .withColumn("base_date", F.col("arrived_at").cast("date"))
-        .withColumn("n_frames", F.expr("if(problem = 'unreadable', NULL, n_frames)"))
+    wanted = files.withColumn("content", F.when(is_timed(F.col("path")), F.col("content")))
+    searched = _map_frames(wanted, vision.decode, load, f"boxes {BOXES_TYPE}").withColumnRenamed("path", "segment_id")
+    closing = [F.max("problem").alias("problem"), F.max("modified_at").alias("arrived_at")]
+    found = summarize_findings(materialize(searched), vision, settings, *closing)
+    deliveries = found.segments.withColumns(
+        {
+            "segment_name": F.col("segment_id"),
+            "base_date": F.col("arrived_at").cast("date"),
+            "n_frames": F.expr("if(problem IN ('unreadable', 'skipped'), NULL, n_frames)"),
+        }
     )
     return Detected(found.detections, materialize(deliveries))
 
@@ -103,19 +109,27 @@ def cut_files(files: DataFrame, plan: DataFrame, codec: Codec) -> DataFrame:
 
 def _map_frames(files: DataFrame, decode: Decoder, load: Callable[[], _PerStack], columns: str) -> DataFrame:
     """Decode every file and turn each stack of its frames into ``columns``; see ``decode_files``."""
-    schema = StructType.fromDDL(f"path string, frame_no int, {columns}, problem string")
+    schema = StructType.fromDDL(f"path string, frame_no int, {columns}, modified_at timestamp_ntz, problem string")
     arrow_schema = to_arrow_schema(schema)
 
+    def frame_rows(path: str, reading: Reading, describe: _PerStack) -> Iterator[pa.RecordBatch]:
+        done = 0
+        for stack in stacks(reading):
+            count, blank = len(stack), [None] * len(stack)
+            numbers = range(done + 1, done + count + 1)
+            yield pa.record_batch([[path] * count, numbers, *describe(stack), blank, blank], schema=arrow_schema)
+            done += count
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         describe = load()
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                reading, done = Reading(decode, content.as_py()), 0
-                for stack in stacks(reading):
-                    count = len(stack)
-                    values = [[path] * count, range(done + 1, done + count + 1), *describe(stack), [None] * count]
-                    yield pa.record_batch(values, schema=arrow_schema)
-                    done += count
-                yield pa.RecordBatch.from_pylist([{"path": path, "problem": reading.problem}], arrow_schema)
-
-    return spread(files.select("path", "content")).mapInArrow(read, schema)
+            closing = batch.drop_columns("content").to_pylist()
+            for file, content in zip(closing, batch["content"]):
+                file["problem"] = "skipped"
+                if content.is_valid:
+                    reading = Reading(decode, content.as_py())
+                    yield from frame_rows(file["path"], reading, describe)
+                    file["problem"] = reading.problem
+            yield pa.RecordBatch.from_pylist(closing, arrow_schema)
+
+    return spread(files.select("path", "modified_at", "content")).mapInArrow(read, schema)

@@ -83,7 +83,7 @@ def summarize_findings(searched: DataFrame, vision: Vision, settings: Settings,
         F.expr("sort_array(collect_list(if(boxes IS NULL, frame_no, NULL))) AS failed_frames"),
         *totals,
     )
-    return Detected(suppress_overlaps(boxes, settings) if vision.remove_overlaps else boxes, segments)
+    return Detected(materialize(suppress_overlaps(boxes, settings)) if vision.remove_overlaps else boxes, segments)
 
 
 def _numbered(rows: DataFrame, settings: Settings) -> DataFrame:

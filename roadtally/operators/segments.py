@@ -69,9 +69,11 @@ def with_status(placed: DataFrame, accepted: DataFrame) -> DataFrame:
     return judged.withColumn("status", F.coalesce(unusable_reason(), "status", F.lit("resent")))
 
 
-def with_out_of_order(admitted: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Flag newly ``admitted`` deliveries that came after one from further on in their recording."""
-    earlier = accepted.join(admitted.select("recording").distinct(), "recording", "left_semi")
+def with_out_of_order(admitted: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Flag newly ``admitted`` deliveries that came after one from further on in their recording.
+
+    ``earlier`` holds the deliveries of the same recordings that were accepted before.
+    """
     arrivals = admitted.withColumn("is_new", F.lit(True)).unionByName(
         earlier.select(*POSITION, *ARRIVAL_ORDER, F.lit(False).alias("is_new")), allowMissingColumns=True
     )

@@ -1,11 +1,11 @@
 """From uploads to a store of segments, in which a later upload overwrites an equal name.
 
-Tables under ``output``: ``segments`` and ``rejects``.
+Tables under ``output``: ``segments``, ``rejects`` and, once files are written out, ``exported``.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.cluster import materialize, spread
@@ -14,6 +14,7 @@ from roadtally.operators.footage import cut_files, probe_files
 from roadtally.operators.keyed import latest_per_key
 from roadtally.operators.uploads import plan_nested_segments, plan_segments, with_verdict
 from roadtally.settings import DEFAULTS, Settings
+from roadtally.sources.folders import write_folder
 from roadtally.sources.tables import AppendTable, KeyedTable
 from roadtally.vision.codecs import Codec, RawCodec
 
@@ -64,6 +65,17 @@ def cut_video_files(
     return store.read()
 
 
+def export_segments(spark: SparkSession, output: str, folder: str) -> None:
+    """Write the segments that were cut since the last export as files in ``folder``, such as a watched inbox."""
+    store = KeyedTable(spark, f"{output}/segments", "segment_name string, content binary", ["segment_name"])
+    exported = AppendTable(spark, f"{output}/exported", "segment_name string")
+    done = exported.newest()
+    for batch in store.batches():
+        if batch > done:
+            write_folder(store.changes(batch).withColumnRenamed("segment_name", "path"), folder)
+            exported.append(store.changes(batch), batch)
+
+
 def _overwriting(planned: DataFrame, store: KeyedTable, order: Sequence[str]) -> DataFrame:
     """The latest planned segment of each name, unless the store already holds one as late."""
     version = f"struct({', '.join(order)})"

@@ -36,22 +36,22 @@ def merge_deliveries(deliveries: DataFrame, output: str) -> DataFrame:
     schema = f"{_DELIVERY}, first_arrived_at timestamp_ntz, n_deliveries bigint"
     catalog = KeyedTable(deliveries.sparkSession, f"{output}/catalog", schema, ["segment_name"])
     ledger = _note_deliveries(deliveries, output)
-    _, history = _outdated(catalog, ledger, ["segment_name"])
-    catalog.upsert(catalog_entries(history), ledger.newest())
+    catalog.upsert(catalog_entries(_outdated(catalog, ledger, ["segment_name"])), ledger.newest())
     return catalog.read()
 
 
 def apply_deliveries(deliveries: DataFrame, tracks: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Make ``output/records`` hold, for each name, the records of its latest readable delivery."""
     schema = f"segment_name string, segment_id bigint, track_id bigint, camera_id bigint, {MEASURES_SCHEMA}"
-    table = KeyedTable(deliveries.sparkSession, f"{output}/records", schema, ["segment_name", "track_id"])
+    table = KeyedTable(deliveries.sparkSession, f"{output}/records", schema, TRACK_KEY)
     ledger = _note_deliveries(deliveries.where("n_frames IS NOT NULL"), output)
-    names, history = _outdated(table, ledger, ["segment_name"])
+    history = _outdated(table, ledger, ["segment_name"])
+    old_and_new = Scope(history.select("segment_id"))
 
     current = materialize(timed_segments(latest_per_key(history, ["segment_name"], ARRIVAL_ORDER), settings))
-    measured = measure_paths(Scope(current.select("segment_id")).pick(tracks), settings).distinct()
+    measured = measure_paths(old_and_new.pick(tracks), settings).distinct()
     records = with_timestamp(measured, current.select("segment_id", "start_ts", "segment_name"), settings)
-    table.replace(names, records, ledger.newest())
+    table.replace(old_and_new, records, ledger.newest())
     return table.read()
 
 
@@ -59,7 +59,7 @@ def merge_corrections(queue: DataFrame, output: str) -> DataFrame:
     """Merge messages into ``output/records``, which holds each track's newest valid one; returns it."""
     table = KeyedTable(queue.sparkSession, f"{output}/records", f"{_MESSAGE}, n_versions bigint", TRACK_KEY)
     ledger = _note_messages(queue, output)
-    _, versions = _outdated(table, ledger, TRACK_KEY)
+    versions = _outdated(table, ledger, TRACK_KEY)
     table.upsert(latest_per_key(versions, TRACK_KEY, ["message_id"], F.count("*").alias("n_versions")), ledger.newest())
     return table.read()
 
@@ -104,10 +104,11 @@ def _note_messages(queue: DataFrame, output: str) -> AppendTable:
     return ledger
 
 
-def _outdated(table: KeyedTable, ledger: AppendTable, keys: list[str]) -> tuple[Scope, DataFrame]:
-    """The keys for which the ledger is ahead of the table, and all that the ledger holds under them."""
-    touched = Scope(ledger.read(since=table.newest() + 1).select(keys))
-    return touched, touched.pick(ledger.read()) if table.batches() else ledger.read()
+def _outdated(table: KeyedTable, ledger: AppendTable, keys: list[str]) -> DataFrame:
+    """All that the ledger holds under those keys for which it is ahead of the table."""
+    if not table.batches():
+        return ledger.read()
+    return Scope(ledger.read(since=table.newest() + 1).select(keys)).pick(ledger.read())
 
 
 def _slot_totals_table(spark: SparkSession, output: str) -> EditionTable:

@@ -4,9 +4,10 @@ Spark's file listing takes names that start with ``_`` or ``.`` for unfinished w
 them, so upload under such a name and rename when done. It also skips empty files.
 """
 
-import os
 import uuid
 from collections.abc import Iterable
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -27,7 +28,7 @@ def list_mounted_folder(spark: SparkSession, folder: str, subfolders: bool = Fal
 
     ``content`` is then a file's absolute path. Spark does not load it, so it may exceed 2 GB.
     """
-    root = os.path.abspath(folder)
+    root = Path(folder).absolute()
     return read_folder(spark, f"file:{root}", subfolders).withColumn("content", F.concat(F.lit(f"{root}/"), "path"))
 
 
@@ -38,13 +39,14 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def write_folder(files: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` as the file ``path``, directly in ``folder`` (a URI or an absolute path).
+    """Write each row's ``content`` as the file ``path``, directly in ``folder`` (a path or a URI).
 
     Executors write the files. Each appears whole, so the folder can be watched at the same time.
     """
+    uri = folder if urlparse(folder).scheme else Path(folder).absolute().as_uri()
 
     def write(rows: Iterable[Row]) -> None:
-        filesystem, root = pyarrow.fs.FileSystem.from_uri(folder)
+        filesystem, root = pyarrow.fs.FileSystem.from_uri(uri)
         filesystem.create_dir(root)
         for name, content in rows:
             if "/" in name:

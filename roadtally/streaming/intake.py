@@ -7,6 +7,7 @@ from roadtally.cluster import materialize
 from roadtally.operators.segments import with_out_of_order, with_position, with_status
 from roadtally.settings import DEFAULTS, Settings
 from roadtally.sources.schemas import SCHEMAS
+from roadtally.sources.scopes import Scope
 from roadtally.sources.tables import AppendTable
 from roadtally.streaming.stream import Stream
 
@@ -25,8 +26,7 @@ def segment_intake(segments: DataFrame, output: str, settings: Settings = DEFAUL
     rejects = AppendTable(segments.sparkSession, f"{output}/rejects", _JUDGED)
 
     def admit(deliveries: DataFrame, batch: int) -> None:
-        earlier = accepted.read(before=batch)
-        judged = materialize(with_status(with_position(deliveries, settings), earlier))
+        judged, earlier = judge_arrivals(deliveries, accepted, batch, settings)
         rejects.append(judged.where("status != 'accepted'"), batch)
         accepted.append(with_out_of_order(judged.where("status = 'accepted'"), earlier), batch)
 
@@ -34,3 +34,14 @@ def segment_intake(segments: DataFrame, output: str, settings: Settings = DEFAUL
         return accepted.read().unionByName(rejects.read().withColumn("out_of_order", F.lit(False)))
 
     return Stream(segments.writeStream.foreachBatch(admit), output, verdicts)
+
+
+def judge_arrivals(
+    deliveries: DataFrame, accepted: AppendTable, batch: int, settings: Settings = DEFAULTS
+) -> tuple[DataFrame, DataFrame]:
+    """A micro-batch with positions and ``status``, and what earlier batches accepted of the same recordings."""
+    placed = with_position(deliveries, settings)
+    earlier = accepted.read(before=batch)
+    if batch > 0:
+        earlier = materialize(Scope(placed.select("recording").dropna()).pick(earlier))
+    return materialize(with_status(placed, earlier)), earlier

@@ -16,13 +16,13 @@ from roadtally.cluster import materialize
 from roadtally.operators.footage import detect_in_files, top_level
 from roadtally.operators.measuring import MEASURES, MEASURES_SCHEMA, record_id, speed_alerts
 from roadtally.operators.recordings import join_across_segments, records_by_first_box, segment_pieces
-from roadtally.operators.segments import with_position, with_status
 from roadtally.operators.tracking import OUTLINE_SCHEMA
 from roadtally.settings import DEFAULTS, Settings
 from roadtally.sources.database import Database, apply_changes
 from roadtally.sources.inputs import read_input
 from roadtally.sources.scopes import Scope
 from roadtally.sources.tables import AppendTable, KeyedTable
+from roadtally.streaming.intake import judge_arrivals
 from roadtally.streaming.stream import Stream
 from roadtally.vision import STAND_INS, Vision
 
@@ -67,25 +67,21 @@ class RecordingTracker:
 
         ``detections`` may hold all history: only those of the admitted segments are picked from it.
         """
-        admitted = self._admit(deliveries, batch)
+        judged, earlier = judge_arrivals(deliveries, self.accepted, batch, self.settings)
+        admitted = judged.where("status = 'accepted'").select(self.accepted.columns)
+        self.rejects.append(judged.where("status != 'accepted'"), batch)
+        self.accepted.append(admitted, batch)
+
         own = Scope(admitted.select("segment_id")).pick(detections)
         pieces = materialize(segment_pieces(own, admitted, self.settings).select(self.edge_tracks.columns))
         self.edge_tracks.append(pieces.where("at_edge"), batch)
 
-        # All segments so far of the recordings that grew. The first batch has nothing to look up.
-        segments = materialize(Scope(admitted.select("recording")).pick(self.accepted.read())) if batch else admitted
+        segments = earlier.union(admitted)
         revised = Scope(segments.selectExpr("segment_id", "true AS at_edge"))
-        edges = revised.pick(self.edge_tracks.read()) if batch else pieces.where("at_edge")
+        edges = revised.pick(self.edge_tracks.read()) if batch > 0 else pieces.where("at_edge")
         tracks = pieces.where("NOT at_edge").unionByName(join_across_segments(edges, segments, self.settings))
         self._store(records_by_first_box(tracks, segments, self.settings), revised, batch)
 
-    def _admit(self, deliveries: DataFrame, batch: int) -> DataFrame:
-        judged = materialize(with_status(with_position(deliveries, self.settings), self.accepted.read(before=batch)))
-        admitted = judged.where("status = 'accepted'")
-        self.rejects.append(judged.where("status != 'accepted'"), batch)
-        self.accepted.append(admitted, batch)
-        return admitted
-
     def _store(self, records: DataFrame, revised: Scope, batch: int) -> None:
         identified = records.withColumn("id", record_id("segment_id", "first_frame", "det_idx"))
         rows = materialize(identified.select(self.records.columns))

@@ -39,14 +39,31 @@ def test_an_upload_is_cut_into_a_watched_folder_and_tracked_as_if_it_were_whole(
     assert_same_rows(spark.read.parquet(f"{tmp_path}/counts"), records.groupBy("direction").count())
 
 
+def test_an_export_takes_relative_paths_and_writes_each_segment_once(tmp_path, output, monkeypatch):
+    monkeypatch.chdir(tmp_path)
+    Path("uploads").mkdir()
+    written = []
+    for name in ("a", "b"):
+        Path(f"uploads/{name}.mp4").write_bytes(raw_video(road(0, 25)))
+        main(["cut-videos", "uploads", output, "--mounted", "--export", "in box"])
+        written.append({path.name: path.stat().st_mtime_ns for path in Path("in box").iterdir()})
+    assert sorted(written[1]) == ["a-1-of-1.mp4", "b-1-of-1.mp4"] and written[0].items() < written[1].items()
+
+
 @pytest.mark.parametrize(
-    ("command", "table"), [("process-folder", "records"), ("process-footage", "records"), ("extract-frames", "decoded")]
+    ("command", "table"),
+    [
+        ("process-folder", "records"),
+        ("process-folder --mounted", "records"),
+        ("process-footage", "records"),
+        ("extract-frames", "decoded"),
+    ],
 )
 def test_folder_commands(spark, tmp_path, output, command, table):
     Path(tmp_path, "inbox").mkdir()
     Path(tmp_path, "inbox", "bridge-1-of-1-1-of-1.mp4").write_bytes(raw_video(road(0, 30)))
     Path(tmp_path, "inbox", "notes.txt").write_text("no video")
-    main([command, f"{tmp_path}/inbox", output])
+    main([*command.split(), f"{tmp_path}/inbox", output])
     assert spark.read.parquet(f"{output}/{table}").count()
 
 
