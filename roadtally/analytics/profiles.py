@@ -1,7 +1,9 @@
 """Clustering cameras by the shape of their day."""
 
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.cluster import materialize
@@ -11,44 +13,43 @@ _HOURS = 24
 _SETTLED = 1e-12
 
 
+class _Clusters(NamedTuple):
+    """One entry per non-empty cluster; ``means`` and ``variances`` have a column per hour."""
+
+    names: list[int]
+    sizes: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
+
+
 def cluster_camera_profiles(records: DataFrame, k: int = 4) -> DataFrame:
     """k-means on each camera's share of records per hour of the day.
 
     Lloyd's method starts from one cluster, splits the widest while there are fewer than ``k``, and
     runs until no centre moves. Nothing is drawn at random, and each pass collects only one row per
-    cluster. A cluster is named by its smallest camera.
+    cluster and hour. A cluster is named by its smallest camera.
     """
+    shares = ", ".join(f"sum(if(hour = {hour}, count, 0)) / sum(count)" for hour in range(_HOURS))
     profiles = materialize(
         records.groupBy("camera_id", F.hour("timestamp").alias("hour"))
         .count()
         .groupBy("camera_id")
-        .agg(F.sum("count").alias("n_records"), _by_hour("sum(if(hour = {}, count, 0)) / sum(count)").alias("profile"))
+        .agg(F.sum("count").alias("n_records"), F.expr(f"array({shares}) AS profile"))
     )
-    summary = [
-        F.min("camera_id").alias("name"),
-        F.count("*").alias("size"),
-        _by_hour("avg(profile[{}])").alias("centre"),
-        _by_hour("var_pop(profile[{}])").alias("variances"),
-    ]
 
     centres = np.zeros((1, _HOURS))
     while True:
         assigned = _assign(profiles, centres)
-        clusters = sorted(assigned.groupBy("cluster").agg(*summary).collect())
-        moved = _next_centres(clusters, k) if clusters else centres
+        clusters = _summarize(assigned)
+        moved = _next_centres(clusters, k) if clusters.names else centres
         if moved.shape == centres.shape and np.abs(moved - centres).max() < _SETTLED:
             break
         centres = moved
 
-    names = F.lit([cluster.name for cluster in clusters]).cast("array<bigint>")
+    names = F.lit(clusters.names).cast("array<bigint>")
     return assigned.select("camera_id", "n_records", names[F.col("cluster")].alias("cluster_id"), "distance")
 
 
-def _by_hour(template: str) -> Column:
-    """An array of the expression for each hour of the day."""
-    return F.expr(f"array({', '.join(map(template.format, range(_HOURS)))})")
-
-
 def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the index of the nearest centre as ``cluster``, and the ``distance`` to it."""
     listed = ", ".join(f"array({', '.join(f'{share!r}D' for share in centre)})" for centre in centres.tolist())
@@ -57,12 +58,28 @@ def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     return profiles.selectExpr("*", f"inline(array(array_min({options})))")
 
 
-def _next_centres(clusters: list[Row], k: int) -> np.ndarray:
+def _summarize(assigned: DataFrame) -> _Clusters:
+    totals = ["min(camera_id) AS name", "count(*) AS size", "avg(share) AS mean", "var_pop(share) AS var"]
+    rows = sorted(
+        assigned.selectExpr("cluster", "camera_id", "posexplode(profile) AS (hour, share)")
+        .groupBy("cluster", "hour")
+        .agg(*map(F.expr, totals))
+        .collect()
+    )
+    return _Clusters(
+        names=[row.name for row in rows[::_HOURS]],
+        sizes=np.array([row.size for row in rows[::_HOURS]]),
+        means=np.reshape([row.mean for row in rows], (-1, _HOURS)),
+        variances=np.reshape([row.var for row in rows], (-1, _HOURS)),
+    )
+
+
+def _next_centres(clusters: _Clusters, k: int) -> np.ndarray:
     """The clusters' means. If they are too few, the widest becomes two, set apart in its most varied hour."""
-    centres = np.array([cluster.centre for cluster in clusters])
-    widest = np.argmax([cluster.size * sum(cluster.variances) for cluster in clusters])
-    deviations = np.sqrt(clusters[widest].variances)
-    if len(clusters) >= k or deviations.max() < _SETTLED:
-        return centres
+    means = clusters.means
+    widest = np.argmax(clusters.sizes * clusters.variances.sum(axis=1))
+    deviations = np.sqrt(clusters.variances[widest])
+    if len(means) >= k or deviations.max() < _SETTLED:
+        return means
     nudge = np.eye(_HOURS)[deviations.argmax()] * deviations.max() / 1000
-    return np.vstack([np.delete(centres, widest, axis=0), centres[widest] - nudge, centres[widest] + nudge])
+    return np.vstack([np.delete(means, widest, axis=0), means[widest] - nudge, means[widest] + nudge])

@@ -46,7 +46,7 @@ def component_roots(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each ``node`` the smallest node of its component as ``root``; roots get no row.
 
     ``edges`` joins ``high`` to a smaller ``low`` within ``keys``. Each pass hangs every node under
-    its smallest neighbour and contracts the trees, which at least halves a component in two passes.
+    its smallest neighbour and collapses the trees, which at least halves a component in two passes.
     """
 
     def renamed(rows: DataFrame, column: str, trees: DataFrame) -> DataFrame:
