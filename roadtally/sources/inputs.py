@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from roadtally.sources.schemas import SCHEMAS
-from roadtally.sources.tables import is_output, read_output
+from roadtally.sources.tables import is_output, is_revised, read_output
 
 
 def read_input(spark: SparkSession, name: str, path: str) -> DataFrame:
@@ -34,6 +34,8 @@ def stream_input(spark: SparkSession, name: str, path: str, files_per_batch: int
 
     Without ``files_per_batch`` a micro-batch takes all files that are waiting.
     """
+    if is_revised(spark, path):
+        raise ValueError(f"{path} revises its rows, so a stream of its files would count outdated ones")
     reader = file_stream(spark, SCHEMAS[name], files_per_batch)
     return reader.option("recursiveFileLookup", True).parquet(_as_pattern(path))
 

@@ -229,17 +229,28 @@ def is_output(spark: SparkSession, path: str) -> bool:
     return any(_folder_numbers(spark, path, label) for label in ("batch", "edition"))
 
 
+def is_revised(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a table in which newer files can replace or withdraw the rows of older ones."""
+    return bool(_folder_numbers(spark, path, "edition")) or _keyed_table_at(spark, path) is not None
+
+
 def read_output(spark: SparkSession, path: str) -> DataFrame:
     """The current content of any Parquet table that a job keeps, also while the job is running."""
     if editions := _folder_numbers(spark, path, "edition"):
         return spark.read.parquet(f"{path}/edition={editions[-1]}")
-    batches = _folder_numbers(spark, path, "batch")
-    if not batches:
-        return spark.read.parquet(path)
-    sample = spark.read.parquet(f"{path}/batch={batches[-1]}")
-    if "deleted" in sample.columns:
-        return KeyedTable(spark, path, **sample.schema["deleted"].metadata).read()
-    return spark.read.parquet(path).drop("batch")
+    keyed = _keyed_table_at(spark, path)
+    return keyed.read() if keyed else spark.read.parquet(path).drop("batch")
+
+
+def _keyed_table_at(spark: SparkSession, path: str) -> KeyedTable | None:
+    for batch in _folder_numbers(spark, path, "batch")[-1:]:
+        files, folder = hadoop_location(spark, f"{path}/batch={batch}")
+        # An empty first batch of a partitioned table has no file to look into.
+        if files.getContentSummary(folder).getLength():
+            fields = spark.read.parquet(f"{path}/batch={batch}").schema
+            if "deleted" in fields.names:
+                return KeyedTable(spark, path, **fields["deleted"].metadata)
+    return None
 
 
 def _folder_numbers(spark: SparkSession, path: str, label: str) -> list[int]:

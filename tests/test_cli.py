@@ -8,6 +8,7 @@ import pytest
 from roadtally.cli import main
 from roadtally.sources.database import embedded_database
 from roadtally.sources.inputs import table_path
+from roadtally.sources.tables import read_output
 from tests import by_hand
 from tests.awkward import road
 from tests.helpers import assert_same_rows, at, raw_video
@@ -116,6 +117,18 @@ def test_a_report_command_equals_the_query_of_its_name(spark, tmp_path, report):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/command"), spark.read.parquet(f"{tmp_path}/query"))
 
 
+def test_a_stream_follows_a_growing_table_but_refuses_one_that_is_revised(spark, tmp_path):
+    queue = table_path(SMALLEST, "record_queue")
+    main(["stream-records", queue, f"{tmp_path}/facts"])
+    main(["stream-report", f"{tmp_path}/facts/records", f"{tmp_path}/live"])
+    counted = read_output(spark, f"{tmp_path}/live/report").groupBy().sum("total_count")
+    assert_same_rows(counted, [(read_output(spark, f"{tmp_path}/facts/records").count(),)])
+
+    main(["merge-corrections", queue, f"{tmp_path}/corrected"])
+    with pytest.raises(ValueError, match="revises its rows"):
+        main(["stream-report", f"{tmp_path}/corrected/records", f"{tmp_path}/other"])
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["queries"])
     assert "How many vehicles went in each direction." in capsys.readouterr().out
