@@ -9,12 +9,12 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from roadtally.cluster import broadcast_if_small, materialize_observed
 
 BUCKET_BYTES = 32 << 20
 _COPIES_PER_ROW = 4096
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -27,7 +27,9 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, bucket_by
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
-    records = _as_records(rows.drop("shard", "slot"))
+    rows = rows.drop("shard", "slot")
+    fields = [f"field_{i}" for i in range(len(rows.columns))]
+    records = _measured(rows.toDF(*fields))
     census, total = materialize_observed(
         records.groupBy("identity").agg(F.count("*").alias("copies"), F.sum("n_bytes").alias("n_bytes")),
         n_rows=F.zeroifnull(F.sum("copies")),
@@ -38,20 +40,20 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, bucket_by
     bucket = F.pmod(F.xxhash64(F.lit(seed), "identity", "copy"), F.lit(n_buckets)).cast("int").alias("bucket")
 
     plans = _bucket_plans(_each_copy(census).groupBy(bucket).agg(F.count("*").alias("n")), n_buckets, seed)
-    scattered = _numbered_copies(records, census.where("copies > 1") if total["n_repeated"] else None)
+    scattered = _numbered_copies(records, fields, census.where("copies > 1") if total["n_repeated"] else None)
     in_bucket = Window.partitionBy("bucket").orderBy("identity", "copy")
     placed = (
         scattered.withColumn("bucket", bucket)
         .repartitionById(n_buckets, "bucket")
         .withColumn("card", F.row_number().over(in_bucket) - 1)
         .join(plans.hint("shuffle_hash"), "bucket")
-        .selectExpr("record", "first_position + places[card] AS position")
+        .selectExpr(*fields, "first_position + places[card] AS position")
         .sortWithinPartitions("position")
     )
     n_rows = max(total["n_rows"], 1)
-    return placed.withColumn("shard", F.expr(f"int(position * {n_shards} div {n_rows})")).selectExpr(
-        "record.*", "shard", f"position - (shard * {n_rows}L + {n_shards - 1}) div {n_shards} AS slot"
-    )
+    shard = f"int(position * {n_shards} div {n_rows})"
+    slot = f"position - ({shard} * {n_rows}L + {n_shards - 1}) div {n_shards}"
+    return placed.selectExpr(*fields, shard, slot).toDF(*rows.columns, "shard", "slot")
 
 
 def write_shards(
@@ -104,34 +106,32 @@ def _bucket_plans(counts: DataFrame, n_buckets: int, seed: int) -> DataFrame:
     return fisher_yates_places(decks).select("bucket", "first_position", "places")
 
 
-def _as_records(rows: DataFrame) -> DataFrame:
-    """Each row as one ``record``, with its size in memory and a 128-bit ``identity`` of its values."""
-    record = F.col("record")
-    values = [
-        record[field.name] if isinstance(field.dataType, BinaryType) else record[field.name].cast("string")
-        for field in rows.schema
-    ]
-    # As text, nested values can look alike and times can lose their zone; as JSON they do not.
-    exact = [
-        F.to_json(F.struct(record[name]), {"ignoreNullFields": "false"})
-        for name, kind in rows.dtypes
-        if "<" in kind or kind == "timestamp"
-    ]
-    marked = [*values, *exact, *(value.isNull() for value in values)]
+def _measured(records: DataFrame) -> DataFrame:
+    """Add each record's size in memory as ``n_bytes``, and a 128-bit ``identity`` of its values."""
+
+    def as_bytes(name: str, kind: str) -> Column:
+        if kind in ("string", "binary"):
+            return F.col(name)
+        if "<" in kind:
+            return F.to_json(name, {"ignoreNullFields": "false", **_EXACT_TIMES})
+        return (F.unix_micros(name) if kind == "timestamp" else F.col(name)).cast("string")
+
+    values = [as_bytes(name, kind) for name, kind in records.dtypes]
+    marked = [*values, *(value.isNull() for value in values)]
     identity = F.struct(F.xxhash64(F.lit(1), *marked).alias("high"), F.xxhash64(F.lit(2), *marked).alias("low"))
     n_bytes = sum((F.zeroifnull(F.octet_length(value)) + 16 for value in values), F.lit(128).cast("bigint"))
-    return rows.select(F.struct("*").alias("record")).withColumns({"identity": identity, "n_bytes": n_bytes})
+    return records.withColumns({"identity": identity, "n_bytes": n_bytes})
 
 
-def _numbered_copies(records: DataFrame, repeated: DataFrame | None) -> DataFrame:
+def _numbered_copies(records: DataFrame, fields: list[str], repeated: DataFrame | None) -> DataFrame:
     """Number equal records as ``copy`` 0, 1 and so on, by keeping one and making the others anew."""
     first_copy = F.lit(0).cast("bigint").alias("copy")
     if repeated is None:
-        return records.select("identity", "record", first_copy)
+        return records.select("identity", *fields, first_copy)
     counted = records.join(broadcast_if_small(repeated.select("identity", "copies")), "identity", "left")
-    originals = counted.where("copies > 1").groupBy("identity", "copies").agg(F.first("record").alias("record"))
-    single = counted.where("copies IS NULL").select("identity", "record", first_copy)
-    return single.unionByName(_each_copy(originals).select("identity", "record", "copy"))
+    originals = counted.where("copies > 1").dropDuplicates(["identity"])
+    single = counted.where("copies IS NULL").select("identity", *fields, first_copy)
+    return single.unionByName(_each_copy(originals).select(single.columns))
 
 
 def _each_copy(counted: DataFrame) -> DataFrame:

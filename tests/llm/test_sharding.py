@@ -62,11 +62,11 @@ def test_equal_rows_are_scattered_like_any_others(spark):
 
 def test_odd_rows_and_columns_survive(spark):
     odd = [(1, None), (1, ""), (None, "x"), (None, None), (2, "twice"), (2, "twice"), (3, "long " * 200_000)]
-    docs = with_clashing_columns(documents(spark, odd), "shard", "bucket", "record", "position")
+    docs = with_clashing_columns(documents(spark, odd), "shard", "bucket", "field_0", "position")
     result = shuffle_into_shards(docs.withColumn("tags", F.create_map(F.lit("a"), "doc_id")), 24)
     assert_same_rows(result.select("doc_id", "text"), odd)
     assert_evenly_dealt(result.collect(), 24)
-    assert_passed_through(result, "bucket", "record", "position")
+    assert_passed_through(result, "bucket", "field_0", "position")
 
 
 def test_an_empty_table_gives_no_shards(spark, output):
@@ -84,5 +84,5 @@ def test_files_in_order_of_name_hold_the_slots_in_order(spark, output):
 def test_texts_are_shuffled_once_and_without_python(spark, corpus_dir):
     shuffled = shuffle_into_shards(load(spark, corpus_dir, "documents"), 24)
     exchanges = [step for step in plan_of(shuffled).split("\n\n") if ") Exchange" in step]
-    assert sum("record#" in step or "text#" in step for step in exchanges) == 1
+    assert sum("field_1#" in step or "text#" in step for step in exchanges) == 1
     assert_no_python(shuffled)
