@@ -26,11 +26,6 @@ def strings(texts: pa.Array) -> list[str]:
     return [raw.decode(errors="replace") if raw else "" for raw in texts.cast(pa.large_binary()).to_pylist()]
 
 
-def lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-    """List ``i`` holds ``values[bounds[i]:bounds[i + 1]]``."""
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
-
-
 def from_texts(text: Column | str, compute: Callable[[list[str]], list], result_type: str) -> Column:
     """The column that ``compute`` makes, one value per text. Only the texts travel to Python."""
     spark_type = DataType.fromDDL(result_type)

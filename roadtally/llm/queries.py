@@ -1,10 +1,12 @@
 """Each operator over its whole table, with production parameters. ``sf_dir`` holds the tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.cluster import spread, work_folder
-from roadtally.llm import bpe, decontamination, search, sharding
+from roadtally.llm import bpe, decontamination, jaccard_join, licenses, pii, search, secrets, sharding, toxicity
+from roadtally.llm.main_text import extract_main_text
+from roadtally.llm.spans import listing, of_kinds
 from roadtally.llm.tables import load
 
 N_SHARDS = 24
@@ -12,6 +14,22 @@ QUERY_STRIDE = 20
 N_NEIGHBOURS = 20
 
 
+def _span_report(scanned: DataFrame, base_kinds: list[str]) -> DataFrame:
+    """Counts and a digest of the spans that fixed patterns found, and a listing of all spans."""
+    spans = F.col("spans")
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(spans, [kind])).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listing(of_kinds(spans, base_kinds)), 256).alias("base_sha256"),
+        listing(spans).alias("spans"),
+    )
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The direct identifiers in each document, and the words that disclose one."""
+    return _span_report(pii.sanitize(load(spark, sf_dir, "documents")), pii.IDENTIFIER_KINDS)
+
+
 def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shuffle the documents into 24 shards of files, and list the size, checksum and place of what was written."""
     written = sharding.write_shards(load(spark, sf_dir, "documents"), work_folder(spark, "shards"), N_SHARDS)
@@ -33,6 +51,17 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bpe.with_digests(encoded, tokenizer).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences whose wording each document holds."""
+    return licenses.scan_licenses(load(spark, sf_dir, "documents")).select("doc_id", "license", "dice", "licenses")
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The secrets in each document, by pattern and by the tagger."""
+    docs = load(spark, sf_dir, "documents")
+    return _span_report(secrets.scan_secrets(spread(docs), secrets.fit_secret_tagger(docs)), secrets.PATTERN_KINDS)
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The benchmark items that each document contains."""
     marked = decontamination.find_contamination(load(spark, sf_dir, "documents"), load(spark, sf_dir, "benchmark"))
@@ -74,3 +103,51 @@ scored AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scored QUALIFY rank <= 20
 """
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = extract_main_text(spread(load(spark, sf_dir, "pages")))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies and its number of links, at a Jaccard similarity of 0.8."""
+    return jaccard_join.jaccard_components(load(spark, sf_dir, "documents"))
+
+
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    FROM split WHERE len(words) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT other, origin FROM reached JOIN links USING (doc_id))
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = r.doc_id) AS n_shingles, min(origin) AS component_id,
+    (SELECT count(*) FROM links l WHERE l.doc_id = r.doc_id) AS n_links
+FROM reached r GROUP BY doc_id
+"""
+
+
+def _is_held_out() -> Column:
+    """A quarter of the documents, whose labels are kept for measuring the model."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
+    """The model learnt from the labels that are not held out."""
+    return toxicity.fit_toxicity(load(spark, sf_dir, "documents"), load(spark, sf_dir, "labels").where(~_is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and the passages that make it so."""
+    scored = toxicity.score_toxicity(spread(load(spark, sf_dir, "documents")), toxicity_model(spark, sf_dir))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted", "passages")

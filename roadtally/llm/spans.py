@@ -4,11 +4,13 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Kind, start and end. Offsets count code points from 0, and the end is exclusive.
 Span = tuple[str, int, int]
+SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,12 @@ def match_rules(text: str, rules: Sequence[Rule]) -> list[Span]:
     return sorted(spans, key=lambda span: span[1])
 
 
+def outside(spans: list[Span], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of the ranges lie within none of the spans, which are in order of start."""
+    reach = np.maximum.accumulate([0, *(end for _, _, end in spans)])
+    return reach[np.searchsorted([start for _, start, _ in spans], starts, side="right")] < ends
+
+
 def replace_spans(text: str, edits: Iterable[tuple[int, int, str]]) -> str:
     """Apply ``(start, end, replacement)`` edits. Overlapping ones merge and take the first one's replacement."""
     pieces, done = [], 0

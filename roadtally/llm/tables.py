@@ -1,5 +1,7 @@
 """The tables of a corpus, and joining findings back to the documents that they came from."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+DOC_KEY = "struct<id: bigint, text: bigint>"
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus."""
@@ -38,3 +42,12 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     findings = broadcast_if_small(findings)
     replaced = [name for name in findings.columns if name != "doc_key"]
     return docs.drop(*replaced).join(findings, doc_key() == findings.doc_key, "left").drop(findings.doc_key)
+
+
+def through(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that filters or rewrites documents, and return exactly the columns that came in.
+
+    Meanwhile the columns beside ``doc_id`` and ``text`` go by other names, so that the step replaces none.
+    """
+    aliases = [name if name in ("doc_id", "text") else f"carried_{i}" for i, name in enumerate(docs.columns)]
+    return step(docs.toDF(*aliases)).select(aliases).toDF(*docs.columns)
