@@ -170,7 +170,7 @@ def _split(members: DataFrame, level: int, percent: int, core_percent: float, ta
     sample = (
         members.groupBy("region", "load", F.pmod(draw, F.lit(N_PIVOTS)).alias("place"))
         .agg(F.min_by(F.struct("node", "shingles"), draw).alias("drawn"))
-        .select("region", "place", "drawn.*", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"))
+        .select(F.col("region").alias("origin"), "place", "drawn.*", n_parts.alias("n_parts"))
     )
 
     def assign(part: pa.Table, drawn: pa.Table) -> pa.Table:
@@ -196,7 +196,8 @@ def _split(members: DataFrame, level: int, percent: int, core_percent: float, ta
     result = members.select(*_MEMBER, "region", "mask", "core", "parent_load").schema.toNullable()
     schema = to_arrow_schema(result)
     parts = members.withColumn("part", F.pmod(F.xxhash64(draw), n_parts)).groupBy("region", "part")
-    return parts.cogroup(materialize(sample).groupBy("region", "part")).applyInArrow(assign, result)
+    samples = sample.withColumn("copy", F.expr("explode(sequence(0, n_parts - 1))")).groupBy("origin", "copy")
+    return parts.cogroup(samples).applyInArrow(assign, result)
 
 
 def _tiles(clusters: DataFrame, task_load: int) -> DataFrame:
