@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from roadtally.cluster import broadcast_if_small, materialize, measured_join_side, spread
+from roadtally.cluster import materialize, measured_join_side, spread
 from roadtally.llm import jaccard_regions
 from roadtally.llm.batches import from_texts
 from roadtally.llm.jaccard_regions import MASK_BITS, MOST_KEPT, N_PIVOTS, Sets
@@ -119,11 +119,14 @@ def _distinct_sets(texts: DataFrame, rows: DataFrame, width: int) -> DataFrame:
     distinct = rows.groupBy("text_key").agg(
         F.min("doc_id").alias("node"), F.count("doc_id").alias("copies"), F.max("shared_id").alias("shares_node")
     )
-    firsts = broadcast_if_small(distinct.withColumn("id_key", F.xxhash64("node")))
+    firsts, seen = measured_join_side(
+        distinct.withColumn("id_key", F.xxhash64("node")), n_unsure=F.count_if(F.expr("shares_node OR node IS NULL"))
+    )
     chosen = texts.withColumn("id_key", F.xxhash64("doc_id")).join(firsts, ["text_key", "id_key"])
+    if seen["n_unsure"]:
+        chosen = chosen.dropDuplicates(["text_key"])
     shingles = from_texts("text", lambda own: shingle_sets(own, width), "array<bigint>")
-    once = chosen.dropDuplicates(["text_key"])
-    return materialize(once.select("text_key", "node", "copies", "shares_node", shingles.alias("shingles")))
+    return materialize(chosen.select("text_key", "node", "copies", "shares_node", shingles.alias("shingles")))
 
 
 def _join_regions(regions: DataFrame, percent: int, count_links: bool, task_load: int) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadtally.cluster import broadcast_if_small
 from roadtally.llm.batches import flat_map_texts
 from roadtally.llm.words import Words
 from roadtally.operators.graphs import component_roots
@@ -78,6 +79,6 @@ def with_neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
         .distinct()
     )
     roots = component_roots(ties, []).selectExpr("node", "root AS neighbourhood")
-    members = roots.union(roots.select("neighbourhood", "neighbourhood").distinct())
+    members = broadcast_if_small(roots.union(roots.select("neighbourhood", "neighbourhood").distinct()))
     placed = sets.join(members, "node", "left").where("neighbourhood IS NOT NULL OR shares_node")
     return placed.withColumn("neighbourhood", F.coalesce("neighbourhood", "node"))
