@@ -1,12 +1,10 @@
-import os
-
 import pytest
 from pyspark.sql import SparkSession
 
 from roadtally.cluster import TUNING
 from roadtally.sources.database import embedded_database
 from tests import awkward
-from tests.helpers import write_table
+from tests.helpers import sample_dir, write_table
 
 
 @pytest.fixture(scope="session")
@@ -31,7 +29,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Whole data sets: the sample tables, tables full of edge cases, and tables without rows."""
-    folders = {"sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")}
+    folders = {"sample": sample_dir("sf0.01")}
     for label in ("awkward", "empty"):
         folders[label] = str(tmp_path_factory.mktemp(label))
         for name, rows in awkward.tables().items():

@@ -37,6 +37,13 @@ _ARROW_TYPES = {
 }
 
 
+def sample_dir(scale: str) -> str:
+    """One of the sample data sets, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def at(seconds: float = 0, **more: float) -> dt.datetime:
     """A time counted from Monday, 4 March 2024."""
     return MONDAY + dt.timedelta(seconds=seconds, **more)
