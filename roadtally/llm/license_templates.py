@@ -64,8 +64,8 @@ language governing permissions and limitations under the License."""
 _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
-_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {name} as
-published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {name}
+as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
 version.
 
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied

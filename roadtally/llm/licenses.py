@@ -50,7 +50,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, pe
         .join(broadcast_if_small(_fitting_sizes(known, percent)), "size")
         .join(known, "template")
         .where(200 * shared >= percent * total)
-        .select("doc_key", "bigrams", F.struct((-2 * shared / total).alias("rank"), "template", "license").alias("match"))
+        .withColumn("match", F.struct((-2 * shared / total).alias("rank"), "template", "license"))
     )
     ranked = (
         matches.groupBy("doc_key", F.xxhash64("bigrams"))
@@ -58,9 +58,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, pe
         .groupBy("doc_key")
         .agg(F.sort_array(F.collect_set("match")).alias("ranked"))
     )
-    findings = ranked.selectExpr(
-        "doc_key", "ranked[0].license AS license", "-ranked[0].rank AS dice", "array_distinct(ranked.license) AS licenses"
-    )
+    best = ["ranked[0].license AS license", "-ranked[0].rank AS dice"]
+    findings = ranked.selectExpr("doc_key", *best, "array_distinct(ranked.license) AS licenses")
     return attach(docs, findings).withColumn("licenses", F.coalesce("licenses", F.array()))
 
 

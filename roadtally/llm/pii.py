@@ -123,7 +123,8 @@ class _Taxonomy:
         lines = unsafe.sparkSession.createDataFrame(self._rows, "term bigint, depth int, ancestor bigint, label string")
         safe = lines.join(unsafe.selectExpr("term AS ancestor"), "ancestor", "left_anti")
         nearest = safe.groupBy("term").agg(F.min_by("label", "depth").alias("label"))
-        return unsafe.join(nearest, "term", "left").select("term", F.coalesce("label", F.lit(REMOVED)).alias("replacement"))
+        replacement = F.coalesce("label", F.lit(REMOVED)).alias("replacement")
+        return unsafe.join(nearest, "term", "left").select("term", replacement)
 
 
 def _mentions(texts: DataFrame, policy: Policy, taxonomy: _Taxonomy) -> DataFrame:
@@ -230,7 +231,8 @@ def _rewritten() -> Column:
 
     def rewrite(texts: pa.Array, spans: pa.Array) -> pa.Array:
         edits = ([(s["start"], s["end"], s["replacement"]) for s in own or ()] for own in spans.to_pylist())
-        return pa.array([replace_spans(text, own) if own else None for text, own in zip(strings(texts), edits)], pa.string())
+        rewritten = [replace_spans(text, own) if own else None for text, own in zip(strings(texts), edits)]
+        return pa.array(rewritten, pa.string())
 
     affected = F.when(F.col("spans").isNotNull(), F.col("text"))
     return F.coalesce(F.arrow_udf(rewrite, "string")(affected, "spans"), "text")

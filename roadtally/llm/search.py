@@ -112,7 +112,8 @@ def _search_shards(
         side.withColumn("cell", cell).repartitionById(len(shards) * len(blocks), "cell").groupBy("cell")
         for side in (searched, asking)
     )
-    return left.cogroup(right).applyInArrow(search_shard, "query_id bigint, variant bigint, vec_id bigint, score bigint")
+    found = "query_id bigint, variant bigint, vec_id bigint, score bigint"
+    return left.cogroup(right).applyInArrow(search_shard, found)
 
 
 def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:

@@ -11,7 +11,7 @@ _SECRET_NAMES = (
     "credential db_password secret_key"
 ).split()
 _PLAIN_NAMES = "name user host path mode title file_name encoding version class timeout label sort_key id".split()
-_SETTINGS = ('{name} = "{}"', "{name}={}", "{name}: {}", '"{name}": "{}",', "{name} = '{}'", "--{name}={}", "{name} = {}")
+_SETTINGS = ('{name} = "{}"', "{name}={}", "{name}: {}", '"{name}": "{}",', "{name} = '{}'", "{name} = {}")
 _NAME_PARTS = "get set user name buffer reader factory index item http request value list default handler".split()
 
 
@@ -23,7 +23,8 @@ def credential(draw: random.Random) -> tuple[str, str, str]:
 
     setting = _setting(draw, _SECRET_NAMES)
     if draw.random() < 0.3:
-        password = chars(draw.choice([_BASE62, string.ascii_lowercase + string.digits]), 7, 14) + chars(string.digits, 1)
+        alphabet = draw.choice([_BASE62, string.ascii_lowercase + string.digits])
+        password = chars(alphabet, 7, 14) + chars(string.digits, 1)
         before, after = draw.choice([setting] * 5 + [(f"https://{draw.choice(_NAME_PARTS)}:", "@example.com/")])
         return before, password, after
     keys = (

@@ -1,8 +1,8 @@
-import os
-
 import pytest
 
+from tests.helpers import sample_dir
+
 
 @pytest.fixture(scope="session")
 def corpus_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,11 @@ def prose(seed: int, n_words: int) -> str:
     return " ".join("".join(draw.choices(SYLLABLES, k=draw.randint(1, 3))) for _ in range(n_words))
 
 
+def texts_of(*pieces: str) -> st.SearchStrategy[str]:
+    """Any text that is strung together from the pieces."""
+    return st.lists(st.sampled_from(pieces)).map("".join)
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     ids, texts = list(zip(*rows)) or [(), ()]
     return spark.createDataFrame(pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())}))

@@ -7,12 +7,11 @@ from pathlib import Path
 import pytest
 import tiktoken
 from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from roadtally.llm import bpe, queries
 from roadtally.llm.tables import load
 from tests.helpers import plan_of
-from tests.llm.corpus import assert_passed_through, by_id, documents, prose, with_clashing_columns
+from tests.llm.corpus import assert_passed_through, by_id, documents, prose, texts_of, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +35,7 @@ def packed(ids: list[int]) -> bytes:
 
 
 @settings(max_examples=2000, deadline=None)
-@given(st.lists(st.sampled_from([*" \n\t\r\x1c\x85\xa0　'slé中。の1.,😀", "  ", "\n\n", "'ll", "the"])).map("".join))
+@given(texts_of(*" \n\t\r\x1c\x85\xa0　'slé中。の1.,😀", "  ", "\n\n", "'ll", "the"))
 def test_cutting_at_safe_places_changes_no_token(plain, cutting_everywhere, text):
     assert cutting_everywhere.encode(text) == packed(plain.encode_ordinary(text))
 
@@ -52,7 +51,8 @@ def test_query_equals_the_library_on_whole_texts(spark, corpus_dir, plain):
 
 
 def test_odd_and_very_long_texts_come_back_unchanged(spark):
-    texts = [None, "", "<|endoftext|>", "\x00😀", prose(1, 100_000), " " * 2_000_000 + "x", "a" * 200_000, "twice", "twice"]
+    long = [prose(1, 100_000), " " * 2_000_000 + "x", "a" * 200_000]
+    texts = [None, "", "<|endoftext|>", "\x00😀", *long, "twice", "twice"]
     tokenizer = bpe.Tokenizer(spark)
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]), "token_ids", "decoded")
     encoded = bpe.encode_documents(docs, tokenizer)

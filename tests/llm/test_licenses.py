@@ -20,7 +20,8 @@ KNOWN = [(template.license, bigrams(template.text)) for template in TEMPLATES]
 
 def best_match(*passages: str) -> tuple:
     """Every passage against every template, without pruning."""
-    dice = [(name, 2 * len(own & known) / (len(own) + len(known))) for own in map(bigrams, passages) for name, known in KNOWN]
+    sets = map(bigrams, passages)
+    dice = [(name, 2 * len(own & known) / (len(own) + len(known))) for own in sets for name, known in KNOWN]
     return max((match for match in dice if match[1] >= 0.8), key=lambda match: match[1], default=(None, None))
 
 

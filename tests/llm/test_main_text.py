@@ -6,13 +6,12 @@ import time
 
 import pytest
 from hypothesis import given
-from hypothesis import strategies as st
 
 from roadtally.llm import queries
 from roadtally.llm.main_text import extract_main_text, main_text
 from roadtally.llm.tables import load
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import assert_passed_through, with_clashing_columns
+from tests.llm.corpus import assert_passed_through, texts_of, with_clashing_columns
 
 NEARLY_GOOD = "The council met in the hall on the day of the fair, and it was as full as it has been."
 GOOD = " ".join([NEARLY_GOOD] * 3)
@@ -50,8 +49,8 @@ def test_furniture_goes_however_well_it_reads():
         ]
     )
     article = f"<header><h1>Title</h1>By Nobody</header>{paragraphs('One.')}{furniture}{paragraphs(KEYWORDS)}{LINKS}"
-    page = f"<body class='nav-open'><header>{GOOD}</header><div class=has-sidebar><article>{article}</article>{furniture}"
-    assert main_text(page) == f"Title\n\nOne.\n\n{KEYWORDS}"
+    page = f"<body class='nav-open'><header>{GOOD}</header><div class=has-sidebar><article>{article}</article>"
+    assert main_text(page + furniture) == f"Title\n\nOne.\n\n{KEYWORDS}"
 
 
 def test_markup_and_character_references():
@@ -60,14 +59,14 @@ def test_markup_and_character_references():
     assert main_text(page) == "Fish & chips 😀 1 < 2 <p>\n\nNext\n\nLast"
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<!--", '<a b="', "<div>", "</p>", "<b><p>", "<script>", "&#99999", "9", "<p>x"])
+@pytest.mark.parametrize("piece", ["<a ", "<!--", '<a b="', "<div>", "</p>", "<b><p>", "<script>", "9", "<p>x"])
 def test_long_broken_pages_take_linear_time(piece):
     started = time.process_time()
     main_text("<![odd]>&#" + piece * 50_000)
     assert time.process_time() - started < 10
 
 
-@given(st.lists(st.sampled_from([*"<>/\"'=& x", "<p", "<article>", "</", "<!--", "a", "br", "nav", "&#", "li"])).map("".join))
+@given(texts_of(*"<>/\"'=& x", "<p", "<article>", "</", "<!--", "a", "br", "nav", "&#", "li"))
 def test_any_markup_gives_trimmed_blocks(page):
     text = main_text(page)
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))

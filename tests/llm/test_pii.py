@@ -4,14 +4,13 @@ import hashlib
 import re
 
 from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from roadtally.llm import queries
 from roadtally.llm.pii import IDENTIFIERS, Policy, sanitize
 from roadtally.llm.spans import match_rules
 from roadtally.llm.tables import load
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import assert_passed_through, by_id, documents, prose, with_clashing_columns
+from tests.llm.corpus import assert_passed_through, by_id, documents, prose, texts_of, with_clashing_columns
 
 
 def plainly(text: str) -> list[tuple]:
@@ -34,7 +33,7 @@ def plainly(text: str) -> list[tuple]:
 
 
 @settings(max_examples=1000)
-@given(st.lists(st.sampled_from([*"a_@.+- (é😀017", "b.c", "255.", "256.", "1.2.", "0000", "4242 4242"])).map("".join))
+@given(texts_of(*"a_@.+- (é😀017", "b.c", "255.", "256.", "1.2.", "0000", "4242 4242"))
 def test_identifiers_equal_their_plain_patterns(text):
     assert match_rules(text, IDENTIFIERS) == plainly(text)
 

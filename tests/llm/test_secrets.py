@@ -8,14 +8,13 @@ import re
 import numpy as np
 import pytest
 from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from roadtally.llm import crf, queries
 from roadtally.llm.secret_examples import credential, look_alike
 from roadtally.llm.secrets import MASK, PATTERNS, TAGGED, fit_secret_tagger, scan_secrets
 from roadtally.llm.spans import match_rules
 from roadtally.llm.tables import load
-from tests.llm.corpus import assert_passed_through, by_id, documents, prose, with_clashing_columns
+from tests.llm.corpus import assert_passed_through, by_id, documents, prose, texts_of, with_clashing_columns
 
 
 def plainly(text: str) -> list[tuple]:
@@ -37,7 +36,7 @@ def tagger(spark):
 
 
 @settings(max_examples=500)
-@given(st.lists(st.sampled_from([*"=: '\"g😀", "Token", "api_key", "ſecret", "AKIA", "ABCDEF1", "abc12345"])).map("".join))
+@given(texts_of(*"=: '\"g😀", "Token", "api_key", "ſecret", "AKIA", "ABCDEF1", "abc12345"))
 def test_patterns_equal_their_plain_forms(text):
     assert match_rules(text, PATTERNS) == plainly(text)
 

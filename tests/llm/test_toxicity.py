@@ -45,7 +45,8 @@ def test_the_scan_finds_all_maximal_segments(scores):
 
 
 def test_held_out_documents_are_judged_well(spark, corpus_dir):
-    judged = queries.toxicity_scores(spark, corpus_dir).join(load(spark, corpus_dir, "labels"), "doc_id", "left").collect()
+    labels = load(spark, corpus_dir, "labels")
+    judged = queries.toxicity_scores(spark, corpus_dir).join(labels, "doc_id", "left").collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in judged)
     pairs = [(row.predicted, row.toxic) for row in judged if row.held_out and row.toxic is not None]
     assert 2 * pairs.count((1, 1)) / sum(map(sum, pairs)) > 0.85
