@@ -1,7 +1,5 @@
 """Geometry and labels of detector boxes."""
 
-from fractions import Fraction
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,19 +19,3 @@ def vehicle_type(class_id: Column, settings: Settings = DEFAULTS) -> Column:
         .when(class_id == settings.truck_class, "truck")
         .otherwise("unknown")
     )
-
-
-def overlap_exceeds(one: Column, other: Column, share: float) -> Column:
-    """Whether two box structs intersect in strictly more than ``share`` of their union.
-
-    The test is cross-multiplied, so a pair exactly at the threshold is never misjudged. Whole
-    numbers are held as doubles, which is exact for any real picture and cannot overflow.
-    """
-
-    def common(start: str, size: str) -> Column:
-        end = F.least(one[start].cast("double") + one[size], other[start].cast("double") + other[size])
-        return F.greatest(end - F.greatest(one[start], other[start]), F.lit(0.0))
-
-    part, whole = Fraction(str(share)).as_integer_ratio()
-    areas = one["w"].cast("double") * one["h"] + other["w"].cast("double") * other["h"]
-    return common("x", "w") * common("y", "h") * (whole + part) > areas * part

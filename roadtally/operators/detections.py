@@ -1,9 +1,13 @@
 """Cleaning and labelling the detector's boxes."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions.boxes import centre_columns, overlap_exceeds, vehicle_type
+from roadtally.functions.boxes import centre_columns, vehicle_type
+from roadtally.operators.overlaps import without_overlaps
 from roadtally.settings import DEFAULTS, Settings
 
 DETECTION_KEY = ["segment_id", "frame_no", "det_idx"]
@@ -31,17 +35,21 @@ def suppress_overlaps(candidates: DataFrame, settings: Settings = DEFAULTS) -> D
     rest = [name for name in candidates.columns if name not in (*group, "det_idx")]
     ranked = F.struct((-F.col("score")).alias("rank"), "det_idx", *rest)
 
-    def visit(kept: Column, box: Column) -> Column:
-        covered = F.exists(kept, lambda other: overlap_exceeds(box, other, settings.max_overlap))
-        return F.when(covered, kept).otherwise(F.concat(kept, F.array(box)))
+    def suppress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.set_column(len(group), "boxes", without_overlaps(batch["boxes"], settings.max_overlap))
 
-    return (
+    grouped = (
         candidates.where(F.col("score") >= settings.min_score)
         .groupBy(group)
         .agg(F.sort_array(F.collect_set(ranked)).alias("boxes"))
-        .select(*group, F.inline(F.aggregate("boxes", F.slice("boxes", 1, 0), visit)))
-        .select(candidates.columns)
     )
+    return grouped.mapInArrow(suppress, grouped.schema).select(*group, F.inline("boxes")).select(candidates.columns)
+
+
+def trimmed_classes(classes: DataFrame) -> DataFrame:
+    """The class list without the white space around its names."""
+    return classes.withColumn("class_name", F.btrim("class_name", F.lit(_ASCII_WHITE_SPACE)))
 
 
 def class_totals(detections: DataFrame, classes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -50,11 +58,11 @@ def class_totals(detections: DataFrame, classes: DataFrame, settings: Settings =
         confident(detections, "camera_id", "class_id", "score", settings=settings)
         .groupBy("camera_id", "class_id")
         .agg(F.count("*").alias("n_detections"), F.avg("score").alias("mean_score"))
-        .join(classes, "class_id", "left")
+        .join(trimmed_classes(classes), "class_id", "left")
         .select(
             "camera_id",
             "class_id",
-            F.btrim("class_name", F.lit(_ASCII_WHITE_SPACE)).alias("class_name"),
+            "class_name",
             vehicle_type(F.col("class_id"), settings).alias("vehicle_type"),
             "n_detections",
             "mean_score",
