@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.cluster import materialize, spread
+from roadtally.cluster import materialize, measured_join_side, spread
 from roadtally.operators.detections import suppress_overlaps
 from roadtally.operators.ordering import running_sum, with_running
 from roadtally.settings import DEFAULTS, Settings
@@ -39,7 +39,10 @@ def number_frames(frames: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 
 def preprocess_frames(frames: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The usable frames, grey and blurred, with that value in all three channels."""
+    """The usable frames, grey and blurred, with that value in all three channels.
+
+    Frame numbers reach the pixels as a few runs per segment, so only frames that have copies are shuffled.
+    """
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,12 +50,25 @@ def preprocess_frames(frames: DataFrame, settings: Settings = DEFAULTS) -> DataF
             data = [picture.tobytes() for stack in blurred for picture in np.stack([stack] * 3, axis=-1)]
             yield batch.drop_columns("data").append_column("data", pa.array(data, pa.binary()))
 
-    numbered = (
-        frames.where(_USABLE)
-        .dropDuplicates(_FRAME_KEY)
-        .join(number_frames(frames, settings), _FRAME_KEY)
-        .select("segment_id", "frame_no", "height", "width", "data")
+    copies = frames.selectExpr(*_DESCRIBED).groupBy(*_FRAME_KEY, "n_bytes").agg(F.expr("count(*) > 1 AS repeated"))
+    chunk = F.expr(f"decode_idx div {settings.block_frames} AS chunk")
+    index, seen = measured_join_side(
+        _numbered(materialize(copies), settings)
+        .groupBy("segment_id", chunk, F.expr("bigint(frame_no) - decode_idx AS shift"))
+        .agg(F.max("decode_idx").alias("until"), F.expr("collect_list(if(repeated, decode_idx, NULL)) AS repeated"))
+        .groupBy("segment_id", "chunk")
+        .agg(
+            F.expr("collect_list(struct(until, shift)) AS runs"), F.expr("flatten(collect_list(repeated)) AS repeated")
+        ),
+        any_repeated=F.expr("any(size(repeated) > 0)"),
     )
+    frame_no = F.expr("int(decode_idx + array_min(filter(runs, run -> run.until >= decode_idx)).shift)")
+    placed = frames.where(_USABLE).select("*", chunk).join(index, ["segment_id", "chunk"])
+    placed = placed.withColumn("frame_no", frame_no).where("frame_no IS NOT NULL")
+    columns, is_repeated = ["segment_id", "frame_no", "height", "width", "data"], "array_contains(repeated, decode_idx)"
+    numbered = placed.where(f"NOT {is_repeated}").select(columns)
+    if seen["any_repeated"]:
+        numbered = numbered.union(placed.where(is_repeated).select(columns).dropDuplicates(columns[:2]))
     return numbered.mapInArrow(prepare, numbered.schema)
 
 

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from roadtally.operators.frames import preprocess_frames
 from roadtally.queries.catalog import QUERIES
-from tests.helpers import plan_of
+from tests.helpers import plan_of, table
 
 
 @pytest.fixture
@@ -21,9 +22,7 @@ def shuffled_columns(text: str) -> list[str]:
     return re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", text)
 
 
-@pytest.mark.parametrize(
-    "name", ["count_by_direction", "count_over_limit", "count_by_time_of_day", "vehicle_records", "box_nms"]
-)
+@pytest.mark.parametrize("name", ["count_by_direction", "count_over_limit", "count_by_time_of_day", "vehicle_records"])
 def test_reports_and_measuring_stay_in_the_jvm_and_join_on_keys(plan, name):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan(name))
 
@@ -35,6 +34,18 @@ def test_filters_and_columns_reach_the_scan(plan):
     assert "content" not in plan("media_scan")
 
 
+def test_overlap_removal_shuffles_once_and_takes_boxes_in_batches(plan):
+    assert len(shuffled_columns(plan("box_nms"))) == 1
+    assert not re.search("BatchEvalPython|Join", plan("box_nms"))
+
+
+def test_only_the_pixels_of_repeated_frames_are_shuffled(spark):
+    frames = [(1, i, 1, 1, 3, b"abc") for i in range(5)]
+    assert not shuffled_columns(plan_of(preprocess_frames(table(spark, "frames", frames))))
+    with_copy = plan_of(preprocess_frames(table(spark, "frames", [*frames, frames[2]])))
+    assert len(shuffled_columns(with_copy)) == 1 and "NOT array_contains(repeated" in with_copy
+
+
 def test_the_tracker_shuffles_detections_and_segments_once_each(plan):
     assert len(shuffled_columns(plan("track_objects"))) == 2
 
