@@ -1,7 +1,7 @@
 """Models that are trained on earlier dates and applied to the last week, which they never see.
 
-Each is fitted from sums that Spark gathers in one pass over the data, so training needs no
-iteration over it and gives the same model however the rows are partitioned.
+Each is fitted from sums that Spark gathers over the data, so training needs no iteration
+over it and gives the same model however the rows are partitioned.
 """
 
 import datetime as dt
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.analytics.volumes import filled_hours, hourly_counts
-from roadtally.cluster import broadcast_if_small, materialize
+from roadtally.cluster import broadcast_if_small, materialize, materialize_observed
 from roadtally.functions.paths import DIRECTIONS
 from roadtally.functions.speeds import is_violation
 from roadtally.operators.detections import DETECTION_KEY, confident
@@ -22,6 +22,7 @@ from roadtally.sources.scopes import Scope
 HELD_OUT_DAYS = 7
 
 _BOX_TERMS = ("1", "x", "y", "w", "h")
+_HEIGHT_SCALE = 10  # Pixels beyond the threshold that add 1 to the log-odds.
 _SATURDAY = 2  # Days are counted from a Thursday, 1 January 1970.
 
 # The effects of the speeding model, each with the number of records at which it gets half its weight.
@@ -38,35 +39,53 @@ _RISK_EFFECTS = (
 def classify_vehicle_types(detections: DataFrame, segments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Score the last week's boxes of any class as trucks or cars, from their size and place.
 
-    The model is a linear discriminant with equal weight on both types. A box grows as it nears the
-    camera, which the model corrects for through ``y``.
+    The simple model is the best threshold on the height. A box grows as it nears the camera, which a linear
+    discriminant corrects for through ``y``; that model is used only if it beats the threshold on the training
+    dates. Both give the two types equal weight.
     """
-    products = ", ".join(f"sum(double({a}) * {b})" for a, b in combinations_with_replacement(_BOX_TERMS, 2))
     is_truck = f"CASE class_id WHEN {settings.truck_class} THEN true WHEN {settings.car_class} THEN false END"
     dates = segments.select("segment_id", "base_date")
-    per_date = (
-        confident(detections, "class_id", *_BOX_TERMS[1:], settings=settings)
-        .join(dates, "segment_id")
-        .groupBy("base_date", F.expr(f"{is_truck} AS is_truck"))
-        .agg(F.expr(f"array({products}) AS sums"))
-        .collect()
-    )  # At most three rows per calendar date.
-
-    held_out_from = _held_out_from(max((row.base_date for row in per_date), default=None))
-    training = [row for row in per_date if row.base_date < held_out_from]
-    cars, trucks = (sum(np.array(row.sums) for row in training if row.is_truck is kind) for kind in (False, True))
-    log_odds = " + ".join(f"{weight!r}D * {term}" for weight, term in zip(_discriminant(cars, trucks), _BOX_TERMS))
+    boxes = confident(detections, F.expr(f"{is_truck} AS is_truck"), *_BOX_TERMS[1:], settings=settings)
+    dated, seen = materialize_observed(
+        boxes.join(dates, "segment_id").drop(*DETECTION_KEY), latest=F.max("base_date").cast("string")
+    )
+    held_out_from = _held_out_from(seen["latest"] and dt.date.fromisoformat(seen["latest"]))
+    log_odds = _truck_log_odds(dated.where(f"base_date < DATE '{held_out_from}' AND is_truck IS NOT NULL"))
 
     recent = Scope(dates.where(f"base_date >= DATE '{held_out_from}'").select("segment_id")).pick(detections)
     scored = confident(recent, F.expr(f"1 / (1 + exp(-({log_odds}))) AS truck_score"), settings=settings)
     return scored.selectExpr(*DETECTION_KEY, "truck_score", "if(truck_score >= 0.5, 'truck', 'car') AS predicted_type")
 
 
+def _truck_log_odds(training: DataFrame) -> str:
+    """The better of the two models, as an SQL expression."""
+    products = ", ".join(f"sum(double({a}) * {b})" for a, b in combinations_with_replacement(_BOX_TERMS, 2))
+    sums = dict(training.groupBy("is_truck").agg(F.expr(f"array({products})")).collect())
+    if len(sums) < 2:
+        return "50D" if True in sums else "-50D"
+    cars, trucks = np.array(sums[False]), np.array(sums[True])
+    discriminant = " + ".join(f"{weight!r}D * {term}" for weight, term in zip(_discriminant(cars, trucks), _BOX_TERMS))
+
+    # What calling a box a truck adds to the balanced accuracy, scaled to whole numbers.
+    gain = f"CAST(if(is_truck, {cars[0]:.0f}, -{trucks[0]:.0f}) AS decimal(18))"
+    per_height = training.groupBy("h").agg(
+        F.expr(f"sum({gain}) AS by_height"), F.expr(f"sum(if({discriminant} >= 0, {gain}, 0)) AS by_discriminant")
+    )
+    best = (
+        per_height.withColumn("from_here", F.sum("by_height").over(Window.orderBy(F.desc("h"))))
+        .selectExpr("min_by(h, struct(-from_here, h)) AS height", "sum(by_discriminant) > max(from_here) AS is_beaten")
+        .first()
+    )
+    if best.is_beaten:
+        return discriminant
+    # Of equally good thresholds the lowest is taken, which lies just above the next smaller box.
+    below = training.where(F.col("h") < best.height).agg(F.max("h")).first()[0]
+    return f"(h - {best.height - 0.5 if below is None else below + 0.5}D) / {_HEIGHT_SCALE}"
+
+
 def _discriminant(cars: np.ndarray, trucks: np.ndarray) -> list[float]:
     """Weights of ``_BOX_TERMS`` for the log-odds of a truck, given each type's sums of products."""
     size = len(_BOX_TERMS)
-    if not (np.any(cars) and np.any(trucks)):
-        return [50.0 if np.any(trucks) else -50.0] + [0.0] * (size - 1)
 
     def mean_and_covariance(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         moments = np.zeros((size, size))

@@ -2,7 +2,6 @@
 
 import datetime as dt
 import math
-import os
 from collections import defaultdict
 from fractions import Fraction
 
@@ -14,12 +13,12 @@ from pyspark.sql import functions as F
 from roadtally.analytics import calibration, detector, models, profiles, speeds
 from roadtally.queries.fragments import CONFIDENT, VIOLATION
 from roadtally.sources.inputs import load
-from tests.helpers import assert_same_rows, at, box_at, path_of, read_rows, rows_of, run_sql, segment, table
+from tests.helpers import assert_same_rows, at, box_at, path_of, read_rows, rows_of, run_sql, sample_dir, segment, table
 
 
 @pytest.fixture(params=["sf0.001", "sf0.01", "sf0.1"])
 def data_dir(request) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return sample_dir(request.param)
 
 
 def to_pandas(rows) -> pd.DataFrame:
@@ -48,6 +47,16 @@ def test_type_model_beats_the_best_height_threshold(spark, data_dir):
     assert balanced_accuracy(scored, scored.predicted_type == "truck") > baseline
 
 
+def test_type_model_falls_back_to_the_height_where_that_separates_the_types(spark):
+    heights = [*((2, h) for h in range(20, 58)), *((7, h) for h in range(60, 400))]
+    boxes = [(1, h, 0, class_id, 0.9, h % 7, h % 11, 40, h, 1) for class_id, h in heights]
+    boxes += [(2, h, 0, 5, 0.9, 0, 0, 40, h, 1) for h in (57, 58, 60, 100)]
+    segments = [(i, "name", at(days=day).date(), 500, None, at(), 1) for i, day in ((1, 0), (2, 7))]
+    predictions = models.classify_vehicle_types(table(spark, "detections", boxes), table(spark, "segments", segments))
+    expected = [(57, "car"), (58, "truck"), (60, "truck"), (100, "truck")]
+    assert_same_rows(predictions.select("frame_no", "predicted_type"), expected)
+
+
 def test_forecast_is_no_worse_than_the_mean_for_the_hour(spark, data_dir):
     sql = "SELECT camera_id, date_trunc('hour', timestamp) AS hour FROM tracking_data"
     records = run_sql(sql, data_dir).to_pandas()
