@@ -28,6 +28,7 @@ _COLUMNS = {
 # Date and time are spelled out apart, as Derby moves a whole timestamp out of a daylight-saving gap.
 _TIME_AS_TEXT = " || ' ' || ".join(f'CAST(CAST("timestamp" AS {part}) AS VARCHAR(16))' for part in ("DATE", "TIME"))
 
+_NO_SUCH_TABLE = ("42P01", "42X05", "42Y07", "42S02")  # SQL states of PostgreSQL, Derby (two) and ODBC.
 _READ_OPTIONS = {"fetchsize": "10000", "customSchema": "vehicle_type string, direction string"}
 _WRITE_OPTIONS = {"batchsize": "5000", "createTableColumnTypes": "timestamp VARCHAR(32)"}
 
@@ -80,21 +81,17 @@ def apply_changes(changes: DataFrame, database: Database) -> None:
 
 
 def read_records(spark: SparkSession, database: Database) -> DataFrame:
-    """Read the table in parallel ranges of ``id``. A table of a single site may lack ``camera_id``.
+    """Read the table in parallel, split by the remainder of ``id``, so that serial and hashed ids spread alike.
 
+    A table of a single site may lack ``camera_id``.
     Filters on the result run in the database, and so compare text by its rules.
     """
     names = _shared_columns(spark, database)
-    bounds = f'(SELECT MIN("id") AS lowest, MAX("id") AS highest FROM {database.table}) bounds'
-    lowest, highest = spark.read.jdbc(database.url, bounds, properties=database.credentials).first()
     listed = ", ".join(f'"{name}"' for name in names if name != "timestamp")
     rows = spark.read.jdbc(
         database.url,
         f'(SELECT {listed}, {_TIME_AS_TEXT} AS "timestamp" FROM {database.table}) records',
-        column="id",
-        lowerBound=lowest or 0,
-        upperBound=highest or 0,
-        numPartitions=database.connections,
+        predicates=[f'ABS(MOD("id", {database.connections})) = {share}' for share in range(database.connections)],
         properties=database.credentials | _READ_OPTIONS,
     )
     camera = "camera_id" if "camera_id" in names else "NULL"
@@ -175,7 +172,9 @@ def _exists(spark: SparkSession, database: Database, table: str) -> bool:
     with closing(_connect(spark, database)) as connection:
         try:
             connection.createStatement().executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
-        except Py4JJavaError:
+        except Py4JJavaError as error:
+            if error.java_exception.getSQLState() not in _NO_SUCH_TABLE:
+                raise
             return False
     return True
 
