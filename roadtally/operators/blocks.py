@@ -41,14 +41,19 @@ def gather_blocks(
     def packed(boxes: DataFrame, extents: DataFrame, keys: list[str]) -> DataFrame:
         return boxes.groupBy(keys).agg(F.collect_set(point).alias("points")).join(extents, keys)
 
+    confident = detections.where((F.col("score") >= min_score) & (F.col("frame_no") >= 1))
+    readable = segments.where("n_frames > 0").select("segment_id", "n_frames", "failed_frames")
+    too_many = F.col("n_boxes") > settings.block_points
     oversized, seen = measured_join_side(
-        detections.groupBy("segment_id")
+        confident.groupBy("segment_id")
         .agg(F.count("*").alias("n_boxes"), F.max("frame_no").alias("last_frame"))
-        .where(f"n_boxes > {settings.block_points} OR last_frame > {settings.block_frames}")
-        .select("segment_id")
+        .where(too_many | (F.col("last_frame") > settings.block_frames))
+        .select("segment_id", "n_boxes")
     )
-    confident = detections.where((F.col("score") >= min_score) & (F.col("frame_no") >= 1))
-    readable = segments.where("n_frames > 0").select("segment_id", "n_frames", "failed_frames")
+    if seen["n_rows"]:
+        # A stray box beyond a segment's last frame does not make the segment long.
+        suspects = readable.join(oversized, "segment_id").where(too_many | (F.col("n_frames") > settings.block_frames))
+        oversized, seen = measured_join_side(suspects.select("segment_id"))
     extents = readable.withColumnRenamed("n_frames", "end_frame")
     if not seen["n_rows"]:
         return Blocks(packed(confident, extents, ["segment_id"]), None)
