@@ -1,10 +1,10 @@
 """The standing reports on the fact table: volume, violations and average speed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.functions.clock import slot_label, slot_of_day
-from roadtally.functions.speeds import average_speed, is_violation, speed_limit, traffic_totals
+from roadtally.functions.speeds import average_speed, is_alert, is_violation, speed_limit, traffic_totals
 from roadtally.functions.text import report_line
 from roadtally.settings import DEFAULTS, Settings
 
@@ -23,10 +23,10 @@ def count_over_limit(records: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return records.where(violation).agg(F.count_if(violation).alias("total_exceeded"))
 
 
-def slot_totals(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def slot_totals(records: DataFrame, settings: Settings = DEFAULTS, *more: Column) -> DataFrame:
     """Mergeable totals per direction and slot of the day, from which every standing report follows."""
     slot = slot_of_day(F.col("timestamp"), settings.slot_s).alias("slot")
-    return records.groupBy("direction", slot).agg(*traffic_totals(settings))
+    return records.groupBy("direction", slot).agg(*traffic_totals(settings), *more)
 
 
 def labelled_slots(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -62,6 +62,14 @@ def speed_report(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def slot_overview(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The lines of the average-speed log, each beside its slot's vehicles, violations and alerts."""
+    totals = slot_totals(records, settings, F.count_if(is_alert(settings)).alias("alert_count"))
+    counts = ["interval_index", "vehicle_count", "over_limit", "alert_count"]
+    line = report_line(settings.slot_minutes).alias("line")
+    return numbered_slots(totals, settings).select("direction", "time_label", *counts, "average_speed", line)
+
+
 def count_by_window(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Vehicles per direction in each slot of each date."""
     return (

@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadtally.analytics import reports
 from roadtally.analytics.quality import without_copies
 from roadtally.analytics.volumes import daily_summary
 from roadtally.cluster import materialize
 from roadtally.settings import DEFAULTS, Settings
 from roadtally.sources.schemas import SCHEMAS
 from roadtally.sources.scopes import Scope
-from roadtally.sources.tables import EditionTable, KeyedTable, TextReport
+from roadtally.sources.tables import EditionTable, KeyedTable, Report
 
 _DAILY_SUMMARY = (
     "record_date date, camera_id bigint, direction string, vehicle_count bigint, truck_count bigint,"
@@ -21,12 +22,24 @@ _DAILY_SUMMARY = (
 
 
 def publish_speed_log(report: DataFrame, output: str) -> DataFrame:
-    """Write the lines of a speed report as the new edition of ``output/speed_log``; returns the report."""
+    """Write the lines of a speed report as ``output/speed_log``, in place of the last one; returns the report."""
     ordered = materialize(report.orderBy("direction", "time_label"))
-    TextReport(report.sparkSession, f"{output}/speed_log").publish(ordered)
+    Report(report.sparkSession, f"{output}/speed_log", "line string", "text").publish(ordered)
     return ordered
 
 
+def publish_reports(records: DataFrame, output: str, settings: Settings = DEFAULTS) -> None:
+    """Write the four standing reports under ``output``, each in place of the last one."""
+    tables = {
+        "count_by_direction": reports.count_by_direction(records),
+        "count_over_limit": reports.count_over_limit(records, settings),
+        "count_by_time_of_day": reports.count_by_time_of_day(records, settings),
+    }
+    for name, rows in tables.items():
+        Report(records.sparkSession, f"{output}/{name}", rows.schema.toDDL()).publish(rows)
+    publish_speed_log(reports.speed_report(reports.slot_totals(records, settings), settings), output)
+
+
 def publish_daily_summary(
     records: DataFrame, output: str, dates: Sequence[dt.date] = (), settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,17 +1,22 @@
 """Looking up the keys of one batch in a table that holds all history."""
 
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.cluster import measured_join_side
 
+_MOST_RANGES = 32
+_MOST_LISTED = 1024
+_FILTER_WORDS = 1 << 19
+
 
 class Scope:
     """The keys that one batch of work touches: the distinct rows of ``keys``, computed on first use.
 
-    Each column's range becomes a filter on the table's scan. Ids and times follow the order of
+    Each column's values become a filter on the table's scan. Ids and times follow the order of
     arrival, so Parquet skips the older files by their statistics. What is left is matched against
     the keys, without a shuffle as long as these are few enough to broadcast.
     """
@@ -21,21 +26,57 @@ class Scope:
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows that agree with one of the keys on all its columns; null equals null."""
-        wanted, in_range = self._prepared
         agree = " AND ".join(f"{name} <=> wanted_{name}" for name in self._keys.columns)
-        return rows.where(in_range).join(wanted, F.expr(agree), "left_semi")
+        return rows.where(self._scan_filter).join(self._measured[0], F.expr(agree), "left_semi")
+
+    def ranges(self, name: str) -> list[tuple[int, int]]:
+        """A few ranges that hold all keys of an integer column, so that one late key does not span the history."""
+        wanted, seen = self._measured
+        if seen[name].lowest is None:
+            return []
+        lowest, highest, key = int(seen[name].lowest), int(seen[name].highest), f"wanted_{name}"
+        if highest - lowest < 2 * seen["n_rows"]:
+            return [(lowest, highest)]
+        band = F.expr(f"{key} div {(highest - lowest) // _MOST_LISTED + 1}")
+        extents = wanted.dropna(subset=key).groupBy(band).agg(F.min(key), F.max(key))
+        bands = sorted(row[1:] for row in extents.collect())
+        widest_gaps = sorted(range(1, len(bands)), key=lambda i: bands[i - 1][1] - bands[i][0])
+        starts = [0, *sorted(widest_gaps[: _MOST_RANGES - 1])]
+        return [(bands[start][0], bands[end - 1][1]) for start, end in zip(starts, [*starts[1:], len(bands)])]
 
     @cached_property
-    def _prepared(self) -> tuple[DataFrame, Column]:
+    def _measured(self) -> tuple[DataFrame, dict]:
         # The bounds travel as text, which no time zone can shift.
         extent = "struct(string(min({0})) AS lowest, string(max({0})) AS highest, any({0} IS NULL) AS has_null)"
-        wanted, seen = measured_join_side(
+        return measured_join_side(
             self._keys.distinct().toDF(*(f"wanted_{name}" for name in self._keys.columns)),
             **{name: F.expr(extent.format(f"wanted_{name}")) for name in self._keys.columns},
         )
-        in_range = F.lit(True)
+
+    @cached_property
+    def _scan_filter(self) -> Column:
+        wanted, seen = self._measured
+        passes = F.lit(True)
         for name, kind in self._keys.dtypes:
             lowest, highest, has_null = seen[name]
-            between = F.col(name).between(F.lit(lowest).cast(kind), F.lit(highest).cast(kind))
-            in_range &= between | F.col(name).isNull() if has_null else between
-        return wanted, in_range
+            if kind in ("int", "bigint"):
+                tests = [F.expr(f"{name} >= {low} AND {name} <= {high}") for low, high in self.ranges(name)]
+            elif kind == "string" and lowest != highest and seen["n_rows"] <= _MOST_LISTED:
+                tests = [F.col(name).isin({row[0] for row in wanted.select(f"wanted_{name}").dropna().collect()})]
+            else:
+                tests = [F.col(name).between(F.lit(lowest).cast(kind), F.lit(highest).cast(kind))]
+            passes &= reduce(or_, tests, F.col(name).isNull() if has_null else F.lit(False))
+        return passes
+
+
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is ``wanted``, and rarely another. The rows are never shuffled.
+
+    This is a blocked Bloom filter. It has at most ``_FILTER_WORDS`` words however many keys are
+    wanted, so it can always be broadcast.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({i}, {key}) & 63)" for i in range(4)))
+    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    passes = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")

@@ -10,7 +10,7 @@ import logging
 import math
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -22,8 +22,6 @@ from roadtally.sources.scopes import Scope
 
 log = logging.getLogger(__name__)
 
-# Up to this size, reading all of a table is quicker than working out which part is needed.
-SMALL_TABLE_BYTES = 8 << 20
 # By default Parquet buffers 100 rows before it first checks their size, which is too many videos.
 _LARGE_ROW_OPTIONS = {"parquet.page.size.row.check.min": "1"}
 
@@ -69,13 +67,13 @@ class _BatchFolder:
         known = self.batches()
         if batch in known:
             return 0
-        target = self.location(max(known, default=-1) + 1 if batch is None else batch)
         name = f"_staging-{uuid.uuid4().hex}"
         files, staging = hadoop_location(self.spark, f"{self.path}/{name}")
         try:
             written = self._write(rows, f"{self.path}/{name}")
             # A first batch is kept even if empty: it creates the table.
             if written or keep_empty or not known:
+                target = self._make_room(max(known, default=-1) + 1 if batch is None else batch)
                 _, published = hadoop_location(self.spark, target)
                 # Renaming onto a folder that exists moves into it.
                 if not files.rename(staging, published) or files.exists(published.suffix(f"/{name}")):
@@ -85,6 +83,10 @@ class _BatchFolder:
         finally:
             files.delete(staging, True)
 
+    def _make_room(self, batch: int) -> str:
+        """The free location at which a finished batch is published."""
+        return self.location(batch)
+
     def _write(self, rows: DataFrame, folder: str) -> int:
         seen = Observation()
         writer = rows.observe(seen, F.count("*").alias("rows")).write.partitionBy(self.partition_by)
@@ -92,30 +94,6 @@ class _BatchFolder:
         return seen.get["rows"]
 
 
-class AppendTable(_BatchFolder):
-    """A table that only grows. Any Parquet reader can read its folder."""
-
-    def read(self, since: int = 0, before: float = math.inf) -> DataFrame:
-        """The rows of the batches from ``since`` up to, but without, ``before``."""
-        return self._rows_of([batch for batch in self.batches() if since <= batch < before])
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> int:
-        return self._publish(rows.selectExpr(*self.columns), batch)
-
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose (non-null) ``keys`` the table does not hold yet. May read ``rows`` twice."""
-        if not self.batches():
-            return rows
-        stored = self.read()
-        files, folder = hadoop_location(self.spark, self.path)
-        if files.getContentSummary(folder).getLength() > SMALL_TABLE_BYTES:
-            stored = Scope(rows.select(*keys)).pick(stored)
-        return rows.join(stored, list(keys), "left_anti")
-
-    def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> int:
-        return self.append(self.unseen(rows, keys))
-
-
 class EditionTable(_BatchFolder):
     """A table that is replaced as a whole: the folder ``edition=N`` with the highest N is its content."""
 
@@ -132,38 +110,90 @@ class EditionTable(_BatchFolder):
         return [self.location(batch) for batch in self.batches()[:-1]]
 
 
-class TextReport(EditionTable):
-    """Lines of plain text. Sorted input gives part files that are in order by name."""
+class Report(EditionTable):
+    """A small result that lies directly in ``path``, where any reader finds it. Sorted rows are in order by file name.
 
-    file_format = "text"
+    A new edition takes its place, and the old one moves to the folder of the same name ending in ``_history``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "line string")
+    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
+        super().__init__(spark, f"{path}_history", schema)
+        self.current = path
+        self.file_format = file_format
 
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).load(self.current, self.file_format)
 
-class KeyedTable(_BatchFolder):
-    """A table with one current row per key, in which null is a key value like any other.
+    def _make_room(self, batch: int) -> str:
+        files, current = hadoop_location(self.spark, self.current)
+        if files.exists(current):
+            files.rename(current, hadoop_location(self.spark, self.location(batch))[1])
+        return self.current
 
-    A batch holds only the rows that changed, with ``deleted`` set on withdrawn ones, so a write
-    costs as much as the change and not as much as the table. Reading takes each key's newest row.
-    After every ``compact_after`` batches the current rows are saved, and reading starts from there.
-    Binary columns are taken to hold whole files, so their rows are neither shuffled nor saved again.
-    """
+
+class _CompactedFolder(_BatchFolder):
+    """After every ``compact_after`` batches the rows are saved in order of ``keys``, and reading starts from there."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str,
-        keys: Sequence[str],
+        keys: Sequence[str] = (),
         compact_after: int = 64,
         partition_by: Sequence[str] = (),
     ):
         super().__init__(spark, path, schema, partition_by)
         self.keys = list(keys)
         self.compact_after = compact_after
-        self._key = f"struct({', '.join(keys)}) AS key"
-        self._compacted = EditionTable(spark, f"{self.path}/compacted", schema, partition_by)
+        self._compacted = EditionTable(spark, f"{self.path}/_compacted", schema, partition_by)
+
+    def _compact(self, current: Callable[[], DataFrame]) -> None:
+        if self.keys and not self._has_large_rows and len(recent := self._needed()[1]) >= self.compact_after:
+            self._compacted.publish(current().orderBy(self.keys), recent[-1])
+
+    def _needed(self, before: float = math.inf) -> tuple[list[int], list[int]]:
+        """The newest compaction, if there is one, and the batches after it."""
+        base = [edition for edition in self._compacted.batches() if edition < before][-1:]
+        return base, [batch for batch in self.batches() if max(base, default=-1) < batch < before]
+
+
+class AppendTable(_CompactedFolder):
+    """A table that only grows. Any Parquet reader can read its folder. Give ``keys`` if jobs look rows up by them."""
+
+    def read(self, since: int = 0, before: float = math.inf) -> DataFrame:
+        """The rows of the batches from ``since`` up to, but without, ``before``."""
+        base, recent = self._needed(before)
+        if base and not since:
+            return self._compacted._rows_of(base).union(self._rows_of(recent))
+        return self._rows_of([batch for batch in self.batches() if since <= batch < before])
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> int:
+        written = self._publish(rows.selectExpr(*self.columns), batch)
+        self._compact(self.read)
+        return written
+
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose (non-null) ``keys`` the table does not hold yet. Reads ``rows`` twice."""
+        if not self.batches():
+            return rows
+        return rows.join(Scope(rows.select(*keys)).pick(self.read()), list(keys), "left_anti")
+
+    def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> int:
+        return self.append(self.unseen(rows, keys))
+
+
+class KeyedTable(_CompactedFolder):
+    """A table with one current row per key, in which null is a key value like any other.
+
+    A batch holds only the rows that changed, with ``deleted`` set on withdrawn ones, so a write
+    costs as much as the change and not as much as the table. Reading takes each key's newest row.
+    Binary columns are taken to hold whole files, so their rows are neither shuffled nor compacted.
+    """
+
+    @property
+    def _key(self) -> str:
+        return f"struct({', '.join(self.keys)}) AS key"
 
     def read(self, scope: Scope | None = None, before: float = math.inf) -> DataFrame:
         """The current rows, or those in ``scope``, which has some of the key columns."""
@@ -213,16 +243,9 @@ class KeyedTable(_BatchFolder):
     def _apply(self, changes: DataFrame, batch: int | None) -> int:
         # The files describe the table, so that ``read_output`` needs nothing but the path.
         written = self._publish(changes.withMetadata("deleted", {"schema": self.schema, "keys": self.keys}), batch)
-        _, uncompacted = self._needed()
-        if len(uncompacted) >= self.compact_after and not self._has_large_rows:
-            self._compacted.publish(self.read().orderBy(self.keys), uncompacted[-1])
+        self._compact(self.read)
         return written
 
-    def _needed(self, before: float = math.inf) -> tuple[list[int], list[int]]:
-        """The newest compaction, if there is one, and the batches after it."""
-        base = [edition for edition in self._compacted.batches() if edition < before][-1:]
-        return base, [batch for batch in self.batches() if max(base, default=-1) < batch < before]
-
 
 def is_output(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is one of the tables of this module."""
@@ -235,7 +258,10 @@ def is_revised(spark: SparkSession, path: str) -> bool:
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
-    """The current content of any Parquet table that a job keeps, also while the job is running."""
+    """The current content of any table or report that a job keeps, also while the job is running."""
+    files, text_parts = hadoop_location(spark, f"{path}/part-*.txt")
+    if files.globStatus(text_parts):
+        return spark.read.text(path).orderBy("_metadata.file_name", F.monotonically_increasing_id()).toDF("line")
     if editions := _folder_numbers(spark, path, "edition"):
         return spark.read.parquet(f"{path}/edition={editions[-1]}")
     keyed = _keyed_table_at(spark, path)

@@ -13,7 +13,7 @@ from roadtally.operators.measuring import speed_alerts
 from roadtally.operators.segments import with_position
 from roadtally.operators.uploads import plan_nested_segments, plan_segments
 from roadtally.plans.publishing import publish_speed_log
-from roadtally.sources.tables import TextReport
+from roadtally.sources.tables import read_output
 from tests.helpers import assert_same_rows, at, rows_of, segment, table
 
 RECORDS = [
@@ -53,9 +53,10 @@ def test_counts_by_time_of_day_pool_dates_and_come_sorted(records):
 def test_speed_log_is_written_in_order_and_replaced_by_the_next_run(spark, records, output):
     def publish(rows, settings=Settings()) -> list[str]:
         publish_speed_log(reports.speed_report(reports.slot_totals(rows, settings), settings), output)
-        log = TextReport(spark, f"{output}/speed_log")
-        parts = sorted(Path(log.location(log.newest())).glob("part-*"))
-        return "".join(part.read_text() for part in parts).splitlines()
+        lines = "".join(part.read_text() for part in sorted(Path(output).glob("speed_log/**/part-*"))).splitlines()
+        assert [row.line for row in read_output(spark, f"{output}/speed_log").collect()] == lines
+        assert spark.read.text(f"{output}/speed_log").count() == len(lines)
+        return lines
 
     assert publish(records) == [
         "(inbound, 1st 5min, 00:00:00, 86.70 km/h)",
@@ -65,6 +66,7 @@ def test_speed_log_is_written_in_order_and_replaced_by_the_next_run(spark, recor
     longer_slots = Settings(slot_minutes=10)
     assert publish(records.where("id = 6"), longer_slots) == ["(inbound, 1st 10min, 00:10:00, 129.90 km/h)"]
     assert publish(records.where("false")) == []
+    assert spark.read.text(f"{output}/speed_log_history").count() == 4
 
 
 def test_ordinals(spark):
