@@ -2,9 +2,8 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from roadtally.sources.schemas import SCHEMAS
@@ -32,18 +31,17 @@ def read_input_or_output(spark: SparkSession, name: str, path: str) -> DataFrame
 def stream_input(spark: SparkSession, name: str, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream of its Parquet files, oldest first.
 
-    Without ``files_per_batch`` a micro-batch takes all files that are waiting.
+    Without ``files_per_batch`` a micro-batch takes all files that are waiting. The table may be partitioned
+    by any of its columns, even if no such folder exists yet when the stream starts.
     """
     if is_revised(spark, path):
         raise ValueError(f"{path} revises its rows, so a stream of its files would count outdated ones")
-    reader = file_stream(spark, SCHEMAS[name], files_per_batch)
-    return reader.option("recursiveFileLookup", True).parquet(_as_pattern(path))
-
-
-def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    """A reader that delivers every file once. By default Spark skips those a week older than the newest."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    # By default Spark skips files that are a week older than the newest.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", recursiveFileLookup=True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    rows = reader.parquet(_as_pattern(path))
+    return rows.select([_or_from_folder(column, kind) for column, kind in rows.dtypes])
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -68,6 +66,17 @@ def read_class_list(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("bigint(pos) AS class_id", "col AS class_name")
 
 
+def _or_from_folder(column: str, kind: str) -> Column:
+    """A column's value in the file, or else in the name of the partition folder ``column=value`` around it."""
+    if kind == "binary" or "<" in kind:
+        return F.col(column)
+    folder = rf"/{column}=([^/]+)(?:/[^/=]+=[^/]*)*/[^/]*\z"
+    value = F.nullif(F.regexp_extract("_metadata.file_path", folder, 1), F.lit(""))
+    for _ in ("as a URI", "as a folder name"):
+        value = F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(column, F.nullif(value, F.lit("__HIVE_DEFAULT_PARTITION__")).cast(kind)).alias(column)
+
+
 def _as_pattern(path: str) -> str:
     """Spark streams from a folder or a pattern; a pattern of one name also fits a single file."""
     return re.sub(r"(^|/)([\w.=-]+)/*\Z", r"\1{\2}", path)

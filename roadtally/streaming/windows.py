@@ -1,8 +1,6 @@
 """Live totals per time window, kept in Spark's state store and published after every micro-batch.
 
-By default a record counts however late it comes, so every window stays in the state store. A
-``late_limit`` such as ``"7 days"`` bounds the state: older windows are final, and records that come
-for them are ignored.
+A record counts however late it comes, so every window stays in the state store.
 """
 
 from collections.abc import Callable
@@ -18,12 +16,10 @@ from roadtally.sources.tables import EditionTable, KeyedTable
 from roadtally.streaming.stream import Stream
 
 
-def window_traffic(
-    records: DataFrame, output: str, settings: Settings = DEFAULTS, late_limit: str | None = None
-) -> Stream:
+def window_traffic(records: DataFrame, output: str, settings: Settings = DEFAULTS) -> Stream:
     """Volume, mean speed and violations per camera, direction and slot, in ``output/windows``."""
     totals = (
-        _with_event_time(records, late_limit)
+        _with_event_time(records)
         .groupBy("camera_id", "direction", F.window("event_time", f"{settings.slot_minutes} minutes"))
         .agg(*traffic_totals(settings))
         .select("*", _window_edge("start"), average_speed())
@@ -42,7 +38,6 @@ def sliding_violations(
     records: DataFrame,
     output: str,
     settings: Settings = DEFAULTS,
-    late_limit: str | None = None,
     minutes: int = 15,
     min_violations: int = 5,
 ) -> Stream:
@@ -51,7 +46,7 @@ def sliding_violations(
     Counts only grow, so a window that is in ``output/warnings`` never has to leave it.
     """
     warnings = (
-        _with_event_time(records, late_limit)
+        _with_event_time(records)
         .groupBy("camera_id", F.window("event_time", f"{minutes} minutes", f"{settings.slot_minutes} minutes"))
         .agg(F.count("*").alias("vehicle_count"), F.count_if(is_violation(settings)).alias("over_limit"))
         .where(F.col("over_limit") >= min_violations)
@@ -82,10 +77,9 @@ def time_of_day_report(records: DataFrame, output: str, settings: Settings = DEF
     return _publishing(slot_totals(records, settings), "complete", table, publish, output)
 
 
-def _with_event_time(records: DataFrame, late_limit: str | None) -> DataFrame:
-    """Watermarks need an instant, so the wall-clock time is taken as one in UTC."""
-    timed = records.withColumn("event_time", F.timestamp_seconds(epoch_seconds(F.col("timestamp"))))
-    return timed.withWatermark("event_time", late_limit) if late_limit else timed
+def _with_event_time(records: DataFrame) -> DataFrame:
+    """The wall-clock time as an instant in UTC, so that no time zone shifts a window."""
+    return records.withColumn("event_time", F.timestamp_seconds(epoch_seconds(F.col("timestamp"))))
 
 
 def _window_edge(edge: str) -> Column:
