@@ -2,7 +2,8 @@
 
 Spark's session windows either drop late records or emit every session again with each batch. Here
 the runs within each clock hour are kept in a table, and a batch reworks only the hours it touches.
-The few runs that reach an hour's edge are stored apart, and are then joined across hours.
+The few runs that reach an hour's edge are joined across hours into chains, which are stored whole, so a
+batch reads only the chains that reach its hours.
 """
 
 from collections.abc import Sequence
@@ -19,36 +20,58 @@ from roadtally.sources.tables import KeyedTable
 from roadtally.streaming.stream import Stream
 
 _HOUR = ["hour", *FLOW]
-_PLACE = "camera_id bigint, direction string, hour bigint, at_edge boolean"
+_PLACE = "camera_id bigint, direction string, hour bigint, chain bigint"  # A chain is named by its first second.
 _RUN = f"{_PLACE}, first_s bigint, last_s bigint, vehicle_count bigint, speed_count bigint, speed_tenths double"
 _PLATOON = f"{_PLACE}, first_seen timestamp_ntz, last_seen timestamp_ntz, vehicle_count bigint, average_speed double"
 
 
 def platoons(records: DataFrame, output: str, max_gap_s: int = 3, min_vehicles: int = 3) -> Stream:
     """Keep ``output/platoons`` current. A late record may extend a platoon or fuse two."""
-
-    def table(name: str, schema: str, start: str) -> KeyedTable:
-        keys = [*_HOUR, "at_edge", start]
-        return KeyedTable(records.sparkSession, f"{output}/{name}", schema, keys, partition_by=["at_edge"])
-
-    runs = table("runs", _RUN, "first_s")
-    published = table("platoons", _PLATOON, "first_seen")  # Here ``hour`` is null at the edge of an hour.
+    spark, place = records.sparkSession, [*_HOUR, "chain"]
+    runs = KeyedTable(spark, f"{output}/runs", _RUN, [*place, "first_s", "last_s"])
+    published = KeyedTable(spark, f"{output}/platoons", _PLATOON, [*place, "first_seen"])
     at_edge = F.expr(f"first_s - {max_gap_s} < hour * {HOUR_S} OR last_s + {max_gap_s} >= (hour + 1) * {HOUR_S}")
 
     def update(arrivals: DataFrame, batch: int) -> None:
-        spans = _per_second(arrivals)
-        hours = Scope(spans.select(_HOUR))
-        reworked = _fuse(spans.unionByName(runs.read(hours, before=batch).drop("at_edge")), _HOUR, max_gap_s)
-        reworked = materialize(reworked.withColumn("at_edge", at_edge))
-        runs.replace(hours, reworked, batch)
-
-        flows = reworked.select(FLOW)
-        across = _fuse(runs.read(Scope(flows)).where("at_edge"), [*FLOW, "at_edge"], max_gap_s)
-        current = reworked.where("NOT at_edge").unionByName(across, allowMissingColumns=True)
-        revised = Scope(reworked.select(_HOUR).unionByName(flows, allowMissingColumns=True))
+        spans = _per_second(arrivals).withColumn("chain", F.expr("bigint(NULL)"))
+        chains = runs.empty()
+        if batch > 0:
+            spans = materialize(spans)
+            hours = Scope(spans.select(place))
+            reached = materialize(_chains_reaching(runs.read(before=batch), spans, hours.ranges("hour"), max_gap_s))
+            chains = reached.select(runs.columns).distinct()
+            spans = spans.unionByName(runs.read(hours, before=batch)).unionByName(_shadows(reached), True)
+        reworked = materialize(_fuse(spans, place, max_gap_s))
+
+        across = _fuse(reworked.where(at_edge).unionByName(chains), FLOW, max_gap_s)
+        across = across.selectExpr("*", f"floor(first_s / {HOUR_S}) AS hour", "first_s AS chain")
+        current = reworked.where(~at_edge).unionByName(across)
+        revised = Scope(reworked.select(place).union(chains.select(place)))
+        runs.replace(revised, current, batch)
         published.replace(revised, _described(current.where(F.col("vehicle_count") >= min_vehicles)), batch)
 
-    return Stream(records.writeStream.foreachBatch(update), output, lambda: published.read().drop("hour", "at_edge"))
+    return Stream(records.writeStream.foreachBatch(update), output, lambda: published.read().drop("hour", "chain"))
+
+
+def _chains_reaching(runs: DataFrame, spans: DataFrame, hours: list[tuple[int, int]], max_gap_s: int) -> DataFrame:
+    """Each stored chain with every ``touched`` hour of ``spans`` that it could fuse with. ``hours`` prunes the scan."""
+
+    def reaches(first_hour: int | str, last_hour: int | str) -> str:
+        start, end = f"{first_hour} * {HOUR_S}L", f"({last_hour} + 1) * {HOUR_S}L"
+        return f"last_s >= {start} - {max_gap_s} AND first_s < {end} + {max_gap_s}"
+
+    nearby = runs.where("chain IS NOT NULL").where(" OR ".join(["false", *(reaches(*own) for own in hours)]))
+    touched = spans.select(F.struct(*FLOW).alias("flow"), F.col("hour").alias("touched")).distinct()
+    covered = f"sequence(floor((first_s - {max_gap_s}) / {HOUR_S}), floor((last_s + {max_gap_s}) / {HOUR_S}))"
+    hourly = nearby.select("*", F.struct(*FLOW).alias("flow"), F.explode(F.expr(covered)).alias("touched"))
+    return hourly.join(touched, ["flow", "touched"])
+
+
+def _shadows(reached: DataFrame) -> DataFrame:
+    """The part of each chain within a touched hour, without totals. What fuses with it joins the chain."""
+    start, end = f"greatest(first_s, touched * {HOUR_S})", f"least(last_s, (touched + 1) * {HOUR_S} - 1)"
+    clipped = reached.selectExpr(*FLOW, "touched AS hour", f"{start} AS first_s", f"{end} AS last_s")
+    return clipped.where("first_s <= last_s")
 
 
 def _per_second(records: DataFrame) -> DataFrame:
