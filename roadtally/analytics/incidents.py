@@ -10,6 +10,10 @@ from roadtally.cluster import broadcast_if_small, materialize
 from roadtally.functions.evaluation import once_per_row
 from roadtally.functions.paths import direction
 from roadtally.operators.measuring import TRACK_KEY, with_ends
+from roadtally.settings import DEFAULTS
+from roadtally.vision.detectors import VIEW_HEIGHT, VIEW_WIDTH
+
+_CELL_PX = 256
 
 
 def stopped_vehicles(tracks: DataFrame, min_points: int = 125, max_span_px: int = 10) -> DataFrame:
@@ -66,3 +70,61 @@ def wrong_way_tracks(
         .where(f"{one_in} * same_way_tracks <= strip_tracks")
     )
     return moving.join(broadcast_if_small(rare), flow).select(*TRACK_KEY, *flow, "strip_tracks", "same_way_tracks")
+
+
+def near_misses(
+    tracks: DataFrame, step_frames: int = 5, horizon_s: float = 1.5, clearance_px: int = 25, fps: int = DEFAULTS.fps
+) -> DataFrame:
+    """Pairs of tracks that would pass within ``clearance_px`` in ``horizon_s`` if both kept their motion.
+
+    Motion is taken over the last ``step_frames``. Gives the number of such frames and the one with the least
+    time left. Tracks that share a point are one vehicle followed twice, and make no pair.
+
+    Each point sweeps a box over the horizon, and only points whose boxes touch the same grid cell are compared.
+    """
+    step_s, horizon = step_frames / fps, horizon_s * fps / step_frames
+    paths = tracks.where(F.size("path") > 1).select(*TRACK_KEY, "path")
+    recent = f"slice(path, greatest(1, i - {step_frames - 1}), {step_frames})"
+    before = f"get(filter({recent}, r -> r.frame_no + {step_frames}L = p.frame_no), 0)"
+    points = (
+        paths.selectExpr(*TRACK_KEY, f"inline(transform(path, (p, i) -> struct(p AS p, {before} AS q)))")
+        .where("q IS NOT NULL")
+        .selectExpr(*TRACK_KEY, "p.frame_no", *(f"double(p.c{axis}) AS {axis}" for axis in "xy"), "q")
+        .selectExpr("* EXCEPT (q)", "x - q.cx AS dx", "y - q.cy AS dy")
+    )
+    for axis, view in (("x", VIEW_WIDTH), ("y", VIEW_HEIGHT)):
+        ends = f"{axis}, {axis} + {horizon}D * d{axis}"
+        low, high = (
+            f"int(greatest(0, least({view}, {edge})) / {_CELL_PX})"
+            for edge in (f"least({ends}) - {clearance_px / 2}", f"greatest({ends}) + {clearance_px / 2}")
+        )
+        points = points.selectExpr("*", f"{low} AS first_{axis}", f"explode(sequence({low}, {high})) AS cell_{axis}")
+
+    cell = ["segment_id", "frame_no", "cell_x", "cell_y"]
+    points = points.repartition(*cell).distinct()
+    px, py, mx, my = (F.col(f"b.{name}") - F.col(f"a.{name}") for name in ("x", "y", "dx", "dy"))
+    approach, speed_squared, cross = -(px * mx + py * my), mx * mx + my * my, px * my - py * mx
+    conflicts = materialize(
+        points.alias("a")
+        .join(points.alias("b"), cell)
+        .where("a.track_id < b.track_id")
+        .where("cell_x = greatest(a.first_x, b.first_x) AND cell_y = greatest(a.first_y, b.first_y)")
+        .where((approach > 0) & (approach <= horizon * speed_squared))
+        .where(cross * cross < clearance_px**2 * speed_squared)
+        .groupBy("segment_id", F.col("a.track_id").alias("track_a"), F.col("b.track_id").alias("track_b"))
+        .agg(
+            F.count("*").cast("int").alias("n_frames"),
+            F.min(F.struct((approach / speed_squared).alias("steps"), "frame_no")).alias("closest"),
+        )
+    )
+    pair = ["segment_id", "track_a", "track_b"]
+    members = broadcast_if_small(conflicts.select(*pair, F.explode(F.array("track_a", "track_b")).alias("track_id")))
+    sharing = (
+        paths.join(members, TRACK_KEY)
+        .select(*pair, "track_id", F.explode("path").alias("point"))
+        .groupBy(*pair, "point")
+        .agg(F.expr("min(track_id) < max(track_id) AS is_shared"))
+        .where("is_shared")
+    )
+    apart = conflicts.join(sharing, pair, "left_anti")
+    return apart.selectExpr(*pair, "n_frames", f"{step_s}D * closest.steps AS min_time_s", "closest.frame_no")

@@ -5,17 +5,19 @@ import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.analytics import reports
 from roadtally.cluster import build_session
-from roadtally.plans import frames, ingest, merging, processing, publishing, records
+from roadtally.functions.paths import SLOPED_BOTTOM, SLOPED_TOP, Edge
+from roadtally.plans import footage, frames, ingest, merging, processing, publishing, records
 from roadtally.queries.catalog import QUERIES
 from roadtally.settings import Settings
 from roadtally.sources.database import Database, append_records, read_records
-from roadtally.sources.folders import list_mounted_folder, read_folder, watch_folder
-from roadtally.sources.inputs import read_input_or_output, stream_input
+from roadtally.sources.folders import read_folder
+from roadtally.sources.inputs import read_class_list, read_input_or_output, stream_input
 from roadtally.sources.tables import read_output
 from roadtally.streaming import intake, platoons, tracking, windows
 from roadtally.streaming.records import record_writer, track_alerts
@@ -23,16 +25,20 @@ from roadtally.streaming.stream import Stream
 from roadtally.vision import Vision
 from roadtally.vision.codecs import Codec, codec_named
 
+_EDGE = dict(nargs=2, type=Fraction, metavar=("SLOPE", "INTERCEPT"))
+
 # Arguments that are not listed here are the locations of input tables.
 _ARGUMENTS = {
-    "folder": dict(help="folder of video files"),
+    "folder": dict(help="folder of video files: a URI, or a path that all executors have mounted"),
     "tracking_data": dict(help="location of the fact table, or 'database' for the one the environment names"),
+    "class_file": dict(help="the detector's text file with one class name per line"),
     "output": dict(help="folder for the job's tables"),
     "table": dict(help="location of a table that a job keeps, such as OUTPUT/records"),
     "name": dict(choices=QUERIES, metavar="name", help="see the command 'queries'"),
     "data_dir": dict(help="folder that holds the input tables as NAME.parquet"),
     "--nested": dict(action="store_true", help="cut into stretches first, which gives names that carry a time"),
-    "--mounted": dict(action="store_true", help="executors have the folder mounted; open files of any size in place"),
+    "--top": dict(_EDGE, default=SLOPED_TOP, help="upper edge of the zone, as two numbers or fractions"),
+    "--bottom": dict(_EDGE, default=SLOPED_BOTTOM, help="lower edge of the zone, likewise"),
     "--export": dict(metavar="FOLDER", help="also write the new segments there as files"),
     "--codec": dict(choices=["raw", "ffmpeg"], default="raw", help="how to read video files"),
     "--model": dict(help="ONNX detector at a path that executors can open; default: find bright regions"),
@@ -40,10 +46,9 @@ _ARGUMENTS = {
     "--date": dict(type=dt.date.fromisoformat, action="append", help="redo only this date; may be repeated"),
     "--every": dict(metavar="INTERVAL", help="keep running, e.g. '5 minutes'; default: drain the input and stop"),
     "--files-per-batch": dict(type=int, help="most input files in one micro-batch"),
-    "--late-limit": dict(metavar="INTERVAL", help="bound the state: ignore records later than this, e.g. '7 days'"),
     "--database": dict(action="store_true", help="also write the records to the database that the environment names"),
     "--save": dict(metavar="PATH", help="write the result to this new Parquet folder instead of showing it"),
-    "--rows": dict(type=int, default=1000, help="how many rows to show"),
+    "--rows": dict(type=int, help="show only this many rows; default: all"),
 }
 _VISION = ("--codec", "--model")
 _STREAM = ("--every", "--files-per-batch")
@@ -82,8 +87,7 @@ class Call:
         return _database() if self.args.database else None
 
     def files(self, subfolders: bool = False) -> DataFrame:
-        read = list_mounted_folder if getattr(self.args, "mounted", False) else read_folder
-        return read(self.spark, self.args.folder, subfolders)
+        return read_folder(self.spark, self.args.folder, subfolders)
 
     def table(self, name: str, location: str | None = None) -> DataFrame:
         location = location or getattr(self.args, name)
@@ -103,8 +107,11 @@ class Call:
     def deliver(self, result: DataFrame) -> None:
         if self.args.save:
             result.write.parquet(self.args.save)
-        else:
-            result.show(self.args.rows, truncate=100)
+            return
+        shown = result if self.args.rows is None else result.limit(self.args.rows)
+        print(*result.columns, sep="\t")
+        for row in shown.toLocalIterator():
+            print(*row, sep="\t")
 
 
 _COMMANDS: dict[str, tuple[Callable[[Call], None], Sequence[str]]] = {}
@@ -126,7 +133,7 @@ def ingest_uploads(call: Call) -> None:
     ingest.ingest_uploads(call.table("videos"), call.output, call.settings, call.args.nested)
 
 
-@_command("folder", "output", "--nested", "--mounted", "--codec", "--export")
+@_command("folder", "output", "--nested", "--codec", "--export")
 def cut_videos(call: Call) -> None:
     """Cut uploaded files into segments and store their content by name."""
     ingest.cut_video_files(call.files(True), call.output, call.codec, call.settings, call.args.nested)
@@ -134,7 +141,7 @@ def cut_videos(call: Call) -> None:
         ingest.export_segments(call.spark, call.output, call.args.export)
 
 
-@_command("folder", "output", "--mounted", "--codec")
+@_command("folder", "output", "--codec")
 def extract_frames(call: Call) -> None:
     """Decode video files into a table of frames."""
     frames.extract_frames(call.files(True), call.output, Vision(call.codec.decode))
@@ -146,16 +153,36 @@ def detect_objects(call: Call) -> None:
     frames.detect_objects(call.table("frames"), call.output, call.vision, call.settings)
 
 
-@_command("folder", "output", "--mounted", *_VISION)
+@_command("folder", "output", *_VISION)
 def process_folder(call: Call) -> None:
     """Turn a folder of segments into stored records and alerts."""
-    processing.process_video_folder(call.files(), call.output, call.vision, call.settings)
+    footage.process_video_folder(call.files(), call.output, call.vision, call.settings)
 
 
 @_command("folder", "output", *_VISION)
 def process_footage(call: Call) -> None:
     """Cut uploads as needed, then detect with a network, track and store."""
-    processing.process_encoded_videos(call.files(True), call.output, call.codec, call.args.model, call.settings)
+    if not call.args.model:
+        raise SystemExit("name a trained ONNX detector with --model; none is included")
+    footage.process_footage(call.files(True), call.output, call.codec, call.vision, call.settings)
+
+
+@_command("folder", "output", *_VISION)
+def process_versions(call: Call) -> None:
+    """Keep records in step with a folder whose subfolders hold other versions of its files."""
+    footage.process_video_writes(call.files(True), call.output, call.vision, call.settings)
+
+
+@_command("folder", "output", *_VISION)
+def uploads_to_reports(call: Call) -> None:
+    """Cut uploads, track vehicles across their segments, and publish the four standing reports."""
+    footage.uploads_to_reports(call.files(True), call.output, call.codec, call.vision, call.settings)
+
+
+@_command("folder", "output", *_VISION)
+def violation_clips(call: Call) -> None:
+    """Store a marked clip of every speeding vehicle in a folder of segments."""
+    footage.violation_clips(call.files(), call.output, call.vision, call.settings)
 
 
 @_command("detections", "segments", "output")
@@ -170,6 +197,20 @@ def detections_to_speed_report(call: Call) -> None:
     processing.detections_to_speed_report(call.table("detections"), call.table("segments"), call.output, call.settings)
 
 
+@_command("detections", "segments", "class_file", "output", *_RESULT)
+def traffic_by_class(call: Call) -> None:
+    """Store records with the detector's class names, and report volume and speed per class."""
+    tables = call.table("detections"), call.table("segments"), read_class_list(call.spark, call.args.class_file)
+    call.deliver(processing.traffic_by_class(*tables, call.output, call.settings))
+
+
+@_command("detections", "segments", "output", "--top", "--bottom", *_RESULT)
+def rezone_records(call: Call) -> None:
+    """Measure between two sloped edges, correct the stored records and alerts, and list the changes."""
+    tables, edges = (call.table("detections"), call.table("segments")), (Edge(*call.args.top), Edge(*call.args.bottom))
+    call.deliver(processing.rezone_records(*tables, call.output, *edges, call.settings))
+
+
 @_command("record_queue", "output", "--history")
 def store_records(call: Call) -> None:
     """Append the queue's valid messages to the fact table."""
@@ -248,8 +289,8 @@ def refresh_totals(call: Call) -> None:
 @_command("folder", "output", "--database", *_VISION, *_STREAM)
 def stream_folder(call: Call) -> None:
     """Watch a folder, and track vehicles across the segments that land in it."""
-    files = watch_folder(call.spark, call.args.folder, call.args.files_per_batch)
-    call.run(tracking.track_video_arrivals(files, call.output, call.vision, call.settings, call.database))
+    job = call.output, call.vision, call.settings, call.database
+    call.run(tracking.watch_folder(call.spark, call.args.folder, *job, call.args.files_per_batch))
 
 
 @_command("detections", "segments", "output", "--database", *_STREAM)
@@ -277,16 +318,16 @@ def stream_alerts(call: Call) -> None:
     call.run(track_alerts(call.stream("tracks"), call.table("segments"), call.output, call.settings))
 
 
-@_command("tracking_data", "output", "--late-limit", *_STREAM)
+@_command("tracking_data", "output", *_STREAM)
 def stream_traffic(call: Call) -> None:
     """Keep volume, speed and violations per camera, direction and window current."""
-    call.run(windows.window_traffic(call.stream("tracking_data"), call.output, call.settings, call.args.late_limit))
+    call.run(windows.window_traffic(call.stream("tracking_data"), call.output, call.settings))
 
 
-@_command("tracking_data", "output", "--late-limit", *_STREAM)
+@_command("tracking_data", "output", *_STREAM)
 def stream_violations(call: Call) -> None:
     """Warn of many violations within a sliding quarter of an hour."""
-    call.run(windows.sliding_violations(call.stream("tracking_data"), call.output, call.settings, call.args.late_limit))
+    call.run(windows.sliding_violations(call.stream("tracking_data"), call.output, call.settings))
 
 
 @_command("tracking_data", "output", *_STREAM)

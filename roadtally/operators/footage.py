@@ -1,9 +1,10 @@
 """Work on a table of video files: ``path``, ``modified_at``, ``size_bytes`` and ``content``.
 
 A file is the unit of work. Its frames are produced and consumed a few at a time.
-``content`` is either the file's bytes or, as a string, the path at which tasks open it in place.
+``content`` is either the file's bytes or, as a string, the location at which tasks open it.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -13,17 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from roadtally.cluster import broadcast_if_small, materialize, spread
+from roadtally.cluster import broadcast_if_small, materialize, materialize_observed, spread
 from roadtally.functions.clock import HOUR_S
-from roadtally.functions.names import is_timed, video_extension
+from roadtally.functions.names import base_name, is_timed, video_extension
 from roadtally.operators.frames import Detected, summarize_findings
 from roadtally.settings import DEFAULTS, Settings
+from roadtally.sources.folders import load_content
+from roadtally.sources.scopes import probably_among
 from roadtally.vision import STAND_INS, Vision
 from roadtally.vision.codecs import Codec, Decoder
 from roadtally.vision.guarded import BOXES_TYPE, Reading, boxes_per_picture, duration_or_none
 from roadtally.vision.pictures import stacks
 
 _PerStack = Callable[[np.ndarray], list]
+_TASK_BYTES = 256 << 20
 
 
 def top_level(files: DataFrame) -> DataFrame:
@@ -35,6 +39,18 @@ def video_files(files: DataFrame) -> DataFrame:
     return top_level(files).withColumn("extension", video_extension(F.col("path"))).where("extension IS NOT NULL")
 
 
+def only_files(files: DataFrame, paths: DataFrame) -> DataFrame:
+    """The files with the given ``path`` values, without moving bytes. Of a table of bytes, a few others may pass."""
+    return files.join(paths, "path", "left_semi") if _holds_locations(files) else probably_among(files, paths, "path")
+
+
+def with_content(work: DataFrame, files: DataFrame) -> DataFrame:
+    """Bring each row of ``work`` together with the ``content`` of its ``path``."""
+    if _holds_locations(files):
+        return _shared_out(work.join(files.select("path", "size_bytes", "content"), "path"), *work.columns, "content")
+    return files.select("path", "content").join(broadcast_if_small(work), "path")
+
+
 def decode_files(files: DataFrame, decode: Decoder = STAND_INS.decode) -> DataFrame:
     """One row per frame, and one closing row per file with null ``frame_no``.
 
@@ -52,23 +68,27 @@ def decode_files(files: DataFrame, decode: Decoder = STAND_INS.decode) -> DataFr
 def detect_in_files(files: DataFrame, vision: Vision = STAND_INS, settings: Settings = DEFAULTS) -> Detected:
     """Decode, blur and search files in one pass, so that no frame leaves the task that decoded it.
 
-    Each file becomes a delivery of a segment, named by its path and dated by its last change.
-    ``n_frames`` is null if it does not open. Files with untimed names are not decoded at all.
+    Each file becomes a delivery of a segment, identified by its path and dated by its last change.
+    ``n_frames`` is null if it does not open, or if the detector fails on all its frames, as ``problem`` then
+    says. Files with untimed names are not decoded at all.
     """
 
     def load() -> _PerStack:
         detector = vision.load_detector()
         return lambda stack: [boxes_per_picture(detector, stack, settings)]
 
-    wanted = files.withColumn("content", F.when(is_timed(F.col("path")), F.col("content")))
+    wanted = files.withColumn("content", F.when(is_timed(base_name(F.col("path"))), F.col("content")))
     searched = _map_frames(wanted, vision.decode, load, f"boxes {BOXES_TYPE}").withColumnRenamed("path", "segment_id")
     closing = [F.max("problem").alias("problem"), F.max("modified_at").alias("arrived_at")]
     found = summarize_findings(materialize(searched), vision, settings, *closing)
+    all_failed = "n_frames > 0 AND size(failed_frames) = n_frames"
     deliveries = found.segments.withColumns(
         {
-            "segment_name": F.col("segment_id"),
+            "segment_name": base_name(F.col("segment_id")),
             "base_date": F.col("arrived_at").cast("date"),
-            "n_frames": F.expr("if(problem IN ('unreadable', 'skipped'), NULL, n_frames)"),
+            "camera_id": F.lit(settings.camera_id).cast("bigint"),
+            "n_frames": F.expr(f"if(problem IN ('unreadable', 'skipped') OR {all_failed}, NULL, n_frames)"),
+            "problem": F.expr(f"if({all_failed}, 'detector_failed', problem)"),
         }
     )
     return Detected(found.detections, materialize(deliveries))
@@ -79,10 +99,10 @@ def probe_files(files: DataFrame, codec: Codec) -> DataFrame:
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            durations = [duration_or_none(codec, content.as_py()) for content in batch["content"]]
+            durations = [duration_or_none(codec, load_content(content.as_py())) for content in batch["content"]]
             yield batch.drop_columns("content").append_column("duration_s", pa.array(durations, pa.float64()))
 
-    shared_out = spread(files.select("path", "modified_at", "content"))
+    shared_out = _shared_out(files, "path", "modified_at", "content")
     return shared_out.mapInArrow(probe, "path string, modified_at timestamp_ntz, duration_s double")
 
 
@@ -94,17 +114,15 @@ def cut_files(files: DataFrame, plan: DataFrame, codec: Codec) -> DataFrame:
             for content, planned in zip(batch["content"], batch["cuts"]):
                 cuts = pa.RecordBatch.from_struct_array(planned.values).sort_by("start_s")
                 spans = zip(cuts["start_s"].to_pylist(), cuts["asked_s"].to_pylist())
-                for index, (n_frames, segment) in enumerate(codec.cut(content.as_py(), spans)):
+                for index, (n_frames, segment) in enumerate(codec.cut(load_content(content.as_py()), spans)):
                     row = cuts.slice(index, 1).append_column("n_frames", pa.array([n_frames], pa.int32()))
                     yield row.append_column("content", pa.array([segment], pa.binary()))
 
-    sources, listed = files.select("path", "content"), F.collect_list(F.struct(*plan.columns)).alias("cuts")
-    if dict(files.dtypes)["content"] == "string":
-        # Many tasks can open the same file, so a long one is shared out by the hour.
-        work = spread(plan.groupBy("path", F.expr(f"start_s div {HOUR_S} AS hour")).agg(listed).join(sources, "path"))
-    else:
-        work = sources.join(broadcast_if_small(plan.groupBy("path").agg(listed)), "path")
-    return work.mapInArrow(cut, StructType([*plan.schema, *StructType.fromDDL("n_frames int, content binary")]))
+    # Many tasks can open the same file, so a long one is shared out by the hour.
+    hour = [F.expr(f"start_s div {HOUR_S} AS hour")] if _holds_locations(files) else []
+    work = plan.groupBy("path", *hour).agg(F.collect_list(F.struct(*plan.columns)).alias("cuts"))
+    schema = StructType([*plan.schema, *StructType.fromDDL("n_frames int, content binary")])
+    return with_content(work, files).mapInArrow(cut, schema)
 
 
 def _map_frames(files: DataFrame, decode: Decoder, load: Callable[[], _PerStack], columns: str) -> DataFrame:
@@ -127,9 +145,22 @@ def _map_frames(files: DataFrame, decode: Decoder, load: Callable[[], _PerStack]
             for file, content in zip(closing, batch["content"]):
                 file["problem"] = "skipped"
                 if content.is_valid:
-                    reading = Reading(decode, content.as_py())
+                    reading = Reading(decode, load_content(content.as_py()))
                     yield from frame_rows(file["path"], reading, describe)
                     file["problem"] = reading.problem
             yield pa.RecordBatch.from_pylist(closing, arrow_schema)
 
-    return spread(files.select("path", "modified_at", "content")).mapInArrow(read, schema)
+    return _shared_out(files, "path", "modified_at", "content").mapInArrow(read, schema)
+
+
+def _holds_locations(files: DataFrame) -> bool:
+    return dict(files.dtypes)["content"] == "string"
+
+
+def _shared_out(files: DataFrame, *columns: str) -> DataFrame:
+    """Deal files out to tasks: locations by the size of what they point at, and bytes as they are stored."""
+    if not _holds_locations(files):
+        return spread(files.select(*columns))
+    listed, total = materialize_observed(files, n_files=F.count("*"), n_bytes=F.zeroifnull(F.sum("size_bytes")))
+    n_tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(total["n_bytes"] / _TASK_BYTES))
+    return listed.select(*columns).repartition(max(1, min(n_tasks, total["n_files"])))

@@ -3,38 +3,48 @@
 Every segment is tracked on its own, in parallel. Only the few tracks that touch a segment's first
 or last visited frame are then joined to their neighbours, so the length of a recording costs
 nothing but a few more joins over those.
+
+The joining works on *spans*: one segment, or several successive ones that were joined before. A span's only
+pieces are the tracks that touch its ends, so joining one more segment to it costs the same however long it is.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.cluster import materialize
+from roadtally.functions.paths import first_sighting
 from roadtally.functions.speeds import is_alert
 from roadtally.operators.blocks import first_visited
-from roadtally.operators.measuring import to_records
+from roadtally.operators.measuring import with_speed
 from roadtally.operators.ordering import running_min, running_sum, with_running
 from roadtally.operators.seams import join_pieces
-from roadtally.operators.segments import first_deliveries, timed_segments
+from roadtally.operators.segments import POSITION, first_deliveries, timed_segments
 from roadtally.operators.tracking import track_outlines
 from roadtally.settings import DEFAULTS, Settings
 
 
 def track_recordings(detections: DataFrame, segments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Outlines of tracks that run on from segment to segment; see ``join_across_segments``."""
+    """Outlines of tracks that run on from segment to segment; see ``join_across_spans``."""
     accepted = materialize(first_deliveries(timed_segments(segments, settings)))
     pieces = materialize(segment_pieces(detections, accepted, settings))
-    joined = join_across_segments(pieces.where("at_edge"), accepted, settings)
+    joined = join_across_spans(pieces.where("at_edge"), timeline(as_spans(accepted)), settings)
     return pieces.where("NOT at_edge").unionByName(joined)
 
 
-def records_by_first_box(tracks: DataFrame, timed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure tracks that may span ``timed`` segments, with ``alert`` set on the fast ones.
+def recording_records(detections: DataFrame, segments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The records of ``track_recordings``; see ``records_by_first_box``."""
+    starts = timed_segments(segments, settings).select("segment_id", "start_ts", "camera_id")
+    return records_by_first_box(track_recordings(detections, segments, settings).join(starts, "segment_id"), settings)
+
+
+def records_by_first_box(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure tracks that have the ``start_ts`` of their first segment, with ``alert`` set on the fast ones.
 
     ``segment_id``, ``first_frame`` and ``det_idx`` identify a record: those of its first detection.
     """
-    records = to_records(tracks, timed.select("segment_id", "start_ts", "camera_id"), settings)
-    named = records.selectExpr("*", "first.frame_no AS first_frame", "first.det_idx")
-    return named.withColumn("alert", is_alert(settings))
+    named = with_speed(tracks, settings).selectExpr("*", "first.frame_no AS first_frame", "first.det_idx")
+    timestamp = first_sighting(F.col("start_ts"), settings.fps)
+    return named.withColumns({"timestamp": timestamp, "alert": is_alert(settings)})
 
 
 def segment_pieces(detections: DataFrame, accepted: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -44,55 +54,97 @@ def segment_pieces(detections: DataFrame, accepted: DataFrame, settings: Setting
         track_outlines(detections, accepted, settings)
         .join(openings, "segment_id")
         .selectExpr(
-            "* EXCEPT (min_score, link_px, opening, closed_frame)",
+            "* EXCEPT (class_id, min_score, link_px, opening, closed_frame)",
             "bigint(closed_frame) AS closed_frame",
             "segment_id AS last_segment_id",
+            "segment_id AS span_id",
+            "0L AS lead",
             "first.frame_no = opening AS at_start",
             "first.frame_no = opening OR closed_frame IS NULL AS at_edge",
         )
     )
 
 
-def join_across_segments(pieces: DataFrame, accepted: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Join the edge pieces of whole recordings, given all their ``accepted`` segments.
-
-    Live tracks go on if the next segment is the expected one, close if another comes next, and stay
-    open after the last. ``closed_frame`` counts on from frame 1 of a track's first segment.
-    """
-    placed = pieces.join(_timeline(accepted), "segment_id").withColumns(
-        {
-            "node": F.expr("struct(origin + first.frame_no AS frame_no, first.det_idx)"),
-            "resumes": F.expr("if(closed_frame IS NULL AND stop.is_frame, stop.place, NULL)"),
-            "closed_frame": F.expr("coalesce(origin + closed_frame, stop.place)"),
-        }
+def as_spans(accepted: DataFrame) -> DataFrame:
+    """Each segment as a span: its position, the one ``expected`` next, and its ``opening``, the first visited frame."""
+    return accepted.withColumn("opening", first_visited("1L", "n_frames")).selectExpr(
+        "segment_id AS span_id",
+        *POSITION,
+        "if(inner_part < inner_total, array(outer_part, inner_part + 1), array(outer_part + 1, 1)) AS expected",
+        "bigint(n_frames) AS n_frames",
+        "bigint(opening) AS opening",
     )
-    tracks = join_pieces(placed, ["recording"], settings.link_px)
-    return tracks.withColumn("closed_frame", F.expr("closed_frame - origin")).select(pieces.columns)
 
 
-def _timeline(accepted: DataFrame) -> DataFrame:
-    """Put each recording's frames on one scale, and find where each segment's live tracks go.
+def timeline(spans: DataFrame) -> DataFrame:
+    """Put each recording's frames on one scale, and find where each span's live tracks go.
 
-    Frame f of a segment lies at ``origin + f``. ``stop`` is the next place at which a live track
-    is decided: a visited frame (``is_frame``) or a gap. Segments without a visited frame are passed.
+    Frame f of a span lies at ``origin + f``. ``stop`` is the next place at which a live track is decided:
+    a visited frame (``is_frame``) or a gap. Spans without a visited frame are passed. Spans with no gap
+    between them have the same ``run``.
     """
 
     def looking_ahead(rows: DataFrame, **totals) -> DataFrame:
         return with_running(rows, ["recording"], "outer_part", ["inner_part"], totals, backwards=True)
 
-    expected = "if(inner_part < inner_total, array(outer_part, inner_part + 1), array(outer_part + 1, 1))"
+    position = F.array("outer_part", "inner_part")
     placed = looking_ahead(
-        accepted.withColumn("opening", first_visited("1L", "n_frames")),
-        frames_after=running_sum(F.col("n_frames")),
-        next_position=running_min(F.array("outer_part", "inner_part")),
+        spans, frames_after=running_sum(F.col("n_frames")), next_position=running_min(position)
     ).selectExpr(
-        "segment_id",
-        "recording",
-        "outer_part",
-        "inner_part",
+        *spans.columns,
         "-frames_after - n_frames AS origin",
-        "if(opening IS NULL, NULL, struct(origin + opening AS place, true AS is_frame)) AS opening",
-        f"if(next_position != {expected}, struct(1 - frames_after AS place, false AS is_frame), NULL) AS gap",
+        "if(opening IS NULL, NULL, struct(origin + opening AS place, true AS is_frame)) AS visit",
+        "if(next_position != expected, struct(1 - frames_after AS place, false AS is_frame), NULL) AS gap",
+    )
+    before_gap = F.when(F.col("gap").isNotNull(), position)
+    stops = looking_ahead(placed, next_stop=running_min(F.coalesce("visit", "gap")), next_gap=running_min(before_gap))
+    stop, run = F.coalesce("gap", "next_stop").alias("stop"), F.coalesce(before_gap, "next_gap").alias("run")
+    return stops.select(*spans.columns, "origin", stop, run)
+
+
+def join_across_spans(pieces: DataFrame, spans: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Join the edge pieces of whole runs of a ``timeline``. A piece's segment begins ``lead`` frames into its span.
+
+    Live tracks go on if the next span is the expected one, close if another comes next, and stay
+    open after the last. ``closed_frame`` counts on from frame 1 of a track's first segment.
+    """
+    placed = (
+        pieces.join(spans.select("span_id", "origin", "stop"), "span_id")
+        .withColumn("origin", F.expr("origin + lead"))
+        .withColumns(
+            {
+                "node": F.expr("struct(origin + first.frame_no AS frame_no, first.det_idx)"),
+                "resumes": F.expr("if(closed_frame IS NULL AND stop.is_frame, stop.place, NULL)"),
+                "closed_frame": F.expr("coalesce(origin + closed_frame, stop.place)"),
+            }
+        )
+    )
+    tracks = join_pieces(placed, ["recording"], settings.link_px)
+    return tracks.withColumn("closed_frame", F.expr("closed_frame - origin")).select(pieces.columns)
+
+
+def with_merged(spans: DataFrame, *totals: str) -> DataFrame:
+    """Add to a ``timeline`` the ``merged`` span that each run makes, with its ``origin`` and further ``totals``."""
+    position = "array(outer_part, inner_part)"
+    merged = [
+        *(f"min_by({name}, {position}) AS {name}" for name in ("span_id", *POSITION)),
+        "max(expected) AS expected",
+        "sum(n_frames) AS n_frames",
+        "min(origin + opening) - min(origin) AS opening",
+        "min(origin) AS origin",
+        *totals,
+    ]
+    keyed = spans.withColumn("run", F.struct("recording", "run"))
+    return keyed.join(keyed.groupBy("run").agg(F.expr(f"struct({', '.join(merged)}) AS merged")), "run")
+
+
+def pieces_of_merged(tracks: DataFrame, spans: DataFrame) -> DataFrame:
+    """Of joined tracks, those that touch an end of their ``merged`` span, as its pieces. The others are final."""
+    moved = tracks.join(spans.select("span_id", "origin", "merged"), "span_id").withColumns(
+        {"span_id": F.col("merged.span_id"), "lead": F.expr("lead + origin - merged.origin")}
     )
-    stops = looking_ahead(placed, next_stop=running_min(F.coalesce("opening", "gap")))
-    return stops.select("segment_id", "origin", F.coalesce("gap", "next_stop").alias("stop"))
+    at_ends = {
+        "at_start": F.expr("lead + first.frame_no = merged.opening"),
+        "closed_frame": F.expr("if(lead + closed_frame > merged.n_frames, NULL, closed_frame)"),
+    }
+    return moved.withColumns(at_ends).where("at_start OR closed_frame IS NULL").select(tracks.columns)

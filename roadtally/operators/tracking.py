@@ -62,7 +62,7 @@ def track_outlines(
     path_fields: Sequence[str] = (),
     rules: Sequence[LinkRule] = (),
 ) -> DataFrame:
-    """One row per track: ``segment_id``, ``track_id``, ``vehicle_type``, ``closed_frame`` and its outline.
+    """Per track: ``segment_id``, ``track_id``, ``class_id``, ``vehicle_type``, ``closed_frame`` and its outline.
 
     ``path_fields`` adds a ``path`` with those fields of every point. With several ``rules`` the
     same blocks are tracked once for each, told apart by the columns ``min_score`` and ``link_px``.
@@ -89,7 +89,7 @@ def track_outlines(
     if blocks.cut is not None:
         pieces = materialize(_map_blocks(blocks.cut, trace, schema))
         tracks = tracks.union(_join_blocks(pieces, radius).select(tracks.columns))
-    return tracks.withColumn("vehicle_type", vehicle_type(F.col("class_id"), settings)).drop("class_id")
+    return tracks.withColumn("vehicle_type", vehicle_type(F.col("class_id"), settings))
 
 
 def track_paths(detections: DataFrame, segments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""From video files or detections to stored vehicle records.
+"""From detections to stored vehicle records.
 
 Tables under ``output``: ``records``, ``alerts`` and ``rejects``. A segment's records are published
 together, and a later run skips what is already stored, so a failed run is simply started again.
@@ -9,20 +9,28 @@ from pyspark.sql import functions as F
 
 from roadtally.analytics.reports import slot_totals, speed_report
 from roadtally.cluster import broadcast_if_small, materialize
-from roadtally.functions.names import is_timed
-from roadtally.functions.speeds import is_alert
-from roadtally.operators.footage import detect_in_files, video_files
-from roadtally.operators.measuring import MEASURES_SCHEMA, record_id, speed_alerts, to_records
+from roadtally.functions.paths import SLOPED_BOTTOM, SLOPED_TOP, Edge, sloped_zone
+from roadtally.functions.speeds import average_speed, is_alert, speed_totals
+from roadtally.operators.detections import trimmed_classes
+from roadtally.operators.measuring import (
+    MEASURES_SCHEMA,
+    RECORD_COLUMNS,
+    TRACK_KEY,
+    speed_alerts,
+    to_records,
+    with_outline,
+)
+from roadtally.operators.ordering import with_serial_numbers
 from roadtally.operators.segments import ARRIVAL_ORDER, timed_segments, unusable_reason, with_position
 from roadtally.operators.tracking import track_outlines
-from roadtally.plans.ingest import cut_video_files
 from roadtally.plans.publishing import publish_speed_log
 from roadtally.plans.records import append_numbered
 from roadtally.settings import DEFAULTS, Settings
 from roadtally.sources.scopes import Scope
-from roadtally.sources.tables import AppendTable
-from roadtally.vision import STAND_INS, Vision
-from roadtally.vision.codecs import Codec
+from roadtally.sources.tables import AppendTable, KeyedTable
+
+_RECORD = f"id bigint, segment_id bigint, track_id bigint, camera_id bigint, {MEASURES_SCHEMA}, alert boolean"
+_CLOSING_ORDER = [*ARRIVAL_ORDER, "closed_frame", "track_id"]
 
 
 def measure_detections(detections: DataFrame, segments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -32,21 +40,30 @@ def measure_detections(detections: DataFrame, segments: DataFrame, settings: Set
 
 
 def detections_to_records(
-    detections: DataFrame, segments: DataFrame, output: str, settings: Settings = DEFAULTS
+    detections: DataFrame,
+    segments: DataFrame,
+    output: str,
+    settings: Settings = DEFAULTS,
+    classes: DataFrame | None = None,
 ) -> DataFrame:
-    """Store the records of all segments, numbered in the order in which their tracks closed."""
+    """Store the records of all segments, numbered in the order in which their tracks closed.
+
+    With the detector's ``classes``, each also has the ``class_id`` and ``class_name`` of its first detection.
+    """
     spark = segments.sparkSession
     rejects = AppendTable(spark, f"{output}/rejects", "segment_id bigint, segment_name string, reject_reason string")
     rejects.append_unseen(_rejected(segments, settings), ["segment_id"])
 
-    columns = f"id bigint, segment_id bigint, track_id bigint, camera_id bigint, {MEASURES_SCHEMA}, alert boolean"
+    columns = _RECORD if classes is None else f"{_RECORD}, class_id bigint, class_name string"
     records = AppendTable(spark, f"{output}/records", columns)
     if records.batches():
         segments = materialize(records.unseen(segments, ["segment_id"]))
         detections = Scope(segments.select("segment_id")).pick(detections)
     measured = measure_detections(detections, segments, settings)
+    if classes is not None:
+        measured = measured.join(broadcast_if_small(trimmed_classes(classes)), "class_id", "left")
     new = measured.withColumn("alert", is_alert(settings)).select("arrived_at", "closed_frame", *records.columns[1:])
-    append_numbered(records, materialize(new), [*ARRIVAL_ORDER, "closed_frame", "track_id"])
+    append_numbered(records, materialize(new), _CLOSING_ORDER)
 
     _raise_alerts(records, output, settings)
     return records.read()
@@ -60,47 +77,58 @@ def detections_to_speed_report(
     return publish_speed_log(speed_report(slot_totals(records, settings), settings), output)
 
 
-def process_video_folder(
-    files: DataFrame, output: str, vision: Vision = STAND_INS, settings: Settings = DEFAULTS
+def traffic_by_class(
+    detections: DataFrame, segments: DataFrame, classes: DataFrame, output: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Decode, search, track and measure each video file of a folder on its own.
-
-    The further table ``processed`` lists every file tried, with its frames and any decoding problem.
-    """
-    spark = files.sparkSession
-    processed = AppendTable(
-        spark, f"{output}/processed", "path string, n_frames int, failed_frames array<int>, problem string"
+    """Store the records with the detector's class names, and total the stored ones per camera, direction and class."""
+    return (
+        detections_to_records(detections, segments, output, settings, classes)
+        .groupBy("camera_id", "direction", "class_id", "class_name")
+        .agg(*speed_totals(), F.count_if("alert").alias("alert_count"))
+        .select("camera_id", "direction", "class_id", "class_name", "vehicle_count", average_speed(), "alert_count")
     )
-    videos = video_files(files)
-    if processed.batches():
-        videos = videos.join(broadcast_if_small(processed.unseen(videos.select("path"), ["path"])), "path")
-    detections, deliveries = detect_in_files(videos, vision, settings)
-    deliveries = deliveries.withColumn("path", F.col("segment_id"))
-
-    rejects = AppendTable(spark, f"{output}/rejects", "path string, reject_reason string")
-    rejects.append_unseen(_rejected(deliveries, settings), ["path"])
-    records = AppendTable(spark, f"{output}/records", f"id bigint, path string, track_id bigint, {MEASURES_SCHEMA}")
-    measured = measure_detections(detections, records.unseen(deliveries, ["path"]), settings)
-    records.append(measured.withColumn("id", record_id("path", "track_id")))
-    _raise_alerts(records, output, settings)
-    processed.append(deliveries)
-    return records.read().drop("id")
 
 
-def process_encoded_videos(
-    files: DataFrame, output: str, codec: Codec, model_path: str | None, settings: Settings = DEFAULTS
+def rezone_records(
+    detections: DataFrame,
+    segments: DataFrame,
+    output: str,
+    top: Edge = SLOPED_TOP,
+    bottom: Edge = SLOPED_BOTTOM,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """The whole way from an inbox of footage to records, with a network as the detector.
+    """Measure all tracks again between two sloped edges, and correct ``records`` and ``alerts`` to match.
 
-    Uncut uploads are probed and cut into timed segments, which are kept under ``output/cut``.
-    Files that already carry a timed name are processed as they are.
+    The tables start from the records of the flat zone, which are kept under ``output/flat``. Returns each
+    track that gives a record in either zone, with its ``old_speed`` and its ``change``. Records keep their
+    ids, and added ones count on from the largest.
     """
-    is_segment = is_timed(F.col("path"))
-    stored = cut_video_files(files.where(~is_segment), f"{output}/cut", codec, settings, nested=True)
-    ready = files.where(is_segment).select("path", "modified_at", "content")
-    cut = stored.selectExpr("segment_name AS path", "modified_at", "content")
-    segments = ready.union(cut.join(broadcast_if_small(ready.select("path")), "path", "left_anti"))
-    return process_video_folder(segments, output, Vision(codec.decode).with_network(model_path), settings)
+    spark, timed = segments.sparkSession, timed_segments(segments, settings)
+    old = detections_to_records(detections, segments, f"{output}/flat", settings)
+    tracks = track_outlines(detections, timed, settings, path_fields=("cx", "cy"))
+    tracks = tracks.select(*TRACK_KEY, "vehicle_type", "closed_frame", "path")
+    new = to_records(with_outline(tracks, zone=sloped_zone(F.col("path"), top, bottom)), timed, settings)
+    new = materialize(new.select(*RECORD_COLUMNS, "arrived_at", "closed_frame"))
+
+    largest_id = old.agg(F.zeroifnull(F.max("id"))).first()[0]
+    added = with_serial_numbers(new.join(old, TRACK_KEY, "left_anti"), _CLOSING_ORDER, "id", after=largest_id)
+    known = old.withColumnRenamed("speed", "old_speed").join(new.select(*TRACK_KEY, "speed"), TRACK_KEY, "left")
+    change = """CASE WHEN old_speed IS NULL THEN 'added' WHEN speed IS NULL THEN 'removed'
+                     WHEN speed != old_speed THEN 'updated' ELSE 'kept' END"""
+    changes = materialize(
+        known.unionByName(added, allowMissingColumns=True)
+        .select(*TRACK_KEY, "id", "camera_id", "vehicle_type", "direction", "timestamp", "old_speed", "speed")
+        .withColumns({"alert": F.coalesce(is_alert(settings), F.lit(False)), "change": F.expr(change)})
+    )
+
+    records = KeyedTable(spark, f"{output}/records", _RECORD, TRACK_KEY)
+    if not records.batches():
+        records.upsert(old)
+    current, measured = changes.where("change != 'removed'"), Scope(segments.select("segment_id"))
+    alerts = KeyedTable(spark, f"{output}/alerts", f"{_RECORD}, message string", TRACK_KEY)
+    alerts.replace(measured, speed_alerts(current, "track_id", settings))
+    records.replace(measured, current)
+    return changes
 
 
 def _rejected(segments: DataFrame, settings: Settings) -> DataFrame:

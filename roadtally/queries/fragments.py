@@ -9,6 +9,8 @@ VEHICLE_TYPE = "CASE class_id WHEN 2 THEN 'car' WHEN 7 THEN 'truck' ELSE 'unknow
 CENTRE = "trunc(x + w / 2)::INT AS cx, trunc(y + h / 2)::INT AS cy"
 DIRECTION = "CASE WHEN path[1].cy < path[-1].cy THEN 'inbound' ELSE 'outbound' END"
 ZONE = "list_filter(path, lambda p: p.cy BETWEEN 420 AND 550)"
+SLOPED_ZONE = """list_filter(path, lambda p: 145 * p.cy::BIGINT >= 3 * p.cx::BIGINT + 5 * 12033
+                                     AND 73 * 71 * p.cy::BIGINT <= 71 * p.cx::BIGINT + 73 * 38255)"""
 SCALE = "CASE direction WHEN 'inbound' THEN 0.09 ELSE 0.18 END::DOUBLE"
 
 CONFIDENT = f"confident AS (SELECT DISTINCT *, {CENTRE} FROM detections WHERE score >= 0.5)"
@@ -90,12 +92,12 @@ def speed(zone: str = "zone", scale: str = SCALE, frames: str | None = None) ->
     return f"round_even(({distance(zone)} * {scale}) / ({seconds}) * 3.6::DOUBLE * 10, 0) / 10"
 
 
-def measured(tracks: str) -> str:
+def measured(tracks: str, zone: str = ZONE) -> str:
     """``records``: the rows of ``tracks`` that give one, with their segment's details. Needs ``timed``."""
     return f"""records AS (
     SELECT t.*, {speed()} AS speed, s.camera_id AS segment_camera, s.arrived_at, s.segment_name,
            s.start_ts + to_seconds(floor((closed_frame - len(path)) / 25)::BIGINT) AS timestamp
-    FROM (SELECT DISTINCT *, {DIRECTION} AS direction, {ZONE} AS zone FROM {tracks}) t JOIN timed s USING (segment_id)
+    FROM (SELECT DISTINCT *, {DIRECTION} AS direction, {zone} AS zone FROM {tracks}) t JOIN timed s USING (segment_id)
     WHERE closed_frame IS NOT NULL AND len(path) >= 4 AND len(zone) >= 2)"""
 
 

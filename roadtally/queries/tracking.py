@@ -7,14 +7,14 @@ from roadtally.cluster import materialize, work_folder
 from roadtally.operators import tracking
 from roadtally.operators.detections import suppress_overlaps
 from roadtally.operators.measuring import MEASURES, TRACK_KEY
-from roadtally.operators.recordings import records_by_first_box, track_recordings
-from roadtally.operators.segments import timed_segments
+from roadtally.operators.recordings import recording_records, track_recordings
 from roadtally.plans import processing
 from roadtally.queries.detections import BOX_NMS_SQL
 from roadtally.queries.fragments import (
     MEAN_SPEED,
     RECORDING_VISITS,
     SEGMENT_VISITS,
+    SLOPED_ZONE,
     TIMED,
     measured,
     speed_log,
@@ -93,8 +93,7 @@ FROM tracked
 
 def recordings_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records over whole recordings in one batch run, to backfill or check what the tracking stream stores."""
-    detections, segments = _inputs(spark, data_dir)
-    records = records_by_first_box(track_recordings(detections, segments), timed_segments(segments))
+    records = recording_records(*_inputs(spark, data_dir))
     return records.select("segment_id", "first_frame", "det_idx", "camera_id", *MEASURES, "alert")
 
 
@@ -173,3 +172,41 @@ def detections_to_speed_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DETECTIONS_TO_SPEED_REPORT_SQL = f"{_RECORDS} {speed_log('records')}"
+
+
+def traffic_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store records with the detector's class names, and report volume and speed per class."""
+    classes, output = load(spark, data_dir, "classes"), work_folder(spark, "classes")
+    return processing.traffic_by_class(*_inputs(spark, data_dir), classes, output)
+
+
+TRAFFIC_BY_CLASS_SQL = rf"""
+{_RECORDS}
+SELECT segment_camera AS camera_id, direction, class_id,
+       regexp_replace(class_name, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS class_name,
+       count(*) AS vehicle_count, {MEAN_SPEED} AS average_speed, count(*) FILTER (speed >= 130) AS alert_count
+FROM records
+JOIN (SELECT DISTINCT segment_id, frame_no AS first_frame, det_idx, class_id FROM detections)
+    USING (segment_id, first_frame, det_idx)
+LEFT JOIN classes USING (class_id) GROUP BY ALL
+"""
+
+
+def rezone_stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Switch the stored records from the flat measuring zone to the sloped one, and show every change."""
+    return processing.rezone_records(*_inputs(spark, data_dir), work_folder(spark, "rezoned"))
+
+
+REZONE_STORED_RECORDS_SQL = f"""
+{_TRACKED}, {TIMED},
+flat AS (WITH {measured("tracked")} FROM records),
+sloped AS (WITH {measured("tracked", SLOPED_ZONE)} FROM records)
+SELECT segment_id, track_id,
+       row_number() OVER (ORDER BY flat.speed IS NULL, arrived_at, segment_id, closed_frame, track_id) AS id,
+       segment_camera AS camera_id, vehicle_type, direction, timestamp, flat.speed AS old_speed, sloped.speed,
+       coalesce(sloped.speed >= 130, false) AS alert,
+       CASE WHEN flat.speed IS NULL THEN 'added' WHEN sloped.speed IS NULL THEN 'removed'
+            WHEN flat.speed != sloped.speed THEN 'updated' ELSE 'kept' END AS change
+FROM flat FULL JOIN sloped
+    USING (segment_id, track_id, segment_camera, vehicle_type, direction, timestamp, arrived_at, closed_frame)
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.analytics import calibration, incidents, stitching, tracker
 from roadtally.operators import measuring, overlays
-from roadtally.queries.fragments import DIRECTION, SCALE, TIMED, ZONE, distance, measured, speed
+from roadtally.queries.fragments import DIRECTION, SCALE, SLOPED_ZONE, TIMED, ZONE, distance, measured, speed
 from roadtally.sources.inputs import load
 
 _STORED = f"stored AS (SELECT DISTINCT *, {DIRECTION} AS direction, {ZONE} AS zone FROM tracks)"
@@ -44,8 +44,7 @@ SELECT segment_id, track_id, direction, len(zone)::INT AS flat_points, len(slope
        if(len(zone) >= 2, {speed("zone")}, NULL) AS flat_speed,
        if(len(sloped) >= 2, {speed("sloped")}, NULL) AS sloped_speed
 FROM (
-    SELECT *, list_filter(path, lambda p: 3 * p.cx::BIGINT + 5 * 12033 <= 145 * p.cy::BIGINT
-                                      AND 73 * 71 * p.cy::BIGINT <= 71 * p.cx::BIGINT + 73 * 38255) AS sloped
+    SELECT *, {SLOPED_ZONE} AS sloped
     FROM stored WHERE closed_frame IS NOT NULL AND len(path) >= 4)
 """
 
@@ -243,3 +242,29 @@ FROM fitted GROUP BY ALL HAVING count(*) >= 3
 def lane_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two lanes of each camera and direction, from where tracks cross the measuring zone."""
     return calibration.lane_centres(load(spark, data_dir, "tracks"))
+
+
+def near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of vehicles that were on a collision course, with the least time they had left."""
+    return incidents.near_misses(load(spark, data_dir, "tracks"))
+
+
+NEAR_MISSES_SQL = """
+WITH points AS (SELECT DISTINCT segment_id, track_id, unnest(path, recursive := true) FROM tracks),
+moving AS (
+    SELECT p.*, p.cx::DOUBLE - q.cx AS dx, p.cy::DOUBLE - q.cy AS dy
+    FROM points p JOIN points q USING (segment_id, track_id) WHERE q.frame_no = p.frame_no - 5),
+pairs AS (
+    SELECT segment_id, a.track_id AS track_a, b.track_id AS track_b, frame_no,
+           b.cx::DOUBLE - a.cx AS px, b.cy::DOUBLE - a.cy AS py, b.dx - a.dx AS mx, b.dy - a.dy AS my,
+           -(px * mx + py * my) AS approach, mx * mx + my * my AS mm
+    FROM moving a JOIN moving b USING (segment_id, frame_no) WHERE a.track_id < b.track_id),
+sharing AS (
+    SELECT segment_id, a.track_id AS track_a, b.track_id AS track_b
+    FROM points a JOIN points b USING (segment_id, frame_no, cx, cy))
+SELECT segment_id, track_a, track_b, count(*)::INT AS n_frames, 0.2 * min(approach / mm) AS min_time_s,
+       arg_min(frame_no, (approach / mm, frame_no)) AS frame_no
+FROM pairs ANTI JOIN sharing USING (segment_id, track_a, track_b)
+WHERE approach > 0 AND approach <= 7.5 * mm AND (px * px + py * py) * mm - approach * approach < 625 * mm
+GROUP BY segment_id, track_a, track_b
+"""

@@ -1,16 +1,13 @@
 """Video files and their frames."""
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from roadtally.analytics import reports
 from roadtally.cluster import work_folder
 from roadtally.operators.footage import video_files
 from roadtally.operators.frames import number_frames, preprocess_frames
-from roadtally.plans import frames, processing
+from roadtally.plans import footage, frames, merging
 from roadtally.sources.inputs import load
-from roadtally.vision import STAND_INS
-from roadtally.vision.codecs import codec_named
 
 
 def media_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,22 +51,25 @@ def detect_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.detect_objects(load(spark, data_dir, "frames"), work_folder(spark, "detections"))
 
 
-def detect_objects_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch inference with the ONNX model named by ``ROADTALLY_MODEL``, or else the stand-in network."""
-    vision = STAND_INS.with_network(os.environ.get("ROADTALLY_MODEL"))
-    return frames.detect_objects(load(spark, data_dir, "frames"), work_folder(spark, "detections"), vision)
-
-
 def process_video_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the inbox's segments into stored vehicle records, each file on its own."""
-    return processing.process_video_folder(load(spark, data_dir, "media"), work_folder(spark, "folder"))
+    return footage.process_video_folder(load(spark, data_dir, "media"), work_folder(spark, "folder"))
+
+
+def reprocess_overwritten_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the records in step with files that get overwritten, running the job several times along the way."""
+    output = work_folder(spark, "overwritten")
+    for writes in merging.in_time_order(load(spark, data_dir, "media"), "modified_at"):
+        records = footage.process_video_writes(writes, output)
+    return records
+
+
+def uploads_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end on footage: cut uploads, track through the stored segments, and publish the four reports."""
+    records = footage.uploads_to_reports(load(spark, data_dir, "media"), work_folder(spark, "uploads"))
+    return reports.slot_overview(records)
 
 
-def process_encoded_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probe, cut and decode the inbox with ``ROADTALLY_CODEC``, detect with the network, track and store."""
-    return processing.process_encoded_videos(
-        load(spark, data_dir, "media"),
-        work_folder(spark, "footage"),
-        codec_named(os.environ.get("ROADTALLY_CODEC", "raw")),
-        os.environ.get("ROADTALLY_MODEL"),
-    )
+def violation_clips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A clip of every speeding vehicle with the tracker's marker drawn on it, as evidence to check by eye."""
+    return footage.violation_clips(load(spark, data_dir, "media"), work_folder(spark, "clips"))

@@ -14,6 +14,7 @@ class Settings:
     stretch_s: int = _setting(500, "seconds in a stretch, the first cut of a long recording")
     segment_s: int = _setting(120, "seconds in a segment, the unit of processing")
     fps: int = _setting(25, "frames per second")
+    camera_id: int = _setting(0, "the camera under which records from video files are stored")
 
     blur_size: int = _setting(15, "side of the Gaussian blur, in pixels (odd)")
     min_score: float = _setting(0.5, "lowest detector score that counts")

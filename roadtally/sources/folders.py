@@ -1,71 +1,121 @@
 """A folder of video files as a table with the columns of ``media``.
 
-Spark's file listing takes names that start with ``_`` or ``.`` for unfinished writes and skips
-them, so upload under such a name and rename when done. It also skips empty files.
+Tasks list the folder and open its files, through PyArrow. So every file counts, whatever its name or
+size, and no video passes through Spark: ``content`` holds only a file's location. A folder is given as a
+URI, or as a path that all executors have mounted.
 """
 
+import mmap
+import os
+import re
 import uuid
-from collections.abc import Iterable
-from pathlib import Path
-from urllib.parse import urlparse
+from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
-import pyarrow.fs
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from roadtally.cluster import hadoop_location
-from roadtally.sources.inputs import file_stream
+from roadtally.cluster import materialize
 
+_ENTRY = "path string, is_folder boolean, modified_us bigint, size_bytes bigint, content string"
 
-def read_folder(spark: SparkSession, folder: str, subfolders: bool = False) -> DataFrame:
-    """The folder's files. A file's bytes are read only by queries that use ``content``."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", subfolders)
-    return _as_media(reader.load(folder), folder)
 
+class MappedFile(mmap.mmap):
+    """The bytes of a mounted file of any size, paged in as they are used."""
 
-def list_mounted_folder(spark: SparkSession, folder: str, subfolders: bool = False) -> DataFrame:
-    """Like ``read_folder``, for a folder that all executors have mounted at the same path.
+    path: str
 
-    ``content`` is then a file's absolute path. Spark does not load it, so it may exceed 2 GB.
-    """
-    root = Path(folder).absolute()
-    return read_folder(spark, f"file:{root}", subfolders).withColumn("content", F.concat(F.lit(f"{root}/"), "path"))
 
+def read_folder(spark: SparkSession, folder: str, subfolders: bool = False) -> DataFrame:
+    """The folder's files as they are now. With ``subfolders``, each of those is listed by a task of its own."""
+    folder = _absolute(folder)
+    entries = materialize(_entries(spark.sql("SELECT '' AS path"), folder, recursive=False))
+    if subfolders:
+        below = entries.where("is_folder").select("path").repartition(spark.sparkContext.defaultParallelism)
+        entries = entries.union(materialize(_entries(below, folder, recursive=True)))
+    modified_at = F.timestamp_micros("modified_us").cast("timestamp_ntz").alias("modified_at")
+    return entries.where("NOT is_folder").select("path", modified_at, "size_bytes", "content")
 
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The folder's files as a stream, oldest first. A file is delivered once, however late it lands."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return _as_media(file_stream(spark, schema, files_per_batch).load(folder, "binaryFile"), folder)
+
+def load_content(content: bytes | str) -> bytes | MappedFile:
+    """In a task, the bytes that a value of ``content`` holds or locates.
+
+    A file that has left its folder since the listing reads as empty. A folder that is missing is an error.
+    """
+    if not isinstance(content, str):
+        return content
+    filesystem, path = _located(content)
+    if not filesystem.get_file_info(path).size:
+        if filesystem.get_file_info(os.path.dirname(path)).type == fs.FileType.NotFound:
+            raise FileNotFoundError(f"this executor cannot reach {content}")
+        return b""
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        with filesystem.open_input_file(path) as file:
+            return file.read()
+    with open(path, "rb") as file:
+        mapped = MappedFile(file.fileno(), 0, access=mmap.ACCESS_READ)
+    mapped.path = path
+    return mapped
 
 
 def write_folder(files: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` as the file ``path``, directly in ``folder`` (a path or a URI).
+    """Write each row's ``content`` as the file ``path``, directly in ``folder``.
 
-    Executors write the files. Each appears whole, so the folder can be watched at the same time.
+    Executors write the files. Each is finished in a subfolder and then moved, so the folder can be watched.
     """
-    uri = folder if urlparse(folder).scheme else Path(folder).absolute().as_uri()
+    folder = _absolute(folder)
 
     def write(rows: Iterable[Row]) -> None:
-        filesystem, root = pyarrow.fs.FileSystem.from_uri(uri)
-        filesystem.create_dir(root)
-        for name, content in rows:
-            if "/" in name:
-                raise ValueError(f"{name!r} is not a plain file name")
-            unfinished = f"{root}/_unfinished-{uuid.uuid4().hex}"
-            with filesystem.open_output_stream(unfinished, compression=None) as file:
-                file.write(content)
-            filesystem.move(unfinished, f"{root}/{name}")
+        filesystem, root = _located(folder)
+        staging = f"{root}/unfinished-{uuid.uuid4().hex}"
+        filesystem.create_dir(staging)
+        try:
+            for name, content in rows:
+                if "/" in name:
+                    raise ValueError(f"{name!r} is not a plain file name")
+                with filesystem.open_output_stream(f"{staging}/part", compression=None) as file:
+                    file.write(content)
+                filesystem.move(f"{staging}/part", f"{root}/{name}")
+        finally:
+            filesystem.delete_dir(staging)
 
     files.select("path", "content").foreachPartition(write)
 
 
-def _as_media(listing: DataFrame, folder: str) -> DataFrame:
-    files, location = hadoop_location(listing.sparkSession, folder)
-    root = files.makeQualified(location).toString()
-    depth = root.rstrip("/").count("/") + 1
-    return listing.selectExpr(
-        f"split(path, '/', {depth + 1})[{depth}] AS path",
-        "CAST(modificationTime AS timestamp_ntz) AS modified_at",
-        "length AS size_bytes",
-        "content",
-    )
+def _is_uri(location: str) -> bool:
+    return bool(re.match(r"[a-z][a-z0-9+.-]*:/", location))
+
+
+def _absolute(folder: str) -> str:
+    return folder.rstrip("/") if _is_uri(folder) else os.path.abspath(folder)
+
+
+def _located(location: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(location) if _is_uri(location) else (fs.LocalFileSystem(), location)
+
+
+def _entries(parents: DataFrame, folder: str, recursive: bool) -> DataFrame:
+    """What lies in each subfolder ``path`` of ``folder``."""
+    schema = StructType.fromDDL(_ENTRY)
+    arrow_schema = to_arrow_schema(schema)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = _located(folder)
+        for batch in batches:
+            for parent in batch["path"].to_pylist():
+                found = filesystem.get_file_info(fs.FileSelector(f"{root}/{parent}", recursive=recursive))
+                paths = [entry.path.removeprefix(root).lstrip("/") for entry in found]
+                columns = [
+                    paths,
+                    [entry.type == fs.FileType.Directory for entry in found],
+                    [(entry.mtime_ns or 0) // 1000 for entry in found],
+                    [entry.size or 0 for entry in found],
+                    [f"{folder}/{quote(path) if _is_uri(folder) else path}" for path in paths],
+                ]
+                yield pa.record_batch(columns, schema=arrow_schema)
+
+    return parents.mapInArrow(listed, schema)

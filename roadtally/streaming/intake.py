@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.cluster import materialize
-from roadtally.operators.segments import with_out_of_order, with_position, with_status
+from roadtally.operators.segments import POSITION, with_out_of_order, with_position, with_status
 from roadtally.settings import DEFAULTS, Settings
 from roadtally.sources.schemas import SCHEMAS
 from roadtally.sources.scopes import Scope
@@ -22,13 +22,17 @@ def segment_intake(segments: DataFrame, output: str, settings: Settings = DEFAUL
     The table of accepted deliveries is also the job's memory, so a segment that is sent again is
     recognised after any delay. The result holds the rows of both tables.
     """
-    accepted = AppendTable(segments.sparkSession, f"{output}/accepted", f"{_JUDGED}, out_of_order boolean")
+    accepted = AppendTable(segments.sparkSession, f"{output}/accepted", f"{_JUDGED}, out_of_order boolean", POSITION)
     rejects = AppendTable(segments.sparkSession, f"{output}/rejects", _JUDGED)
 
     def admit(deliveries: DataFrame, batch: int) -> None:
-        judged, earlier = judge_arrivals(deliveries, accepted, batch, settings)
+        judged = judge_arrivals(deliveries, accepted, batch, settings)
         rejects.append(judged.where("status != 'accepted'"), batch)
-        accepted.append(with_out_of_order(judged.where("status = 'accepted'"), earlier), batch)
+        admitted, earlier = judged.where("status = 'accepted'"), accepted.read(before=batch)
+        if batch > 0:
+            not_behind = F.col("outer_part") >= admitted.agg(F.min("outer_part")).first()[0]
+            earlier = materialize(Scope(admitted.select("recording")).pick(earlier.where(not_behind)))
+        accepted.append(with_out_of_order(admitted, earlier), batch)
 
     def verdicts() -> DataFrame:
         return accepted.read().unionByName(rejects.read().withColumn("out_of_order", F.lit(False)))
@@ -38,10 +42,10 @@ def segment_intake(segments: DataFrame, output: str, settings: Settings = DEFAUL
 
 def judge_arrivals(
     deliveries: DataFrame, accepted: AppendTable, batch: int, settings: Settings = DEFAULTS
-) -> tuple[DataFrame, DataFrame]:
-    """A micro-batch with positions and ``status``, and what earlier batches accepted of the same recordings."""
+) -> DataFrame:
+    """A micro-batch with positions and ``status``. Of earlier batches, only the same positions are looked up."""
     placed = with_position(deliveries, settings)
     earlier = accepted.read(before=batch)
     if batch > 0:
-        earlier = materialize(Scope(placed.select("recording").dropna()).pick(earlier))
-    return materialize(with_status(placed, earlier)), earlier
+        earlier = Scope(placed.select(POSITION).dropna()).pick(earlier)
+    return materialize(with_status(placed, earlier))

@@ -1,24 +1,28 @@
 """Tracking vehicles across segments as these arrive, in any order.
 
-Each new segment is tracked on its own. Tracks inside it are final at once. Those that touch its
-first or last frame are kept as fixed-size outlines, and joined up whenever their recording gets
-another segment. So after every micro-batch the records equal those of a batch run over all that
-has arrived. If a late segment fills a gap, the few records on either side are corrected.
+Each new segment is tracked on its own, and then merged with the spans of footage that adjoin it. Tracks
+inside a span are final. Those that touch one of its ends are kept as fixed-size outlines. So after every
+micro-batch the records equal those of a batch run over all that has arrived, at a cost that does not grow
+with the recording. If a late segment fills a gap, the few records on either side are corrected.
 
-Tables under ``output``: ``records``, ``alerts``, ``rejects``, and the job's state in ``accepted``
-and ``edge_tracks``. With a ``database``, its fact table is kept equal to ``records``.
+Tables under ``output``: ``records``, ``alerts``, ``rejects``, and the job's state in ``accepted``,
+``spans`` and ``edge_tracks``. With a ``database``, its fact table is kept equal to ``records``.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.cluster import materialize
+from roadtally.cluster import materialize, materialize_observed
+from roadtally.operators import recordings
 from roadtally.operators.footage import detect_in_files, top_level
 from roadtally.operators.measuring import MEASURES, MEASURES_SCHEMA, record_id, speed_alerts
-from roadtally.operators.recordings import join_across_segments, records_by_first_box, segment_pieces
+from roadtally.operators.segments import POSITION
 from roadtally.operators.tracking import OUTLINE_SCHEMA
 from roadtally.settings import DEFAULTS, Settings
 from roadtally.sources.database import Database, apply_changes
+from roadtally.sources.folders import read_folder
 from roadtally.sources.inputs import read_input
 from roadtally.sources.scopes import Scope
 from roadtally.sources.tables import AppendTable, KeyedTable
@@ -26,6 +30,8 @@ from roadtally.streaming.intake import judge_arrivals
 from roadtally.streaming.stream import Stream
 from roadtally.vision import STAND_INS, Vision
 
+_FIRST_BOX = ["segment_id", "first_frame", "det_idx"]
+
 
 class RecordingTracker:
     """The tables of one tracking stream, and the step that takes a micro-batch into them."""
@@ -41,50 +47,76 @@ class RecordingTracker:
         self.settings = settings
         self.database = database
         segment = f"segment_id {id_type}, recording string"
+        position = "outer_part int, inner_part int"
         self.rejects = AppendTable(spark, f"{output}/rejects", f"{segment}, segment_name string, status string")
-        self.accepted = AppendTable(
+        self.accepted = AppendTable(spark, f"{output}/accepted", f"{segment}, {position}", POSITION)
+        # A span's pieces are those of the batch of ``edge_tracks`` that its ``version`` names.
+        self.spans = KeyedTable(
             spark,
-            f"{output}/accepted",
-            f"{segment}, outer_part int, inner_part int, inner_total int, start_ts timestamp_ntz,"
-            " n_frames int, failed_frames array<int>, camera_id bigint",
+            f"{output}/spans",
+            f"span_id {id_type}, recording string, {position}, expected array<int>, n_frames bigint, opening bigint,"
+            " is_last boolean, version bigint",
+            ["recording", "span_id"],
         )
         self.edge_tracks = AppendTable(
             spark,
             f"{output}/edge_tracks",
-            f"{segment}, track_id bigint, vehicle_type string, closed_frame bigint, {OUTLINE_SCHEMA},"
-            " at_start boolean, at_edge boolean",
+            f"{segment}, start_ts timestamp_ntz, camera_id bigint, track_id bigint, vehicle_type string,"
+            f" closed_frame bigint, {OUTLINE_SCHEMA}, at_start boolean, span_id {id_type}, lead bigint, version bigint",
         )
         record = (
-            f"{segment}, at_edge boolean, first_frame int, det_idx int, track_id bigint, camera_id bigint,"
+            f"{segment}, first_frame int, det_idx int, track_id bigint, camera_id bigint,"
             f" id bigint, {MEASURES_SCHEMA}, alert boolean"
         )
-        key = ["segment_id", "at_edge", "first_frame", "det_idx", "timestamp"]
-        self.records = KeyedTable(spark, f"{output}/records", record, key)
-        self.alerts = KeyedTable(spark, f"{output}/alerts", f"{record}, message string", key)
+        self.records = KeyedTable(spark, f"{output}/records", record, [*_FIRST_BOX, "timestamp"])
+        self.alerts = KeyedTable(spark, f"{output}/alerts", f"{record}, message string", self.records.keys)
 
     def take(self, detections: DataFrame, deliveries: DataFrame, batch: int) -> None:
         """Process one micro-batch. Doing so again after a failure completes the missing tables.
 
         ``detections`` may hold all history: only those of the admitted segments are picked from it.
         """
-        judged, earlier = judge_arrivals(deliveries, self.accepted, batch, self.settings)
-        admitted = judged.where("status = 'accepted'").select(self.accepted.columns)
-        self.rejects.append(judged.where("status != 'accepted'"), batch)
+        judged = judge_arrivals(deliveries, self.accepted, batch, self.settings)
+        admitted, rejected = judged.where("status = 'accepted'"), judged.where("status != 'accepted'")
+        if "problem" in judged.columns:
+            rejected = rejected.withColumn("status", F.expr("if(problem = 'detector_failed', problem, status)"))
+        self.rejects.append(rejected, batch)
         self.accepted.append(admitted, batch)
 
+        version = F.lit(batch).cast("bigint")
         own = Scope(admitted.select("segment_id")).pick(detections)
-        pieces = materialize(segment_pieces(own, admitted, self.settings).select(self.edge_tracks.columns))
-        self.edge_tracks.append(pieces.where("at_edge"), batch)
-
-        segments = earlier.union(admitted)
-        revised = Scope(segments.selectExpr("segment_id", "true AS at_edge"))
-        edges = revised.pick(self.edge_tracks.read()) if batch > 0 else pieces.where("at_edge")
-        tracks = pieces.where("NOT at_edge").unionByName(join_across_segments(edges, segments, self.settings))
-        self._store(records_by_first_box(tracks, segments, self.settings), revised, batch)
+        pieces = materialize(
+            recordings.segment_pieces(own, admitted, self.settings)
+            .join(admitted.select("segment_id", "start_ts", "camera_id"), "segment_id")
+            .withColumn("version", version)
+            .select(*self.edge_tracks.columns, "at_edge")
+        )
+        inner, edges = (pieces.where(side).drop("at_edge") for side in ("NOT at_edge", "at_edge"))
+        spans, stored = self._touched_spans(admitted, batch)
+        joined = materialize(recordings.join_across_spans(edges.union(stored), spans, self.settings))
+
+        self.edge_tracks.append(recordings.pieces_of_merged(joined, spans).withColumn("version", version), batch)
+        merged = spans.where("span_id = merged.span_id").select("merged.*").withColumn("version", version)
+        self.spans.replace(Scope(spans.select(self.spans.keys)), merged, batch)
+        revised = Scope(stored.selectExpr("segment_id", "first.frame_no AS first_frame", "first.det_idx"))
+        self._store(recordings.records_by_first_box(inner.union(joined), self.settings), revised, batch)
+
+    def _touched_spans(self, admitted: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """The spans that new segments merge with or may have put before a gap, and their stored pieces."""
+        earlier = self.spans.read(Scope(admitted.select("recording")), before=batch)
+        known = materialize(recordings.as_spans(admitted).unionByName(earlier, allowMissingColumns=True))
+        spans = recordings.with_merged(
+            recordings.timeline(known), "any(version IS NULL OR is_last) AS touched", "any(run.run IS NULL) AS is_last"
+        )
+        touched, seen = materialize_observed(spans.where("merged.touched"), oldest=F.min("version"))
+        if seen["oldest"] is None:
+            return touched, self.edge_tracks.empty()
+        versions = Scope(touched.select("span_id", "version").dropna())
+        return touched, materialize(versions.pick(self.edge_tracks.read(seen["oldest"], batch)))
 
     def _store(self, records: DataFrame, revised: Scope, batch: int) -> None:
-        identified = records.withColumn("id", record_id("segment_id", "first_frame", "det_idx"))
-        rows = materialize(identified.select(self.records.columns))
+        identified = records.withColumn("id", record_id("camera_id", *_FIRST_BOX))
+        rows = identified.select(self.records.columns)
         self.alerts.replace(revised, speed_alerts(rows, "track_id", self.settings), batch)
         self.records.replace(revised, rows, batch)
         if self.database and batch in self.records.batches():
@@ -115,13 +147,50 @@ def track_video_arrivals(
     settings: Settings = DEFAULTS,
     database: Database | None = None,
 ) -> Stream:
-    """Decode, search and track each file that lands directly in a folder, whatever its extension."""
+    """Decode, search and track each file without a subfolder in a stream of ``media``, whatever its extension."""
     tracker = RecordingTracker(files.sparkSession, output, "string", settings, database)
 
     def take(arrivals: DataFrame, batch: int) -> None:
-        detections, deliveries = detect_in_files(arrivals, vision, settings)
-        tracker.take(detections, deliveries.withColumn("camera_id", F.expr("bigint(NULL)")), batch)
+        tracker.take(*detect_in_files(arrivals, vision, settings), batch)
+
+    return Stream(top_level(files).writeStream.foreachBatch(take), output, lambda: _records_by_path(tracker))
 
-    columns = ["segment_id AS path", "first_frame", "det_idx", *MEASURES]
-    writer = top_level(files).writeStream.foreachBatch(take)
-    return Stream(writer, output, lambda: tracker.records.read().selectExpr(*columns))
+
+def watch_folder(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    vision: Vision = STAND_INS,
+    settings: Settings = DEFAULTS,
+    database: Database | None = None,
+    files_per_batch: int | None = None,
+) -> Stream:
+    """Like ``track_video_arrivals``, for the files that land directly in a real folder, oldest first.
+
+    Each name is tried once, so finish an upload in a subfolder and then move it. Spark's file source would
+    skip some names, so the stream only gives the beat, and on each the folder is listed. A batch's files are
+    noted in ``output/arrivals`` before it starts and in ``output/finished`` after, so a restart repeats it exactly.
+    """
+    tracker = RecordingTracker(spark, output, "string", settings, database)
+    listed = "path string, modified_at timestamp_ntz, size_bytes bigint, content string"
+    arrivals = AppendTable(spark, f"{output}/arrivals", listed, ["path"])
+    finished = AppendTable(spark, f"{output}/finished", "path string")
+
+    def catch_up(_beat: DataFrame, _number: int) -> None:
+        files = read_folder(spark, folder)
+        for batch in itertools.count(finished.newest() + 1):
+            new = arrivals.unseen(files, ["path"])
+            if files_per_batch:
+                new = new.orderBy("modified_at", "path").limit(files_per_batch)
+            arrivals.append(new, batch)
+            if batch > arrivals.newest():
+                return
+            tracker.take(*detect_in_files(arrivals.read(batch), vision, settings), batch)
+            finished.append(arrivals.read(batch), batch)
+
+    beats = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return Stream(beats.writeStream.foreachBatch(catch_up), output, lambda: _records_by_path(tracker))
+
+
+def _records_by_path(tracker: RecordingTracker) -> DataFrame:
+    return tracker.records.read().selectExpr("segment_id AS path", "first_frame", "det_idx", *MEASURES)

@@ -19,8 +19,10 @@ class Vision:
     load_detector: Callable[[], Detector] = BrightRegions
     remove_overlaps: bool = False
 
-    def with_network(self, model_path: str | None) -> "Vision":
-        """Detect with the ONNX model at a path that executors can open, or with the stand-in network."""
+    def with_network(self, model_path: str) -> "Vision":
+        """Detect with the ONNX model at a path that executors can open."""
+        if not model_path:
+            raise ValueError("name the file of a trained ONNX detector; none is included")
         return replace(self, load_detector=lambda: NetworkDetector(load_network(model_path)), remove_overlaps=True)
 
 

@@ -13,9 +13,10 @@ from typing import Protocol
 import numpy as np
 
 from roadtally.settings import DEFAULTS
+from roadtally.sources.folders import MappedFile
 
-Video = bytes | str
-"""A file's content, or the absolute path at which the task can open it."""
+Video = bytes | MappedFile
+"""A file's content. That of a mounted file is mapped instead of loaded, and knows its ``path``."""
 
 Decoder = Callable[[Video], Iterable[np.ndarray]]
 """Yields a file's frames as ``height x width x 3`` BGR bytes, and raises where it cannot go on."""
@@ -58,6 +59,9 @@ class RawCodec:
             shape = (*struct.unpack_from(self.HEADER, frame), 3)
             yield np.frombuffer(frame, np.uint8, offset=self.HEADER_BYTES).reshape(shape)
 
+    def encode(self, frames: Iterable[np.ndarray]) -> bytes:
+        return self.MAGIC + b"".join(struct.pack(self.HEADER, *frame.shape[:2]) + frame.tobytes() for frame in frames)
+
     def duration_s(self, video: Video) -> float:
         return sum(1 for _ in self._whole_frames(video)) / self.fps
 
@@ -75,7 +79,7 @@ class RawCodec:
 
     def _frames(self, video: Video) -> Iterator[memoryview]:
         """Each frame that has pixels, header included."""
-        content = memoryview(np.memmap(video, mode="r") if isinstance(video, str) else video)
+        content = memoryview(video)
         if content[: len(self.MAGIC)] != self.MAGIC:
             raise UnreadableVideo("not a raw video")
         rest = content[len(self.MAGIC) :]
@@ -127,8 +131,8 @@ def codec_named(name: str, fps: int = DEFAULTS.fps) -> Codec:
 @contextmanager
 def _as_file(video: Video) -> Iterator[str]:
     """A path at which child processes find the video. MP4 needs seeking, so a pipe will not do."""
-    if isinstance(video, str):
-        yield video
+    if isinstance(video, MappedFile):
+        yield video.path
         return
     with open(os.memfd_create("video"), "wb") as file:
         file.write(video)
@@ -141,6 +145,5 @@ def _ffmpeg(input_options: str, source: str, output_options: str) -> list[str]:
 
 
 def _probe(path: str) -> dict:
-    os.stat(path)  # A missing mount is a fault of the machine, and must not pass for a broken file.
     options = "-v error -of json -show_format -show_streams -select_streams v:0".split()
     return json.loads(subprocess.run(["ffprobe", *options, path], check=True, stdout=subprocess.PIPE).stdout)

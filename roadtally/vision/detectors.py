@@ -94,10 +94,7 @@ def _label_runs(start: np.ndarray, stop: np.ndarray, stride: int) -> np.ndarray:
 
 
 class NetworkDetector:
-    """Resizes and scales pictures for a network, and returns each candidate under its best class.
-
-    Equal pictures in a stack, as from an empty road or a frozen camera, pass the network only once.
-    """
+    """Resizes and scales pictures for a network, and returns each candidate under its best class."""
 
     def __init__(self, network: Network, side: int = NETWORK_SIDE):
         self.network = network
@@ -105,12 +102,7 @@ class NetworkDetector:
 
     def __call__(self, stack: np.ndarray) -> Boxes:
         resize = Resizer(*stack.shape[1:], self.side)
-        known, found = {}, []
-        for picture in stack:
-            pixels = picture.tobytes()
-            if pixels not in known:
-                known[pixels] = self._candidates(resize(picture / np.float32(255)))
-            found.append(known[pixels])
+        found = [self._candidates(resize(picture / np.float32(255))) for picture in stack]
         index = np.repeat(np.arange(len(stack)), [candidates.shape[1] for candidates in found])
         return Boxes(index, *np.concatenate(found, axis=1))
 
@@ -122,10 +114,8 @@ class NetworkDetector:
         return np.array([scores.argmax(1), scores.max(1), x, y, right - x, bottom - y])
 
 
-def load_network(model_path: str | None) -> Network:
-    """An ONNX model whose first two outputs are corners and class scores, or else ``centroid_network``."""
-    if model_path is None:
-        return centroid_network
+def load_network(model_path: str) -> Network:
+    """An ONNX model whose first two outputs are corners and class scores."""
     import onnxruntime
 
     options = onnxruntime.SessionOptions()
@@ -133,21 +123,3 @@ def load_network(model_path: str | None) -> Network:
     session = onnxruntime.InferenceSession(model_path, options, providers=["CPUExecutionProvider"])
     name = session.get_inputs()[0].name
     return lambda tensor: session.run(None, {name: np.ascontiguousarray(tensor)})[:2]
-
-
-def centroid_network(tensor: np.ndarray, cell: int = 32) -> tuple[np.ndarray, np.ndarray]:
-    """An untrained stand-in with the outputs of a single-shot detector.
-
-    Each grid cell proposes a car at the centre of the brightness around it and scores it with its
-    own brightness, so a pale vehicle gets several overlapping candidates.
-    """
-    n = tensor.shape[-1] // cell
-    brightness = tensor[0, 0].reshape(n, cell, -1).mean(axis=1).reshape(n, n, cell).mean(axis=2)
-    centres = (np.arange(n) + 0.5) / n
-    nearby = np.abs(centres[:, None] - centres) < 0.2
-    mass = np.maximum(brightness - 0.4, 1e-9)
-    total, x, y = (nearby @ (mass * weight) @ nearby for weight in (1, centres, centres[:, None]))
-    middle = np.column_stack([(x / total).ravel(), (y / total).ravel()])
-    scores = np.zeros((n * n, CAR + 1))
-    scores[:, CAR] = brightness.ravel()
-    return np.hstack([middle - 0.08, middle + 0.08]), scores

@@ -11,9 +11,9 @@ from roadtally.sources.inputs import table_path
 from roadtally.sources.tables import read_output
 from tests import by_hand
 from tests.awkward import road
-from tests.helpers import assert_same_rows, at, raw_video
+from tests.helpers import assert_same_rows, at, raw_video, sample_dir, write_table
 
-SMALLEST = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+SMALLEST = sample_dir("sf0.001")
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -46,7 +46,7 @@ def test_an_export_takes_relative_paths_and_writes_each_segment_once(tmp_path, o
     written = []
     for name in ("a", "b"):
         Path(f"uploads/{name}.mp4").write_bytes(raw_video(road(0, 25)))
-        main(["cut-videos", "uploads", output, "--mounted", "--export", "in box"])
+        main(["cut-videos", "uploads", output, "--export", "in box"])
         written.append({path.name: path.stat().st_mtime_ns for path in Path("in box").iterdir()})
     assert sorted(written[1]) == ["a-1-of-1.mp4", "b-1-of-1.mp4"] and written[0].items() < written[1].items()
 
@@ -55,8 +55,9 @@ def test_an_export_takes_relative_paths_and_writes_each_segment_once(tmp_path, o
     ("command", "table"),
     [
         ("process-folder", "records"),
-        ("process-folder --mounted", "records"),
-        ("process-footage", "records"),
+        ("process-versions", "records"),
+        ("uploads-to-reports", "count_over_limit"),
+        ("violation-clips", "clips"),
         ("extract-frames", "decoded"),
     ],
 )
@@ -71,14 +72,14 @@ def test_folder_commands(spark, tmp_path, output, command, table):
 def test_reports_read_the_table_that_the_tracking_job_stores(spark, output, capsys, monkeypatch):
     main(["detections-to-speed-report", table_path(SMALLEST, "detections"), table_path(SMALLEST, "segments"), output])
     n_vehicles = spark.read.parquet(f"{output}/records").where("vehicle_type != 'unknown'").count()
-    assert list(Path(output).glob("speed_log/*/part-*.txt"))
+    assert list(Path(output).glob("speed_log/part-*.txt"))
 
     with embedded_database(spark) as database:
         monkeypatch.setenv("ROADTALLY_JDBC_URL", database.url)
         main(["load-database", f"{output}/records"])
         for source in (f"{output}/records", "database"):
             main(["count-over-limit", source, "--car-limit", "-1", "--truck-limit", "-1"])
-            assert f" {n_vehicles}|" in capsys.readouterr().out
+            assert capsys.readouterr().out == f"total_exceeded\n{n_vehicles}\n"
 
 
 @pytest.mark.parametrize(
@@ -87,6 +88,7 @@ def test_reports_read_the_table_that_the_tracking_job_stores(spark, output, caps
         ("ingest-uploads", "videos", "segments"),
         ("detect-objects", "frames", "detections"),
         ("detections-to-records", "detections segments", "records"),
+        ("rezone-records", "detections segments", "records"),
         ("store-records", "record_queue", "records"),
         ("avg-speed-report", "tracking_data", "speed_log"),
         ("daily-summary", "tracking_data", "daily_summary"),
@@ -129,6 +131,26 @@ def test_a_stream_follows_a_growing_table_but_refuses_one_that_is_revised(spark,
         main(["stream-report", f"{tmp_path}/corrected/records", f"{tmp_path}/other"])
 
 
+def test_reports_are_printed_whole(tmp_path, capsys):
+    records = [(i, "car", f"{i:0120}", 1.0, at(), 1) for i in range(1500)]
+    write_table(f"{tmp_path}/records.parquet", "tracking_data", records)
+    main(["count-by-time-of-day", f"{tmp_path}/records.parquet"])
+    assert capsys.readouterr().out.splitlines()[1:] == [f"00:00:00\t{row[2]}\t1" for row in records]
+
+
+def test_class_names_come_from_the_detectors_text_file(spark, tmp_path, output):
+    Path(tmp_path, "classes.txt").write_text("person\n\n auto \n")
+    tables = (table_path(SMALLEST, name) for name in ("detections", "segments"))
+    main(["traffic-by-class", *tables, f"{tmp_path}/classes.txt", output])
+    cars = read_output(spark, f"{output}/records").where("vehicle_type = 'car'")
+    assert_same_rows(cars.select("class_id", "class_name").distinct(), [(2, "auto")])
+
+
+def test_footage_is_not_processed_without_a_model(tmp_path, output):
+    with pytest.raises(SystemExit, match="--model"):
+        main(["process-footage", str(tmp_path), output])
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["queries"])
     assert "How many vehicles went in each direction." in capsys.readouterr().out

@@ -6,9 +6,8 @@ import sys
 import numpy as np
 import pytest
 
-from roadtally.operators.detections import suppress_overlaps
 from roadtally.operators.frames import detect_in_frames
-from roadtally.queries import video
+from roadtally.sources.folders import load_content
 from roadtally.vision import STAND_INS
 from roadtally.vision.codecs import FfmpegCodec
 from roadtally.vision.detectors import NetworkDetector
@@ -81,15 +80,9 @@ def test_pictures_are_resized_between_pixel_centres_and_scaled():
     np.testing.assert_allclose(seen[0], np.broadcast_to([0, 0.25, 0.75, 1], (1, 3, 4, 4)))
 
 
-def test_the_stand_in_network_finds_what_the_region_detector_finds(spark, data_dirs):
-    boxes = video.detect_objects_network(spark, data_dirs["sample"])
-    regions = video.detect_objects(spark, data_dirs["sample"])
-    centres = [
-        rows.selectExpr("segment_id", "frame_no", f"y + h / 2 AS {y}") for rows, y in ((boxes, "a"), (regions, "b"))
-    ]
-    agreeing = centres[0].join(centres[1], ["segment_id", "frame_no"]).where("abs(a - b) < 40").count()
-    assert agreeing >= 0.9 * max(boxes.count(), regions.count())
-    assert_same_rows(suppress_overlaps(boxes), boxes)
+def test_a_network_needs_its_model():
+    with pytest.raises(ValueError, match="trained ONNX detector"):
+        STAND_INS.with_network("")
 
 
 # Made-up stand-ins for the two programs. Their "container" is bare pixels, one 1 x 2 frame per second.
@@ -117,7 +110,7 @@ def test_ffmpeg_adapter_passes_bytes_to_and_from_the_programs(tmp_path, monkeypa
     assert [duration_or_none(codec, data) for data in (content, b"")] == [3, None]
     assert list(codec.cut(content, [(0, 2), (2, 2)])) == [(2, content[:12]), (1, content[12:])]
     (tmp_path / "in place.mp4").write_bytes(content)
-    assert list(codec.cut(str(tmp_path / "in place.mp4"), [(1, 1)])) == [(1, content[6:12])]
+    assert list(codec.cut(load_content(f"{tmp_path}/in place.mp4"), [(1, 1)])) == [(1, content[6:12])]
     for data, n_frames, problem in [(content, 3, None), (content[:-1], 2, "cut_off"), (b"", 0, "unreadable")]:
         reading = Reading(codec.decode, data)
         assert b"".join(frame.tobytes() for frame in reading) == content[: 6 * n_frames]

@@ -6,7 +6,7 @@ import pytest
 
 from roadtally.analytics.reports import count_over_limit
 from roadtally.sources.database import Database, append_records, read_records
-from roadtally.sources.folders import read_folder, write_folder
+from roadtally.sources.folders import load_content, read_folder, write_folder
 from roadtally.sources.inputs import read_class_list
 from roadtally.sources.scopes import Scope
 from roadtally.sources.tables import AppendTable, EditionTable, KeyedTable, read_output
@@ -64,12 +64,28 @@ def test_a_scope_picks_exactly_its_keys_and_its_range_reaches_the_scan(spark, ou
     assert_same_rows(picked(990, 995, 995, 2000), [(990,), (995,)])
     assert_same_rows(picked(None, 7), [(None,), (7,)])
     assert rows_of(picked(None)) == [(None,)] and rows_of(picked()) == []
-    plan = plan_of(picked(990, 995))
+    plan = plan_of(picked(990, 992, 995))
     assert "GreaterThanOrEqual(key,990), LessThanOrEqual(key,995)" in plan and "hashpartitioning" not in plan
 
 
-def test_unseen_rows_are_found_in_a_table_that_is_too_large_to_read_whole(spark, output, monkeypatch):
-    monkeypatch.setattr("roadtally.sources.tables.SMALL_TABLE_BYTES", 0)
+def test_late_keys_do_not_stretch_a_scope_over_the_history(spark):
+    late = [-(2**63), *range(0, 500_000, 50_000)]
+    for keys, most_covered in (([*late[1:], *range(999_000, 10**6, 3)], 1010), ([*late, 2**63 - 1], 450_003)):
+        ranges = Scope(spark.createDataFrame([(key,) for key in [None, *keys]], "key bigint")).ranges("key")
+        assert all(any(low <= key <= high for low, high in ranges) for key in keys)
+        assert sum(high - low + 1 for low, high in ranges) <= most_covered
+
+
+def test_a_growing_table_with_keys_is_read_from_its_compaction(spark, output):
+    numbers = AppendTable(spark, output, "id bigint", ["id"], compact_after=2)
+    for batch in range(3):
+        numbers.append(spark.range(batch, batch + 1))
+    assert not any("batch=0" in file for file in numbers.read().inputFiles())
+    assert_same_rows(numbers.read(), read_output(spark, output))
+    assert [rows.count() for rows in (numbers.read(), numbers.read(before=1), numbers.read(since=1))] == [3, 1, 2]
+
+
+def test_unseen_rows_are_found_without_reading_the_whole_table(spark, output):
     numbers = AppendTable(spark, output, "id bigint")
     numbers.append(spark.range(100))
     unseen = numbers.unseen(spark.range(98, 102), ["id"])
@@ -108,8 +124,11 @@ def test_files_survive_the_way_to_a_folder_and_back(spark, tmp_path):
     (folder / "held").mkdir()
     (folder / "held" / "c.mp4").write_bytes(b"c")
 
-    assert_same_rows(read_folder(spark, str(folder)).select("path", "content"), files)
-    assert_same_rows(read_folder(spark, f"{folder}/", True).select("path", "content"), [*files, ("held/c.mp4", b"c")])
+    def contents(*args) -> list[tuple]:
+        return [(row.path, bytes(load_content(row.content))) for row in read_folder(spark, *args).collect()]
+
+    assert_same_rows(contents(folder.as_uri()), files)
+    assert_same_rows(contents(f"{folder}/", True), [*files, ("held/c.mp4", b"c")])
 
 
 def test_class_ids_are_line_positions(spark, tmp_path):

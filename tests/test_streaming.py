@@ -9,13 +9,15 @@ from roadtally.operators.measuring import MEASURES
 from roadtally.queries.catalog import QUERIES
 from roadtally.sources.database import read_records
 from roadtally.sources.inputs import load, stream_input, table_path
+from roadtally.sources.schemas import SCHEMAS
+from roadtally.sources.tables import AppendTable
 from roadtally.streaming.intake import segment_intake
 from roadtally.streaming.platoons import platoons
 from roadtally.streaming.records import record_writer, track_alerts
 from roadtally.streaming.tracking import RecordingTracker, track_deliveries, track_video_arrivals
 from roadtally.streaming.windows import sliding_violations, time_of_day_report, window_traffic
 from tests import awkward, by_hand
-from tests.helpers import assert_same_rows, at, box_at, crash_at, rows_of, run_sql, segment, write_table
+from tests.helpers import assert_same_rows, at, box_at, crash_at, rows_of, run_sql, segment, table, write_table
 
 
 @pytest.fixture
@@ -63,14 +65,35 @@ def test_live_tables_take_in_late_records(feed, expected, output, query, job, cr
     assert_same_rows(result, expected(query))
 
 
-@pytest.mark.parametrize(("late_limit", "first_day_count"), [(None, 2), ("20 days", 2), ("2 days", 1)])
-def test_only_a_late_limit_closes_old_windows(spark, tmp_path, output, late_limit, first_day_count):
+def test_a_record_counts_however_late_it_comes(spark, tmp_path, output):
     inbox = f"{tmp_path}/inbox"
-    for record_id, day in enumerate([0, 10, 0]):
+    for record_id, day in enumerate([0, 400, 0]):
         write_table(f"{inbox}/{record_id}.parquet", "tracking_data", [(record_id, "car", None, 1.0, at(days=day), 1)])
-        stream = window_traffic(stream_input(spark, "tracking_data", inbox), output, late_limit=late_limit)
-        windows = stream.drain()
-    assert_same_rows(windows.select("window_start", "vehicle_count"), [(at(), first_day_count), (at(days=10), 1)])
+        windows = window_traffic(stream_input(spark, "tracking_data", inbox), output).drain()
+    assert_same_rows(windows.select("window_start", "vehicle_count"), [(at(), 2), (at(days=400), 1)])
+
+
+@pytest.mark.parametrize("growing", [False, True])
+def test_a_stream_keeps_the_columns_that_a_table_is_partitioned_by(spark, tmp_path, output, growing):
+    records = [(i, "car", way, 1.0, at(), i % 2) for i, way in enumerate(["in", None, "a+b/c: 50% süd", "in"])]
+    rows, folder, by = table(spark, "tracking_data", records), f"{tmp_path}/id=9/records", ["camera_id", "direction"]
+    if growing:
+        AppendTable(spark, folder, SCHEMAS["tracking_data"], partition_by=by).append(rows)
+    else:
+        rows.write.partitionBy(by).parquet(folder)
+    windows = window_traffic(stream_input(spark, "tracking_data", folder), output).drain()
+    assert_same_rows(windows.select(by), rows.select(by))
+
+
+def test_late_records_extend_and_fuse_platoons_that_run_for_hours(spark, tmp_path, output):
+    steady = list(range(3300, 11_400, 3))
+    batches = [[s for s in steady if s not in (5400, 7200)], [5400, 9001, 3297], [7200, 11_400, 20_000]]
+    for part, seconds in enumerate(batches):
+        records = [(second, "car", None, 5.0, at(second), 1) for second in seconds]
+        write_table(f"{tmp_path}/in/{part}.parquet", "tracking_data", records)
+        found = platoons(stream_input(spark, "tracking_data", f"{tmp_path}/in"), output).drain()
+        assert found.count() == 3 - part
+    assert rows_of(found) == [(1, None, at(3297), at(11_400), len(steady) + 3, 5.0)]
 
 
 def test_the_database_catches_up_with_the_fact_table_after_a_crash(spark, feed, output, database):
@@ -100,7 +123,7 @@ def test_intake_remembers_accepted_positions(feed, expected, output):
     assert_same_rows(verdicts.select(wanted.schema.names), wanted)
 
 
-@pytest.mark.parametrize("crash_table", ["edge_tracks", "records"])
+@pytest.mark.parametrize("crash_table", ["spans", "records"])
 def test_tracking_segments_as_they_arrive_equals_tracking_whole_recordings(
     spark, feed, expected, data_dirs, output, crash_table
 ):
@@ -132,6 +155,19 @@ def test_a_late_segment_replaces_the_two_records_beside_its_gap_with_one(spark,
     assert seen == [[], [(1, 48.6, at()), (3, 48.6, at(240))], [(1, 59.4, at())]]
 
 
+def test_the_state_of_a_live_recording_does_not_grow_with_its_length(spark, output):
+    tracker, pieces = RecordingTracker(spark, output, "bigint"), []
+    for part in range(1, 5):
+        signpost = [box_at(part, frame, 0, 900, 100) for frame in range(1, 7)]
+        crossing = [box_at(part, frame, 1, 100, y) for frame, y in {1: 440, 2: 450, 5: 420, 6: 430}.items()]
+        delivery = table(spark, "segments", [segment(part, f"c-1-of-1-{part}-of-9", 6)])
+        tracker.take(table(spark, "detections", signpost + crossing), delivery, part - 1)
+        pieces.append(tracker.edge_tracks.read(since=part - 1).count())
+    assert pieces == [3, 3, 3, 3]
+    assert rows_of(tracker.spans.read().select("n_frames", "version")) == [(24, 3)]
+    assert_same_rows(tracker.records.read().select("segment_id", "first_frame"), [(1, 5), (2, 5), (3, 5)])
+
+
 def test_video_files_as_they_arrive(feed, output):
     files = sorted(awkward.tables()["media"], key=lambda row: (row[1], row[0]))
     records = feed("media", files, lambda arrivals: track_video_arrivals(arrivals, output), "alerts")

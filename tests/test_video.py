@@ -1,19 +1,20 @@
 """The video jobs against versions that go pixel by pixel."""
 
 import math
-from itertools import groupby, takewhile
+from collections import defaultdict
+from itertools import groupby, product, takewhile
 
 import numpy as np
 import pytest
 
 from roadtally import Settings
 from roadtally.operators.frames import detect_in_frames
-from roadtally.plans import frames, ingest, processing
+from roadtally.plans import footage, frames, ingest
 from roadtally.queries import streams, uploads, video
-from roadtally.sources.folders import list_mounted_folder, read_folder
+from roadtally.sources.folders import read_folder
 from roadtally.sources.inputs import load
+from roadtally.sources.tables import read_output
 from roadtally.vision import Vision
-from roadtally.vision.codecs import RawCodec
 from roadtally.vision.detectors import BrightRegions, per_picture
 from tests import by_hand
 from tests.awkward import road
@@ -75,17 +76,65 @@ def test_process_video_arrivals(spark, data_dir):
     assert_same_rows(streams.process_video_arrivals(spark, data_dir), expected)
 
 
-def test_cut_video_files(spark, data_dir):
+def cut_by_hand(data_dir: str) -> list[tuple]:
+    """Each stored segment's name, upload, part, total, frame count, content and time."""
     store = {}
-    for path, _, _, content in sorted(read_rows(data_dir, "media"), key=lambda row: (row[1], row[0])):
+    for path, modified_at, _, content in sorted(read_rows(data_dir, "media"), key=lambda row: (row[1], row[0])):
         pictures = (path.endswith(".mp4") and by_hand.decode(content)) or []
         seconds = len(pictures) // 25
         total = math.ceil(seconds / 120)
         for part in range(1, total + 1):
             held = pictures[3000 * (part - 1) :][: 25 * seconds if total == 1 else 3000]
             name = f"{path.split('/')[-1][:-4]}-{part}-of-{total}.mp4"
-            store[name] = (name, path, part, total, len(held), raw_video(held))
-    assert_same_rows(uploads.cut_video_files(spark, data_dir), store.values())
+            store[name] = (name, path, part, total, len(held), raw_video(held), modified_at)
+    return list(store.values())
+
+
+def test_cut_video_files(spark, data_dir):
+    assert_same_rows(uploads.cut_video_files(spark, data_dir), [row[:-1] for row in cut_by_hand(data_dir)])
+
+
+def test_uploads_to_reports(spark, data_dir):
+    slots = defaultdict(list)
+    segments = [(name, modified_at, 0, content) for name, *_, content, modified_at in cut_by_hand(data_dir)]
+    for *_, kind, direction, speed, time in by_hand.arrival_records(segments):
+        is_over = speed > {"car": 90, "truck": 80}.get(kind, math.inf)
+        slots[direction, f"{time:%H}:{time.minute // 5 * 5:02}:00"].append((1, is_over, speed >= 130, speed))
+    totals = {slot: [sum(column) for column in zip(*rows)] for slot, rows in slots.items()}
+    expected = [(*slot, n, n_over, n_alerts, speeds / n) for slot, (n, n_over, n_alerts, speeds) in totals.items()]
+    assert expected
+    assert_same_rows(video.uploads_to_reports(spark, data_dir).drop("interval_index", "line"), expected)
+
+
+def test_reprocess_overwritten_videos(spark, data_dir):
+    writes = sorted(read_rows(data_dir, "media"), key=lambda row: (row[1], row[0]))
+    last = {row[0].split("/")[-1]: row for row in writes}
+    records = by_hand.folder_records([(name, *row[1:]) for name, row in last.items()])
+    expected = [(name, track_id, *last[name][:2], *measures) for name, track_id, *measures in records]
+    assert_same_rows(video.reprocess_overwritten_videos(spark, data_dir), expected)
+
+
+def test_violation_clips(spark, data_dir):
+    def marked(frame: np.ndarray, cx: int, cy: int) -> np.ndarray:
+        frame, (height, width, _) = frame.copy(), frame.shape
+        rows = range((cy - 25) * height // 720, (cy + 25) * height // 720 + 1)
+        columns = range((cx - 25) * width // 1280, (cx + 25) * width // 1280 + 1)
+        for row, column in product(rows, columns):
+            if 0 <= row < height and 0 <= column < width and not (row in rows[2:-2] and column in columns[2:-2]):
+                frame[row, column] = 0, 255, 0
+        return frame
+
+    files, expected = read_rows(data_dir, "media"), []
+    contents = {row[0]: row[3] for row in files}
+    for path, track_id, kind, _, speed, time in by_hand.folder_records(files):
+        if speed >= 130 or speed > {"car": 90, "truck": 80}.get(kind, math.inf):
+            tracker = by_hand.Tracker()
+            tracker.watch(path, contents[path])
+            (_, first, _), points = tracker.tracks[track_id].origin, tracker.tracks[track_id].points
+            clip = [marked(frame, *point) for frame, point in zip(by_hand.decode(contents[path])[first - 1 :], points)]
+            expected.append((path, track_id, kind, speed, time, first, first + len(clip) - 1, raw_video(clip)))
+    assert expected
+    assert_same_rows(video.violation_clips(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("shape", [(1, 1), (1, 9), (9, 1), (12, 17)])
@@ -135,13 +184,13 @@ def test_folder_job_takes_a_callers_decoder_and_detector_and_can_run_again(spark
     fast = {"a-1-of-1-2-of-2.mp4": bytes([150, 140, 255, 130, 120, 109, 0])}
     others = {"b-1-of-1-1-of-1.mp4": b"", "untimed.mp4": b"\1", "notes-1-of-1-1-of-1.txt": b"\1"}
     slow = {"c-1-of-1-1-of-1.AVI": bytes([110, 120, 130, 140, 150, 0])}
-    processing.process_video_folder(media(spark, **fast, **others), output, vision)
-    records = processing.process_video_folder(media(spark, **fast, **others, **slow), output, vision)
+    footage.process_video_folder(media(spark, **fast, **others), output, vision)
+    records = footage.process_video_folder(media(spark, **fast, **others, **slow), output, vision)
 
     expected = [(*fast, 0, "truck", "outbound", 132.8, at(120)), (*slow, 0, "truck", "inbound", 64.8, at())]
     assert_same_rows(records, expected)
     assert_same_rows(
-        spark.read.parquet(f"{output}/rejects").drop("batch"),
+        read_output(spark, f"{output}/rejects").drop("file_name"),
         [("b-1-of-1-1-of-1.mp4", "unread"), ("untimed.mp4", "untimed_name")],
     )
     assert rows_of(spark.read.parquet(f"{output}/alerts").select("message")) == [
@@ -169,26 +218,14 @@ def test_cutting_again_changes_nothing_and_keeps_the_rejects(spark, data_dirs, o
 
 
 def test_files_opened_in_place_are_cut_like_loaded_ones_and_a_long_one_by_several_tasks(spark, tmp_path):
-    inbox = tmp_path / "in box"
+    inbox, long = tmp_path / "in box", raw_video(np.full((1, 1, 3), i % 251, np.uint8) for i in range(11_000))
     inbox.mkdir()
-    (inbox / "long day.mp4").write_bytes(raw_video(np.full((1, 1, 3), i % 251, np.uint8) for i in range(11_000)))
+    (inbox / "long day.mp4").write_bytes(long)
     (inbox / "broken.mp4").write_bytes(b"made up for the test")
-    settings = Settings(fps=1)
     in_place, loaded = (
-        ingest.cut_video_files(read(spark, str(inbox)), f"{tmp_path}/{read.__name__}", None, settings, nested=True)
-        for read in (list_mounted_folder, read_folder)
+        ingest.cut_video_files(files, f"{tmp_path}/{i}", None, Settings(fps=1), nested=True).drop("modified_at")
+        for i, files in enumerate([read_folder(spark, str(inbox)), media(spark, **{"long day.mp4": long})])
     )
     assert_same_rows(in_place, loaded)
     assert rows_of(in_place.groupBy().sum("n_frames")) == [(11_000,)]
     assert in_place.selectExpr("input_file_name()").distinct().count() > 1
-
-
-def test_an_uncut_upload_gives_the_records_of_its_timed_segment(spark, output):
-    clip = raw_video(road(0, 50))
-    files = media(spark, **{"inbox/upload.mp4": clip, "ready-1-of-1-1-of-1.mp4": clip})
-    records = processing.process_encoded_videos(files, output, RawCodec(), model_path=None)
-    cut, ready = (
-        rows_of(records.where(f"path = '{stem}-1-of-1-1-of-1.mp4'").drop("path")) for stem in ("upload", "ready")
-    )
-    assert_same_rows(cut, ready)
-    assert {direction for _, _, direction, _, _ in cut} == {"inbound", "outbound"}
