@@ -14,9 +14,9 @@ Only Spark's own functions are used.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.cluster import broadcast_if_small, materialize, measured_join_side, spread
+from roadtally.cluster import broadcast_if_small, materialize, measured_join_side
+from roadtally.llm.ngrams import plain_words, word_ngrams
 from roadtally.llm.tables import attach, keyed_texts
-from roadtally.llm.words import plain_words, word_ngrams
 
 # The sizes within a partition differ by less than a quarter.
 _SIZE_BITS = 2
@@ -33,7 +33,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
     nothing. An item with a null id contaminates, but is not listed.
     """
     items = materialize(_distinct_items(benchmark, percent, width))
-    texts = spread(keyed_texts(docs))
+    texts = keyed_texts(docs)
     leaks = _verified(_candidates(texts, items, percent, width), texts, items, width)
     findings = leaks.groupBy("doc_key").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),

@@ -7,17 +7,17 @@ comparing, and it means that the passage holds one of a few anchor words. Both p
 Only Spark's own functions are used, and no text is shuffled to find the matches.
 """
 
+import json
 import re
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.cluster import broadcast_if_small, spread
+from roadtally.cluster import broadcast_if_small
 from roadtally.llm.license_templates import TEMPLATES, Template
+from roadtally.llm.ngrams import plain_words, word_ngrams
 from roadtally.llm.tables import attach, keyed_texts
-from roadtally.llm.words import plain_words, word_ngrams
 
 # A line without letters or digits, which may still hold comment marks.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
@@ -33,8 +33,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, pe
     ``percent``. Ties go to the earlier template. Without a match, as for null and empty texts, ``license``
     and ``dice`` are null and ``licenses`` is empty.
     """
-    numbered = [(i, *template) for i, template in enumerate(templates)]
-    known = docs.sparkSession.createDataFrame(pa.table(list(zip(*numbered)), ["template", "license", "passage"]))
+    listed = F.posexplode(F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>"))
+    numbered = docs.sparkSession.range(1, numPartitions=1).select(listed)
+    known = numbered.selectExpr("pos AS template", "col[0] AS license", "col[1] AS passage")
     known = broadcast_if_small(_with_bigrams(known).selectExpr("template", "license", "bigrams AS known_bigrams"))
     anchors = _anchor_words([row.known_bigrams for row in known.collect()], percent)
 
@@ -42,7 +43,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, pe
         return F.exists(plain_words(text), lambda word: word.isin(anchors))
 
     most_paragraphs = max(len(re.split(r"\n\s*\n", template.text)) for template in templates)
-    passages = _passages(spread(keyed_texts(docs)).where(has_anchor("text")), most_paragraphs)
+    passages = _passages(keyed_texts(docs).where(has_anchor("text")), most_paragraphs)
     shared, total = F.size(F.array_intersect("bigrams", "known_bigrams")), F.col("size") + F.size("known_bigrams")
     matches = (
         _with_bigrams(passages.where(has_anchor("passage")))

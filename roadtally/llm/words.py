@@ -1,27 +1,13 @@
-"""Words and their hashes: as Spark expressions, and as NumPy arrays over many texts at once."""
+"""Words and their hashes inside a task, as NumPy arrays over many texts at once."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 Fold = Callable[[str], str]
 
 
-def plain_words(text: Column | str) -> Column:
-    """The lower-cased runs of letters and digits; null for a null text."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-
-
-def word_ngrams(words: Column, width: int) -> Column:
-    """The distinct runs of ``width`` words. Fewer words than that, but at least one, make a single run."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    runs = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
-    return F.array_remove(F.array_distinct(runs), "")
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers one to one (the SplitMix64 finaliser). Zero stays zero."""
     mixed = values.astype(np.uint64)

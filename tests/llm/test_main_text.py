@@ -55,7 +55,8 @@ def test_furniture_goes_however_well_it_reads():
 
 def test_markup_and_character_references():
     page = """<TITLE>no</TITLE><article><script>var end = "</p></article>";</script><!-- <p>no</p> -->
-        <p title="a > b"><b>Fish &amp;\n ch<i>i</i>ps&nbsp;&#x1F600;<br>1 < 2 &lt;p&gt;<p>Next<br> <br>Last</i></span>"""
+        <p title="a > b"><b>Fish &amp;\n ch<i>i</i>ps&nbsp;&#x1F600;<br>1 < 2 &lt;p&gt;
+        <p>Next<br> <br>Last</i></span>"""
     assert main_text(page) == "Fish & chips 😀 1 < 2 <p>\n\nNext\n\nLast"
 
 
