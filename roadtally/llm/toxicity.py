@@ -79,7 +79,8 @@ def fit_toxicity(
     )
     sightings = materialize(_sightings(examples))
     # Words look more telling in the texts they were learnt from, so calibration uses texts set aside.
-    calibration = _calibrate(examples.where("set_aside"), _lexicon(sightings.where("NOT set_aside"), max_terms))
+    trial_lexicon = _lexicon(sightings.where("NOT set_aside"), max_terms)
+    calibration = _calibrate(examples.where("set_aside"), trial_lexicon, max_examples)
     return ToxicityModel(_lexicon(sightings, max_terms), calibration)
 
 
@@ -100,8 +101,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, decision_score: float
         return verdicts
 
     verdict = F.col("passages")
+    predicted = (verdict.score >= decision_score).cast("int")
     return docs.withColumn("passages", from_texts("text", judge, _VERDICT)).withColumns(
-        {"score": verdict.score, "predicted": (verdict.score >= decision_score).cast("int"), "passages": verdict.passages}
+        {"score": verdict.score, "predicted": predicted, "passages": verdict.passages}
     )
 
 
@@ -204,15 +206,15 @@ def _lexicon(sightings: DataFrame, max_terms: int) -> Broadcast:
     return sightings.sparkSession.sparkContext.broadcast((hashes, np.where(is_toxic, log_odds, background), background))
 
 
-def _calibrate(examples: DataFrame, lexicon: Broadcast) -> Calibration:
+def _calibrate(examples: DataFrame, lexicon: Broadcast, max_examples: int) -> Calibration:
     """Fit the tail of segment scores to the clean examples, then the logistic curve to all of them."""
 
     def measure(texts: list[str]) -> list[tuple]:
         return [(n_words, [segment[2] for segment in segments]) for n_words, segments in _scan(texts, lexicon)]
 
     scanned = from_texts("text", measure, "struct<n_words: int, scores: array<double>>")
-    distinct = examples.select("toxic", F.xxhash64("text"), scanned.alias("scanned")).distinct()
-    measured = distinct.select("toxic", "scanned.*").toArrow()
+    distinct = examples.select("toxic", F.xxhash64("text").alias("draw"), scanned.alias("scanned")).distinct()
+    measured = distinct.orderBy("draw", "toxic").limit(max_examples).select("toxic", "scanned.*").toArrow()
     toxic, n_words, scores = (column.to_pylist() for column in measured.columns)
 
     clean_words = sum(n for n, is_toxic in zip(n_words, toxic) if not is_toxic)
