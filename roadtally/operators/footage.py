@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from roadtally.cluster import broadcast_if_small, materialize, materialize_observed, spread
+from roadtally.cluster import broadcast_if_small, materialize, materialize_observed, measured_join_side, spread
 from roadtally.functions.clock import HOUR_S
 from roadtally.functions.names import base_name, is_timed, video_extension
 from roadtally.operators.frames import Detected, summarize_findings
@@ -94,35 +94,61 @@ def detect_in_files(files: DataFrame, vision: Vision = STAND_INS, settings: Sett
     return Detected(found.detections, materialize(deliveries))
 
 
-def probe_files(files: DataFrame, codec: Codec) -> DataFrame:
-    """``path``, ``modified_at`` and ``duration_s``, which is null for a file that does not open."""
+def probe_files(files: DataFrame, codec: Codec, *kept: str) -> DataFrame:
+    """``path``, ``modified_at``, the ``kept`` columns and ``duration_s``, null for a file that does not open."""
+    shared_out, columns = _shared_out(files, "path", "modified_at", "content"), ["path", "modified_at", *kept]
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             durations = [duration_or_none(codec, load_content(content.as_py())) for content in batch["content"]]
-            yield batch.drop_columns("content").append_column("duration_s", pa.array(durations, pa.float64()))
+            yield batch.select(columns).append_column("duration_s", pa.array(durations, pa.float64()))
 
-    shared_out = _shared_out(files, "path", "modified_at", "content")
-    return shared_out.mapInArrow(probe, "path string, modified_at timestamp_ntz, duration_s double")
+    schema = StructType([*shared_out.select(columns).schema, *StructType.fromDDL("duration_s double")])
+    return shared_out.mapInArrow(probe, schema)
 
 
-def cut_files(files: DataFrame, plan: DataFrame, codec: Codec) -> DataFrame:
-    """Add ``n_frames`` and ``content`` to each row of ``plan``: ``asked_s`` from ``start_s`` of ``path``."""
+def cut_files(files: DataFrame, plan: DataFrame, planner: Callable[[DataFrame], DataFrame], codec: Codec) -> DataFrame:
+    """Add ``n_frames`` and ``content`` to the ``wanted`` rows of ``plan``: ``asked_s`` from ``start_s`` of ``path``.
+
+    Joining the plan to a table of bytes could shuffle them. So such files are probed again where they are
+    read, and ``planner``, which made the plan from probed files, makes their part of it again there.
+    """
+    wanted = plan.where("wanted").drop("wanted")
+    if _holds_locations(files):
+        # Many tasks can open the same file, so a long one is shared out by the hour.
+        hourly = wanted.groupBy("path", F.expr(f"start_s div {HOUR_S} AS hour"))
+        cuts = F.sort_array(F.collect_list(F.struct("start_s", F.struct(*wanted.columns).alias("row"))))
+        work = with_content(hourly.agg(cuts["row"].alias("cuts")), files).select("content", F.posexplode("cuts"))
+        return _cut(work.selectExpr("col.*", "if(pos = 0, content, NULL) AS content"), codec)
+
+    planned = planner(probe_files(probably_among(files, wanted, "path"), codec, "content"))
+    segments = _cut(planned.selectExpr(*wanted.columns, "if(start_s = 0, content, NULL) AS content"), codec)
+    unwanted = plan.where("NOT wanted").select("path", "start_s")
+    strays, seen = measured_join_side(probably_among(unwanted, wanted, "path"))
+    return segments.join(strays, ["path", "start_s"], "left_anti") if seen["n_rows"] else segments
+
+
+def _cut(cuts: DataFrame, codec: Codec) -> DataFrame:
+    """Carry out cuts that come file by file in order of time, with the file's ``content`` on its first."""
+
+    def segments(content: pa.Scalar, rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spans = [(row["start_s"][0].as_py(), row["asked_s"][0].as_py()) for row in rows]
+        for row, (n_frames, segment) in zip(rows, codec.cut(load_content(content.as_py()), spans), strict=True):
+            counted = row.append_column("n_frames", pa.array([n_frames], pa.int32()))
+            yield counted.append_column("content", pa.array([segment], pa.binary()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file = None
         for batch in batches:
-            for content, planned in zip(batch["content"], batch["cuts"]):
-                cuts = pa.RecordBatch.from_struct_array(planned.values).sort_by("start_s")
-                spans = zip(cuts["start_s"].to_pylist(), cuts["asked_s"].to_pylist())
-                for index, (n_frames, segment) in enumerate(codec.cut(load_content(content.as_py()), spans)):
-                    row = cuts.slice(index, 1).append_column("n_frames", pa.array([n_frames], pa.int32()))
-                    yield row.append_column("content", pa.array([segment], pa.binary()))
-
-    # Many tasks can open the same file, so a long one is shared out by the hour.
-    hour = [F.expr(f"start_s div {HOUR_S} AS hour")] if _holds_locations(files) else []
-    work = plan.groupBy("path", *hour).agg(F.collect_list(F.struct(*plan.columns)).alias("cuts"))
-    schema = StructType([*plan.schema, *StructType.fromDDL("n_frames int, content binary")])
-    return with_content(work, files).mapInArrow(cut, schema)
+            for index, content in enumerate(batch["content"]):
+                if content.is_valid:
+                    yield from segments(*file) if file else ()
+                    file = content, []
+                file[1].append(batch.slice(index, 1).drop_columns("content"))
+        yield from segments(*file) if file else ()
+
+    schema = StructType([*cuts.drop("content").schema, *StructType.fromDDL("n_frames int, content binary")])
+    return cuts.mapInArrow(cut, schema)
 
 
 def _map_frames(files: DataFrame, decode: Decoder, load: Callable[[], _PerStack], columns: str) -> DataFrame:

@@ -46,7 +46,7 @@ def cut_video_files(
 ) -> DataFrame:
     """Cut uploaded files into segment files and store their content; returns the store.
 
-    Name clashes are settled on the plan, so a segment that would be overwritten is never cut.
+    Name clashes are settled on the plan, so a file whose segments would all be overwritten is not cut.
     """
     spark, codec = files.sparkSession, codec or RawCodec(settings.fps)
     is_upload = F.col("path").endswith(UPLOAD_ENDING)
@@ -60,8 +60,14 @@ def cut_video_files(
     plan, columns = (plan_nested_segments, _NESTED_CUT) if nested else (plan_segments, _PLAIN_CUT)
     schema = f"segment_name string, {_FILE}, {columns}, n_frames int, content binary"
     store = KeyedTable(spark, f"{output}/segments", schema, ["segment_name"])
-    planned = plan(uploads, settings).select([name for name in store.columns if name not in ("n_frames", "content")])
-    store.upsert(cut_files(files.where(is_upload), _overwriting(planned, store, ["modified_at", "path"]), codec))
+
+    def planner(some: DataFrame) -> DataFrame:
+        return plan(some.withColumn("file_name", F.col("path")), settings)
+
+    planned = planner(probed).select([name for name in store.columns if name not in ("n_frames", "content")])
+    winners = _overwriting(planned, store, ["modified_at", "path"]).selectExpr("segment_name", "path", "true AS wanted")
+    judged = planned.join(winners, ["segment_name", "path"], "left").fillna({"wanted": False})
+    store.upsert(cut_files(files.where(is_upload), materialize(judged), planner, codec))
     return store.read()
 
 

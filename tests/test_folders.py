@@ -6,6 +6,7 @@ import re
 from pathlib import Path
 from zoneinfo import ZoneInfo
 
+import numpy as np
 import pytest
 
 from roadtally import Settings
@@ -105,10 +106,21 @@ def test_video_bytes_enter_no_shuffle_even_if_nothing_may_be_broadcast(spark, in
 
     ingest.cut_video_files(read_folder(spark, inbox(file(NAME))), f"{output}/cut")
     assert all(dict(rows.dtypes).get("content") != "binary" for rows in plans)
-    for names in ([NAME], [NAME, f"new {NAME}"]):
-        plans.clear()
+    plans.clear()
+    for names in ([NAME, f"old/{NAME}"], [NAME, f"new {NAME}"]):
         footage.process_video_folder(table(spark, "media", map(file, names)), output)
-        assert "content" in plans[0].columns and not re.search(r"Exchange\nInput .*content", plan_of(plans[0]))
+        ingest.cut_video_files(table(spark, "media", map(file, names)), f"{output}/from table")
+    with_bytes = [plan_of(rows) for rows in plans if "content" in rows.columns]
+    assert with_bytes and not any(re.search(r"Exchange\nInput .*content", plan) for plan in with_bytes)
+
+
+def test_an_older_upload_keeps_only_the_names_that_the_newer_one_lacks(spark, output):
+    dots = [np.zeros((1, 1, 3), np.uint8)] * 8
+    uploads = table(spark, "media", [file("a/x.mp4", raw_video(dots)), file("b/x.mp4", raw_video(dots[:5]), at(1))])
+    store = ingest.cut_video_files(uploads, output, None, Settings(fps=1, stretch_s=4, segment_s=2), nested=True)
+    newer = [(f"x-{place}.mp4", "b/x.mp4") for place in ("1-of-2-1-of-2", "1-of-2-2-of-2", "2-of-2-1-of-1")]
+    older = [(f"x-{place}.mp4", "a/x.mp4") for place in ("2-of-2-1-of-2", "2-of-2-2-of-2")]
+    assert_same_rows(store.select("segment_name", "path"), newer + older)
 
 
 def test_every_file_of_a_mixed_inbox_is_processed_or_rejected(spark, inbox, output):
