@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtally.cluster import broadcast_if_small
 from roadtally.functions.boxes import centre_columns
 from roadtally.operators.detections import DETECTION_KEY, confident
 from roadtally.settings import DEFAULTS, Settings
@@ -93,13 +92,12 @@ def zone_occupancy(detections: DataFrame, segments: DataFrame, settings: Setting
     failed = readable.select("segment_id", F.explode("failed_frames").alias("frame_no"))
     occupied = (
         detections.where(in_zone)
-        .join(broadcast_if_small(readable.select("segment_id", "n_frames")), "segment_id")
-        .where("frame_no BETWEEN 1 AND n_frames")
-        # As a struct the key calls for a shuffle of its own, which leaves Spark free to split a hot segment above.
-        .groupBy(F.struct("segment_id", "frame_no").alias("frame"))
+        .groupBy("segment_id", "frame_no")
         .agg(F.count_distinct("det_idx").alias("objects"))
-        .join(failed.select(F.struct("*").alias("frame")), "frame", "left_anti")
-        .groupBy("frame.segment_id")
+        .join(failed, ["segment_id", "frame_no"], "left_anti")
+        .join(readable.select("segment_id", "n_frames"), "segment_id")
+        .where("frame_no BETWEEN 1 AND n_frames")
+        .groupBy("segment_id")
         .agg(F.count("*").alias("frames"), F.max("objects").alias("objects"))
     )
     return readable.join(occupied, "segment_id", "left").selectExpr(

@@ -1,9 +1,9 @@
 """A streaming job that is ready to start."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -15,10 +15,20 @@ class Stream:
     output: str
     result: Callable[[], DataFrame]
     """Reads the job's main table as it is now."""
+    defaults: Mapping[str, str] = field(default_factory=dict)
+    """Spark settings for this job alone, where the session has none of its own."""
 
     def start(self, **trigger) -> StreamingQuery:
         """Run in the background, with the arguments of ``DataStreamWriter.trigger``."""
-        return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/checkpoint")
+        conf = SparkSession.active().conf
+        lent = [name for name in self.defaults if conf.get(name, None) is None]
+        try:
+            for name in lent:
+                conf.set(name, self.defaults[name])
+            return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/checkpoint")
+        finally:
+            for name in lent:
+                conf.unset(name)
 
     def drain(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""

@@ -1,6 +1,7 @@
 """Live totals per time window, kept in Spark's state store and published after every micro-batch.
 
-A record counts however late it comes, so every window stays in the state store.
+A record counts however late it comes, so every window stays in the state store. That is RocksDB, off the
+heap, unless the session names another.
 """
 
 from collections.abc import Callable
@@ -15,6 +16,8 @@ from roadtally.settings import DEFAULTS, Settings
 from roadtally.sources.tables import EditionTable, KeyedTable
 from roadtally.streaming.stream import Stream
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def window_traffic(records: DataFrame, output: str, settings: Settings = DEFAULTS) -> Stream:
     """Volume, mean speed and violations per camera, direction and slot, in ``output/windows``."""
@@ -94,4 +97,5 @@ def _publishing(totals: DataFrame, mode: str, table: KeyedTable | EditionTable,
         else:
             write(rows, batch)
 
-    return Stream(totals.writeStream.outputMode(mode).foreachBatch(sink), output, table.read)
+    growing_state = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB} if mode == "update" else {}
+    return Stream(totals.writeStream.outputMode(mode).foreachBatch(sink), output, table.read, growing_state)
