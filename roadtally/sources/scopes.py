@@ -35,7 +35,7 @@ class Scope:
         if seen[name].lowest is None:
             return []
         lowest, highest, key = int(seen[name].lowest), int(seen[name].highest), f"wanted_{name}"
-        if highest - lowest < 2 * seen["n_rows"]:
+        if highest - lowest < 2 * seen[name].n_values:
             return [(lowest, highest)]
         band = F.expr(f"{key} div {(highest - lowest) // _MOST_LISTED + 1}")
         extents = wanted.dropna(subset=key).groupBy(band).agg(F.min(key), F.max(key))
@@ -47,7 +47,8 @@ class Scope:
     @cached_property
     def _measured(self) -> tuple[DataFrame, dict]:
         # The bounds travel as text, which no time zone can shift.
-        extent = "struct(string(min({0})) AS lowest, string(max({0})) AS highest, any({0} IS NULL) AS has_null)"
+        extent = """struct(string(min({0})) AS lowest, string(max({0})) AS highest,
+                           any({0} IS NULL) AS has_null, approx_count_distinct({0}, 0.1) AS n_values)"""
         return measured_join_side(
             self._keys.distinct().toDF(*(f"wanted_{name}" for name in self._keys.columns)),
             **{name: F.expr(extent.format(f"wanted_{name}")) for name in self._keys.columns},
@@ -58,7 +59,7 @@ class Scope:
         wanted, seen = self._measured
         passes = F.lit(True)
         for name, kind in self._keys.dtypes:
-            lowest, highest, has_null = seen[name]
+            lowest, highest, has_null, _ = seen[name]
             if kind in ("int", "bigint"):
                 tests = [F.expr(f"{name} >= {low} AND {name} <= {high}") for low, high in self.ranges(name)]
             elif kind == "string" and lowest != highest and seen["n_rows"] <= _MOST_LISTED:
