@@ -66,10 +66,11 @@ def segment_pieces(detections: DataFrame, accepted: DataFrame, settings: Setting
 
 
 def as_spans(accepted: DataFrame) -> DataFrame:
-    """Each segment as a span: its position, the one ``expected`` next, and its ``opening``, the first visited frame."""
+    """Each segment as a span: its positions, the one ``expected`` next, and its ``opening`` (first visited) frame."""
     return accepted.withColumn("opening", first_visited("1L", "n_frames")).selectExpr(
         "segment_id AS span_id",
         *POSITION,
+        "array(outer_part, inner_part) AS last_position",
         "if(inner_part < inner_total, array(outer_part, inner_part + 1), array(outer_part + 1, 1)) AS expected",
         "bigint(n_frames) AS n_frames",
         "bigint(opening) AS opening",
@@ -128,6 +129,7 @@ def with_merged(spans: DataFrame, *totals: str) -> DataFrame:
     position = "array(outer_part, inner_part)"
     merged = [
         *(f"min_by({name}, {position}) AS {name}" for name in ("span_id", *POSITION)),
+        "max(last_position) AS last_position",
         "max(expected) AS expected",
         "sum(n_frames) AS n_frames",
         "min(origin + opening) - min(origin) AS opening",

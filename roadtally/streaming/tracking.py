@@ -5,8 +5,8 @@ inside a span are final. Those that touch one of its ends are kept as fixed-size
 micro-batch the records equal those of a batch run over all that has arrived, at a cost that does not grow
 with the recording. If a late segment fills a gap, the few records on either side are corrected.
 
-Tables under ``output``: ``records``, ``alerts``, ``rejects``, and the job's state in ``accepted``,
-``spans`` and ``edge_tracks``. With a ``database``, its fact table is kept equal to ``records``.
+Tables under ``output``: ``records``, ``alerts``, ``rejects``, and the job's state in four more. With a
+``database``, its fact table is kept equal to ``records``.
 """
 
 import itertools
@@ -14,7 +14,7 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.cluster import materialize, materialize_observed
+from roadtally.cluster import materialize, materialize_counted, materialize_observed
 from roadtally.operators import recordings
 from roadtally.operators.footage import detect_in_files, top_level
 from roadtally.operators.measuring import MEASURES, MEASURES_SCHEMA, record_id, speed_alerts
@@ -47,23 +47,22 @@ class RecordingTracker:
         self.settings = settings
         self.database = database
         segment = f"segment_id {id_type}, recording string"
-        position = "outer_part int, inner_part int"
-        self.rejects = AppendTable(spark, f"{output}/rejects", f"{segment}, segment_name string, status string")
-        self.accepted = AppendTable(spark, f"{output}/accepted", f"{segment}, {position}", POSITION)
-        # A span's pieces are those of the batch of ``edge_tracks`` that its ``version`` names.
-        self.spans = KeyedTable(
-            spark,
-            f"{output}/spans",
-            f"span_id {id_type}, recording string, {position}, expected array<int>, n_frames bigint, opening bigint,"
-            " is_last boolean, version bigint",
-            ["recording", "span_id"],
+        span = (
+            f"span_id {id_type}, recording string, outer_part int, inner_part int, last_position array<int>,"
+            " expected array<int>, n_frames bigint, opening bigint"
         )
-        self.edge_tracks = AppendTable(
-            spark,
-            f"{output}/edge_tracks",
+        piece = (
             f"{segment}, start_ts timestamp_ntz, camera_id bigint, track_id bigint, vehicle_type string,"
-            f" closed_frame bigint, {OUTLINE_SCHEMA}, at_start boolean, span_id {id_type}, lead bigint, version bigint",
+            f" closed_frame bigint, {OUTLINE_SCHEMA}, at_start boolean, span_id {id_type}, lead bigint, version bigint"
         )
+        self.rejects = AppendTable(spark, f"{output}/rejects", f"{segment}, segment_name string, status string")
+        # Single segments and their pieces.
+        self.accepted = AppendTable(spark, f"{output}/accepted", span, POSITION)
+        self.segment_edges = AppendTable(spark, f"{output}/segment_edges", piece)
+        # Merged spans. The pieces of each are in the batch that its ``version`` names.
+        merged = f"{span}, is_last boolean, version bigint"
+        self.spans = KeyedTable(spark, f"{output}/spans", merged, ["recording", "span_id"])
+        self.edge_tracks = AppendTable(spark, f"{output}/edge_tracks", piece)
         record = (
             f"{segment}, first_frame int, det_idx int, track_id bigint, camera_id bigint,"
             f" id bigint, {MEASURES_SCHEMA}, alert boolean"
@@ -81,7 +80,8 @@ class RecordingTracker:
         if "problem" in judged.columns:
             rejected = rejected.withColumn("status", F.expr("if(problem = 'detector_failed', problem, status)"))
         self.rejects.append(rejected, batch)
-        self.accepted.append(admitted, batch)
+        new = recordings.as_spans(admitted)
+        self.accepted.append(new, batch)
 
         version = F.lit(batch).cast("bigint")
         own = Scope(admitted.select("segment_id")).pick(detections)
@@ -92,7 +92,8 @@ class RecordingTracker:
             .select(*self.edge_tracks.columns, "at_edge")
         )
         inner, edges = (pieces.where(side).drop("at_edge") for side in ("NOT at_edge", "at_edge"))
-        spans, stored = self._touched_spans(admitted, batch)
+        self.segment_edges.append(edges, batch)
+        spans, stored = self._touched_spans(new, batch)
         joined = materialize(recordings.join_across_spans(edges.union(stored), spans, self.settings))
 
         self.edge_tracks.append(recordings.pieces_of_merged(joined, spans).withColumn("version", version), batch)
@@ -101,18 +102,36 @@ class RecordingTracker:
         revised = Scope(stored.selectExpr("segment_id", "first.frame_no AS first_frame", "first.det_idx"))
         self._store(recordings.records_by_first_box(inner.union(joined), self.settings), revised, batch)
 
-    def _touched_spans(self, admitted: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
-        """The spans that new segments merge with or may have put before a gap, and their stored pieces."""
-        earlier = self.spans.read(Scope(admitted.select("recording")), before=batch)
-        known = materialize(recordings.as_spans(admitted).unionByName(earlier, allowMissingColumns=True))
+    def _touched_spans(self, new: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """The spans that ``new`` ones merge with or may have put before a gap, and their stored pieces."""
+        earlier, stored = self._earlier_spans(new, batch)
+        known = materialize(new.unionByName(earlier, allowMissingColumns=True))
         spans = recordings.with_merged(
             recordings.timeline(known), "any(version IS NULL OR is_last) AS touched", "any(run.run IS NULL) AS is_last"
         )
         touched, seen = materialize_observed(spans.where("merged.touched"), oldest=F.min("version"))
         if seen["oldest"] is None:
-            return touched, self.edge_tracks.empty()
+            return touched, stored
         versions = Scope(touched.select("span_id", "version").dropna())
-        return touched, materialize(versions.pick(self.edge_tracks.read(seen["oldest"], batch)))
+        return touched, materialize(stored.union(versions.pick(self.edge_tracks.read(seen["oldest"], batch))))
+
+    def _earlier_spans(self, new: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """The stored spans of the same recordings, and the pieces of any that had to be taken apart.
+
+        If names disagree on the length of a stretch, a new segment can fall between two that seemed to adjoin.
+        """
+        if batch == 0:
+            return self.spans.empty(), self.segment_edges.empty()
+        earlier = self.spans.read(Scope(new.select("recording")), before=batch)
+        placed = ["recording AS within", "last_position AS at"]
+        holds = F.expr("recording = within AND at BETWEEN array(outer_part, inner_part) AND last_position")
+        broken, n_broken = materialize_counted(earlier.join(new.selectExpr(*placed), holds, "left_semi"))
+        if not n_broken:
+            return earlier, self.segment_edges.empty()
+        single = self.accepted.read(before=batch).selectExpr("struct(*) AS span", *placed)
+        parts = single.join(broken, holds, "left_semi").select("span.*")
+        spans = earlier.join(broken, "span_id", "left_anti").unionByName(parts, allowMissingColumns=True)
+        return spans, Scope(parts.select("span_id")).pick(self.segment_edges.read(before=batch))
 
     def _store(self, records: DataFrame, revised: Scope, batch: int) -> None:
         identified = records.withColumn("id", record_id("camera_id", *_FIRST_BOX))

@@ -155,6 +155,16 @@ def test_a_late_segment_replaces_the_two_records_beside_its_gap_with_one(spark,
     assert seen == [[], [(1, 48.6, at()), (3, 48.6, at(240))], [(1, 59.4, at())]]
 
 
+def test_a_segment_between_two_that_seemed_to_adjoin_cuts_their_track(spark, output):
+    tracker, seen = RecordingTracker(spark, output, "bigint"), []
+    boxes = [box_at(part, frame, 0, 100, 390 + 8 * (4 * part + frame)) for part in (1, 2) for frame in (1, 2, 3, 4)]
+    batches = [[segment(1, "c-1-of-2-1-of-1", 4), segment(2, "c-2-of-2-1-of-1", 5)], [segment(3, "c-1-of-2-2-of-2")]]
+    for batch, deliveries in enumerate(batches):
+        tracker.take(table(spark, "detections", boxes), table(spark, "segments", deliveries), batch)
+        seen.append(sorted(rows_of(tracker.records.read().select("segment_id", "speed"))))
+    assert seen == [[(1, 56.7)], [(1, 48.6), (2, 48.6)]]
+
+
 def test_the_state_of_a_live_recording_does_not_grow_with_its_length(spark, output):
     tracker, pieces = RecordingTracker(spark, output, "bigint"), []
     for part in range(1, 5):
