@@ -5,12 +5,23 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1 << 19
+BATCH_BYTES = 2 << 20
+
+
+def limit_batch_size() -> None:
+    """Make Spark's Arrow batches small, unless the session has a limit of its own.
+
+    The default of 10,000 rows is tens of megabytes of text, for which the JVM and every worker keep buffers.
+    """
+    conf, limit = SparkSession.active().conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(limit, None) is None:
+        conf.set(limit, BATCH_BYTES)
 
 
 def slices(batch: pa.Array | pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.Array | pa.RecordBatch]:
@@ -26,22 +37,28 @@ def strings(texts: pa.Array) -> list[str]:
     return [raw.decode(errors="replace") if raw else "" for raw in texts.cast(pa.large_binary()).to_pylist()]
 
 
-def from_texts(text: Column | str, compute: Callable[[list[str]], list], result_type: str) -> Column:
-    """The column that ``compute`` makes, one value per text. Only the texts travel to Python."""
+def from_values(column: Column | str, prepare: Callable[[], Callable[[pa.Array], list]], result_type: str) -> Column:
+    """A column with one result per string or binary value. Only these travel to Python.
+
+    ``prepare`` runs once per task, and returns the function from a slice of values to their results.
+    """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def per_value(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compute = prepare()
         for batch in batches:
-            for texts in slices(batch, pc.binary_length(batch)):
-                yield pa.array(compute(strings(texts)), arrow_type)
+            for values in slices(batch, pc.binary_length(batch)):
+                yield pa.array(compute(values), arrow_type)
 
-    return once(F.arrow_udf(per_text, spark_type))(text)
+    limit_batch_size()
+    # Otherwise the optimiser repeats the function in every filter and projection that uses its result.
+    return F.arrow_udf(per_value, spark_type).asNondeterministic()(column)
 
 
-def once(udf: Callable[..., Column]) -> Callable[..., Column]:
-    """Keep the optimiser from repeating a costly function in every filter and projection that uses it."""
-    return udf.asNondeterministic()
+def from_texts(text: Column | str, compute: Callable[[list[str]], list], result_type: str) -> Column:
+    """The column that ``compute`` makes, one result per text."""
+    return from_values(text, lambda: lambda values: compute(strings(values)), result_type)
 
 
 def flat_map_texts(rows: DataFrame, expand: Callable[[list[str], pa.RecordBatch], dict], schema: str) -> DataFrame:
@@ -54,4 +71,5 @@ def flat_map_texts(rows: DataFrame, expand: Callable[[list[str], pa.RecordBatch]
             for part in slices(batch, pc.binary_length(batch["text"])):
                 yield pa.RecordBatch.from_pydict(expand(strings(part["text"]), part), arrow_schema)
 
+    limit_batch_size()
     return rows.mapInArrow(per_slice, spark_schema)

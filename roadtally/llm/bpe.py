@@ -3,18 +3,17 @@
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.llm.batches import once, slices, strings
+from roadtally.llm.batches import from_values, strings
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -80,45 +79,44 @@ class Tokenizer:
     def __init__(self, spark: SparkSession, rank_file: str | None = None, chunk_chars: int = CHUNK_CHARS):
         """``rank_file`` defaults to ``RANK_FILE`` in the folder that ``TOKENIZER_DIR`` names."""
         path = Path(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-        self._rank_lines: Broadcast = spark.sparkContext.broadcast(path.read_bytes())
+        self._ranks = spark.sparkContext.broadcast(path.read_bytes())
         self._chunk_chars = chunk_chars
 
     def encode(self, text: Column | str) -> Column:
         """The packed ids of a text; none for null. The strings of special tokens are ordinary text."""
-        rank_lines, chunk_chars = self._rank_lines, self._chunk_chars
-
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _Codec(rank_lines.value, chunk_chars)
-            for batch in batches:
-                for texts in slices(batch, pc.binary_length(batch)):
-                    yield pa.array(map(codec.encode, strings(texts)), pa.binary())
-
-        return once(F.arrow_udf(encode, "binary"))(text)
+        return self._applied(text, lambda codec, texts: list(map(codec.encode, strings(texts))), "binary")
 
     def decode(self, token_ids: Column | str) -> Column:
         """The raw bytes of packed ids, which may end inside a character.
 
         Null gives no bytes. A partial id, or one outside the vocabulary, gives null.
         """
-        rank_lines, chunk_chars = self._rank_lines, self._chunk_chars
+        return self._applied(token_ids, lambda codec, packed: list(map(codec.decode, packed.to_pylist())), "binary")
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``token_ids`` and the bytes ``decoded`` from them, made by one Python worker instead of two."""
 
-        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _Codec(rank_lines.value, chunk_chars)
-            for batch in batches:
-                for packed in slices(batch, pc.binary_length(batch)):
-                    yield pa.array(map(codec.decode, packed.to_pylist()), pa.binary())
+        def there_and_back(codec: _Codec, texts: pa.Array) -> list[tuple]:
+            return [(packed, codec.decode(packed)) for packed in map(codec.encode, strings(texts))]
 
-        return once(F.arrow_udf(decode, "binary"))(token_ids)
+        return self._applied(text, there_and_back, "struct<token_ids: binary, decoded: binary>")
+
+    def _applied(self, column: Column | str, compute: Callable[[_Codec, pa.Array], list], result_type: str) -> Column:
+        return from_values(column, lambda: partial(compute, _Codec(self._ranks.value, self._chunk_chars)), result_type)
 
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``, without a shuffle. Null and empty texts have no tokens."""
-    encoded = docs.withColumn("token_ids", tokenizer.encode("text"))
-    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / TOKEN_ID.itemsize).cast("bigint"))
+    """Add ``token_ids``, ``n_tokens`` and the bytes ``decoded`` from the ids, without a shuffle.
+
+    Null and empty texts have no tokens, which decode to no bytes.
+    """
+    both = F.col("token_ids")
+    n_tokens = (F.octet_length(both.token_ids) / TOKEN_ID.itemsize).cast("bigint")
+    encoded = docs.withColumn("token_ids", tokenizer.round_trip("text"))
+    return encoded.withColumns({"token_ids": both.token_ids, "n_tokens": n_tokens, "decoded": both.decoded})
 
 
-def with_digests(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add ``ids_sha256`` and ``decoded_sha256``, by which a reader can check the ids and their round trip."""
-    return encoded.withColumns(
-        {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2(tokenizer.decode("token_ids"), 256)}
-    )
+def with_digests(encoded: DataFrame) -> DataFrame:
+    """Replace ``decoded`` by ``ids_sha256`` and ``decoded_sha256``, by which a reader can check the ids."""
+    digests = {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
+    return encoded.withColumns(digests).drop("decoded")

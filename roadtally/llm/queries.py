@@ -46,9 +46,8 @@ def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every text and decode it again, giving digests of the ids and of the decoded bytes."""
-    tokenizer = bpe.Tokenizer(spark)
-    encoded = bpe.encode_documents(spread(load(spark, sf_dir, "documents")), tokenizer)
-    return bpe.with_digests(encoded, tokenizer).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    encoded = bpe.encode_documents(spread(load(spark, sf_dir, "documents")), bpe.Tokenizer(spark))
+    return bpe.with_digests(encoded).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -54,12 +54,12 @@ def test_odd_and_very_long_texts_come_back_unchanged(spark):
     long = [prose(1, 100_000), " " * 2_000_000 + "x", "a" * 200_000]
     texts = [None, "", "<|endoftext|>", "\x00😀", *long, "twice", "twice"]
     tokenizer = bpe.Tokenizer(spark)
-    docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]), "token_ids", "decoded")
+    docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]), "token_ids", "ranks")
     encoded = bpe.encode_documents(docs, tokenizer)
-    rows = encoded.select("text", "n_tokens", tokenizer.decode("token_ids").alias("back")).collect()
-    assert [row.back.decode() for row in rows] == [text or "" for text in texts]
+    rows = encoded.select("n_tokens", "decoded", tokenizer.decode(tokenizer.encode("text")).alias("back")).collect()
+    assert [row.decoded for row in rows] == [row.back for row in rows] == [(text or "").encode() for text in texts]
     assert [row.n_tokens for row in rows[:2]] == [0, 0] and rows[2].n_tokens > 1
-    assert_passed_through(encoded, "decoded")
+    assert_passed_through(encoded, "ranks")
     assert bpe.encode_documents(documents(spark, []), tokenizer).collect() == []
 
 
@@ -70,4 +70,4 @@ def test_decoding_gives_raw_bytes_and_null_for_bad_ids(spark, plain):
 
 
 def test_each_text_is_encoded_once(spark, corpus_dir):
-    assert plan_of(queries.bpe_round_trip(spark, corpus_dir)).count("encode(text") == 1
+    assert plan_of(queries.bpe_round_trip(spark, corpus_dir)).count("per_value(") == 1
