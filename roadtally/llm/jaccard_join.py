@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from roadtally.cluster import materialize, measured_join_side, spread
+from roadtally.cluster import broadcast_if_small, materialize, measured_join_side, spread
 from roadtally.llm import jaccard_regions
 from roadtally.llm.batches import from_texts
 from roadtally.llm.jaccard_regions import MASK_BITS, MOST_KEPT, N_PIVOTS, Sets
@@ -57,21 +57,20 @@ def jaccard_components(
     found = materialize(_join_regions(regions, percent, count_links, task_load))
 
     sized = sets.select("text_key", "node", "copies", F.size("shingles").alias("set_size"))
-    linking = F.col("doc_id").isNotNull() & (F.col("set_size") > 0)
-    members = rows.join(sized, "text_key", "left").withColumns(
-        {"node": F.when(linking, F.col("node")).otherwise(F.col("doc_id")), "linking": linking}
-    )
+    namesakes = rows.where("shared_id").distinct().join(sized.where("set_size > 0"), "text_key")
     edges = (
         found.select("node", "partner")
-        .union(members.where("shared_id").select("node", "doc_id"))
+        .union(namesakes.select("node", "doc_id"))
         .where("node != partner")
         .selectExpr("greatest(node, partner) AS high", "least(node, partner) AS low")
         .distinct()
     )
     outside_links = found.groupBy("text_key").agg(F.sum("n_links").alias("outside_links"))
+    linking = F.col("doc_id").isNotNull() & (F.col("set_size") > 0)
     result = (
-        members.join(outside_links, "text_key", "left")
-        .join(component_roots(edges, []), "node", "left")
+        rows.join(broadcast_if_small(sized.join(outside_links, "text_key", "left")), "text_key", "left")
+        .withColumns({"node": F.when(linking, F.col("node")).otherwise(F.col("doc_id")), "linking": linking})
+        .join(broadcast_if_small(component_roots(edges, []).select("node", "root")), "node", "left")
         .selectExpr(
             "doc_id",
             "bigint(coalesce(n_shingles, set_size)) AS n_shingles",
