@@ -16,6 +16,7 @@ from roadtally.operators.graphs import component_roots
 
 # How much more of the hash range is counted than a text without any shared shingle would need.
 _HEADROOM = 1.35
+_PARTITIONS_PER_TASK = 8
 
 
 def _fold_ascii(char: str) -> str:
@@ -39,7 +40,8 @@ def loners(docs: DataFrame, percent: int, width: int) -> DataFrame:
 
     def counted_shingles(texts: list[str], rows: pa.RecordBatch) -> dict:
         sets = shingle_sets(texts, width)
-        return {"doc_id": rows["doc_id"], "n_shingles": list(map(len, sets)), "counted": [s[s <= highest] for s in sets]}
+        counted = [own[own <= highest] for own in sets]
+        return {"doc_id": rows["doc_id"], "n_shingles": list(map(len, sets)), "counted": counted}
 
     return (
         flat_map_texts(docs, counted_shingles, "doc_id bigint, n_shingles int, counted array<bigint>")
@@ -47,6 +49,7 @@ def loners(docs: DataFrame, percent: int, width: int) -> DataFrame:
         .groupBy("shingle")
         .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"))
         .where("n_docs = 1")
+        .transform(_in_fewer_tasks)
         .groupBy("doc_id", "n_shingles")
         .agg(F.count("*").alias("n_own"))
         .where(f"100 * n_own > {100 - percent}L * n_shingles")
@@ -82,3 +85,10 @@ def with_neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     members = broadcast_if_small(roots.union(roots.select("neighbourhood", "neighbourhood").distinct()))
     placed = sets.join(members, "node", "left").where("neighbourhood IS NOT NULL OR shares_node")
     return placed.withColumn("neighbourhood", F.coalesce("neighbourhood", "node"))
+
+
+def _in_fewer_tasks(by_shingle: DataFrame) -> DataFrame:
+    """A document's shingles lie in all partitions. Taking several per task lets its sums shrink before the shuffle."""
+    spark = by_shingle.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return by_shingle.coalesce(max(spark.sparkContext.defaultParallelism, n_partitions // _PARTITIONS_PER_TASK))
