@@ -14,9 +14,10 @@ Only Spark's own functions are used.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.cluster import broadcast_if_small, materialize, measured_join_side
+from roadtally.cluster import broadcast_if_small, materialize, materialize_observed
 from roadtally.llm.ngrams import plain_words, word_ngrams
 from roadtally.llm.tables import attach, keyed_texts
+from roadtally.sources.scopes import probably_among
 
 # The sizes within a partition differ by less than a quarter.
 _SIZE_BITS = 2
@@ -91,16 +92,21 @@ def _shingles(texts: DataFrame, width: int) -> DataFrame:
     return starts.select("doc_key", "doc_size", shingle.alias("shingle"))
 
 
+def _against(of_docs: DataFrame, of_items: DataFrame, key: str, how: str) -> DataFrame:
+    """Join behind a Bloom filter, so that a benchmark too large to broadcast shuffles only the likely hits."""
+    return probably_among(of_docs, of_items, key).join(broadcast_if_small(of_items), key, how)
+
+
 def _candidates(texts: DataFrame, items: DataFrame, percent: int, width: int) -> DataFrame:
     """The pairs of ``doc_key`` and ``item`` whose signatures agree in enough hashes."""
-    index, seen = measured_join_side(_signatures(items, percent), cutoff=F.max("minhash"))
+    signatures, seen = materialize_observed(_signatures(items, percent), cutoff=F.max("minhash"))
     doc_signatures = (
         _shingles(texts, width)
         .select("doc_key", "doc_size", F.xxhash64("shingle").alias("minhash"))
         .where(F.col("minhash") <= (seen["cutoff"] or 0))
     )
     return (
-        doc_signatures.join(index, "minhash")
+        _against(doc_signatures, signatures, "minhash", "inner")
         .where("doc_size >= least_size")
         .groupBy("doc_key", "item", "hits_needed")
         .agg(F.count_distinct("minhash").alias("hits"))
@@ -114,12 +120,8 @@ def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, width:
     candidates = materialize(candidates)
     item_shingles = items.select("item", F.explode("shingles").alias("shingle"))
     suspects = texts.join(broadcast_if_small(candidates.select("doc_key").distinct()), "doc_key", "left_semi")
-    present = (
-        _shingles(suspects, width)
-        .join(broadcast_if_small(item_shingles.select("shingle").distinct()), "shingle", "left_semi")
-        .select("doc_key", "shingle")
-        .distinct()
-    )
+    wanted = item_shingles.select("shingle").distinct()
+    present = _against(_shingles(suspects, width), wanted, "shingle", "left_semi").drop("doc_size").distinct()
     return (
         candidates.join(broadcast_if_small(item_shingles), "item")
         .join(present, ["doc_key", "shingle"])
