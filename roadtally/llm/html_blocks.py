@@ -31,6 +31,7 @@ _FURNITURE_WORDS = frozenset(
     "notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
+_LEAST_WRAPPED_CHARS = 200
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -50,7 +51,7 @@ class Place(NamedTuple):
     element: int = 0  # its number
     parent: int = 0  # the number of the block element around it
     content: int = UNMARKED
-    furniture: bool = False
+    furniture: int = 0  # the number of the nearest element that is named as furniture, if any
     masthead: bool = False  # an article's own header, of which only the headings are content
     link: bool = False
 
@@ -68,8 +69,11 @@ class Block:
 
 def blocks_of(page: str) -> list[Block]:
     """The visible blocks in page order, without the elements that the markup itself names as furniture."""
+    raw_blocks = list(filter(None, _pieces_by_block(page)))
+    shown = (0, _page_wrapper([piece for pieces in raw_blocks for piece in pieces]))
     blocks = []
-    for pieces in _pieces_by_block(page):
+    for raw_pieces in raw_blocks:
+        pieces = [(_decoded(text), place) for text, place in raw_pieces if place.furniture in shown]
         visible = [(len(text.strip()), place) for text, place in pieces if not text.isspace()]
         if size := sum(n for n, _ in visible):
             text = " ".join("".join(text for text, _ in pieces).split())
@@ -77,13 +81,31 @@ def blocks_of(page: str) -> list[Block]:
     return blocks
 
 
+def _page_wrapper(pieces: list[tuple[str, Place]]) -> int:
+    """The element that is named as furniture but wraps the article, such as a form around the whole page; or 0.
+
+    It has the title and more text of its own than any other part, and no marked content lies outside furniture.
+    """
+    sizes, titled = Counter(), set()
+    for text, place in pieces:
+        if place.link or text.isspace():
+            continue
+        if place.content and not place.furniture:
+            return 0
+        sizes[place.furniture] += len(text.strip())
+        if place.tag == "h1":
+            titled.add(place.furniture)
+    largest = max(sizes, key=sizes.get, default=0)
+    return largest if largest in titled and sizes[largest] >= _LEAST_WRAPPED_CHARS else 0
+
+
 def _pieces_by_block(page: str) -> Iterator[list[tuple[str, Place]]]:
     """A block ends at the tag of a block element, and at two line breaks in a row."""
     elements, pieces, after_break = _OpenElements(), [], False
     for text, name, closing, attributes in _tokens(page):
         place = elements.place
-        if text and not place.furniture and (not place.masthead or place.tag in _HEADINGS):
-            pieces.append((_decoded(text), place))
+        if text and (not place.masthead or place.tag in _HEADINGS):
+            pieces.append((text, place))
         if name in _BLOCKS or (name == "br" and after_break and not text.strip()):
             yield pieces
             pieces = []
@@ -125,7 +147,7 @@ class _OpenElements:
     def __init__(self):
         self._stack = [("", Place())]
         self._n_open = Counter()
-        self._n_blocks = 0
+        self._n_opened = 0
 
     @property
     def place(self) -> Place:
@@ -141,10 +163,10 @@ class _OpenElements:
             self.close("p")
         if name == "a" or (name in _ENDED_BY_THE_NEXT and name == self.place.tag):
             self.close(name)
-        place = _within(self.place, name, _hints(attributes) if name not in ("html", "body") else set())
+        self._n_opened += 1
+        place = _within(self.place, self._n_opened, name, _hints(attributes) if name not in ("html", "body") else set())
         if name in _BLOCKS:
-            self._n_blocks += 1
-            place = place._replace(tag=name, element=self._n_blocks, parent=place.element)
+            place = place._replace(tag=name, element=self._n_opened, parent=place.element)
         self._stack.append((name, place))
         self._n_open[name] += 1
 
@@ -160,16 +182,16 @@ def _hints(attributes: str) -> set[str]:
     return words
 
 
-def _within(outer: Place, name: str, hints: set[str]) -> Place:
+def _within(outer: Place, number: int, name: str, hints: set[str]) -> Place:
     furniture = ({name} & _FURNITURE_TAGS) | (hints & _FURNITURE_WORDS) | (hints & {"hidden"})
     if furniture == {"header"} and outer.content:
         return outer._replace(masthead=True)
     if furniture:
-        return outer._replace(furniture=True)
+        return outer._replace(furniture=number)
     if name == "a":
         return outer._replace(link=True)
     if name == "article":
         return outer._replace(content=ARTICLE)
     if name == "main":
-        return outer._replace(content=max(outer.content, MAIN), furniture=False)
+        return outer._replace(content=max(outer.content, MAIN), furniture=0)
     return outer._replace(content=MAIN) if hints & _CONTENT_WORDS and not outer.content else outer

@@ -53,6 +53,19 @@ def test_furniture_goes_however_well_it_reads():
     assert main_text(page + furniture) == f"Title\n\nOne.\n\n{KEYWORDS}"
 
 
+@pytest.mark.parametrize("wrapper", ["<form id=page>", "<div class=content-sidebar-wrap>", "<nav>"])
+@pytest.mark.parametrize("content", ["article", "div"])
+def test_furniture_that_wraps_the_whole_page_keeps_the_article(wrapper, content):
+    article = f"<{content}><h1>Title</h1>{paragraphs(GOOD, GOOD)}</{content}>"
+    page = f"{wrapper}{LINKS}{article}<div class=comments>{paragraphs(GOOD)}</div><footer>{GOOD}</footer>"
+    assert main_text(page) == f"Title\n\n{GOOD}\n\n{GOOD}"
+
+
+def test_large_furniture_beside_the_article_is_no_wrapper():
+    assert main_text(f"<header><h1>Site</h1>{paragraphs(GOOD)}</header><article>Brief.</article>") == "Brief."
+    assert main_text(f"<h1>Title</h1><div class=comments>{paragraphs(GOOD, GOOD)}</div>") == ""
+
+
 def test_markup_and_character_references():
     page = """<TITLE>no</TITLE><article><script>var end = "</p></article>";</script><!-- <p>no</p> -->
         <p title="a > b"><b>Fish &amp;\n ch<i>i</i>ps&nbsp;&#x1F600;<br>1 < 2 &lt;p&gt;
