@@ -104,11 +104,12 @@ def _text_key() -> Column:
 def _census(texts: DataFrame, percent: int, width: int) -> DataFrame:
     """Each row's ``doc_id``, ``text_key`` and whether it has a ``shared_id``; for proven loners also ``n_shingles``."""
     shared_ids = texts.groupBy("doc_id").count().where("count > 1").selectExpr("doc_id", "true AS shared_id")
-    proven = loners(texts.select("doc_id", "text"), percent, width).join(shared_ids, "doc_id", "left_anti")
+    proven = loners(texts.select("doc_id", "text"), percent, width).withColumnRenamed("doc_id", "sole_id")
     return materialize(
         texts.drop("text")
-        .join(shared_ids, "doc_id", "left")
-        .join(proven, "doc_id", "left")
+        .join(broadcast_if_small(shared_ids), "doc_id", "left")
+        .withColumn("sole_id", F.when(F.col("shared_id").isNull(), F.col("doc_id")))
+        .join(proven, "sole_id", "left")
         .selectExpr("doc_id", "text_key", "shared_id IS NOT NULL AS shared_id", "n_shingles")
     )
 
@@ -222,7 +223,7 @@ def _tiles(clusters: DataFrame, task_load: int) -> DataFrame:
 def _core_links(clusters: DataFrame) -> DataFrame:
     """The links within each cluster's core, which follow from the triangle inequality."""
     cores = clusters.where("core IS NOT NULL").drop("shingles")
-    totals = cores.groupBy("region").agg(F.sum("copies").alias("total"))
+    totals = broadcast_if_small(cores.groupBy("region").agg(F.sum("copies").alias("total")))
     return cores.join(totals, "region").selectExpr("text_key", "node", "core AS partner", "total - copies AS n_links")
 
 

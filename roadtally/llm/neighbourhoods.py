@@ -70,10 +70,14 @@ def with_neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
         F.size("shingles").alias("size"),
         "shingles",
     ).withColumn("shingle", F.explode("shingles"))
-    shared = entries.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("first_holder"))
+    counted = entries.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("first_holder"))
+    # Adaptive execution cannot split a join that shares its shuffle with a count, and all holders of a common
+    # shingle would meet in one task. Under another key, the join gets a shuffle of its own.
+    complement = F.bitwise_not("shingle")
+    shared = counted.where("holders > 1").select(complement.alias("complement"), "holders", "first_holder")
     commonest_first = Window.partitionBy("node", "text_key").orderBy(F.desc("holders"), F.desc("first_holder"))
     ties = (
-        entries.join(shared.where("holders > 1"), "shingle")
+        entries.join(shared, complement == F.col("complement"))
         .groupBy("node", "text_key", "size", "holders", "first_holder")
         .agg(F.count("*").alias("n"))
         .withColumn("this_common", F.sum("n").over(commonest_first))
