@@ -7,7 +7,6 @@ and c and t occur together where t stands near a mention of c. An unsafe term is
 wherever it occurs, since it tells most where the entity itself is not named.
 """
 
-import math
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -171,14 +170,16 @@ def _unsafe_terms(mentions: DataFrame, texts: DataFrame, n_docs: int, policy: Po
     entities = pairs.where("term IS NULL").selectExpr("entity", "n_both AS n_entity")
     attested = pairs.where("term IS NOT NULL")
     frequencies = _document_frequencies(texts, _may_be_among(attested), taxonomy)
-    information = math.log(max(n_docs, 1)) - F.log("n_entity")
-    disclosed = information + F.log(F.col("n_both") / F.col("n_term"))
+    # PMI(c; t) >= IC(c) / alpha, solved for the term's frequency. A common word stands near countless entities,
+    # and only the highest of their limits matters.
+    unsafe_up_to = F.col("n_both") * F.pow(n_docs / F.col("n_entity"), 1 - 1 / policy.alpha)
     return (
-        attested.join(entities, "entity")
+        attested.join(entities.where(F.col("n_entity") < n_docs), "entity")
+        .groupBy("term")
+        .agg(F.max(unsafe_up_to).alias("unsafe_up_to"))
         .join(frequencies, "term")
-        .where((F.col("n_entity") < n_docs) & (disclosed >= information / policy.alpha))
+        .where("n_term <= unsafe_up_to")
         .select("term")
-        .distinct()
     )
 
 

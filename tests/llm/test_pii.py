@@ -66,6 +66,15 @@ def test_words_that_reveal_an_entity_are_generalised_or_removed_everywhere(spark
     assert result[220].sanitized == "Ask [removed] about drug and aspirin, says Rarename"
 
 
+def test_a_word_is_unsafe_up_to_the_frequency_at_which_it_discloses_enough(spark):
+    # The entity is in 4 of 110 documents. A word near all its mentions and in n documents discloses log(110 / n),
+    # which is half of log(110 / 4) or more up to n = 20.
+    texts = [f"{prose(i, 3)} rarer gloomitis commoner" for i in range(4)] + ["rarer commoner"] * 16 + ["commoner"]
+    policy = Policy(protected=["gloomitis"], alpha=2)
+    result = by_id(sanitize(documents(spark, enumerate(texts + ["other"] * 89)), policy))
+    assert result[4].sanitized == "[removed] commoner"
+
+
 def test_odd_rows(spark):
     long = f"{'a' * 300_000} {'9' * 300_000}.1.1.1 @ "
     odd = [
