@@ -72,11 +72,9 @@ def fit_toxicity(
     """
     usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = broadcast_if_small(usable.orderBy(F.xxhash64("doc_id")).limit(max_examples))
-    examples = materialize(
-        spread(docs.select("doc_id", "text"))
-        .join(chosen, "doc_id")
-        .selectExpr("text", "toxic = 1 AS toxic", f"pmod(xxhash64(text), {_CALIBRATION_FOLDS}) = 0 AS set_aside")
-    )
+    labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
+    set_aside = f"pmod(xxhash64(text), {_CALIBRATION_FOLDS}) = 0 AS set_aside"
+    examples = spread(materialize(labelled.selectExpr("text", "toxic = 1 AS toxic", set_aside)))
     sightings = materialize(_sightings(examples))
     # Words look more telling in the texts they were learnt from, so calibration uses texts set aside.
     trial_lexicon = _lexicon(sightings.where("NOT set_aside"), max_terms)
