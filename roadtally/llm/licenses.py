@@ -11,10 +11,10 @@ import json
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtally.cluster import broadcast_if_small
+from roadtally.cluster import broadcast_if_small, materialize
 from roadtally.llm.license_templates import TEMPLATES, Template
 from roadtally.llm.ngrams import plain_words, word_ngrams
 from roadtally.llm.tables import attach, keyed_texts
@@ -23,27 +23,34 @@ from roadtally.llm.tables import attach, keyed_texts
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
 _SENTENCE_BREAK = r"[.!?]\s|\n"
 
+_PLACED_MATCH = "struct<match: struct<rank: double, template: int, license: string>, start: int, end: int>"
+
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, percent: int = 80) -> DataFrame:
     """Add the best-matching ``license`` with its ``dice``, and all ``licenses`` found, from best to worst.
 
     The passages compared are the whole text, its lines, its sentences, and its runs of up to as many
-    paragraphs as a template has. They are normalised to lower-case letters and digits, so wrapping,
-    punctuation and comment marks do not matter. Each passage takes its best template that reaches
-    ``percent``. Ties go to the earlier template. Without a match, as for null and empty texts, ``license``
+    paragraphs as a template has. Each takes its best template that reaches ``percent``. Every template is
+    also compared with the windows of as many words as it has, and with the runs of lines and sentences of a
+    fitting length. Such a match is left out where a better one covers most of it.
+
+    Passages are normalised to lower-case letters and digits, so wrapping, punctuation and comment marks do
+    not matter. Ties go to the earlier template. Without a match, as for null and empty texts, ``license``
     and ``dice`` are null and ``licenses`` is empty.
     """
     listed = F.posexplode(F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>"))
     numbered = docs.sparkSession.range(1, numPartitions=1).select(listed)
     known = numbered.selectExpr("pos AS template", "col[0] AS license", "col[1] AS passage")
-    known = broadcast_if_small(_with_bigrams(known).selectExpr("template", "license", "bigrams AS known_bigrams"))
+    described = ["template", "license", "bigrams AS known_bigrams", "greatest(size(words) - 1, 1) AS length"]
+    known = broadcast_if_small(_with_bigrams(known).selectExpr(*described))
     anchors = _anchor_words([row.known_bigrams for row in known.collect()], percent)
 
     def has_anchor(text: str) -> Column:
         return F.exists(plain_words(text), lambda word: word.isin(anchors))
 
     most_paragraphs = max(len(re.split(r"\n\s*\n", template.text)) for template in templates)
-    passages = _passages(keyed_texts(docs).where(has_anchor("text")), most_paragraphs)
+    texts = materialize(keyed_texts(docs).where(has_anchor("text")))
+    passages = _passages(texts, most_paragraphs)
     shared, total = F.size(F.array_intersect("bigrams", "known_bigrams")), F.col("size") + F.size("known_bigrams")
     matches = (
         _with_bigrams(passages.where(has_anchor("passage")))
@@ -56,6 +63,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, pe
     ranked = (
         matches.groupBy("doc_key", F.xxhash64("bigrams"))
         .agg(F.min("match").alias("match"))
+        .select("doc_key", "match")
+        .union(_embedded_matches(texts, known, anchors, percent))
         .groupBy("doc_key")
         .agg(F.sort_array(F.collect_set("match")).alias("ranked"))
     )
@@ -64,10 +73,14 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, pe
     return attach(docs, findings).withColumn("licenses", F.coalesce("licenses", F.array()))
 
 
+def _once(value: Column) -> Column:
+    """Exploding an array of one makes Spark compute a value once, however often it is used."""
+    return F.explode(F.array(value))
+
+
 def _with_bigrams(passages: DataFrame) -> DataFrame:
-    """Exploding an array of one makes Spark compute each step once, however often it is used."""
-    split = passages.withColumn("words", F.explode(F.array(plain_words("passage"))))
-    return split.withColumn("bigrams", F.explode(F.array(word_ngrams(F.col("words"), 2))))
+    split = passages.withColumn("words", _once(plain_words("passage")))
+    return split.withColumn("bigrams", _once(word_ngrams(F.col("words"), 2)))
 
 
 def _passages(texts: DataFrame, most_paragraphs: int) -> DataFrame:
@@ -84,6 +97,113 @@ def _passages(texts: DataFrame, most_paragraphs: int) -> DataFrame:
     return split.select("doc_key", F.explode(F.array_distinct(passages)).alias("passage"))
 
 
+def _embedded_matches(texts: DataFrame, known: DataFrame, anchors: list[str], percent: int) -> DataFrame:
+    """A ``match`` for each place where a window of words, or a run of lines and sentences, fits a template."""
+    described = known.selectExpr(
+        "template",
+        "license",
+        "length",
+        f"(size(known_bigrams) * {percent} + {199 - percent}) div {200 - percent} AS least",
+        f"length * {200 - percent} div {percent} AS longest",
+        "transform(known_bigrams, bigram -> xxhash64(bigram)) AS wanted",
+    ).where("least > 0")
+    rows = [row.asDict() for row in described.collect()]
+    fields = "template: int, license: string, length: int, least: int, longest: int, wanted: array<bigint>"
+    templates = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
+    possible = F.filter(templates, lambda own: F.size(F.array_intersect(own.wanted, "familiar")) >= own.least)
+    hits = F.transform("pairs", lambda pair, i: F.when(F.array_contains("wanted", pair), i + 1))
+
+    def scored(span: Column) -> Column:
+        own = F.slice("pairs", span.start, span.end - span.start)
+        shared, total = F.size(F.array_intersect(own, "wanted")), F.size(F.array_distinct(own)) + F.size("wanted")
+        return span.withField("shared", shared).withField("total", total)
+
+    def placed(span: Column) -> Column:
+        match = F.struct((-2 * span.shared / span.total).alias("rank"), "template", "license")
+        return F.struct(match.alias("match"), *((span[at] + F.col("offset")).alias(at) for at in ("start", "end")))
+
+    fitting = F.filter(F.transform(_spans(), scored), lambda span: 200 * span.shared >= percent * span.total)
+    found = (
+        _excerpts(texts, anchors, max((row["longest"] for row in rows), default=1))
+        .withColumn("familiar", _once(F.array_intersect("pairs", F.array_distinct(F.flatten(templates.wanted)))))
+        .select("doc_key", "offset", "pairs", "breaks", F.inline(possible))
+        .withColumn("hits", _once(F.array_compact(hits)))
+        .select("doc_key", F.inline(_strongest(F.transform(fitting, placed))))
+    )
+    in_order = Window.partitionBy("doc_key").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        found.withColumn("apart", F.col("start") >= reached)
+        .withColumn("place", F.count_if("apart").over(in_order))
+        .groupBy("doc_key", "place")
+        .agg(F.collect_set(F.struct("match", "start", "end")).alias("rivals"))
+        .select("doc_key", F.explode(_strongest(F.col("rivals"))["match"]).alias("match"))
+    )
+
+
+def _excerpts(texts: DataFrame, anchors: list[str], reach: int) -> DataFrame:
+    """Stretches of bounded size, such that any run of up to ``reach`` bigrams with an anchor lies within one.
+
+    Each has its ``offset`` in the text, its hashed bigrams in order as ``pairs``, and as ``breaks`` the
+    positions, from 1, of the words that start a line or sentence. The end of the text is a break too.
+    """
+    words, opens = F.col("words"), F.col("opens")
+
+    def excerpt(block: Column) -> Column:
+        offset = F.greatest((block - 1) * reach, F.lit(0))
+        parts = F.slice(words, offset + 1, 3 * reach), F.slice(opens, offset + 1, 3 * reach + 1)
+        return F.struct(offset.alias("offset"), parts[0].alias("words"), parts[1].alias("opens"))
+
+    first_words = F.flatten(F.transform("pieces", lambda piece: F.transform(piece, lambda _, i: i == 0)))
+    blocks = F.transform(words, lambda word, i: F.when(word.isin(anchors), (i / reach).cast("int")))
+    followers = F.slice(words, 2, F.size(words))
+    pairs = F.transform(followers, lambda word, i: F.xxhash64(F.concat_ws(" ", words[i], word)))
+    breaks = F.array_compact(F.transform(opens, lambda is_first, i: F.when(is_first, i + 1)))
+    pieces = F.transform(F.split("text", _SENTENCE_BREAK), plain_words)
+    return (
+        texts.select("doc_key", _once(pieces).alias("pieces"))
+        .select("doc_key", F.flatten("pieces").alias("words"), _once(F.array_append(first_words, True)).alias("opens"))
+        .select("doc_key", F.inline(F.transform(F.array_distinct(F.array_compact(blocks)), excerpt)))
+        .select("doc_key", "offset", breaks.alias("breaks"), _once(pairs).alias("pairs"))
+    )
+
+
+def _spans() -> Column:
+    """The ``start`` and exclusive ``end``, among an excerpt's pairs, of what is worth comparing with a template.
+
+    A span must take in ``least`` of the ``hits``, which are the positions of the template's own bigrams.
+    """
+    hits, length, least, longest = map(F.col, ("hits", "length", "least", "longest"))
+
+    def with_first_hit(hit: Column, i: Column) -> Column:
+        earliest_end = F.get(hits, i + least - 1) + 1
+        earliest_start = F.greatest(F.zeroifnull(F.get(hits, i - 1)) + 1, earliest_end - longest)
+
+        def starting_at(start: Column) -> Column:
+            window_end = F.array(start + length)
+            with_run_ends = F.array_union(window_end, F.transform("breaks", lambda at: at - 1))
+            ends = F.when(F.array_contains("breaks", start), with_run_ends).otherwise(window_end)
+            ends = F.filter(ends, lambda end: end.between(earliest_end, F.least(start + longest, F.size("pairs") + 1)))
+            return F.transform(ends, lambda end: F.struct(start.alias("start"), end.alias("end")))
+
+        spans = F.flatten(F.transform(F.sequence(earliest_start, hit), starting_at))
+        return F.when(earliest_end.isNotNull() & (earliest_start <= hit), spans)
+
+    return F.flatten(F.array_compact(F.transform(hits, with_first_hit)))
+
+
+def _strongest(matches: Column) -> Column:
+    """The matches from best to worst, without those of which a kept one covers more than half."""
+
+    def add(kept: Column, own: Column) -> Column:
+        def covers(other: Column) -> Column:
+            return 2 * (F.least(own.end, other.end) - F.greatest(own.start, other.start)) > own.end - own.start
+
+        return F.when(F.exists(kept, covers), kept).otherwise(F.concat(kept, F.array(own)))
+
+    return F.aggregate(F.sort_array(matches), F.array().cast(f"array<{_PLACED_MATCH}>"), add)
+
+
 def _fitting_sizes(known: DataFrame, percent: int) -> DataFrame:
     """A row per ``template`` and each ``size`` of passage that could match it."""
     least = f"(size(known_bigrams) * {percent} + {199 - percent}) div {200 - percent}"

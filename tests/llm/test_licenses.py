@@ -25,6 +25,17 @@ def best_match(*passages: str) -> tuple:
     return max((match for match in dice if match[1] >= 0.8), key=lambda match: match[1], default=(None, None))
 
 
+def best_match_within(text: str) -> tuple:
+    """Every template against a text of plain words, and against each window of its own length, without pruning."""
+    words, dice = text.lower().split(), []
+    pairs = list(zip(words, words[1:]))
+    for template, (name, known) in zip(TEMPLATES, KNOWN):
+        length = len(re.findall(r"[^\W_]+", template.text)) - 1
+        for own in map(set, [pairs, *(pairs[i : i + length] for i in range(len(pairs) - length + 1))]):
+            dice.append((name, 2 * len(own & known) / (len(own) + len(known))))
+    return max((match for match in dice if match[1] >= 0.8), key=lambda match: match[1], default=(None, None))
+
+
 def test_query_equals_comparing_every_line_with_every_template(spark, corpus_dir):
     texts = load(spark, corpus_dir, "documents").select("doc_id", "text").collect()
     result = queries.license_matches(spark, corpus_dir)
@@ -39,7 +50,7 @@ def test_pruning_loses_no_shortened_padded_or_edited_template(spark):
         words = words[draw.randint(0, len(words) // 5) : len(words) - draw.randint(0, len(words) // 5)]
         words[draw.randrange(len(words))] = "changed"
         texts.append(" ".join([*words, prose(1, draw.randint(0, len(words) // 4))]))
-    expected = [(doc_id, *best_match(text)) for doc_id, text in enumerate(texts)]
+    expected = [(doc_id, *best_match_within(text)) for doc_id, text in enumerate(texts)]
     assert 50 < sum(name is not None for _, name, _ in expected) < len(texts) - 50
     assert_same_rows(scan_licenses(documents(spark, enumerate(texts))).select("doc_id", "license", "dice"), expected)
 
@@ -63,6 +74,29 @@ def test_odd_rows_and_licences_within_other_text(spark):
     assert_passed_through(result, "passage", "doc_key")
 
 
+def test_wrapped_licences_are_found_in_long_texts_without_blank_lines(spark):
+    texts, expected = [], []
+    for template in TEMPLATES[:15]:
+        for width in (30, 72, 10_000):
+            wrapped = textwrap.fill(template.text, width, break_long_words=False)
+            expected.append((len(texts), template.license, 1.0, [template.license]))
+            texts.append(f"{prose(1, 500 + 37 * len(texts))} {wrapped} {prose(2, 2000)}")
+    assert_same_rows(scan_licenses(documents(spark, enumerate(texts))).drop("text"), expected)
+
+
+def test_shortened_and_adjacent_licences_are_found_in_long_texts(spark):
+    mit, _, two_clauses, three_clauses = (textwrap.fill(template.text, 72) for template in TEMPLATES[:4])
+    shortened = textwrap.fill(" ".join(mit.split()[:118]), 72)
+    bodies = [shortened, f"{three_clauses}\n{shortened}\n{two_clauses}", "\n".join(mit.split("\n")[:6])]
+    texts = [f"{prose(1, 900)}\n{body}\n{prose(2, 900)}" for body in bodies]
+    expected = [
+        (0, *best_match(shortened), ["MIT"]),
+        (1, "BSD-2-Clause", 1.0, ["BSD-2-Clause", "BSD-3-Clause", "MIT"]),
+        (2, None, None, []),
+    ]
+    assert_same_rows(scan_licenses(documents(spark, enumerate(texts))).drop("text"), expected)
+
+
 def test_own_templates_tie_in_their_order_and_the_threshold_is_included(spark):
     templates = [Template("first", "a b c d e f"), Template("second", "a b c d e g")]
     result = scan_licenses(documents(spark, [(1, "a b c d e x"), (2, "a b c d x y")]), templates)
