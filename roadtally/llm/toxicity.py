@@ -77,7 +77,7 @@ def fit_toxicity(
     examples = spread(materialize(labelled.selectExpr("text", "toxic = 1 AS toxic", set_aside)))
     sightings = materialize(_sightings(examples))
     # Words look more telling in the texts they were learnt from, so calibration uses texts set aside.
-    trial_lexicon = _lexicon(sightings.where("NOT set_aside"), max_terms)
+    trial_lexicon = _lexicon(sightings.withColumn("n", F.col("n_trial")).where("n > 0"), max_terms)
     calibration = _calibrate(examples.where("set_aside"), trial_lexicon, max_examples)
     return ToxicityModel(_lexicon(sightings, max_terms), calibration)
 
@@ -141,7 +141,11 @@ def _scan(texts: list[str], lexicon: Broadcast) -> Iterator[tuple[int, list[tupl
 
 
 def _sightings(examples: DataFrame) -> DataFrame:
-    """Per word and class: in how many documents it stands, and a 64-bit sketch of its distinct ``contexts``."""
+    """Per word and class: its ``n`` distinct contexts, of which ``n_trial`` occur in texts that are not set aside.
+
+    A text gives each of its words one context: the neighbours of its first occurrence. Copies, near copies and
+    boilerplate repeat a word between the same neighbours, so they are one piece of evidence however many they are.
+    """
 
     def count(texts: list[str], rows: pa.RecordBatch) -> dict:
         words = Words.of(texts)
@@ -149,24 +153,22 @@ def _sightings(examples: DataFrame) -> DataFrame:
         before = np.where(np.diff(owners, prepend=-1) == 0, np.roll(hashes, 1), 0)
         after = np.where(np.diff(owners, append=-1) == 0, np.roll(hashes, -1), 0)
         first = np.unique(hashes + mix(owners), return_index=True)[1]
-        context = 1 << (mix(mix(before) + after) & 63)
+        context = mix(mix(before) + after)
         seen = {"word": hashes[first], "stem": _stems(words)[first], "context": context[first]}
         return seen | {name: rows[name].take(owners[first]) for name in ("toxic", "set_aside")}
 
     seen = flat_map_texts(examples, count, "word bigint, stem bigint, context bigint, toxic boolean, set_aside boolean")
-    return seen.groupBy("word", "stem", "toxic", "set_aside").agg(
-        F.count("*").alias("n_docs"), F.bit_or("context").alias("contexts")
+    # Sets shuffle a word once per task rather than once per context. They hold one context per example at most.
+    trial, aside = (F.collect_set(F.when(F.col("set_aside") == side, F.col("context"))) for side in (False, True))
+    return seen.groupBy("word", "stem", "toxic").agg(
+        F.size(F.array_union(trial, aside)).alias("n"), F.size(trial).alias("n_trial")
     )
 
 
 def _lexicon(sightings: DataFrame, max_terms: int) -> Broadcast:
     """The log-odds of the terms that are significantly toxic, and of the harmless words that share their stems."""
-    # Copies, near copies and boilerplate repeat a word between the same neighbours. They are one piece of
-    # evidence, so a word counts by its distinct contexts (by linear counting) until the sketch is full.
-    evidence = "least(sum(n_docs), ln(1 - bit_count(bit_or(contexts)) / 64) / ln(63 / 64))"
-    per_class = sightings.groupBy("word", "stem", "toxic").agg(F.expr(evidence).alias("n"))
     words, total = materialize_observed(
-        per_class.groupBy("word", "stem").agg(
+        sightings.groupBy("word", "stem").agg(
             F.expr("sum(if(toxic, n, 0))").alias("bad"), F.expr("sum(if(toxic, 0, n))").alias("good")
         ),
         bad=F.zeroifnull(F.sum("bad")) + 1,

@@ -62,6 +62,26 @@ def test_every_passage_of_a_long_text_is_found(spark, model):
     assert row.predicted == 1
 
 
+def test_copies_of_a_toxic_text_count_once_among_thousands_of_toxic_texts(spark):
+    common = "the river runs past our town".split()
+
+    def text(seed: int, toxic: bool) -> str:
+        words = [*prose(seed, 30).split(), *common, *INSULTS * toxic]
+        return " ".join(random.Random(seed).sample(words, len(words)))
+
+    def fitted(rows: list[tuple[str, int]]):
+        docs = documents(spark, enumerate(own for own, _ in rows))
+        return fit_toxicity(docs, spark.createDataFrame(list(enumerate(toxic for _, toxic in rows)), LABELS))
+
+    rows = [(text(i, i < 2000), int(i < 2000)) for i in range(30_000)]
+    once, copied = fitted(rows), fitted(rows + rows[:1] * 15_000)
+    for own, other in zip(once.lexicon.value, copied.lexicon.value):
+        np.testing.assert_array_equal(own, other)
+    assert copied.calibration == once.calibration
+    scored = by_id(score_toxicity(documents(spark, [(1, " ".join(common)), (2, rows[0][0])]), copied))
+    assert (scored[1].predicted, scored[2].predicted) == (0, 1)
+
+
 def test_odd_rows(spark, model):
     odd = [(1, None), (2, ""), (3, "the innocent bystander"), (None, "zork blurg"), (4, "zork zork"), (4, "zork zork")]
     result = score_toxicity(with_clashing_columns(documents(spark, odd), "score", "passages", "toxic"), model)
