@@ -3,7 +3,7 @@
 This is sanitisation by information content (Sánchez and Batet, 2016). An entity c carries the information
 IC(c) = -log p(c), of which a term t discloses PMI(c; t) = log(p(c, t) / (p(c) p(t))). A term is unsafe if
 it discloses at least IC(c) / alpha of some protected entity. The probabilities are shares of all documents,
-and c and t occur together where t stands near a mention of c. An unsafe term is generalised or removed
+and c and t occur together in each document that holds both. An unsafe term is generalised or removed
 wherever it occurs, since it tells most where the entity itself is not named.
 """
 
@@ -21,7 +21,7 @@ from roadtally.cluster import broadcast_if_small, materialize, spread
 from roadtally.llm.batches import flat_map_texts, strings
 from roadtally.llm.spans import SPANS, Rule, Span, match_rules, outside, replace_spans
 from roadtally.llm.tables import DOC_KEY, attach, keyed_texts
-from roadtally.llm.words import Words, mix, ranges
+from roadtally.llm.words import Words, distinct, mix, ranges
 
 
 def _digits(match: re.Match) -> str:
@@ -60,8 +60,7 @@ class Policy:
     protected: Sequence[str] = ()  # names or phrases, in any case
     broader: Mapping[str, str] = field(default_factory=dict)  # a word's generalisation, which may have its own
     alpha: float = 1.05  # 1 finds only the terms that single an entity out; more is stricter
-    window: int = 10  # the words on either side of a mention that count as near
-    min_contexts: int = 3  # distinct surroundings in which a pair must be seen, so that copies prove nothing
+    min_contexts: int = 3  # distinct texts in which a pair must be seen, so that copies prove nothing
 
     def rules(self) -> Sequence[Rule]:
         phrases = "|".join(map(re.escape, sorted(filter(None, self.protected), key=len, reverse=True)))
@@ -127,55 +126,52 @@ class _Taxonomy:
 
 
 def _mentions(texts: DataFrame, policy: Policy, taxonomy: _Taxonomy) -> DataFrame:
-    """For documents that name entities: their ``spans``, and the ``pairs`` of an entity and a term near it.
+    """For documents that name entities: their ``spans``, distinct ``entities`` and distinct other ``terms``.
 
-    Each pair is listed once, with a hash of its surroundings. A pair without a term stands for the entity itself.
+    The ``context`` is a hash of the words outside the spans, which copies of a document share.
     """
     rules = policy.rules()
 
-    def pairs_in(text: str, spans: list[Span], terms: np.ndarray, starts: np.ndarray) -> list[tuple]:
-        pairs = {}
-        for kind, start, end in spans:
-            spelling = re.sub("[^0-9]", "", text[start:end]) if kind in ("card", "phone") else text[start:end].lower()
-            entity = xxhash.xxh3_64_intdigest(f"{kind}:{spelling}".encode()) - 2**63
-            at = np.searchsorted(starts, start)
-            near = terms[max(0, at - policy.window) : at + policy.window]
-            surroundings = int(near.sum())
-            for term in (None, *taxonomy.extended(near)[0].tolist()):
-                pairs.setdefault((entity, term), surroundings)
-        return [(*pair, surroundings) for pair, surroundings in pairs.items()]
+    def entity(text: str, span: Span) -> int:
+        kind, start, end = span
+        spelling = re.sub("[^0-9]", "", text[start:end]) if kind in ("card", "phone") else text[start:end].lower()
+        return xxhash.xxh3_64_intdigest(f"{kind}:{spelling}".encode()) - 2**63
 
     def find_mentions(own: list[str], rows: pa.RecordBatch) -> dict:
         found = {i: spans for i, text in enumerate(own) if (spans := match_rules(text, rules))}
         words = Words.of([own[i] for i in found])
         per_text = zip(found, words.origins, *map(words.per_text, (words.hashes(), words.starts, words.ends)))
-        pairs = []
-        for i, origin, terms, starts, ends in per_text:
-            free = outside(found[i], starts - origin, ends - origin)
-            pairs.append(pairs_in(own[i], found[i], terms[free], starts[free] - origin))
-        return {"doc_key": rows["doc_key"].take(np.fromiter(found, int)), "spans": list(found.values()), "pairs": pairs}
+        free = [terms[outside(found[i], starts - origin, ends - origin)] for i, origin, terms, starts, ends in per_text]
+        return {
+            "doc_key": rows["doc_key"].take(np.fromiter(found, int)),
+            "spans": list(found.values()),
+            "entities": [list({entity(own[i], span) for span in spans}) for i, spans in found.items()],
+            "terms": [distinct(taxonomy.extended(terms)[0]) for terms in free],
+            "context": [int(terms.sum()) for terms in free],
+        }
 
-    pair = "struct<entity: bigint, term: bigint, surroundings: bigint>"
-    return flat_map_texts(texts, find_mentions, f"doc_key {DOC_KEY}, spans {SPANS}, pairs array<{pair}>")
+    schema = f"doc_key {DOC_KEY}, spans {SPANS}, entities array<bigint>, terms array<bigint>, context bigint"
+    return flat_map_texts(texts, find_mentions, schema)
 
 
 def _unsafe_terms(mentions: DataFrame, texts: DataFrame, n_docs: int, policy: Policy, taxonomy: _Taxonomy) -> DataFrame:
     """Each ``term`` that discloses too much of some entity."""
-    pairs = materialize(
-        mentions.select(F.inline("pairs"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("n_both"), F.count_distinct("surroundings").alias("n_contexts"))
-        .where(F.col("term").isNull() | (F.col("n_contexts") >= policy.min_contexts))
-    )
-    entities = pairs.where("term IS NULL").selectExpr("entity", "n_both AS n_entity")
-    attested = pairs.where("term IS NOT NULL")
+
+    def recurring(rows: DataFrame, keys: list[str], count: str) -> DataFrame:
+        counted = rows.groupBy(*keys).agg(F.count("*").alias(count), F.count_distinct("context").alias("n_contexts"))
+        return counted.where(F.col("n_contexts") >= policy.min_contexts).drop("n_contexts")
+
+    named = mentions.select(F.explode("entities").alias("entity"), "terms", "context")
+    # A pair has no more contexts than its entity, so only the entities that recur need pairing with terms.
+    entities = broadcast_if_small(recurring(named, ["entity"], "n_entity").where(F.col("n_entity") < n_docs))
+    pairs = named.join(entities, "entity").withColumn("term", F.explode("terms"))
+    attested = materialize(recurring(pairs, ["entity", "n_entity", "term"], "n_both"))
     frequencies = _document_frequencies(texts, _may_be_among(attested), taxonomy)
-    # PMI(c; t) >= IC(c) / alpha, solved for the term's frequency. A common word stands near countless entities,
+    # PMI(c; t) >= IC(c) / alpha, solved for the term's frequency. A common word occurs with countless entities,
     # and only the highest of their limits matters.
     unsafe_up_to = F.col("n_both") * F.pow(n_docs / F.col("n_entity"), 1 - 1 / policy.alpha)
     return (
-        attested.join(entities.where(F.col("n_entity") < n_docs), "entity")
-        .groupBy("term")
+        attested.groupBy("term")
         .agg(F.max(unsafe_up_to).alias("unsafe_up_to"))
         .join(frequencies, "term")
         .where("n_term <= unsafe_up_to")

@@ -75,6 +75,15 @@ def test_a_word_is_unsafe_up_to_the_frequency_at_which_it_discloses_enough(spark
     assert result[4].sanitized == "[removed] commoner"
 
 
+def test_a_word_discloses_an_entity_from_anywhere_in_its_documents(spark):
+    texts = [f"Quillfeather {prose(i, 200)} qf@example.org" for i in range(3)]
+    texts += [f"{prose(i, 50)} {'regards ' * 12}Inkwell iw@example.org" for i in range(3, 6)]
+    texts += [f"{prose(i, 200)} regards" for i in range(6, 100)]
+    expected = [re.sub(r"\S+@\S+", "[email]", re.sub("Quillfeather|Inkwell", "[removed]", text)) for text in texts]
+    result = sanitize(documents(spark, enumerate(texts)))
+    assert_same_rows(result.select("doc_id", "sanitized"), list(enumerate(expected)))
+
+
 def test_odd_rows(spark):
     long = f"{'a' * 300_000} {'9' * 300_000}.1.1.1 @ "
     odd = [
