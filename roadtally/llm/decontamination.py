@@ -29,13 +29,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
     ``benchmark`` has ``item_id`` and ``text``. Adds ``contaminated``, the distinct ``item_ids`` in rising
     order, and the highest ``containment`` among them (0 if there is none).
 
-    Words are runs of letters and digits, in any case. A text of fewer than ``width`` words is a single
-    shingle, so such an item is found only in a document of just those words. Texts without words match
+    Words are runs of letters and digits, in any case. An item of fewer than ``width`` words is a single
+    shingle, and is found wherever a document has those words in a row. Texts without words match
     nothing. An item with a null id contaminates, but is not listed.
     """
-    items = materialize(_distinct_items(benchmark, percent, width))
-    texts = keyed_texts(docs)
-    leaks = _verified(_candidates(texts, items, percent, width), texts, items, width)
+    items, seen = materialize_observed(_distinct_items(benchmark, percent, width), widths=F.collect_set("width"))
+    texts, widths = keyed_texts(docs), sorted(seen["widths"] or [width])
+    leaks = _verified(_candidates(texts, items, percent, widths), texts, items, widths)
     findings = leaks.groupBy("doc_key").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
         F.max("containment").alias("containment"),
@@ -55,12 +55,12 @@ def _needed(size: Column, percent: int) -> Column:
 
 
 def _distinct_items(benchmark: DataFrame, percent: int, width: int) -> DataFrame:
-    """One ``item`` per distinct set of ``shingles``, with its ``size`` and the ``item_ids`` that have it."""
+    """One ``item`` per distinct set of ``shingles``, with their ``width``, its ``size`` and its ``item_ids``."""
     return (
         benchmark.select("item_id", plain_words("text").alias("words"))
         .where(F.size("words") > 0)
         .groupBy(F.sort_array(word_ngrams(F.col("words"), width)).alias("shingles"))
-        .agg(F.collect_set("item_id").alias("item_ids"))
+        .agg(F.collect_set("item_id").alias("item_ids"), F.least(F.min(F.size("words")), F.lit(width)).alias("width"))
         .withColumns({"item": F.xxhash64("shingles"), "size": F.size("shingles")})
         .withColumn("needed", _needed(F.col("size"), percent))
     )
@@ -82,14 +82,17 @@ def _signatures(items: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _shingles(texts: DataFrame, width: int) -> DataFrame:
-    """A row per ``shingle`` of each document, with the document's ``doc_size``. No array of them is built."""
-    sized = texts.select("doc_key", F.explode(F.array(plain_words("text"))).alias("words")).withColumn(
-        "doc_size", F.greatest(F.size("words") - width + 1, F.lit(1))
+def _shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """A row per ``shingle`` of each document and width, with their number as ``doc_size``. No array is built."""
+    starts = (
+        texts.select("doc_key", F.explode(F.array(plain_words("text"))).alias("words"))
+        .withColumn("width", F.explode(F.lit(widths)))
+        .withColumn("doc_size", F.size("words") - F.col("width") + 1)
+        .where("doc_size > 0")
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("doc_size") - 1)))
     )
-    starts = sized.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("doc_size") - 1)))
-    shingle = F.concat_ws(" ", *(F.get("words", F.col("start") + place) for place in range(width)))
-    return starts.select("doc_key", "doc_size", shingle.alias("shingle"))
+    words = (F.when(F.col("width") > place, F.get("words", F.col("start") + place)) for place in range(max(widths)))
+    return starts.select("doc_key", "doc_size", F.concat_ws(" ", *words).alias("shingle"))
 
 
 def _against(of_docs: DataFrame, of_items: DataFrame, key: str, how: str) -> DataFrame:
@@ -97,11 +100,11 @@ def _against(of_docs: DataFrame, of_items: DataFrame, key: str, how: str) -> Dat
     return probably_among(of_docs, of_items, key).join(broadcast_if_small(of_items), key, how)
 
 
-def _candidates(texts: DataFrame, items: DataFrame, percent: int, width: int) -> DataFrame:
+def _candidates(texts: DataFrame, items: DataFrame, percent: int, widths: list[int]) -> DataFrame:
     """The pairs of ``doc_key`` and ``item`` whose signatures agree in enough hashes."""
     signatures, seen = materialize_observed(_signatures(items, percent), cutoff=F.max("minhash"))
     doc_signatures = (
-        _shingles(texts, width)
+        _shingles(texts, widths)
         .select("doc_key", "doc_size", F.xxhash64("shingle").alias("minhash"))
         .where(F.col("minhash") <= (seen["cutoff"] or 0))
     )
@@ -115,13 +118,13 @@ def _candidates(texts: DataFrame, items: DataFrame, percent: int, width: int) ->
     )
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
+def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
     """The candidates that reach the threshold on the shingles themselves, with their ``containment``."""
     candidates = materialize(candidates)
     item_shingles = items.select("item", F.explode("shingles").alias("shingle"))
     suspects = texts.join(broadcast_if_small(candidates.select("doc_key").distinct()), "doc_key", "left_semi")
     wanted = item_shingles.select("shingle").distinct()
-    present = _against(_shingles(suspects, width), wanted, "shingle", "left_semi").drop("doc_size").distinct()
+    present = _against(_shingles(suspects, widths), wanted, "shingle", "left_semi").drop("doc_size").distinct()
     return (
         candidates.join(broadcast_if_small(item_shingles), "item")
         .join(present, ["doc_key", "shingle"])

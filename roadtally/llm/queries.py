@@ -71,10 +71,11 @@ BENCHMARK_CONTAMINATION_SQL = r"""
 WITH texts AS (
     SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents),
 split AS (SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\pN]+') AS words FROM texts),
+widths AS (SELECT DISTINCT least(len(words), 5) AS width FROM split WHERE is_item AND len(words) > 0),
 shingles AS (
     SELECT DISTINCT is_item, id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM split WHERE len(words) > 0),
+        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS shingle
+    FROM split, widths WHERE len(words) >= width AND (NOT is_item OR width = least(len(words), 5))),
 items AS (SELECT id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item),
 leaks AS (
     SELECT d.id AS doc_id, i.id AS item_id, count(*) / size AS containment

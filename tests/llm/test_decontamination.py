@@ -48,6 +48,15 @@ def test_parts_of_items_of_all_sizes_are_found_exactly_from_the_threshold(spark)
     assert_same_rows(result.select("doc_id", "item_ids"), expected)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_long_documents(spark):
+    items = [(size, " ".join(f"item{size}word{i}" for i in range(size))) for size in range(1, 7)]
+    whole = [(size, f"{prose(size, 300)} {text} {prose(9, size % 2 * 300)}") for size, text in items]
+    cut = [(-size, f"{prose(size, 300)} {text.partition(' ')[2]}") for size, text in items]
+    result = find_contamination(documents(spark, whole + cut), benchmark(spark, items))
+    expected = [(doc_id, [doc_id] if doc_id > 0 else []) for doc_id, _ in whole + cut]
+    assert_same_rows(result.select("doc_id", "item_ids"), expected)
+
+
 def test_odd_rows(spark):
     item = "Which of the seven rivers runs north?"
     items = [(1, item), (1, item), (2, item.upper()), (3, None), (4, "?!"), (5, "Yes"), (None, "a b c d e f")]
@@ -65,8 +74,8 @@ def test_odd_rows(spark):
     ]
     docs = with_clashing_columns(documents(spark, odd), "contaminated", "doc_key", "item", "shingle")
     result = find_contamination(docs, with_clashing_columns(benchmark(spark, items), "words", "size"))
-    clean, leaked = (False, [], 0.0), (True, [1, 2], 1.0)
-    verdicts = [clean, clean, leaked, clean, (True, [5], 1.0), (True, [], 1.0), leaked, leaked, leaked, clean]
+    clean, leaked, short = (False, [], 0.0), (True, [1, 2], 1.0), (True, [5], 1.0)
+    verdicts = [clean, clean, leaked, short, short, (True, [], 1.0), leaked, leaked, leaked, clean]
     expected = [(doc_id, *verdict) for (doc_id, _), verdict in zip(odd, verdicts)]
     assert_same_rows(result.select("doc_id", "contaminated", "item_ids", "containment"), expected)
     assert_passed_through(result, "doc_key", "item", "shingle")
