@@ -3,6 +3,7 @@
 The first pass judges each block alone, by its link density, length and stop-word density. The second
 labels the blocks that were too short or too unusual to judge from their nearest decided neighbours.
 Where the markup names the article, the rules are milder inside it, and its edges count as good neighbours.
+The blocks outside it go through both passes under the ordinary rules.
 """
 
 import itertools
@@ -71,25 +72,35 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
-    blocks, edge = _content_area(blocks_of(page))
+    blocks = blocks_of(page)
     classes = list(map(rules.judge, blocks))
-    if GOOD not in classes:
-        classes = [GOOD if own == NEAR_GOOD else own for own in classes]
-    return "\n\n".join(block.text for block in itertools.compress(blocks, _inherit(blocks, classes, edge)))
-
-
-def _content_area(blocks: list[Block]) -> tuple[list[Block], int]:
-    """The blocks to judge, and the class of what lies beyond the first and the last of them."""
-
-    def size(own: list[Block]) -> float:
-        return sum(len(block.text) * (1 - block.link_density) for block in own)
-
+    inside = _content_area(blocks)
+    article, outside = [blocks[i] for i in inside], set(range(len(blocks))).difference(inside)
+    # A part without good blocks makes do with its nearly good ones; outside the article, if they outweigh it.
+    for part, least_size in ((inside, 0), (outside, _size(article))):
+        nearly_good = [i for i in part if classes[i] == NEAR_GOOD]
+        if all(classes[i] != GOOD for i in part) and _size([blocks[i] for i in nearly_good]) > least_size:
+            for i in nearly_good:
+                classes[i] = GOOD
+    kept = _inherit(blocks, classes, BAD)
+    for i, stays in zip(inside, _inherit(article, [classes[i] for i in inside], GOOD)):
+        kept[i] = stays
+    return "\n\n".join(block.text for block in itertools.compress(blocks, kept))
+
+
+def _size(blocks: list[Block]) -> float:
+    return sum(len(block.text) * (1 - block.link_density) for block in blocks)
+
+
+def _content_area(blocks: list[Block]) -> list[int]:
+    """The positions of the blocks that the markup names as the article, if any."""
     for mark in (ARTICLE, MAIN):
-        inside = [block for block in blocks if block.place.content >= mark]
+        positions = [i for i, block in enumerate(blocks) if block.place.content >= mark]
+        inside = [blocks[i] for i in positions]
         has_title = any(block.place.tag == "h1" and not block.link_density for block in inside)
-        if inside and ((has_title and len(inside) > 1) or size(inside) >= _LEAST_CONTENT_SHARE * size(blocks)):
-            return inside, GOOD
-    return blocks, BAD
+        if inside and ((has_title and len(inside) > 1) or _size(inside) >= _LEAST_CONTENT_SHARE * _size(blocks)):
+            return positions
+    return []
 
 
 def _inherit(blocks: list[Block], classes: list[int], edge: int) -> list[bool]:

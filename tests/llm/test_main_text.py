@@ -40,6 +40,17 @@ def test_blocks_of_unmarked_pages_are_judged_alone_and_then_by_their_neighbours(
     assert main_text(page) == "\n\n".join(kept)
 
 
+@pytest.mark.parametrize("container", ["main", "div"])
+@pytest.mark.parametrize("story", [[GOOD] * 2, [NEARLY_GOOD] * 6])
+@pytest.mark.parametrize("heading, n_cards", [("h1", 1), ("h3", 3)])
+def test_a_story_beside_article_cards_stays(container, story, heading, n_cards):
+    teaser = "A bridge is to be built over the river, and it will be open in the spring."
+    cards = f"<article><{heading}>Card</{heading}>{paragraphs(teaser)}</article>" * n_cards
+    page = f"{LINKS}<{container}><h2>Title</h2>{paragraphs(*story)}</{container}>{LINKS}{cards}{paragraphs(KEYWORDS)}"
+    kept = [block for block in main_text(page).split("\n\n") if block not in ("Card", teaser)]
+    assert kept == ["Title", *story]
+
+
 def test_furniture_goes_however_well_it_reads():
     furniture = "".join(
         f"<{tag} {attributes}>{paragraphs(GOOD)}</{tag}>"
