@@ -145,3 +145,22 @@ def crash_at(table_name: str, after_writing: bool = False) -> Iterator[None]:
 
 def files_under(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*"))
+
+
+@contextlib.contextmanager
+def checkpoints(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Yields the tables that are checkpointed within the block."""
+    frame, made = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def recording(rows: DataFrame) -> DataFrame:
+        made.append(checkpoint(rows))
+        return made[-1]
+
+    with mock.patch.object(frame, "checkpoint", recording):
+        yield made
+
+
+def estimate_bits(rows: DataFrame) -> int:
+    """The length of the number that Spark keeps as its estimate of a table's size."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length()

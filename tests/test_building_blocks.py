@@ -13,7 +13,7 @@ from roadtally.cluster import broadcast_if_small, shared_folder
 from roadtally.operators.graphs import component_roots, fold_chains, take_later
 from roadtally.operators.ordering import running_min, running_sum, with_previous, with_running, with_serial_numbers
 from roadtally.operators.proximity import near_pairs
-from tests.helpers import assert_same_rows, plan_of
+from tests.helpers import assert_same_rows, checkpoints, estimate_bits, plan_of
 
 
 @pytest.fixture
@@ -67,6 +67,20 @@ def test_components_of_shuffled_paths(spark):
     assert_same_rows(roots.select("key", "node", "root"), expected)
 
 
+def test_size_estimates_do_not_grow_from_pass_to_pass(spark):
+    with checkpoints(spark) as stored:
+        roots = component_roots(spark.range(40).selectExpr("id + 1 AS high", "id AS low"), [])
+    assert_same_rows(roots.select("node", "root"), [(node, 0) for node in range(1, 41)])
+    assert max(map(estimate_bits, stored)) < 256
+
+
+def test_partitions_do_not_pile_up_from_pass_to_pass(uncoalesced):
+    nodes = uncoalesced.range(8).selectExpr("id AS node", "id + 1 AS next", "1 AS length")
+    folded = fold_chains(nodes, [], {"length": add})
+    assert_same_rows(folded.select("node", "length"), [(node, 8 - node) for node in range(8)])
+    assert folded.rdd.getNumPartitions() <= uncoalesced.sparkContext.defaultParallelism
+
+
 def test_near_pairs_equal_a_comparison_of_all_points(spark):
     points = [(0, x, y) for x, y in product(range(-12, 13, 3), range(-12, 13, 4))]
     seekers = spark.createDataFrame(points, "key int, cx int, cy int")
