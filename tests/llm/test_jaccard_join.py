@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from roadtally.llm import jaccard_regions, queries
 from roadtally.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from roadtally.llm.neighbourhoods import shingle_sets
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, checkpoints, estimate_bits
 from tests.llm.corpus import assert_passed_through, documents, prose, run_sql, with_clashing_columns
 
 LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -65,6 +65,15 @@ def test_regions_and_tiles_over_many_tasks_equal_brute_force(spark, tangled, cou
     assert_same_rows(result, [row[: len(result.columns)] for row in brute_force(tangled)])
 
 
+def test_size_estimates_do_not_grow_from_level_to_level(spark):
+    road = prose(1, 400).split()
+    rows = [(start, " ".join(road[start : start + 100])) for start in range(0, 280, 7)]
+    with checkpoints(spark) as stored:
+        result = jaccard_components(documents(spark, rows), task_load=15_000)
+    assert_same_rows(result, brute_force(rows))
+    assert max(map(estimate_bits, stored)) < 512
+
+
 def test_pivots_inside_a_task_find_every_link_once(tangled):
     sets = [shingles(text) for _, text in tangled]
     hashed = jaccard_regions.Sets(shingle_sets([text for _, text in tangled], 5))
