@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+BATCH_BYTES = 2 << 20
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 64 << 20
 TASK_ROWS = 500_000
@@ -34,6 +35,16 @@ def build_session(name: str) -> SparkSession:
     )
 
 
+def limit_batch_size(spark: SparkSession) -> None:
+    """Make Spark's Arrow batches small, unless the session has a limit of its own.
+
+    The default of 10,000 rows is tens of megabytes of text or pixels, for which the JVM and every worker keep buffers.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit, None) is None:
+        spark.conf.set(limit, BATCH_BYTES)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")

@@ -10,18 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-SLICE_BYTES = 1 << 19
-BATCH_BYTES = 2 << 20
-
-
-def limit_batch_size() -> None:
-    """Make Spark's Arrow batches small, unless the session has a limit of its own.
+from roadtally.cluster import limit_batch_size
 
-    The default of 10,000 rows is tens of megabytes of text, for which the JVM and every worker keep buffers.
-    """
-    conf, limit = SparkSession.active().conf, "spark.sql.execution.arrow.maxBytesPerBatch"
-    if conf.get(limit, None) is None:
-        conf.set(limit, BATCH_BYTES)
+SLICE_BYTES = 1 << 19
 
 
 def slices(batch: pa.Array | pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.Array | pa.RecordBatch]:
@@ -51,7 +42,7 @@ def from_values(column: Column | str, prepare: Callable[[], Callable[[pa.Array],
             for values in slices(batch, pc.binary_length(batch)):
                 yield pa.array(compute(values), arrow_type)
 
-    limit_batch_size()
+    limit_batch_size(SparkSession.active())
     # Otherwise the optimiser repeats the function in every filter and projection that uses its result.
     return F.arrow_udf(per_value, spark_type).asNondeterministic()(column)
 
@@ -71,5 +62,5 @@ def flat_map_texts(rows: DataFrame, expand: Callable[[list[str], pa.RecordBatch]
             for part in slices(batch, pc.binary_length(batch["text"])):
                 yield pa.RecordBatch.from_pydict(expand(strings(part["text"]), part), arrow_schema)
 
-    limit_batch_size()
+    limit_batch_size(rows.sparkSession)
     return rows.mapInArrow(per_slice, spark_schema)

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.cluster import materialize, measured_join_side, spread
+from roadtally.cluster import limit_batch_size, materialize, measured_join_side, spread
 from roadtally.operators.detections import suppress_overlaps
 from roadtally.operators.ordering import running_sum, with_running
 from roadtally.settings import DEFAULTS, Settings
@@ -46,9 +46,12 @@ def preprocess_frames(frames: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blurred = (blur(grey(stack), settings.blur_size) for stack in stacks(_pictures(batch)))
-            data = [picture.tobytes() for stack in blurred for picture in np.stack([stack] * 3, axis=-1)]
-            yield batch.drop_columns("data").append_column("data", pa.array(data, pa.binary()))
+            waiting = batch.drop_columns("data")
+            for stack in stacks(_pictures(batch)):
+                blurred = np.stack([blur(grey(stack), settings.blur_size)] * 3, axis=-1)
+                data = pa.array([picture.tobytes() for picture in blurred], pa.binary())
+                yield waiting.slice(0, len(stack)).append_column("data", data)
+                waiting = waiting.slice(len(stack))
 
     copies = frames.selectExpr(*_DESCRIBED).groupBy(*_FRAME_KEY, "n_bytes").agg(F.expr("count(*) > 1 AS repeated"))
     chunk = F.expr(f"decode_idx div {settings.block_frames} AS chunk")
@@ -69,6 +72,7 @@ def preprocess_frames(frames: DataFrame, settings: Settings = DEFAULTS) -> DataF
     numbered = placed.where(f"NOT {is_repeated}").select(columns)
     if seen["any_repeated"]:
         numbered = numbered.union(placed.where(is_repeated).select(columns).dropDuplicates(columns[:2]))
+    limit_batch_size(frames.sparkSession)
     return numbered.mapInArrow(prepare, numbered.schema)
 
 
@@ -86,6 +90,7 @@ def detect_in_frames(frames: DataFrame, vision: Vision = STAND_INS, settings: Se
             rows = pa.concat_batches([part.select([*_FRAME_KEY, "n_bytes"]) for part in (good, bad)])
             yield rows.append_column("boxes", pa.concat_arrays([*found, no_boxes(len(bad))]))
 
+    limit_batch_size(frames.sparkSession)
     described = spread(frames).selectExpr(*_DESCRIBED, "height", "width", "data")
     searched = described.mapInArrow(search, f"segment_id bigint, decode_idx int, n_bytes int, boxes {BOXES_TYPE}")
     return summarize_findings(materialize(_numbered(searched, settings)), vision, settings)

@@ -5,10 +5,11 @@ from collections import defaultdict
 from itertools import groupby, product, takewhile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from roadtally import Settings
-from roadtally.operators.frames import detect_in_frames
+from roadtally.operators.frames import detect_in_frames, preprocess_frames
 from roadtally.plans import footage, frames, ingest
 from roadtally.queries import streams, uploads, video
 from roadtally.sources.folders import read_folder
@@ -54,6 +55,24 @@ def test_frame_preprocess(spark, data_dir):
     assert_same_rows(video.frame_preprocess(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("operator", [preprocess_frames, lambda rows: detect_in_frames(rows).segments])
+def test_pixels_enter_and_leave_python_in_small_batches(spark, monkeypatch, operator):
+    def small(batch: pa.RecordBatch) -> pa.RecordBatch:
+        if batch.nbytes > 3 << 20:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def watched(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: map(small, function(map(small, batches))), schema)
+
+    columns = ["id AS segment_id", "0 AS decode_idx", "100 AS height", "100 AS width", "3 AS channels"]
+    n_frames = 200 * spark.sparkContext.defaultParallelism
+    rows = spark.newSession().range(n_frames).selectExpr(*columns, "binary(repeat('a', 30000)) AS data")
+    map_in_arrow = type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", watched)
+    assert_same_rows(operator(rows).select("segment_id"), [(i,) for i in range(n_frames)])
+
+
 def test_detect_objects(spark, data_dir):
     expected = [
         (*key, det_idx, *box)
