@@ -46,9 +46,9 @@ def classify_vehicle_types(detections: DataFrame, segments: DataFrame, settings:
     is_truck = f"CASE class_id WHEN {settings.truck_class} THEN true WHEN {settings.car_class} THEN false END"
     dates = segments.select("segment_id", "base_date")
     boxes = confident(detections, F.expr(f"{is_truck} AS is_truck"), *_BOX_TERMS[1:], settings=settings)
-    dated, seen = materialize_observed(
-        boxes.join(dates, "segment_id").drop(*DETECTION_KEY), latest=F.max("base_date").cast("string")
-    )
+    # A task holds only its share of the dates, while the boxes stream past unsorted.
+    dated = boxes.join(dates.hint("shuffle_hash"), "segment_id").drop(*DETECTION_KEY)
+    dated, seen = materialize_observed(dated, latest=F.max("base_date").cast("string"))
     held_out_from = _held_out_from(seen["latest"] and dt.date.fromisoformat(seen["latest"]))
     log_odds = _truck_log_odds(dated.where(f"base_date < DATE '{held_out_from}' AND is_truck IS NOT NULL"))
 

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadtally.cluster import task_count
 from roadtally.functions.boxes import centre_columns, vehicle_type
 from roadtally.operators.overlaps import without_overlaps
 from roadtally.settings import DEFAULTS, Settings
@@ -15,8 +16,13 @@ _ASCII_WHITE_SPACE = " \t\n\r\f\v"
 
 
 def confident(detections: DataFrame, *columns: str | Column, settings: Settings = DEFAULTS) -> DataFrame:
-    """The key and ``columns`` of every distinct detection that reaches the score threshold."""
-    return detections.where(F.col("score") >= settings.min_score).select(*DETECTION_KEY, *columns).distinct()
+    """The key and ``columns`` of every distinct detection that reaches the score threshold.
+
+    Copies are rare, so a task that removes them holds nearly all its rows. These are therefore counted first, and
+    dealt out in shares of bounded size.
+    """
+    boxes = detections.where(F.col("score") >= settings.min_score).select(*DETECTION_KEY, *columns)
+    return boxes.repartition(task_count(detections.sparkSession, detections.count()), *DETECTION_KEY).distinct()
 
 
 def detection_points(detections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

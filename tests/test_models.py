@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from roadtally import cluster
 from roadtally.analytics import calibration, detector, models, profiles, speeds
 from roadtally.queries.fragments import CONFIDENT, VIOLATION
 from roadtally.sources.inputs import load
@@ -57,6 +58,15 @@ def test_type_model_falls_back_to_the_height_where_that_separates_the_types(spar
     assert_same_rows(predictions.select("frame_no", "predicted_type"), expected)
 
 
+def test_type_model_takes_more_tasks_for_more_boxes(spark, monkeypatch):
+    monkeypatch.setattr(cluster, "TASK_ROWS", 100)
+    boxes = [box_at(1, frame_no, 0, 50, 50) for frame_no in range(2000)]
+    detections = table(spark, "detections", boxes + boxes[:100]).coalesce(1)
+    predictions = models.classify_vehicle_types(detections, table(spark, "segments", [segment(1)]))
+    shares = [row["count"] for row in predictions.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == len(boxes) and max(shares) < 150
+
+
 def test_forecast_is_no_worse_than_the_mean_for_the_hour(spark, data_dir):
     sql = "SELECT camera_id, date_trunc('hour', timestamp) AS hour FROM tracking_data"
     records = run_sql(sql, data_dir).to_pandas()
