@@ -165,18 +165,16 @@ def _unsafe_terms(mentions: DataFrame, texts: DataFrame, n_docs: int, policy: Po
     # A pair has no more contexts than its entity, so only the entities that recur need pairing with terms.
     entities = broadcast_if_small(recurring(named, ["entity"], "n_entity").where(F.col("n_entity") < n_docs))
     pairs = named.join(entities, "entity").withColumn("term", F.explode("terms"))
-    attested = materialize(recurring(pairs, ["entity", "n_entity", "term"], "n_both"))
-    frequencies = _document_frequencies(texts, _may_be_among(attested), taxonomy)
+    attested = recurring(pairs, ["entity", "n_entity", "term"], "n_both")
     # PMI(c; t) >= IC(c) / alpha, solved for the term's frequency. A common word occurs with countless entities,
     # and only the highest of their limits matters.
     unsafe_up_to = F.col("n_both") * F.pow(n_docs / F.col("n_entity"), 1 - 1 / policy.alpha)
-    return (
-        attested.groupBy("term")
-        .agg(F.max(unsafe_up_to).alias("unsafe_up_to"))
-        .join(frequencies, "term")
-        .where("n_term <= unsafe_up_to")
-        .select("term")
-    )
+    limits = attested.groupBy("term").agg(F.max(unsafe_up_to).alias("unsafe_up_to"))
+    # Most terms pass their limit within the documents that name entities, so the other documents cannot matter.
+    at_least = mentions.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_named"))
+    suspects = materialize(limits.join(at_least, "term").where("n_named <= unsafe_up_to"))
+    frequencies = _document_frequencies(texts, _may_be_among(suspects), taxonomy)
+    return suspects.join(frequencies, "term").where("n_term <= unsafe_up_to").select("term")
 
 
 def _may_be_among(terms: DataFrame) -> Callable[[np.ndarray], np.ndarray]:

@@ -5,7 +5,7 @@ import re
 
 from hypothesis import given, settings
 
-from roadtally.llm import queries
+from roadtally.llm import pii, queries
 from roadtally.llm.pii import IDENTIFIERS, Policy, sanitize
 from roadtally.llm.spans import match_rules
 from roadtally.llm.tables import load
@@ -84,6 +84,17 @@ def test_a_word_discloses_an_entity_from_anywhere_in_its_documents(spark):
     assert_same_rows(result.select("doc_id", "sanitized"), list(enumerate(expected)))
 
 
+def test_words_that_many_entities_share_are_not_counted_over_the_whole_corpus(spark, monkeypatch):
+    counted, count = [], pii._document_frequencies
+    monkeypatch.setattr(pii, "_document_frequencies", lambda *args: counted.append(count(*args)) or counted[-1])
+    letter = prose(1, 200)
+    texts = [f"{letter} note{i} user{i % 10}@example.org" for i in range(30)]
+    texts += [f"{letter} note{i} Quillfeather Inkwell qf@example.org" for i in range(30, 33)]
+    result = by_id(sanitize(documents(spark, enumerate(texts + [f"{letter} Inkwell"] * 50))))
+    assert result[30].sanitized == f"{letter} note30 [removed] Inkwell [email]"
+    assert_same_rows(counted[0].select("n_term"), [(3,), (53,)])
+
+
 def test_odd_rows(spark):
     long = f"{'a' * 300_000} {'9' * 300_000}.1.1.1 @ "
     odd = [
