@@ -2,21 +2,26 @@
 
 A usual segment is one block. A segment with too many frames or detections is cut into several, so
 the size of a task does not depend on the size of the largest segment. Only a frame is never split:
-it holds no more boxes than the detector can put out. Repeated rows collapse before the shuffle.
+it holds no more boxes than the detector can put out.
+
+Boxes are counted, dealt out in shares of bounded size, and only then packed. Packing them where they
+are read would make each task sort all that it reads.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from roadtally.cluster import broadcast_if_small, materialize, measured_join_side
+from roadtally.cluster import TASK_ROWS, broadcast_if_small, materialize, measured_join_side, task_count
 from roadtally.functions.boxes import centre_columns
 from roadtally.operators.ordering import running_min, with_running
 from roadtally.settings import Settings
 
 _BLOCKS_PER_WINDOW = 512
+# Fewer boxes are not worth another task, so that a small micro-batch does not start one on every core.
+_LEAST_TASK_BOXES = 50_000
 
 
 class Blocks(NamedTuple):
@@ -32,38 +37,35 @@ class Blocks(NamedTuple):
 def gather_blocks(
     detections: DataFrame, segments: DataFrame, min_score: float, settings: Settings, extra_fields: Sequence[str] = ()
 ) -> Blocks:
-    """Shuffle the confident detections into blocks, after one light pass that finds the oversized segments.
+    """Shuffle the confident detections into blocks, after one light pass that counts them by segment.
 
     A point has ``frame_no``, ``det_idx``, ``cx``, ``cy`` and the detection's ``extra_fields``.
     """
-    point = F.struct("frame_no", "det_idx", *centre_columns(), *extra_fields)
-
-    def packed(boxes: DataFrame, extents: DataFrame, keys: list[str]) -> DataFrame:
-        return boxes.groupBy(keys).agg(F.collect_set(point).alias("points")).join(extents, keys)
-
     confident = detections.where((F.col("score") >= min_score) & (F.col("frame_no") >= 1))
     readable = segments.where("n_frames > 0").select("segment_id", "n_frames", "failed_frames")
-    too_many = F.col("n_boxes") > settings.block_points
-    oversized, seen = measured_join_side(
-        confident.groupBy("segment_id")
-        .agg(F.count("*").alias("n_boxes"), F.max("frame_no").alias("last_frame"))
-        .where(too_many | (F.col("last_frame") > settings.block_frames))
-        .select("segment_id", "n_boxes")
-    )
-    if seen["n_rows"]:
-        # A stray box beyond a segment's last frame does not make the segment long.
-        suspects = readable.join(oversized, "segment_id").where(too_many | (F.col("n_frames") > settings.block_frames))
-        oversized, seen = measured_join_side(suspects.select("segment_id"))
-    extents = readable.withColumnRenamed("n_frames", "end_frame")
-    if not seen["n_rows"]:
-        return Blocks(packed(confident, extents, ["segment_id"]), None)
-
-    lengths = broadcast_if_small(_block_lengths(confident.join(oversized, "segment_id"), settings))
+    oversized, seen = _oversized_segments(confident, readable, settings)
+    n_tasks = min(task_count(detections.sparkSession, seen["n_boxes"]), 1 + seen["n_boxes"] // _LEAST_TASK_BOXES)
+
+    def packed(boxes: DataFrame, extents: DataFrame, keys: list[str], deal_first: bool = True) -> DataFrame:
+        points = boxes.select(*keys, "frame_no", "det_idx", *centre_columns(), *extra_fields)
+        if deal_first:
+            points = points.repartition(n_tasks, *keys)
+        point = F.struct(*points.columns[len(keys) :])
+        return points.groupBy(keys).agg(F.collect_set(point).alias("points")).join(extents, keys)
+
+    usual = confident.join(oversized, "segment_id", "left_anti") if seen["n_rows"] else confident
+    whole = packed(usual, readable.withColumnRenamed("n_frames", "end_frame"), ["segment_id"])
+    if not seen["n_readable"]:
+        return Blocks(whole, None)
+
+    to_cut = oversized.where("is_readable").select("segment_id")
+    lengths = broadcast_if_small(_block_lengths(confident.join(to_cut, "segment_id"), settings))
+    # Copies do not shorten a block. If there are enough to swamp a task, they must collapse before the shuffle.
+    few_copies = lengths.where(F.col("block_rows") > TASK_ROWS).isEmpty()
+    lengths = lengths.drop("block_rows")
     numbered = confident.join(lengths, "segment_id").withColumn("block", _block_of_frame())
-    return Blocks(
-        packed(confident.join(oversized, "segment_id", "left_anti"), extents, ["segment_id"]),
-        packed(numbered, _block_extents(readable.join(lengths, "segment_id")), ["segment_id", "block"]),
-    )
+    extents = _block_extents(readable.join(lengths, "segment_id"))
+    return Blocks(whole, packed(numbered, extents, ["segment_id", "block"], deal_first=few_copies))
 
 
 def first_visited(start: str, end: str) -> Column:
@@ -77,13 +79,42 @@ def _block_of_frame() -> Column:
     return F.expr("(frame_no - 1) div block_length")
 
 
+def _oversized_segments(boxes: DataFrame, readable: DataFrame, settings: Settings) -> tuple[DataFrame, dict[str, int]]:
+    """``segment_id`` and ``is_readable`` of the segments that do not fit into one block.
+
+    Also counts them (``n_rows``), the readable ones among them (``n_readable``) and all boxes (``n_boxes``).
+    """
+    too_many, total = F.col("n_boxes") > settings.block_points, Observation()
+    oversized, seen = measured_join_side(
+        boxes.groupBy("segment_id")
+        .agg(F.count("*").alias("n_boxes"), F.max("frame_no").alias("last_frame"))
+        .observe(total, F.zeroifnull(F.sum("n_boxes")).alias("n_boxes"))
+        .where(too_many | (F.col("last_frame") > settings.block_frames))
+        .select("segment_id", "n_boxes")
+    )
+    if seen["n_rows"]:
+        suspects = readable.join(oversized, "segment_id", "left_semi")
+        # A stray box beyond a segment's last frame does not make the segment long.
+        oversized, seen = measured_join_side(
+            oversized.join(suspects, "segment_id", "left")
+            .where(too_many | (F.col("n_frames") > settings.block_frames))
+            .selectExpr("segment_id", "n_frames IS NOT NULL AS is_readable"),
+            n_readable=F.count_if("is_readable"),
+        )
+    return oversized, {"n_readable": 0, **seen, **total.get}
+
+
 def _block_lengths(detections: DataFrame, settings: Settings) -> DataFrame:
-    """For each segment, how many frames fit into a block even if all are as full as its fullest."""
+    """For each segment, how many frames fit into a block even if all are as full as its fullest.
+
+    ``block_rows`` is the most rows that such a block can have, copies included.
+    """
     # Both figures are at least the number of distinct boxes, and copies do not raise the second.
     at_most = F.expr("least(count(*), 1L + max(det_idx) - min(det_idx)) AS n_boxes")
-    length = f"greatest(1, least({settings.block_frames}, {settings.block_points} div max(n_boxes)))"
-    per_frame = detections.groupBy("segment_id", "frame_no").agg(at_most)
-    return per_frame.groupBy("segment_id").agg(F.expr(length).alias("block_length"))
+    length = F.expr(f"greatest(1, least({settings.block_frames}, {settings.block_points} div max(n_boxes)))")
+    rows = F.least(length * F.max("n_rows"), F.sum("n_rows"))
+    per_frame = detections.groupBy("segment_id", "frame_no").agg(at_most, F.count("*").alias("n_rows"))
+    return per_frame.groupBy("segment_id").agg(length.alias("block_length"), rows.alias("block_rows"))
 
 
 def _block_extents(segments: DataFrame) -> DataFrame:

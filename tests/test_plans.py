@@ -50,6 +50,11 @@ def test_the_tracker_shuffles_detections_and_segments_once_each(plan):
     assert len(shuffled_columns(plan("track_objects"))) == 2
 
 
+def test_the_tasks_that_read_detections_do_not_collect_them(plan):
+    text = plan("track_objects")
+    assert text.index(") Exchange\n") < text.index("collect_set")
+
+
 @pytest.mark.parametrize(
     "name",
     ["vehicle_records", "calibrated_speeds", "tracking_funnel", "lane_centres", "stopped_vehicles", "fit_pixel_scale"],

@@ -19,7 +19,7 @@ from roadtally.operators.recordings import track_recordings
 from roadtally.operators.tracking import nearest_links, track_outlines, track_paths
 from roadtally.sources.inputs import load
 from tests import by_hand
-from tests.helpers import assert_same_rows, at, box_at, path_of, rows_of, segment, table
+from tests.helpers import assert_same_rows, at, box_at, path_of, plan_of, rows_of, segment, table
 
 # Centres by frame, the failed frames, and each track's closing frame and centres.
 SCENES = {
@@ -118,6 +118,40 @@ def test_no_block_exceeds_its_bound_and_small_segments_stay_whole(spark):
     assert_same_rows(blocks.cut.selectExpr("size(points)"), [(3,), (7,), (11,), (15,), (19,)])
 
 
+def test_more_boxes_are_packed_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("roadtally.cluster.TASK_ROWS", 20)
+    monkeypatch.setattr("roadtally.operators.blocks._LEAST_TASK_BOXES", 20)
+    # Blocks this small may be broadcast, and the join would then show the partitions of the segments instead.
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for n_tasks in (20, 40):
+        numbers = range(2 * n_tasks)
+        detections = table(session, "detections", [box_at(n, 1, i, 7 * i, 0) for n in numbers for i in range(10)])
+        blocks = gather_blocks(detections, table(session, "segments", map(segment, numbers)), 0.5, Settings())
+        assert blocks.whole.rdd.getNumPartitions() >= n_tasks
+
+
+def test_blocks_hold_copies_once_and_no_box_without_a_readable_segment(spark):
+    strays = [box_at(number, 1, i, 7 * i, 0) for number in (None, 2, 3) for i in range(30)]
+    blanks = [box_at(1, None, 0, 0, 0), box_at(1, 2, 0, 0, 0, score=None)]
+    detections = table(spark, "detections", [*strays, *blanks, *[box_at(1, 1, 0, 0, 0)] * 3])
+    segments = table(spark, "segments", [segment(1), segment(2, n_frames=None), segment(4)])
+    blocks = gather_blocks(detections, segments, 0.5, Settings(block_points=20))
+    assert blocks.cut is None
+    assert rows_of(blocks.whole.selectExpr("segment_id", "size(points)")) == [(1, 1)]
+    assert gather_blocks(table(spark, "detections", []), segments, 0.5, Settings()).whole.isEmpty()
+
+
+@pytest.mark.parametrize(("n_copies", "packed_first"), [(2, False), (500, True)])
+def test_only_a_flood_of_copies_is_packed_before_the_shuffle(spark, monkeypatch, n_copies, packed_first):
+    monkeypatch.setattr("roadtally.operators.blocks.TASK_ROWS", 100)
+    crowd = [box_at(1, frame_no, i, 7 * i, 0) for frame_no in range(1, 4) for i in range(10)]
+    detections = table(spark, "detections", [*crowd, *crowd[:1] * n_copies])
+    cut = gather_blocks(detections, table(spark, "segments", [segment(1)]), 0.5, Settings(block_points=20)).cut
+    assert ("REPARTITION_BY_NUM" not in plan_of(cut)) == packed_first
+    assert_same_rows(cut.selectExpr("size(points)"), [(20,), (10,)])
+
+
 def test_links_among_crowds_equal_a_comparison_of_all_points(spark):
     """There are enough points here for a task to work through them in several slices."""
     scenes = np.random.default_rng(0).integers(0, 700, (120, 2, 600, 2))
