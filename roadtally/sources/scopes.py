Stop sorting all detections to pick those of a large micro-batch

Symptom: stream_detections_to_records spilled 1,091 MB on 0.47 GB of detections and segments (event log, 450 MB a task, 128 MB splits).
Evidence: Over 500,000 admitted segments are not broadcast, so the semi-join shuffled and sorted every detection twice: 205 MB spilled while counting boxes and 886 MB while packing them.
Fix: Scope.narrow keeps the broadcast semi-join for small batches and only filters the scan for large ones; the tracker's own join with the admitted segments drops the rest.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 770 -> 683 s, shuffle 3.58 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 505 -> 180 MB; at 6 GB of input CPU 2387 -> 2118 s, shuffle 22.08 -> 10.54 GB, spill 1.07 -> 0.00 GB, read 4.76 -> 4.76 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 1045 -> 503 MB; with hot keys, at 1 GB of input CPU 698 -> 708 s, shuffle 3.58 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 505 -> 180 MB.

@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.cluster import measured_join_side
+from roadtally.cluster import BROADCAST_BYTES, BROADCAST_ROWS, measured_join_side
 
 _MOST_RANGES = 32
 _MOST_LISTED = 1024
@@ -29,6 +29,16 @@ class Scope:
         agree = " AND ".join(f"{name} <=> wanted_{name}" for name in self._keys.columns)
         return rows.where(self._scan_filter).join(self._measured[0], F.expr(agree), "left_semi")
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Like ``pick``, for rows that a later join matches with the keys anyway. They are never shuffled.
+
+        If the keys are too many to broadcast, only the filter on the scan applies, so other rows may pass.
+        """
+        _, seen = self._measured
+        if seen["n_rows"] <= BROADCAST_ROWS and seen["n_bytes"] <= BROADCAST_BYTES:
+            return self.pick(rows)
+        return rows.where(self._scan_filter)
+
     def ranges(self, name: str) -> list[tuple[int, int]]:
         """A few ranges that hold all keys of an integer column, so that one late key does not span the history."""
         wanted, seen = self._measured

@@ -73,7 +73,7 @@ class RecordingTracker:
     def take(self, detections: DataFrame, deliveries: DataFrame, batch: int) -> None:
         """Process one micro-batch. Doing so again after a failure completes the missing tables.
 
-        ``detections`` may hold all history: only those of the admitted segments are picked from it.
+        ``detections`` may hold all history: only those of the admitted segments are tracked.
         """
         judged = judge_arrivals(deliveries, self.accepted, batch, self.settings)
         admitted, rejected = judged.where("status = 'accepted'"), judged.where("status != 'accepted'")
@@ -84,7 +84,7 @@ class RecordingTracker:
         self.accepted.append(new, batch)
 
         version = F.lit(batch).cast("bigint")
-        own = Scope(admitted.select("segment_id")).pick(detections)
+        own = Scope(admitted.select("segment_id")).narrow(detections)
         pieces = materialize(
             recordings.segment_pieces(own, admitted, self.settings)
             .join(admitted.select("segment_id", "start_ts", "camera_id"), "segment_id")

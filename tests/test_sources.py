@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from roadtally.analytics.reports import count_over_limit
+from roadtally.cluster import BROADCAST_ROWS
 from roadtally.sources.database import Database, append_records, read_records
 from roadtally.sources.folders import load_content, read_folder, write_folder
 from roadtally.sources.inputs import read_class_list
@@ -68,6 +69,16 @@ def test_a_scope_picks_exactly_its_keys_and_its_range_reaches_the_scan(spark, ou
     assert "GreaterThanOrEqual(key,990), LessThanOrEqual(key,995)" in plan and "hashpartitioning" not in plan
 
 
+def test_a_scope_too_large_to_broadcast_narrows_rows_without_shuffling_them(spark):
+    history = spark.createDataFrame([(key,) for key in (None, -1, 4, 4, 5, 10**7)], "id bigint")
+    assert_same_rows(Scope(spark.range(4, 7, 2)).narrow(history), [(4,), (4,)])
+    assert rows_of(Scope(spark.range(0)).narrow(history)) == []
+
+    narrowed = Scope(spark.range(BROADCAST_ROWS + 1)).narrow(history)
+    assert "Exchange" not in plan_of(narrowed)
+    assert_same_rows(narrowed, [(4,), (4,), (5,)])
+
+
 def test_late_keys_do_not_stretch_a_scope_over_the_history(spark):
     late = [-(2**63), *range(0, 500_000, 50_000)]
     for keys, most_covered in (([*late[1:], *range(999_000, 10**6, 3)], 1010), ([*late, 2**63 - 1], 450_003)):

@@ -1,10 +1,12 @@
 """Streams fed in several micro-batches, with late rows, restarts and a crash, against their batch results."""
 
 import random
+from unittest import mock
 
 import pytest
 
 from roadtally import Settings
+from roadtally.operators import recordings
 from roadtally.operators.measuring import MEASURES
 from roadtally.queries.catalog import QUERIES
 from roadtally.sources.database import read_records
@@ -17,7 +19,18 @@ from roadtally.streaming.records import record_writer, track_alerts
 from roadtally.streaming.tracking import RecordingTracker, track_deliveries, track_video_arrivals
 from roadtally.streaming.windows import sliding_violations, time_of_day_report, window_traffic
 from tests import awkward, by_hand
-from tests.helpers import assert_same_rows, at, box_at, crash_at, rows_of, run_sql, segment, table, write_table
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    box_at,
+    crash_at,
+    plan_of,
+    rows_of,
+    run_sql,
+    segment,
+    table,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -117,6 +130,19 @@ def test_a_track_that_is_delivered_again_alerts_once(spark, feed, expected, data
     assert_same_rows(alerts, expected("stream_alerts"))
 
 
+def test_a_batch_too_large_to_broadcast_is_tracked_without_sorting_its_detections(spark, monkeypatch, output):
+    for module in ("cluster", "sources.scopes"):
+        monkeypatch.setattr(f"roadtally.{module}.BROADCAST_BYTES", 0)
+    # Segment 2 is sent again, 3 is untimed and 4 has not arrived. All have boxes, and every box comes twice.
+    deliveries = [segment(1), segment(2), segment(3, "untimed.mp4"), segment(5, "other-1-of-1-1-of-1.mp4")]
+    boxes = [box_at(n, frame, 0, 100, 400 + 20 * frame) for n in (None, 1, 2, 3, 4, 5) for frame in range(1, 5)]
+    tracker = RecordingTracker(spark, output, "bigint")
+    with mock.patch.object(recordings, "segment_pieces", wraps=recordings.segment_pieces) as tracked:
+        tracker.take(table(spark, "detections", boxes * 2), table(spark, "segments", deliveries), 0)
+    assert "Exchange" not in plan_of(tracked.call_args.args[0])
+    assert_same_rows(tracker.records.read().select("segment_id", "speed"), [(1, 121.5), (5, 121.5)])
+
+
 def test_intake_remembers_accepted_positions(feed, expected, output):
     verdicts = feed("segments", segments_by_arrival(), lambda rows: segment_intake(rows, output), "accepted", True)
     wanted = expected("stream_segment_intake")
