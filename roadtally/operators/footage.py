@@ -6,15 +6,23 @@ A file is the unit of work. Its frames are produced and consumed a few at a time
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from roadtally.cluster import broadcast_if_small, materialize, materialize_observed, measured_join_side, spread
+from roadtally.cluster import (
+    BATCH_BYTES,
+    broadcast_if_small,
+    materialize,
+    materialize_observed,
+    measured_join_side,
+    spread,
+)
 from roadtally.functions.clock import HOUR_S
 from roadtally.functions.names import base_name, is_timed, video_extension
 from roadtally.operators.frames import Detected, summarize_findings
@@ -28,6 +36,27 @@ from roadtally.vision.pictures import stacks
 
 _PerStack = Callable[[np.ndarray], list]
 _TASK_BYTES = 256 << 20
+_SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": 16,
+    "spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES,
+}
+
+
+@contextmanager
+def few_files_at_a_time(spark: SparkSession) -> Iterator[None]:
+    """Jobs run in this block read files, and hand them to Python, in small batches. A session's own limits stay.
+
+    Spark's defaults of 4,096 rows and 64 MB suit narrow rows. With a video in each row, tasks spend their time
+    growing and copying buffers. Small batches would slow other scans, so they end with the block.
+    """
+    lent = [name for name in _SMALL_BATCHES if spark.conf.get(name, None) is None]
+    try:
+        for name in lent:
+            spark.conf.set(name, _SMALL_BATCHES[name])
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
 
 
 def top_level(files: DataFrame) -> DataFrame:
@@ -80,7 +109,9 @@ def detect_in_files(files: DataFrame, vision: Vision = STAND_INS, settings: Sett
     wanted = files.withColumn("content", F.when(is_timed(base_name(F.col("path"))), F.col("content")))
     searched = _map_frames(wanted, vision.decode, load, f"boxes {BOXES_TYPE}").withColumnRenamed("path", "segment_id")
     closing = [F.max("problem").alias("problem"), F.max("modified_at").alias("arrived_at")]
-    found = summarize_findings(materialize(searched), vision, settings, *closing)
+    with few_files_at_a_time(files.sparkSession):
+        searched = materialize(searched)
+    found = summarize_findings(searched, vision, settings, *closing)
     all_failed = "n_frames > 0 AND size(failed_frames) = n_frames"
     deliveries = found.segments.withColumns(
         {

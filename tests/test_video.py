@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from roadtally import Settings
+from roadtally.operators.footage import detect_in_files, few_files_at_a_time
 from roadtally.operators.frames import detect_in_frames, preprocess_frames
 from roadtally.plans import footage, frames, ingest
 from roadtally.queries import streams, uploads, video
@@ -19,7 +20,7 @@ from roadtally.vision import Vision
 from roadtally.vision.detectors import BrightRegions, per_picture
 from tests import by_hand
 from tests.awkward import road
-from tests.helpers import assert_same_rows, at, raw_video, read_rows, rows_of, table
+from tests.helpers import Crash, assert_same_rows, at, raw_video, read_rows, rows_of, table
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -125,6 +126,39 @@ def test_uploads_to_reports(spark, data_dir):
     assert_same_rows(video.uploads_to_reports(spark, data_dir).drop("interval_index", "line"), expected)
 
 
+def test_videos_reach_python_a_few_at_a_time(spark, monkeypatch, output):
+    def small(batch: pa.RecordBatch) -> pa.RecordBatch:
+        if batch.nbytes > 3 << 20:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def watched(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(small, batches)), schema)
+
+    session, n_files = spark.newSession(), 8 * spark.sparkContext.defaultParallelism
+    clip = raw_video(np.zeros((3, 250, 250, 3), np.uint8))
+    # The broken content is made up for the test.
+    odd = [(None, at(), 0, clip), ("null.mp4", at(), 0, None), ("empty.mp4", at(), 0, b""), ("bad.mp4", at(), 1, b"?")]
+    files = table(session, "media", [*odd, *((f"cam{i}-1-of-1.mp4", at(), 0, clip) for i in range(n_files))])
+    map_in_arrow = type(files).mapInArrow
+    monkeypatch.setattr(type(files), "mapInArrow", watched)
+    store = ingest.cut_video_files(files, output, settings=Settings(fps=1, segment_s=1))
+    found = detect_in_files(store.selectExpr("segment_name AS path", "modified_at", "content"))
+    expected = [(f"cam{i}-1-of-1-{part}-of-3.mp4", 1) for i in range(n_files) for part in (1, 2, 3)]
+    assert_same_rows(found.segments.select("segment_id", "n_frames"), expected)
+    assert rows_of(read_output(session, f"{output}/rejects").select("reject_reason")) == [("unreadable",)] * 3
+
+
+def test_small_batches_end_with_their_block_and_yield_to_the_sessions_own_limit(spark):
+    n_rows, n_bytes = "spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxBytesPerBatch"
+    session = spark.newSession()
+    session.conf.set(n_bytes, "5m")
+    with pytest.raises(Crash), few_files_at_a_time(session):
+        assert [session.conf.get(name, None) for name in (n_rows, n_bytes)] == ["16", "5m"]
+        raise Crash
+    assert [session.conf.get(name, None) for name in (n_rows, n_bytes)] == [None, "5m"]
+
+
 def test_reprocess_overwritten_videos(spark, data_dir):
     writes = sorted(read_rows(data_dir, "media"), key=lambda row: (row[1], row[0]))
     last = {row[0].split("/")[-1]: row for row in writes}
